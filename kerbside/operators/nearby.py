@@ -1,0 +1,58 @@
+"""Window functions that look only a limited time back or ahead.
+
+Each key's history is cut into time slices that overlap by that reach. One shuffle then spreads a
+hot key over as many tasks as it has slices, and no second pass is needed to mend the seams.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from kerbside.functions.clock import seconds, slot_start
+
+# A slice is this many reaches long, so one row in this many is copied into a second slice.
+REACHES_PER_SLICE = 4
+
+
+def over_nearby(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach_seconds: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    *,
+    ahead: bool = False,
+) -> DataFrame:
+    """Let ``compute`` add columns from a window in which each row's recent past precedes it.
+
+    ``order`` starts with a time that is never null. With ``ahead`` it is reversed, so that the near
+    future precedes each row. The window holds all rows within reach and perhaps more, so ``compute``
+    must disregard what it finds beyond that.
+    """
+    time, width = F.col(order[0]), reach_seconds * REACHES_PER_SLICE
+    home = F.col("_home")
+    if ahead:
+        neighbour, is_needed_there = home - seconds(width), time <= home + seconds(reach_seconds)
+    else:
+        neighbour, is_needed_there = home + seconds(width), time >= home + seconds(width - reach_seconds)
+    slices = F.when(is_needed_there, F.array(home, neighbour)).otherwise(F.array(home))
+    sliced = rows.withColumn("_home", slot_start(time, width)).withColumn("_slice", F.explode(slices))
+    window = Window.partitionBy(*keys, "_slice").orderBy(*map(F.desc if ahead else F.asc, order))
+    return compute(sliced, window).where(F.col("_slice") == home).drop("_slice", "_home")
+
+
+def with_predecessor(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach_seconds: int, columns: Sequence[str]
+) -> DataFrame:
+    """The rows that directly follow another of their key within reach.
+
+    The struct ``previous`` holds that row's time, which is the first of ``order``, and ``columns``.
+    """
+    time = order[0]
+
+    def look_back(sliced: DataFrame, window: WindowSpec) -> DataFrame:
+        return sliced.withColumn("previous", F.lag(F.struct(time, *columns)).over(window))
+
+    paired = over_nearby(rows, keys, order, reach_seconds, look_back)
+    return paired.where(F.col(time) <= F.col("previous")[time] + seconds(reach_seconds))
