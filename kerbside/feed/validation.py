@@ -39,15 +39,16 @@ def _cut_to_limits(rows: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the nine typed fields of each clean message and ``faults``, which is null if it has none.
+    """Add the nine typed fields of each clean message. Only a faulty one has ``faults`` and keeps its ``payload``.
 
     Times keep the clock that was written: writers label it with their own offset, but it is UTC.
     """
-    parsed = with_column_once(messages, "_json", json_object(F.col("payload").cast("string"), JSON_PREDICTION))
+    parsed = messages.withColumn("_json", json_object(F.col("payload").cast("string"), JSON_PREDICTION))
     typed = parsed.withColumns({field.column: _typed(field) for field in FIELDS})
     checks = [(F.col("_json").isNull(), _fault("payload", "not_object")), *map(_check, FIELDS)]
     faults = F.array_compact(F.array(*(F.when(fails, fault) for fails, fault in checks)))
-    return typed.withColumn("faults", F.when(reduce(or_, (fails for fails, _ in checks)), faults)).drop("_json")
+    judged = with_column_once(typed, "faults", F.when(reduce(or_, (fails for fails, _ in checks)), faults))
+    return judged.withColumn("payload", F.when(F.col("faults").isNotNull(), F.col("payload"))).drop("_json")
 
 
 def _typed(field: Field) -> Column:

@@ -1,0 +1,11 @@
+"""Naming an intermediate value inside one column expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

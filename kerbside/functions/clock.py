@@ -12,11 +12,10 @@ EPOCH = datetime(1970, 1, 1)
 # Times further apart than any clock change are in the same order on every wall clock.
 LARGEST_CLOCK_CHANGE = timedelta(hours=3)
 
-# An ISO-8601 date or date and time, captured, followed by an optional zone designator.
-ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))"
-    r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
-)
+# An ISO-8601 date or date and time, and the zone designator that may follow it.
+ISO_READING = r"\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
+ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+ISO_TIME = rf"^({ISO_READING})({ISO_ZONE})?\z"
 MILLISECOND_WIDTH = len("1970-01-01T00:00:00.000")
 
 
@@ -120,12 +119,15 @@ def parse_utc_millis(text: Column) -> Column:
     Every ``Z`` is dropped first, since the source sometimes doubles it. An offset is honoured.
     """
     bare = F.replace(text, F.lit("Z"))
-    reading = F.regexp_extract(bare, ISO_TIME, 1)
-    time = F.substring(reading, 1, MILLISECOND_WIDTH).try_cast(TIME)
-    return time - _offset(F.substr(bare, F.length(reading) + 1))
+
+    def to_millis(reading: Column) -> Column:
+        return F.substring(reading, 1, MILLISECOND_WIDTH).try_cast(TIME)
+
+    with_offset = to_millis(F.regexp_extract(bare, ISO_TIME, 1)) - _offset(F.regexp_extract(bare, ISO_TIME, 2))
+    return F.when(bare.rlike(rf"^{ISO_READING}\z"), to_millis(bare)).otherwise(with_offset)
 
 
 def _offset(designator: Column) -> Column:
-    """The interval meant by ``+hh``, ``+hhmm``, ``+hh:mm`` or empty text."""
+    """The interval meant by ``+hh``, ``+hhmm`` or ``+hh:mm``."""
     hhmm = F.rpad(F.replace(designator, F.lit(":")), 5, "0").try_cast("int")
     return ((hhmm / 100).cast("int") * 60 + hhmm % 100).cast("interval minute")

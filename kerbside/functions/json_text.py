@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from kerbside.functions.binding import let
+
 WHITE_SPACE = " \t\r\n"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
@@ -49,8 +51,7 @@ def json_elements(text: Column, schema: StructType | None = None) -> Column:
         is_sealed = (found[schema.names[0]] if schema else found) == seal
         return F.when(parsed["broken"].isNull() & is_sealed & (is_array | (F.size(elements) == 1)), elements)
 
-    # Going through a one-element array binds the parse result, so that it is computed only once.
-    return F.transform(F.array(F.from_json(document, layout, _STRICT)), checked)[0]
+    return let(F.from_json(document, layout, _STRICT), checked)
 
 
 def json_object(text: Column, schema: StructType) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from kerbside.functions.binding import let
 from kerbside.session import lookup_side
 
 BLOCK_ROWS = 1_000_000
@@ -89,6 +90,7 @@ class OrderedGroups:
     _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    _is_oversized: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -96,8 +98,11 @@ class OrderedGroups:
 
         The rows are read more than once, so checkpoint them first if they are costly to compute.
         """
-        block = _block_number(rows, keys, order)
-        return cls(rows if block is None else rows.withColumn(_BLOCK, block), tuple(keys), tuple(order))
+        cut = _find_cuts(rows, keys, order)
+        if cut is None:
+            return cls(rows, tuple(keys), tuple(order))
+        is_oversized, block = cut
+        return cls(rows.withColumn(_BLOCK, F.when(is_oversized, block)), tuple(keys), tuple(order), is_oversized)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,14 +115,14 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per keyword. Scans that don't need each other are cheapest in one call."""
-        is_cut = _BLOCK in self._rows.columns
+        is_cut = self._is_oversized is not None
         window = Window.partitionBy(*self.keys, *([_BLOCK] if is_cut else [])).orderBy(*self.order)
         rows = self._rows.withColumns({name: scan.slide(scan.value, window) for name, scan in scans.items()})
         return replace(self, _rows=self._stitch(rows, scans) if is_cut else rows)
 
     def _stitch(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = (
-            self._rows.where(F.col(_BLOCK).isNotNull())
+            self._rows.where(self._is_oversized)
             .groupBy(*self.keys, _BLOCK)
             .agg(*(scan.summarise(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         )
@@ -132,8 +137,8 @@ class OrderedGroups:
         )
 
 
-def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each oversized group and is null elsewhere; None if there are none.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's group is oversized, and a block number that rises along it; None if no group is.
 
     The cuts become constants of the plan, so a retried task puts its rows in the same blocks.
     """
@@ -160,7 +165,7 @@ def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts = [mark.json for mark in marks if mark.group in oversized]
     cuts_type = ArrayType(positions.schema["position"].dataType)
     cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _MICROSECONDS))
-    return F.when(group.isin(sorted(oversized)), _count_up_to(cut_array, len(cuts), position))
+    return group.isin(sorted(oversized)), let(position, lambda own: _count_up_to(cut_array, len(cuts), own))
 
 
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:

@@ -76,8 +76,9 @@ SELECT from_station, to_station, count(*) AS runs, count(DISTINCT linename) AS l
 FROM {RUNS} GROUP BY from_station, to_station"""
 
 SLOW_RUNS = f"""
+WITH runs AS {RUNS}, links AS ({LINK_TRAVEL_TIMES})
 SELECT visit_id, linename, vehicleid, from_station, to_station, arrival, run_seconds, median_seconds
-FROM {RUNS} JOIN ({LINK_TRAVEL_TIMES}) USING (from_station, to_station) WHERE run_seconds > 2 * median_seconds"""
+FROM runs JOIN links USING (from_station, to_station) WHERE run_seconds > 2 * median_seconds"""
 
 TRANSFER_WAITS = f"""
 WITH arrivals AS {ARRIVALS}

@@ -45,7 +45,7 @@ def elapsed(start: str, end: str) -> str:
 
 def at_rank(value: str, percent: int) -> str:
     """An aggregate: the value at rank ceil(percent * n / 100) among the n non-null ones."""
-    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[(count({value}) * {percent} + 99) // 100]"
+    return f"list({value} ORDER BY {value} NULLS LAST)[(count({value}) * {percent} + 99) // 100]"
 
 
 def documents(log: str) -> str:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The feed compresses about thirty-fold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Recording the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams would otherwise keep every intermediate result they ever checkpointed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

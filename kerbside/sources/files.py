@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +32,13 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def create(self) -> None:
-        """Make the folder if it isn't there."""
-        self._files.mkdirs(self._locate(""))
+    def file_sizes(self, suffix: str) -> Iterator[int]:
+        """The bytes of each file with ``suffix`` at any depth, listed only as far as they are asked for."""
+        entries = self._files.listFiles(self._locate(""), True) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().endswith(suffix):
+                yield entry.getLen()
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

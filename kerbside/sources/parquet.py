@@ -1,11 +1,16 @@
 """Parquet input with a declared schema, read at once or as a stream."""
 
+import math
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.files import Folder
 
+# The usual size of a row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -42,4 +47,6 @@ class ParquetSource:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 0 < self.read().rdd.getNumPartitions() <= cores // 2 else rows
+        sizes = islice(Folder(self.spark, self.path).file_sizes(".parquet"), cores)
+        busy_cores = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+        return rows.repartition(cores) if 0 < busy_cores <= cores // 2 else rows

@@ -18,12 +18,12 @@ def reject_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, REJECTED_SCHEMA)
 
 
-def store_batch(messages: DataFrame, batch: Batch, table: SnapshotTable, quarantine: BatchLog) -> None:
-    """Insert the valid messages whose key is new, in log order, and quarantine the invalid ones.
+def store_batch(decoded: DataFrame, batch: Batch, table: SnapshotTable, quarantine: BatchLog) -> None:
+    """Insert the valid ones of the decoded messages whose key is new, in log order, and quarantine the invalid.
 
     Of the table, only the key columns of the days that the messages fall on are read.
     """
-    with cached(decode(messages)) as decoded:
+    with cached(decoded):
         quarantine.append(rejected(decoded), batch)
         offered = rows_from_messages(accepted(decoded))
         held = table.read(table.days_of(offered))
@@ -33,4 +33,5 @@ def store_batch(messages: DataFrame, batch: Batch, table: SnapshotTable, quarant
 
 def start_storing(clean_log: MessageLog, table: SnapshotTable, quarantine: BatchLog, run: StreamRun) -> StreamingQuery:
     """Keep storing the clean log. A table takes one storing job, beside any sweeps and readers."""
-    return run.for_each_batch(clean_log.messages(), lambda rows, batch: store_batch(rows, batch, table, quarantine))
+    decoded = decode(clean_log.messages())
+    return run.for_each_batch(decoded, lambda rows, batch: store_batch(rows, batch, table, quarantine))
