@@ -9,10 +9,11 @@ from kerbside.analytics.visits import sightings
 from kerbside.functions.clock import epoch_micros, exact_seconds, from_epoch_micros, time_literal
 from kerbside.operators.graph import connected_components, shortest_paths
 from kerbside.operators.ordered import OrderedGroups, previous
+from kerbside.operators.quantiles import distributions, quantile
 from kerbside.session import checkpointed, lookup_side
 
 # What one answer says about one vehicle: a fragment of its route, in this order.
-FRAGMENT = ("linename", "vehicleid", "timestamp_fetch")
+FRAGMENT = ("timestamp_fetch", "linename", "vehicleid")
 STOP_ORDER = ("expectedarrival", "stationname", "log_id")
 
 
@@ -21,8 +22,9 @@ def shown_links(log: DataFrame) -> DataFrame:
 
     Copies of a row sort next to each other and show no link, so they need not be removed first.
     """
-    stops = OrderedGroups.of(sightings(log), FRAGMENT, STOP_ORDER).scan(before=previous("stationname", "expectedarrival"))
-    return stops.rows.where(F.col("before.stationname") != F.col("stationname")).select(
+    fragments = OrderedGroups.of(sightings(log), FRAGMENT, STOP_ORDER)
+    stops = fragments.scan(before=previous("stationname", "expectedarrival")).rows
+    return stops.where(F.col("before.stationname") != F.col("stationname")).select(
         "linename",
         F.col("before.stationname").alias("source"),
         F.col("stationname").alias("target"),
@@ -54,9 +56,9 @@ def components(log: DataFrame) -> DataFrame:
 
 def fastest_journeys(log: DataFrame, origin: str | None) -> DataFrame:
     """The least riding time from ``origin`` to each station it leads to, at every link's median time."""
-    # The median keeps one counter per distinct whole second, not one entry per showing.
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").cast("long")
-    links = shown_links(log).groupBy("source", "target").agg(median.alias("cost"), F.min("linename").alias("linename"))
+    links = distributions(shown_links(log), ["source", "target"], "seconds", "linename").agg(
+        quantile("seconds", 50).alias("cost"), F.min("linename").alias("linename")
+    )
     reached = shortest_paths(links, _start(log.sparkSession, origin, F.lit(0)), together=["linename"])
     return _from_origin(reached, origin, F.col("label").alias("journey_seconds"))
 
@@ -73,7 +75,8 @@ def fewest_rides(log: DataFrame, origin: str | None) -> DataFrame:
     start = _start(log.sparkSession, None if origin is None else f"station {origin}", F.lit(0))
     reached = shortest_paths(served.select("linename", F.inline(F.array(board, alight))), start, together=["linename"])
     stations = served.select("stationname").distinct().join(reached, station == F.col("node"), "left")
-    return _from_origin(stations.withColumn("node", F.col("stationname")), origin, F.col("label").cast("int").alias("rides"))
+    rides = F.col("label").cast("int").alias("rides")
+    return _from_origin(stations.withColumn("node", F.col("stationname")), origin, rides)
 
 
 def earliest_arrivals(runs: DataFrame, origin: str | None, leaving_at: datetime) -> DataFrame:
@@ -92,7 +95,8 @@ def earliest_arrivals(runs: DataFrame, origin: str | None, leaving_at: datetime)
 
 
 def _start(spark: SparkSession, node: str | None, label: Column) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(node).cast("string").alias("node"), label.alias("label")).dropna()
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.lit(node).cast("string").alias("node"), label.alias("label")).dropna()
 
 
 def _from_origin(reached: DataFrame, origin: str | None, measure: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbside.functions.clock import seconds, slot_start, to_local
 from kerbside.functions.text import normal_name
 from kerbside.model import PREDICTION_COLUMNS
 from kerbside.operators.ordered import OrderedGroups, max_before
-from kerbside.session import checkpointed
+from kerbside.session import checkpointed, lookup_side
 
 ALLOWED_LATENESS_SECONDS = (15, 30, 60, 300, 1800, 3600)
 
@@ -57,7 +57,7 @@ def station_spellings(log: DataFrame) -> DataFrame:
     spellings = checkpointed(counts.withColumn("normal_name", normal_name("stationname")))
     most_used = F.min_by("stationname", F.struct(-F.col("row_count"), "stationname"))
     groups = spellings.groupBy("normal_name").agg(most_used.alias("preferred_name"), F.count("*").alias("spellings"))
-    variants = spellings.join(groups.where(F.col("spellings") > 1), "normal_name")
+    variants = spellings.join(lookup_side(groups.where(F.col("spellings") > 1)), "normal_name")
     return variants.select("stationname", "normal_name", "row_count", "preferred_name")
 
 
@@ -79,7 +79,8 @@ def coverage_rollup(log: DataFrame) -> DataFrame:
     A rollup with two distinct counts copies each row twelve times, so repeats are merged beforehand.
     No quarter of an hour straddles a local hour in any zone.
     """
-    quarters = log.groupBy(slot_start("arrived_at", 900).alias("quarter"), "linename", "vehicleid", "stationname").count()
+    quarter = slot_start("arrived_at", 15 * 60).alias("quarter")
+    quarters = log.groupBy(quarter, "linename", "vehicleid", "stationname").count()
     local = to_local("quarter")
     grain = F.get(F.lit(["hour", "line", "day", "all"]), F.bit_count(F.grouping_id()))
     return (

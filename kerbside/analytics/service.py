@@ -3,13 +3,14 @@
 Everything here starts from the inferred arrivals of :func:`kerbside.analytics.visits.arrivals`.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import seconds, seconds_between, to_local
-from kerbside.operators.nearby import over_nearby, with_predecessor
-from kerbside.operators.ordered import OrderedGroups, last_before, previous
-from kerbside.operators.quantiles import exact_quantiles
+from kerbside.operators.ordered import OrderedGroups, first_after, last_before, previous
+from kerbside.operators.quantiles import distributions, quantile
 from kerbside.session import checkpointed, lookup_side
 
 # Longer gaps between arrivals are breaks in polling: at one station, and of one vehicle.
@@ -28,11 +29,17 @@ VEHICLE = ("linename", "vehicleid")
 LINK = ("from_station", "to_station")
 
 
+def _with_predecessor(arrivals: DataFrame, keys: Sequence[str], within_seconds: int) -> DataFrame:
+    """The arrivals that closely follow another with the same ``keys``, which the struct ``previous`` describes."""
+    in_turn = OrderedGroups.of(arrivals, keys, ARRIVAL_ORDER, save=True)
+    paired = in_turn.scan(previous=previous("arrival", "vehicleid", "stationname")).rows
+    return paired.where(F.col("arrival") <= F.col("previous.arrival") + seconds(within_seconds))
+
+
 def headways(arrivals: DataFrame) -> DataFrame:
     """The time since the line's previous vehicle for the same destination, for each arrival that has one."""
     stop = ("linename", "stationname", "destinationname")
-    paired = with_predecessor(arrivals.dropna(subset=stop), stop, ARRIVAL_ORDER, MAX_HEADWAY_SECONDS, ["vehicleid"])
-    return paired.select(
+    return _with_predecessor(arrivals.dropna(subset=stop), stop, MAX_HEADWAY_SECONDS).select(
         "visit_id",
         *stop,
         "vehicleid",
@@ -79,8 +86,7 @@ def bunched_vehicles(headways: DataFrame) -> DataFrame:
 
 def runs(arrivals: DataFrame) -> DataFrame:
     """Each drive of a vehicle from one station to the next, named by the visit that ends it."""
-    paired = with_predecessor(arrivals, VEHICLE, ARRIVAL_ORDER, MAX_RUN_SECONDS, ["stationname"])
-    drives = paired.select(
+    drives = _with_predecessor(arrivals.drop("destinationname"), VEHICLE, MAX_RUN_SECONDS).select(
         "visit_id",
         *VEHICLE,
         F.col("previous.stationname").alias("from_station"),
@@ -94,17 +100,19 @@ def runs(arrivals: DataFrame) -> DataFrame:
 
 def link_travel_times(runs: DataFrame) -> DataFrame:
     """The median and 90th percentile of the driving time on each link, over all lines."""
-    durations = checkpointed(runs.groupBy(*LINK, "linename", "run_seconds").count())
-    totals = durations.groupBy(*LINK).agg(F.sum("count").alias("runs"), F.count_distinct("linename").alias("line_count"))
-    percents = {"median_seconds": 50, "p90_seconds": 90}
-    return totals.join(exact_quantiles(durations, LINK, F.col("run_seconds"), percents, F.col("count")), list(LINK))
+    return distributions(runs, LINK, "run_seconds", "linename").agg(
+        F.sum("count").alias("runs"),
+        F.count_distinct("linename").alias("line_count"),
+        quantile("run_seconds", 50).alias("median_seconds"),
+        quantile("run_seconds", 90).alias("p90_seconds"),
+    )
 
 
 def slow_runs(runs: DataFrame, factor: float = 2) -> DataFrame:
     """The runs that took over ``factor`` times the median of their link."""
     runs = checkpointed(runs.drop("departure"))
-    medians = lookup_side(exact_quantiles(runs, LINK, F.col("run_seconds"), {"median_seconds": 50}))
-    slow = runs.join(medians, list(LINK)).where(F.col("run_seconds") > factor * F.col("median_seconds"))
+    medians = distributions(runs, LINK, "run_seconds").agg(quantile("run_seconds", 50).alias("median_seconds"))
+    slow = runs.join(lookup_side(medians), list(LINK)).where(F.col("run_seconds") > factor * F.col("median_seconds"))
     return slow.select(*runs.columns, "median_seconds")
 
 
@@ -115,12 +123,13 @@ def vehicle_trips(arrivals: DataFrame) -> DataFrame:
     )
     opening_id = F.when(~goes_on.eqNullSafe(True), F.col("visit_id"))
     stops = (
-        OrderedGroups.of(checkpointed(arrivals.dropna(subset=["destinationname"])), VEHICLE, ARRIVAL_ORDER)
+        OrderedGroups.of(arrivals.dropna(subset=["destinationname"]), VEHICLE, ARRIVAL_ORDER, save=True)
         .scan(before=previous("destinationname", "arrival"))
         .scan(earlier_opening_id=last_before(opening_id))
         .rows
     )
-    return stops.groupBy(F.coalesce(opening_id, "earlier_opening_id").alias("trip_id"), *VEHICLE, "destinationname").agg(
+    trip_id = F.coalesce(opening_id, "earlier_opening_id").alias("trip_id")
+    return stops.groupBy(trip_id, *VEHICLE, "destinationname").agg(
         F.min("arrival").alias("started_at"),
         F.max("arrival").alias("ended_at"),
         F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, "stationname")))["stationname"].alias("stations"),
@@ -138,20 +147,16 @@ def transfer_waits(arrivals: DataFrame) -> DataFrame:
         F.struct(F.col("arrival").alias("at"), F.lit(True).alias("is_vehicle")),
         F.struct((F.col("arrival") + seconds(MIN_TRANSFER_SECONDS)).alias("at"), F.lit(False).alias("is_vehicle")),
     )
-
-    def find_connections(timeline: DataFrame, backwards: WindowSpec) -> DataFrame:
-        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-        vehicle = F.when(is_vehicle, F.struct("visit_id", "linename", "arrival"))
-        of_another_line = F.when(F.col("next.linename") != line, F.col("next"))
-        after_streak = F.last(F.when(is_vehicle, of_another_line), ignorenulls=True).over(later)
-        with_next = timeline.withColumn("next", F.last(vehicle, ignorenulls=True).over(later))
-        return with_next.withColumn("connection", F.coalesce(of_another_line, after_streak))
-
     timeline = arrivals.select("visit_id", "stationname", "linename", "arrival", F.inline(events))
-    reach = MAX_TRANSFER_SECONDS - MIN_TRANSFER_SECONDS
-    found = over_nearby(timeline, ["stationname"], ["at", "is_vehicle", "visit_id"], reach, find_connections, ahead=True)
-    in_time = F.col("connection.arrival") <= F.col("arrival") + seconds(MAX_TRANSFER_SECONDS)
-    connection = F.when(in_time, F.col("connection"))
+    of_another_line = F.when(F.col("next.linename") != line, F.col("next"))
+    found = (
+        OrderedGroups.of(timeline, ["stationname"], ["at", "is_vehicle", "visit_id"], save=True)
+        .scan(next=first_after(F.when(is_vehicle, F.struct("visit_id", "linename", "arrival"))))
+        .scan(after_streak=first_after(F.when(is_vehicle, of_another_line)))
+        .rows
+    )
+    candidate = F.coalesce(of_another_line, "after_streak")
+    connection = F.when(candidate["arrival"] <= F.col("arrival") + seconds(MAX_TRANSFER_SECONDS), candidate)
     return found.where(~is_vehicle).select(
         "visit_id",
         "stationname",

@@ -8,7 +8,7 @@ from kerbside.functions.clock import slot_start
 from kerbside.functions.json_text import json_elements, mark_strings, marked_type, utf8_text
 from kerbside.model import FIELDS
 from kerbside.operators.ordered import OrderedGroups, following, last_before, previous
-from kerbside.session import checkpointed
+from kerbside.operators.quantiles import distributions, quantile, weighted_sum
 
 # A single failure or a single answer is no stretch.
 MIN_STRETCH_POLLS = 2
@@ -21,19 +21,19 @@ def _polls(responses: DataFrame) -> DataFrame:
 
 def poll_health(responses: DataFrame) -> DataFrame:
     """Per line and hour: failures by kind, empty answers, predictions received and response time."""
-    return (
-        _polls(responses)
-        .groupBy("linename", slot_start("requested_at", 3600).alias("hour_start"))
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(F.col("http_status").isNull()).alias("no_answers"),
-            F.count_if(F.col("http_status").isNotNull() & ~was_answered()).alias("http_errors"),
-            F.count_if(was_answered() & F.col("failed")).alias("bad_bodies"),
-            F.count_if(F.col("element_count") == 0).alias("empty_answers"),
-            F.coalesce(F.sum("element_count"), F.lit(0)).alias("elements"),
-            # Keeps one counter per distinct value, and the request timeout bounds those.
-            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY elapsed_ms)").cast("int").alias("p95_elapsed_ms"),
-        )
+    outcomes = {
+        "no_answers": F.col("http_status").isNull(),
+        "http_errors": F.col("http_status").isNotNull() & ~was_answered(),
+        "bad_bodies": was_answered() & F.col("failed"),
+        "empty_answers": F.col("element_count") == 0,
+    }
+    polls = _polls(responses).withColumn("hour_start", slot_start("requested_at", 60 * 60))
+    hours = distributions(polls, ["linename", "hour_start"], "elapsed_ms", "http_status", "failed", "element_count")
+    return hours.agg(
+        F.sum("count").alias("polls"),
+        *(weighted_sum(applies.cast("int")).alias(name) for name, applies in outcomes.items()),
+        weighted_sum(F.col("element_count")).alias("elements"),
+        quantile("elapsed_ms", 95).alias("p95_elapsed_ms"),
     )
 
 
@@ -41,7 +41,7 @@ def _stretches(polls: DataFrame, state: Column) -> GroupedData:
     """Group each line's neighbouring polls that share a non-null ``state``; ``after`` is the poll that follows."""
     opening = F.when(~state.eqNullSafe(F.col("before.state")), F.struct("poll_id", "requested_at"))
     rows = (
-        OrderedGroups.of(checkpointed(polls), ["linename"], ["requested_at", "poll_id"])
+        OrderedGroups.of(polls, ["linename"], ["requested_at", "poll_id"], save=True)
         .scan(before=previous(state.alias("state")), after=following("requested_at", state.alias("state")))
         .where(state.isNotNull())
         .scan(earlier_opening=last_before(opening))
@@ -65,7 +65,9 @@ def frozen_feeds(responses: DataFrame) -> DataFrame:
     """The stretches in which a line kept answering with the very same predictions, compared by SHA-256."""
     answers = _polls(responses.where(was_answered()).withColumn("digest", F.sha2("response_body", 256)))
     repeats = _stretches(answers, F.when(F.col("element_count") > 0, F.col("digest"))).agg(
-        F.max("requested_at").alias("ended_at"), F.count("*").alias("polls"), F.max("element_count").alias("element_count")
+        F.max("requested_at").alias("ended_at"),
+        F.count("*").alias("polls"),
+        F.max("element_count").alias("element_count"),
     )
     return repeats.where(F.col("polls") >= MIN_STRETCH_POLLS)
 
@@ -80,7 +82,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return (
         objects.select("arrived_at", F.inline(_last_of_each_name(F.col("members"))))
         .groupBy("key", marked_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("objects"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("objects"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
         .select(name.alias("field_name"), "*", name.isin([field.json_name for field in FIELDS]).alias("declared"))
         .drop("key")
     )
@@ -88,5 +94,5 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def _last_of_each_name(members: Column) -> Column:
     names, size = members["key"], F.size(members)
-    last_ones = F.filter(members, lambda member, index: F.array_position(F.reverse(names), member["key"]) == size - index)
+    last_ones = F.filter(members, lambda member, i: F.array_position(F.reverse(names), member["key"]) == size - i)
     return F.when(F.size(F.array_distinct(names)) == size, members).otherwise(last_ones)

@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.feed.admission import admit_between_sweeps, has_whole_key
+from kerbside.feed.admission import KEY_BY_TIME, admit_between_sweeps, has_whole_key
 from kerbside.feed.board import is_due
 from kerbside.feed.expiry import is_expired
 from kerbside.feed.validation import accepted, decode
 from kerbside.functions.clock import seconds, slot_start, time_literal
 from kerbside.model import PREDICTION_COLUMNS, SWEEP_SECONDS, UNIQUE_KEY
-from kerbside.operators.ordered import OrderedGroups, sum_before
-from kerbside.session import checkpointed
+from kerbside.operators.ordered import OrderedGroups, first_before, max_before, sum_before
 
 
 def reconcile(messages: DataFrame, stored: DataFrame, copied_at: datetime) -> DataFrame:
@@ -32,53 +31,37 @@ def reconcile(messages: DataFrame, stored: DataFrame, copied_at: datetime) -> Da
 def ignored_updates(log: DataFrame) -> DataFrame:
     """Per line, what first-write-wins throws away and how many due vehicles it keeps off the board.
 
-    Rows are counted by ever coarser likeness: equal in all fields, in key and countdown, in key alone.
-    At each step the counts of the group with the earliest row are carried along, which compares every
-    row with the kept one without joining them.
+    A key belongs to the line of its kept row. It is hidden if the first of its rows that is due was ignored.
     """
-    first_id, rows = F.min("first_id").alias("first_id"), F.sum("rows").alias("rows")
-
-    def of_earliest(**columns: str) -> list:
-        return [F.min_by(source, "first_id").alias(name) for name, source in columns.items()]
-
-    keys = (
-        log.where(has_whole_key())
-        .groupBy(*PREDICTION_COLUMNS)
-        .agg(F.min("log_id").alias("first_id"), F.count("*").alias("rows"))
-        .groupBy(*UNIQUE_KEY, "timetostation")
-        .agg(first_id, rows, *of_earliest(linename="linename", equal="rows"))
-        .groupBy(*UNIQUE_KEY)
-        .agg(
-            rows,
-            F.min("timetostation").alias("fewest_minutes"),
-            *of_earliest(linename="linename", equal="equal", same_minutes="rows", kept_minutes="timetostation"),
-        )
-    )
-    is_hidden = is_due(minutes="fewest_minutes") & ~is_due(minutes="kept_minutes").eqNullSafe(True)
-    return keys.groupBy("linename").agg(
-        F.count("*").alias("kept_rows"),
-        F.sum(F.col("rows") - 1).alias("ignored_rows"),
-        F.sum(F.col("equal") - 1).alias("exact_repeats"),
-        F.sum(F.col("rows") - F.col("same_minutes")).alias("changed_minutes"),
-        F.count_if(is_hidden).alias("hidden_keys"),
+    own, kept = F.struct(*(column for column in PREDICTION_COLUMNS if column not in UNIQUE_KEY)), F.col("kept")
+    writes = OrderedGroups.of(log.where(has_whole_key()), KEY_BY_TIME, ["log_id"])
+    compared = writes.scan(kept=first_before(own), was_due=max_before(is_due().eqNullSafe(True))).rows
+    is_ignored = kept.isNotNull()
+    return compared.groupBy(F.coalesce(kept, own)["linename"].alias("linename")).agg(
+        F.count_if(~is_ignored).alias("kept_rows"),
+        F.count_if(is_ignored).alias("ignored_rows"),
+        F.count_if(kept == own).alias("exact_repeats"),
+        F.count_if(is_ignored & ~kept["timetostation"].eqNullSafe(F.col("timetostation"))).alias("changed_minutes"),
+        F.count_if(is_ignored & is_due() & ~F.col("was_due")).alias("hidden_keys"),
     )
 
 
 def table_size_per_sweep(log: DataFrame, period_seconds: int = SWEEP_SECONDS) -> DataFrame:
     """The rows inserted before, deleted by and left after each sweep at which the table's size changed."""
-    admitted = admit_between_sweeps(log.select("log_id", "arrived_at", *UNIQUE_KEY, "timetolive"), ["log_id"], period_seconds)
+    offered = log.select("log_id", "arrived_at", *UNIQUE_KEY, "timetolive")
     next_sweep = slot_start("arrived_at", period_seconds) + seconds(period_seconds)
     events = F.array(
         F.struct(next_sweep.alias("sweep_at"), F.lit(True).alias("is_insert")),
         F.struct(F.col("swept_at").alias("sweep_at"), F.lit(False).alias("is_insert")),
     )
-    sweeps = checkpointed(
-        admitted.select(events.alias("events"))
+    sweeps = (
+        admit_between_sweeps(offered, ["log_id"], period_seconds)
+        .select(events.alias("events"))
         .select(F.inline("events"))
         .dropna()
         .groupBy("sweep_at")
         .agg(F.count_if("is_insert").alias("inserted_rows"), F.count_if(~F.col("is_insert")).alias("deleted_rows"))
     )
     growth = F.col("inserted_rows") - F.col("deleted_rows")
-    running = OrderedGroups.of(sweeps, [], ["sweep_at"]).scan(size_before=sum_before(growth)).rows
+    running = OrderedGroups.of(sweeps, [], ["sweep_at"], save=True).scan(size_before=sum_before(growth)).rows
     return running.select(*sweeps.columns, (F.col("size_before") + growth).alias("remaining_rows"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.feed.board import in_local_time, newest_per_approach
 from kerbside.feed.expiry import is_expired, is_live
-from kerbside.functions.clock import LARGEST_CLOCK_CHANGE, epoch_seconds, exact_seconds, time_literal, to_local
+from kerbside.functions.clock import Reading, exact_seconds, time_literal, to_local
 from kerbside.model import APPROACH, LOCAL_ZONE, PREDICTION_COLUMNS
-from kerbside.operators.ordered import OrderedGroups, sum_before
+from kerbside.operators.ordered import OrderedGroups, sum_after
 from kerbside.operators.picks import top_per_key
 
 SIGN_SLOTS = 3
@@ -25,8 +25,9 @@ def _still_to_come(stored: DataFrame, as_of: datetime) -> DataFrame:
 def station_signs(stored: DataFrame, as_of: datetime, slots: int = SIGN_SLOTS) -> DataFrame:
     """The next few vehicles at each station, over all lines and however far away."""
     soonest = top_per_key(_still_to_come(stored, as_of), ["stationname"], ["expectedarrival", "row_id"], slots, "slot")
-    wait_minutes = F.floor(exact_seconds(time_literal(as_of), "expectedarrival") / 60).cast("long").alias("wait_minutes")
-    return soonest.select("stationname", "slot", "linename", "vehicleid", "destinationname", "expectedarrival", wait_minutes)
+    wait_minutes = F.floor(exact_seconds(time_literal(as_of), "expectedarrival") / 60).cast("long")
+    shown = ["stationname", "slot", "linename", "vehicleid", "destinationname", "expectedarrival"]
+    return soonest.select(*shown, wait_minutes.alias("wait_minutes"))
 
 
 def upcoming_stops(stored: DataFrame, as_of: datetime) -> DataFrame:
@@ -50,11 +51,10 @@ def upcoming_stops(stored: DataFrame, as_of: datetime) -> DataFrame:
 
 def recent_first(stored: DataFrame) -> DataFrame:
     """All rows in local time, numbered as the board ranks them: unknown fetch first, then newest to oldest."""
-    descending = {"fetch_descending": -epoch_seconds("timestamp_fetch"), "id_descending": F.bitwise_not("row_id")}
-    numbered = OrderedGroups.of(in_local_time(stored).withColumns(descending), [], list(descending)).scan(
-        rows_before=sum_before(F.lit(1))
-    )
-    return numbered.rows.select("row_id", (F.col("rows_before") + 1).alias("sort_position"), *PREDICTION_COLUMNS)
+    local = in_local_time(stored).withColumn("is_undated", F.col("timestamp_fetch").isNull())
+    oldest_first = OrderedGroups.of(local, [], ["is_undated", "timestamp_fetch", "row_id"])
+    numbered = oldest_first.scan(newer_rows=sum_after(F.lit(1))).rows
+    return numbered.select("row_id", (F.col("newer_rows") + 1).alias("sort_position"), *PREDICTION_COLUMNS)
 
 
 def clock_change_audit(stored: DataFrame, as_of: datetime) -> DataFrame:
@@ -63,8 +63,8 @@ def clock_change_audit(stored: DataFrame, as_of: datetime) -> DataFrame:
     def state(clock: str) -> Column:
         return F.when(is_live(as_of, clock), "live").when(is_expired(as_of, clock), "expired").otherwise("edge")
 
-    earliest, latest = time_literal(as_of - LARGEST_CLOCK_CHANGE), time_literal(as_of + LARGEST_CLOCK_CHANGE)
-    judged = stored.where(F.col("timetolive").between(earliest, latest)).select(
+    reading = Reading.at(as_of)
+    judged = stored.where(F.col("timetolive").between(time_literal(reading.first), time_literal(reading.last))).select(
         "row_id",
         "linename",
         "timetolive",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kerbside.feed.board import is_due
 from kerbside.functions.clock import seconds, seconds_between, slot_start
 from kerbside.model import APPROACH
-from kerbside.operators.quantiles import exact_quantiles
-from kerbside.session import checkpointed
+from kerbside.operators.quantiles import distributions, quantile, weighted_sum
+from kerbside.session import lookup_side
 
 # A longer gap between two fetches starts a new visit.
 VISIT_GAP_SECONDS = 300
@@ -47,7 +47,7 @@ def visit_slots(log: DataFrame) -> DataFrame:
     """
     slots = (
         _in_slots(log)
-        .groupBy(*APPROACH, "slot")
+        .groupBy("slot", *APPROACH)
         .agg(
             F.min(F.struct(*SIGHTING_ORDER, "expectedarrival")).alias("first"),
             F.max(F.struct(*SIGHTING_ORDER, "expectedarrival", "destinationname")).alias("last"),
@@ -113,15 +113,15 @@ def with_visit(log: DataFrame, slots: DataFrame) -> DataFrame:
 
 def prediction_accuracy(log: DataFrame) -> DataFrame:
     """How far off the countdown was, per line and number of minutes shown."""
-    keys, error, count = ["linename", "timetostation"], F.col("error_seconds"), F.col("count")
-    scored = with_visit(log.dropna(subset=["timetostation"]), visit_slots(log)).where(error.isNotNull())
-    errors = checkpointed(scored.groupBy(*keys, error).count())
-    means = errors.groupBy(*keys).agg(
-        F.sum(count).alias("predictions"),
-        (F.sum(error * count) / F.sum(count)).alias("mean_error"),
-        (F.sum(F.abs(error) * count) / F.sum(count)).alias("mean_abs_error"),
+    scored = with_visit(log.dropna(subset=["timetostation"]), visit_slots(log)).dropna(subset=["error_seconds"])
+    errors = scored.withColumn("abs_error", F.abs("error_seconds"))
+    predictions = F.sum("count")
+    return distributions(errors, ["linename", "timetostation"], "abs_error", "error_seconds").agg(
+        predictions.alias("predictions"),
+        (weighted_sum(F.col("error_seconds")) / predictions).alias("mean_error"),
+        (weighted_sum(F.col("abs_error")) / predictions).alias("mean_abs_error"),
+        quantile("abs_error", 90).alias("p90_abs_error"),
     )
-    return means.join(exact_quantiles(errors, keys, F.abs(error), {"p90_abs_error": 90}, weight=count), keys)
 
 
 def with_vanished(visits: DataFrame, log: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def with_vanished(visits: DataFrame, log: DataFrame) -> DataFrame:
     went_on = F.col("report").between(since, until) | F.col("next_report").between(since, until)
     return (
         visits.withColumn("slot", slot_start(since, width))
-        .join(reports, ["linename", "slot"], "left")
+        .join(lookup_side(reports), ["linename", "slot"], "left")
         .select(*visits.columns, (~F.col("reached") & went_on.eqNullSafe(True)).alias("vanished"))
     )
 

@@ -16,7 +16,7 @@ from kerbside.streaming.ingest import start_cleaning, start_publishing, start_re
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish each landed answer once to the raw log, and JSON null for each failed fetch."""
     landed, raw_log = responses(spark, options, streaming=True), open_log(spark, options.raw_log)
-    start_publishing(landed, raw_log, stream_run(options), options.forget_after).awaitTermination()
+    start_publishing(landed, raw_log, stream_run(options)).awaitTermination()
 
 
 def clean(spark: SparkSession, options: Namespace) -> None:
@@ -52,7 +52,6 @@ def start_position(text: str) -> datetime | None:
 def add_commands(commands: Commands) -> None:
     """Add the subcommands of this module."""
     parser = add_command(commands, "publish", publish, "raw-log")
-    parser.add_argument("--forget-after", type=int, metavar="SECONDS", help="drop answers landed later than this")
     add_responses(parser)
     add_pace(parser)
 

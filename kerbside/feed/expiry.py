@@ -41,6 +41,7 @@ def swept_at(period_seconds: int = SWEEP_SECONDS, clock: str = LOCAL_ZONE) -> Co
 
     That is normally the first sweep after both the arrival and the first moment at which the clock
     shows the time to live. If the clock has been put back by then, the row lasts until it catches up.
+    Without a time to live it is null.
     """
 
     def sweep_after(second: Column) -> Column:
@@ -52,8 +53,8 @@ def swept_at(period_seconds: int = SWEEP_SECONDS, clock: str = LOCAL_ZONE) -> Co
     deadline = reading_at(F.floor(epoch_seconds("timetolive")).cast("long"))
     first_shown = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(deadline), clock))
     first_chance = sweep_after(F.greatest(F.floor(epoch_seconds("arrived_at")).cast("long"), first_shown))
-    catching_up = F.greatest(deadline - reading_at(first_chance), F.lit(-1))
-    return F.when(F.col("timetolive").isNotNull(), from_epoch_seconds(sweep_after(first_chance + catching_up)))
+    behind = deadline - reading_at(first_chance)
+    return from_epoch_seconds(F.when(behind < 0, first_chance).otherwise(sweep_after(first_chance + behind)))
 
 
 def is_swept_by(moment: datetime, period_seconds: int = SWEEP_SECONDS, clock: str = LOCAL_ZONE) -> Column:

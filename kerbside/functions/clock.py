@@ -1,6 +1,9 @@
 """Arithmetic on zone-less UTC times. Nothing here depends on the session's time zone."""
 
+import math
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,26 +89,41 @@ def to_local(time: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
+class Reading(NamedTuple):
+    """When, in UTC, a wall clock shows one reading for the ``first`` and for the ``last`` time.
+
+    They differ only if the clock is ``put_back`` in between; otherwise all three are the same.
+    """
+
+    first: datetime
+    put_back: datetime
+    last: datetime
+
+    @classmethod
+    def at(cls, moment: datetime, clock: str = LOCAL_ZONE) -> "Reading":
+        """The reading of the wall clock of zone ``clock`` at ``moment``."""
+        zone = ZoneInfo(clock)
+        shown = as_utc(moment).replace(tzinfo=UTC).astimezone(zone)
+        first, last = shown.replace(fold=0), shown.replace(fold=1)
+        span = range(math.ceil(first.timestamp()), math.ceil(last.timestamp()))
+        put_back = next((time for second in span if (time := datetime.fromtimestamp(second, zone)).fold), last)
+        return cls(as_utc(first), as_utc(put_back), as_utc(last))
+
+
 def is_after(time: str, moment: datetime, clock: str = LOCAL_ZONE) -> Column:
     """Whether ``time`` reads strictly later than ``moment`` on the wall clock of zone ``clock``.
 
-    Pass ``"UTC"`` to compare instants. The first bound is on the bare column, so it reaches the
-    Parquet scan; only times within a clock change of ``moment`` are converted at all.
+    Pass ``"UTC"`` to compare instants. No row is converted: the bare column is compared with
+    constants, so the test reaches the Parquet scan.
     """
-    earliest, latest = _within_a_clock_change(moment)
-    reads_later = to_local(time, clock) > to_local(time_literal(moment), clock)
-    return (F.col(time) > earliest) & ((F.col(time) > latest) | reads_later)
+    first, put_back, last = map(time_literal, Reading.at(moment, clock))
+    return (F.col(time) > first) & ((F.col(time) < put_back) | (F.col(time) > last))
 
 
 def is_before(time: str, moment: datetime, clock: str = LOCAL_ZONE) -> Column:
     """Whether ``time`` reads strictly earlier than ``moment``; the mirror of :func:`is_after`."""
-    earliest, latest = _within_a_clock_change(moment)
-    reads_earlier = to_local(time, clock) < to_local(time_literal(moment), clock)
-    return (F.col(time) < latest) & ((F.col(time) < earliest) | reads_earlier)
-
-
-def _within_a_clock_change(moment: datetime) -> tuple[Column, Column]:
-    return time_literal(moment - LARGEST_CLOCK_CHANGE), time_literal(moment + LARGEST_CLOCK_CHANGE)
+    first, put_back, last = map(time_literal, Reading.at(moment, clock))
+    return (F.col(time) < last) & ((F.col(time) < first) | (F.col(time) >= put_back))
 
 
 def parse_written_clock(text: Column) -> Column:

@@ -15,7 +15,7 @@ from kerbside.analytics.visits import VISIT_GAP_SECONDS, visit_slots, with_visit
 from kerbside.functions.clock import exact_seconds, seconds, seconds_between
 from kerbside.learning.effects import EffectsModel, robust_mean
 from kerbside.learning.features import band, is_timetabled, local_hour
-from kerbside.operators.quantiles import exact_quantiles
+from kerbside.operators.quantiles import distributions, quantile
 from kerbside.session import checkpointed, lookup_side
 
 FACTORS = (
@@ -110,7 +110,8 @@ class ErrorRange:
         """Learn from labelled rows of :func:`describe_predictions`."""
         correction = Correction.fit(examples)
         miss = F.round((F.col("error_seconds") - F.col("predicted_seconds")) / _spread(), 2)
-        margins = exact_quantiles(correction.predict(examples), ["timetabled"], miss, {"low": 10, "high": 90})
+        misses = distributions(correction.predict(examples).withColumn("miss", miss), ["timetabled"], "miss")
+        margins = misses.agg(quantile("miss", 10).alias("low"), quantile("miss", 90).alias("high"))
         return cls(correction, lookup_side(margins))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -119,4 +120,5 @@ class ErrorRange:
             f"{side}_seconds": F.col("predicted_seconds") + F.coalesce(side, F.lit(0.0)) * _spread()
             for side in ("low", "high")
         }
-        return self.correction.predict(rows).join(self.margins, "timetabled", "left").withColumns(bounds).drop("low", "high")
+        with_margins = self.correction.predict(rows).join(self.margins, "timetabled", "left")
+        return with_margins.withColumns(bounds).drop("low", "high")

@@ -47,3 +47,4 @@ UNIQUE_KEY = ("vehicleid", "stationname", "expectedarrival")
 
 # A vehicle of a line on its way to a station; the board shows one row for each.
 APPROACH = ("linename", "vehicleid", "stationname")
+APPROACH_SCHEMA = ", ".join(f"{column} {TEXT}" for column in APPROACH)

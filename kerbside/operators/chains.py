@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import epoch_seconds
-from kerbside.operators.ordered import OrderedGroups, last_before
+from kerbside.operators.ordered import OrderedGroups, first_after
 from kerbside.session import checkpointed, checkpointed_with_total, lookup_side
 
 FOLD_ROWS = 50_000
@@ -62,13 +61,13 @@ def _picked_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _successors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For the row ``at`` each time, the time ``to`` of the row that would be picked after it."""
     events = F.array(
-        F.struct((-epoch_seconds("at")).alias("backwards"), F.lit(False).alias("is_release")),
-        F.struct((-epoch_seconds("free_at")).alias("backwards"), F.lit(True).alias("is_release")),
+        F.struct(F.col("at").alias("moment"), F.lit(True).alias("is_offer")),
+        F.struct(F.col("free_at").alias("moment"), F.lit(False).alias("is_offer")),
     )
-    timeline = rows.select(*keys, "at", F.inline(events)).dropna(subset=["backwards"])
+    timeline = rows.select(*keys, "at", F.inline(events)).dropna(subset=["moment"])
     return (
-        OrderedGroups.of(timeline, keys, ["backwards", "is_release", "at"])
-        .scan(to=last_before(F.when(~F.col("is_release"), F.col("at"))))
-        .rows.where(F.col("is_release") & F.col("to").isNotNull())
+        OrderedGroups.of(timeline, keys, ["moment", "is_offer", "at"])
+        .scan(to=first_after(F.when(F.col("is_offer"), F.col("at"))))
+        .rows.where(~F.col("is_offer") & F.col("to").isNotNull())
         .select(*keys, "at", "to")
     )

@@ -3,7 +3,7 @@
 A sample finds the oversized groups and the places at which to cut them into blocks. Windows run
 inside the blocks, in parallel. What a row needs from beyond its block, such as the previous row or
 the sum so far, comes from a table of one summary per block. Groups of ordinary size are left whole,
-and if all are, the plan is a plain window.
+and if all are, the plan is a plain window. The sample only balances the work: results are exact.
 """
 
 from __future__ import annotations
@@ -11,18 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kerbside.functions.binding import let
-from kerbside.session import lookup_side
+from kerbside.session import checkpointed_with_total, lookup_side
 
-BLOCK_ROWS = 1_000_000
-MAX_BLOCKS = 10_000
-SAMPLES_PER_BLOCK = 12
+# The rows in a block, and the blocks in a table, which bounds the sample and the table of summaries.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 50_000, 1_000_000
+MAX_BLOCKS = 20_000
+SAMPLES_PER_BLOCK = 20
 
 _BLOCK = "_block"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -32,20 +32,38 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Scan:
     """A window function in a form that can be stitched together across blocks.
 
-    ``slide`` applies it over a window, of rows or of block summaries. ``summarise`` reduces a block,
-    given its rows' values and positions. ``combine`` joins a row's result with its block's.
+    ``slide`` applies it over a window, of rows or of block summaries, which is reversed if it runs
+    ``backwards``. ``summarise`` reduces a block, given its rows' values and positions. ``combine``
+    joins a row's result from inside its block with the result carried into that block.
     """
 
     value: Column
     slide: Callable[[Column, WindowSpec], Column]
     summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    backwards: bool = False
+
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The plain window function."""
+        return self.slide(value, Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order)))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _first_non_null(value: Column, position: Column) -> Column:
+    return F.min_by(value, F.when(value.isNotNull(), position))
+
+
+def _last_non_null(value: Column, position: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), position))
+
+
+def _carried_else_inside(inside: Column, carried: Column) -> Column:
+    return F.coalesce(carried, inside)
+
+
 def previous(*columns: Column | str) -> Scan:
     """A struct of ``columns`` from the row before; null in a group's first row."""
     return Scan(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
@@ -56,16 +74,28 @@ def following(*columns: Column | str) -> Scan:
     return Scan(F.struct(*columns), lambda value, window: F.lead(value).over(window), F.min_by, F.coalesce)
 
 
+def first_before(column: Column) -> Scan:
+    """The first non-null value among the earlier rows."""
+    return Scan(
+        column,
+        lambda value, window: F.first(value, ignorenulls=True).over(_earlier(window)),
+        _first_non_null,
+        _carried_else_inside,
+    )
+
+
 def last_before(column: Column) -> Scan:
     """The nearest non-null value among the earlier rows."""
     return Scan(
-        column,
-        lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
-        lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-        F.coalesce,
+        column, lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)), _last_non_null, F.coalesce
     )
 
 
+def first_after(column: Column) -> Scan:
+    """The nearest non-null value among the later rows."""
+    return replace(last_before(column), summarise=_first_non_null, backwards=True)
+
+
 def max_before(column: Column) -> Scan:
     """The greatest value among the earlier rows."""
     return Scan(
@@ -83,6 +113,22 @@ def sum_before(column: Column) -> Scan:
     )
 
 
+def sum_after(column: Column) -> Scan:
+    """The sum over the later rows; 0 in a group's last row."""
+    return replace(sum_before(column), backwards=True)
+
+
+def group_sum(column: Column) -> Scan:
+    """The sum over the whole group."""
+    whole_group = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Scan(
+        column,
+        lambda value, window: F.sum(value).over(window.rowsBetween(*whole_group)),
+        lambda value, _: F.sum(value),
+        _carried_else_inside,
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted ascending by ``order``, which must be unique in a group."""
@@ -93,12 +139,13 @@ class OrderedGroups:
     _is_oversized: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, save: bool = False) -> OrderedGroups:
         """Measure ``rows`` and cut their oversized groups; without ``keys`` they are one group.
 
-        The rows are read more than once, so checkpoint them first if they are costly to compute.
+        The rows are read more than once. If they are costly to compute, ``save`` checkpoints them first.
         """
-        cut = _find_cuts(rows, keys, order)
+        rows, total = checkpointed_with_total(rows, F.lit(1)) if save else (rows, rows.count())
+        cut = _find_cuts(rows, total, keys, order)
         if cut is None:
             return cls(rows, tuple(keys), tuple(order))
         is_oversized, block = cut
@@ -116,8 +163,8 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per keyword. Scans that don't need each other are cheapest in one call."""
         is_cut = self._is_oversized is not None
-        window = Window.partitionBy(*self.keys, *([_BLOCK] if is_cut else [])).orderBy(*self.order)
-        rows = self._rows.withColumns({name: scan.slide(scan.value, window) for name, scan in scans.items()})
+        keys = (*self.keys, _BLOCK) if is_cut else self.keys
+        rows = self._rows.withColumns({name: scan.over(scan.value, keys, self.order) for name, scan in scans.items()})
         return replace(self, _rows=self._stitch(rows, scans) if is_cut else rows)
 
     def _stitch(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
@@ -126,8 +173,7 @@ class OrderedGroups:
             .groupBy(*self.keys, _BLOCK)
             .agg(*(scan.summarise(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         )
-        across_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        carried = F.struct(*(scan.slide(F.col(name), across_blocks).alias(name) for name, scan in scans.items()))
+        carried = F.struct(*(scan.over(F.col(name), self.keys, [_BLOCK]).alias(name) for name, scan in scans.items()))
         block = F.struct(*self.keys, _BLOCK)
         carries = lookup_side(summaries.select(block.alias("_carried_into"), carried.alias("_carried")))
         return (
@@ -137,35 +183,34 @@ class OrderedGroups:
         )
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+def _find_cuts(rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
     """Whether a row's group is oversized, and a block number that rises along it; None if no group is.
 
-    The cuts become constants of the plan, so a retried task puts its rows in the same blocks.
+    A block holds half of one core's share of the rows, as far as the limits allow. The cuts, of which
+    there are about ``MAX_BLOCKS`` at most, become constants of the plan, so a retried task puts its
+    rows in the same blocks.
     """
-    total = rows.count()
-    blocks = min(math.ceil(total / BLOCK_ROWS), MAX_BLOCKS)
-    if not keys:
-        blocks = max(blocks, min(total, rows.sparkSession.sparkContext.defaultParallelism))
-    if blocks < 2:
+    half_share = total / (2 * rows.sparkSession.sparkContext.defaultParallelism)
+    block_rows = math.ceil(max(min(half_share, MAX_BLOCK_ROWS), total / MAX_BLOCKS, MIN_BLOCK_ROWS if keys else 1))
+    if total <= block_rows:
         return None
 
     group = F.xxhash64(*keys) if keys else F.lit(0)
     position = F.struct(group.alias("_group"), *order)
-    positions = rows.select(position.alias("position"))
-    sample = (
-        positions.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / total), seed=0)
-        .agg(F.explode(F.sort_array(F.collect_list("position"))).alias("position"))
+    per_block = min(SAMPLES_PER_BLOCK, block_rows)
+    sample = rows.select(position.alias("position")).sample(per_block / block_rows, seed=0)
+    cuts = (
+        sample.withColumn("rank", F.row_number().over(Window.partitionBy("position._group").orderBy("position")))
+        .where(F.col("rank") % per_block == 0)
         .select(F.col("position._group").alias("group"), F.to_json("position", _MICROSECONDS).alias("json"))
         .collect()
     )
-    marks = sample[::SAMPLES_PER_BLOCK]
-    oversized = {first.group for first, second in pairwise(marks) if first.group == second.group}
-    if not oversized:
+    if not cuts:
         return None
-    cuts = [mark.json for mark in marks if mark.group in oversized]
-    cuts_type = ArrayType(positions.schema["position"].dataType)
-    cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _MICROSECONDS))
-    return group.isin(sorted(oversized)), let(position, lambda own: _count_up_to(cut_array, len(cuts), own))
+    cuts_json = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+    ascending = F.sort_array(F.from_json(cuts_json, ArrayType(sample.schema["position"].dataType), _MICROSECONDS))
+    is_oversized = group.isin(sorted({cut.group for cut in cuts}))
+    return is_oversized, let(position, lambda own: _count_up_to(ascending, len(cuts), own))
 
 
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:

@@ -23,6 +23,11 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal one of ``others`` in ``columns``, none of which may be null."""
+    return rows.join(others.select(*columns).distinct(), list(columns), "semi")
+
+
 def not_among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal none of ``others`` in ``columns``, null equalling null."""
     return rows.join(others.select(F.struct(*columns).alias("_other")), F.struct(*columns) == F.col("_other"), "anti")

@@ -1,56 +1,31 @@
-"""Exact quantiles per group that never sort or buffer a whole group."""
+"""Exact quantiles per group, without holding or sorting a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Logarithmic bins this fine are 1.6% wide, and some 2,000 of them cover all values up to 10^13.
-BINS_PER_E = 64
+from kerbside.operators.ordered import OrderedGroups, group_sum, sum_before
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, percents: Mapping[str, int], weight: Column | None = None
-) -> DataFrame:
-    """Per group, the value at rank ``ceil(percent * n / 100)`` for each named percent.
+def distributions(rows: DataFrame, keys: Sequence[str], value: str, *details: str) -> GroupedData:
+    """Group ``rows`` by ``keys``, ready to be aggregated with :func:`quantile` and anything else.
 
-    A row counts ``weight`` times and null values don't count. A coarse histogram finds the bin that
-    holds each rank, and only the distinct values of that bin are sorted. Both levels start from one
-    table of value counts, which map tasks aggregate before the shuffle.
+    Rows that agree in ``value`` and ``details`` are merged before the shuffle, so other aggregates
+    must weigh each row by its ``count``.
     """
-    counts = (
-        rows.where(value.isNotNull())
-        .groupBy(*keys, value.alias("value"))
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("n"))
-        .select(F.struct(*keys).alias("group"), _bin(F.col("value")).alias("bin"), "value", "n")
-    )
-    wanted = _wanted_bins(counts, percents)
-    in_wanted_bin = F.col("group").eqNullSafe(F.col("wanted_group")) & F.col("bin").eqNullSafe(F.col("wanted_bin"))
-    so_far = F.sum("n").over(Window.partitionBy("group", "name").orderBy("value"))
-    return (
-        counts.join(wanted, in_wanted_bin)
-        .withColumn("reached", so_far >= F.col("rank_in_bin"))
-        .where("reached")
-        .groupBy("group")
-        .agg(*(F.min(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in percents))
-        .select("group.*", *percents)
-    )
-
-
-def _bin(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_E)
-
-
-def _wanted_bins(counts: DataFrame, percents: Mapping[str, int]) -> DataFrame:
-    """Per group and percent, the bin in which the rank falls and the rank within that bin."""
-    group = Window.partitionBy("group")
-    targets = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(p).alias("percent")) for name, p in percents.items()))
-    return (
-        counts.groupBy("group", "bin")
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"total": F.sum("n").over(group), "below": F.sum("n").over(group.orderBy("bin")) - F.col("n")})
-        .select("*", F.inline(targets))
-        .withColumn("rank_in_bin", F.expr("(total * percent + 99) div 100 - below"))
-        .where(F.col("rank_in_bin").between(1, F.col("n")))
-        .select(F.col("group").alias("wanted_group"), F.col("bin").alias("wanted_bin"), "name", "rank_in_bin")
-    )
+    counts = rows.groupBy(*keys, value, *details).count()
+    weight = F.when(F.col(value).isNotNull(), F.col("count"))
+    ascending = OrderedGroups.of(counts, keys, [value, *details], save=True)
+    return ascending.scan(_below=sum_before(weight), _total=group_sum(weight)).rows.groupBy(*keys)
+
+
+def quantile(value: str, percent: int) -> Column:
+    """Of the n non-null values in one of :func:`distributions`, that at rank ``ceil(percent * n / 100)``."""
+    reaches_rank = (F.col("_below") + F.col("count")) * 100 >= F.col("_total") * percent
+    return F.min(F.when(reaches_rank, F.col(value)))
+
+
+def weighted_sum(amount: Column) -> Column:
+    """The sum of ``amount`` over the original rows of one of :func:`distributions`; 0 if it is always null."""
+    return F.coalesce(F.sum(amount * F.col("count")), F.lit(0))

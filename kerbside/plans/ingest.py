@@ -14,6 +14,7 @@ from kerbside.session import scratch_folder
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.capture import clean_messages, poll_responses, raw_messages
 from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
+from kerbside.sources.parquet import ParquetSource
 from kerbside.streaming.ingest import PUBLISHED_SCHEMA, start_cleaning, start_publishing, start_routing
 from kerbside.streaming.run import StreamRun
 
@@ -49,9 +50,10 @@ def clean_from_latest(spark: SparkSession, capture: str, as_of: datetime = NOON)
 def stream_route_by_line(spark: SparkSession, capture: str) -> DataFrame:
     """Fan the clean log out into one log per tracked line."""
     folder = scratch_folder(spark, "route")
-    line_logs = ParquetLog(spark, f"{folder}/lines", f"{MESSAGE_SCHEMA}, topic string")
+    line_logs = ParquetLog(spark, f"{folder}/lines")
     start_routing(clean_messages(spark, capture), line_logs, StreamRun.draining(folder)).awaitTermination()
-    return line_logs.read().select("msg_offset", "topic", utf8_text("payload").alias("payload_text"))
+    routed = ParquetSource(spark, line_logs.path, f"{MESSAGE_SCHEMA}, topic string").read()
+    return routed.select("msg_offset", "topic", utf8_text("payload").alias("payload_text"))
 
 
 def peek_payload(spark: SparkSession, capture: str, as_of: datetime = NOON) -> DataFrame:

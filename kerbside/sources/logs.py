@@ -6,13 +6,14 @@ The index orders messages that were split from one upstream message, and is null
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.functions.clock import EPOCH, as_utc, from_epoch_micros, time_literal
+from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.parquet import ParquetSource
 
 MESSAGE_SCHEMA = "msg_offset bigint, element_index int, arrived_at timestamp_ntz, payload binary"
@@ -31,6 +32,9 @@ class MessageLog(Protocol):
     def messages(self, start: datetime | None = None) -> DataFrame:
         """A stream of the messages that arrived at or after ``start``, or of all."""
 
+    def append(self, messages: DataFrame, batch: Batch) -> None:
+        """Append one batch of messages. A log is filled either this way or by an :meth:`appender`."""
+
     def appender(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of messages. A ``topic`` column sends each to a log of that name."""
 
@@ -41,10 +45,15 @@ class ParquetLog(ParquetSource):
 
     schema: str = MESSAGE_SCHEMA
 
+    OPTIONS: ClassVar[dict[str, str]] = {"recursiveFileLookup": "true"}
+
     def messages(self, start: datetime | None = None) -> DataFrame:
         stream = self.stream()
         return self._spread(stream.where(F.col("arrived_at") >= time_literal(start)) if start else stream)
 
+    def append(self, messages: DataFrame, batch: Batch) -> None:
+        BatchLog(self.spark, self.path, messages.schema.toDDL()).append(messages, batch)
+
     def appender(self, messages: DataFrame) -> DataStreamWriter:
         writer = messages.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy("topic") if "topic" in messages.columns else writer
@@ -72,6 +81,10 @@ class KafkaLog:
     def messages(self, start: datetime | None = None) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options(start)).load())
 
+    def append(self, messages: DataFrame, batch: Batch) -> None:
+        records = to_kafka_records(messages, self.topic)
+        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).mode("append").save()
+
     def appender(self, messages: DataFrame) -> DataStreamWriter:
         records = to_kafka_records(messages, self.topic)
         return records.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)

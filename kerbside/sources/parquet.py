@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from itertools import islice
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +26,15 @@ class ParquetSource:
     schema: str
     files_per_batch: int | None = None
 
+    OPTIONS: ClassVar[dict[str, str]] = {}
+
     def read(self) -> DataFrame:
         """All rows that are there now."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).options(**self.OPTIONS).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The rows that are there now and, for a folder, those of files that come later."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**self.OPTIONS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The streaming reader refuses the path of a single file but accepts a pattern that matches it.

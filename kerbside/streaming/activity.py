@@ -86,7 +86,8 @@ class VehicleSessions(Monitor):
     """
 
     SCHEMA = (
-        "vehicleid string, session_start timestamp_ntz, session_end timestamp_ntz, stationname string, predictions bigint"
+        "vehicleid string, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "stationname string, predictions bigint"
     )
     GAP_SECONDS = 1200
 

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from kerbside.feed.board import is_due
 from kerbside.functions.clock import seconds, slot_start
-from kerbside.model import APPROACH, POLL_SECONDS, TIME
+from kerbside.model import APPROACH, APPROACH_SCHEMA, POLL_SECONDS
 from kerbside.operators.chains import follow_chains
 from kerbside.operators.ordered import OrderedGroups, max_before
-from kerbside.operators.picks import first_per_key
+from kerbside.operators.picks import among, first_per_key
 from kerbside.session import cached
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.snapshots import Layout, MergingTable, SnapshotTable
 from kerbside.streaming.monitor import Monitor
 
-APPROACH_SCHEMA = "linename string, vehicleid string, stationname string"
-
 
 class DueAlerts(Monitor):
     """One alert when a vehicle comes within five minutes of a station, then none for ten minutes.
@@ -77,7 +75,7 @@ class DelayAlerts(Monitor):
         return predictions.select("log_id", *APPROACH, "timestamp_fetch", "expectedarrival").dropna()
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        earlier = self._counted.read(only=lambda state: state.join(rows.select(*APPROACH).distinct(), list(APPROACH), "semi"))
+        earlier = self._counted.read(only=lambda state: among(state, rows, APPROACH))
         self._alerts.append(self._slips(earlier.unionByName(rows)), batch)
         self._counted.upsert(self._last_counted(rows), batch)
 
@@ -87,7 +85,8 @@ class DelayAlerts(Monitor):
     def _slips(self, rows: DataFrame) -> DataFrame:
         fetched, expected, old = F.col("timestamp_fetch"), F.col("expectedarrival"), F.col("old")
         latest_fetch_then_earliest_row = F.struct(fetched, F.bitwise_not("log_id").alias("earliness"), expected)
-        compared = OrderedGroups.of(rows, APPROACH, ["log_id"]).scan(old=max_before(latest_fetch_then_earliest_row)).rows
+        in_log_order = OrderedGroups.of(rows, APPROACH, ["log_id"])
+        compared = in_log_order.scan(old=max_before(latest_fetch_then_earliest_row)).rows
         return compared.where(
             (fetched > old["timestamp_fetch"])
             & (fetched <= old["timestamp_fetch"] + seconds(self.MAX_FETCH_GAP_SECONDS))

@@ -1,14 +1,14 @@
 """Checking the countdown against what happened next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import seconds, seconds_between
-from kerbside.model import APPROACH, TIME
-from kerbside.operators.nearby import over_nearby
+from kerbside.model import APPROACH, APPROACH_SCHEMA
+from kerbside.operators.ordered import OrderedGroups, first_after
+from kerbside.operators.picks import among
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.snapshots import Layout, MergingTable
-from kerbside.streaming.alerts import APPROACH_SCHEMA
 from kerbside.streaming.monitor import Monitor
 
 
@@ -26,7 +26,7 @@ class CountdownCheck(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._announcements = MergingTable(spark, f"{folder}/announcements", self.ANNOUNCEMENTS, self._earliest_match)
-        self._due_moments = MergingTable(spark, f"{folder}/due-moments", self.DUE_MOMENTS, lambda rows: rows.distinct())
+        self._due_moments = MergingTable(spark, f"{folder}/due-moments", self.DUE_MOMENTS, DataFrame.distinct)
 
     @staticmethod
     def _earliest_match(announcements: DataFrame) -> DataFrame:
@@ -35,16 +35,16 @@ class CountdownCheck(Monitor):
     def prepare(self, predictions: DataFrame) -> DataFrame:
         minutes = F.col("timetostation")
         relevant = predictions.where((minutes == self.ANNOUNCED_MINUTES) | (minutes <= 0))
-        return relevant.select("log_id", *APPROACH, F.col("timestamp_fetch").alias("at"), (minutes <= 0).alias("is_due")).dropna()
+        at, is_due = F.col("timestamp_fetch").alias("at"), (minutes <= 0).alias("is_due")
+        return relevant.select("log_id", *APPROACH, at, is_due).dropna()
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         new_moments = rows.where("is_due").select(*APPROACH, "at").distinct()
-        new = rows.where(~F.col("is_due")).withColumns({"due_at": F.lit(None).cast(TIME), "is_new": F.lit(True)})
+        new = rows.where(~F.col("is_due")).select("log_id", *APPROACH, "at", F.lit(True).alias("is_new"))
         announcements = new.unionByName(self._near(self._announcements, new_moments), allowMissingColumns=True)
-        moments = new_moments.unionByName(self._near(self._due_moments, new))
-        matched = announcements.join(self._next_due(announcements, moments), [*APPROACH, "at"], "left")
+        moments = new_moments.unionByName(self._near(self._due_moments, new)).distinct()
         best = F.least("due_at", "next_due")
-        changed = matched.where(F.col("is_new") | ~best.eqNullSafe(F.col("due_at")))
+        changed = self._with_next_due(announcements, moments).where(F.col("is_new") | ~best.eqNullSafe(F.col("due_at")))
         self._announcements.upsert(changed.withColumn("due_at", best), batch)
         self._due_moments.upsert(new_moments, batch)
 
@@ -56,21 +56,16 @@ class CountdownCheck(Monitor):
         """The table's rows of the same approaches as ``rows``, on the days within the longest wait of them."""
         at, wait = F.col("at"), seconds(self.MAX_WAIT_SECONDS)
         days = table.days_of(rows.select(F.explode(F.array(at - wait, at + wait)).alias("at")))
-        return table.read(days, only=lambda kept: kept.join(rows.select(*APPROACH).distinct(), list(APPROACH), "semi"))
+        return table.read(days, only=lambda kept: among(kept, rows, APPROACH))
 
-    def _next_due(self, announcements: DataFrame, moments: DataFrame) -> DataFrame:
-        """For each distinct time of an announcement, the next due moment in time, where there is one."""
-        timeline = (
-            announcements.select(*APPROACH, "at", F.lit(False).alias("is_due"))
-            .unionByName(moments.withColumn("is_due", F.lit(True)))
-            .groupBy(*APPROACH, "at")
-            .agg(F.max("is_due").alias("is_due"), (~F.min("is_due")).alias("is_announced"))
-        )
+    def _with_next_due(self, announcements: DataFrame, moments: DataFrame) -> DataFrame:
+        """Add the first of ``moments`` that follows each announcement within the longest wait.
 
-        def look_ahead(sliced: DataFrame, backwards: WindowSpec) -> DataFrame:
-            later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-            return sliced.withColumn("next_due", F.min(F.when(F.col("is_due"), F.col("at"))).over(later))
-
-        found = over_nearby(timeline, APPROACH, ["at"], self.MAX_WAIT_SECONDS, look_ahead, ahead=True)
-        in_time = F.col("next_due") <= F.col("at") + seconds(self.MAX_WAIT_SECONDS)
-        return found.where(F.col("is_announced") & in_time).select(*APPROACH, "at", "next_due")
+        Moments have no ``log_id``, so one at the very time of an announcement sorts before it.
+        """
+        is_moment = F.col("log_id").isNull()
+        timeline = announcements.unionByName(moments, allowMissingColumns=True)
+        in_time = OrderedGroups.of(timeline, APPROACH, ["at", "log_id"], save=True)
+        found = in_time.scan(next_due=first_after(F.when(is_moment, F.col("at")))).rows.where(~is_moment)
+        is_soon_enough = F.col("next_due") <= F.col("at") + seconds(self.MAX_WAIT_SECONDS)
+        return found.withColumn("next_due", F.when(is_soon_enough, F.col("next_due")))

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.sources.batch_log import Batch
 
+Step = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -37,7 +39,7 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger(usual_seconds)).start()
 
     def for_each_batch(
-        self, stream: DataFrame, step: Callable[[DataFrame, Batch], None], output_mode: str = "append"
+        self, stream: DataFrame, step: Step, output_mode: str = "append", usual_seconds: int = 0
     ) -> StreamingQuery:
         """Start calling ``step`` with each micro-batch, again if it fails before Spark records it.
 
@@ -48,4 +50,4 @@ class StreamRun:
         def take(rows: DataFrame, number: int) -> None:
             step(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(take))
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(take), usual_seconds)

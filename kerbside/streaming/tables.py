@@ -36,8 +36,8 @@ class Admissions(Monitor):
         offered = rows.withColumn("is_new", F.lit(True)).unionByName(holders.drop("swept_at"), allowMissingColumns=True)
         admitted = self._admitted.append(admit_between_sweeps(offered, ["log_id"]).where("is_new"), batch)
         now = rows.agg(F.max("arrived_at")).scalar()
-        still_held = has_whole_key() & (F.col("swept_at").isNull() | (F.col("swept_at") > now))
-        self._holders.replace(holders.unionByName(admitted).where(still_held), batch)
+        is_swept = (F.col("swept_at") <= now).eqNullSafe(True)
+        self._holders.replace(holders.unionByName(admitted).where(has_whole_key() & ~is_swept), batch)
 
     def read(self) -> DataFrame:
         return self._admitted.read().drop("timetolive")
