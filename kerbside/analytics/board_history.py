@@ -16,17 +16,18 @@ from kerbside.session import checkpointed
 ALL_LINES = BoardRules(lines=None)
 
 
-def _known_at(log: DataFrame, as_of: datetime) -> DataFrame:
+def known_at(log: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows that had arrived by ``as_of``."""
     return log.where(F.col("arrived_at") <= time_literal(as_of))
 
 
-def _shown_at(log: DataFrame, as_of: datetime, rules: BoardRules) -> DataFrame:
+def shown_at(log: DataFrame, as_of: datetime, rules: BoardRules) -> DataFrame:
     """The log rows behind the board at ``as_of``, without sweeps.
 
     A row can only be kept off the board by one with the same expected arrival. The history is therefore
     narrowed, in the scan, to the span of expected arrivals of the rows that could show.
     """
-    known = _known_at(log, as_of)
+    known = known_at(log, as_of)
     may_show = rules.allow(as_of)
     rivals = known.where(within_span_of(known.where(may_show), "expectedarrival") | may_show)
     return shown_rows(admit_first(rivals, ["log_id"]), as_of, ["log_id"], rules)
@@ -34,7 +35,7 @@ def _shown_at(log: DataFrame, as_of: datetime, rules: BoardRules) -> DataFrame:
 
 def replay(log: DataFrame, as_of: datetime, rules: BoardRules = ALL_LINES) -> DataFrame:
     """The board as it stood at ``as_of``, with the ``log_id`` of each row."""
-    return as_board(_shown_at(log, as_of, rules), "log_id")
+    return as_board(shown_at(log, as_of, rules), "log_id")
 
 
 def board_changes(old_board: DataFrame, new_board: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def board_changes(old_board: DataFrame, new_board: DataFrame) -> DataFrame:
 def stale_rows(log: DataFrame, as_of: datetime, rules: BoardRules = ALL_LINES) -> DataFrame:
     """The board rows at ``as_of`` for which a later prediction with another countdown had already come."""
     needed = [*APPROACH, "log_id", "timestamp_fetch", "timetostation"]
-    shown = checkpointed(_shown_at(log, as_of, rules).select(needed).dropna())
+    shown = checkpointed(shown_at(log, as_of, rules).select(needed).dropna())
     since_shown = within_span_of(shown, "timestamp_fetch", open_ended=True)
-    newest = newest_per_approach(_known_at(log, as_of).where(since_shown).select(needed).dropna(), ["log_id"])
+    newest = newest_per_approach(known_at(log, as_of).where(since_shown).select(needed).dropna(), ["log_id"])
     return (
         shown.alias("shown")
         .join(newest.alias("newest"), list(APPROACH))

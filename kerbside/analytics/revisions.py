@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics.visits import SIGHTING_ORDER, is_same_visit, sightings
 from kerbside.functions.clock import seconds_between
 from kerbside.model import APPROACH
-from kerbside.operators.ordered import OrderedGroups, following, last_before, previous, sum_before
+from kerbside.operators.ordered import OrderedGroups, following, group_sum, last_before, previous, sum_before
 
 
 def prediction_versions(log: DataFrame) -> DataFrame:
@@ -14,26 +14,26 @@ def prediction_versions(log: DataFrame) -> DataFrame:
     fetched, expected = F.col("timestamp_fetch"), F.col("expectedarrival")
     opens_visit = ~is_same_visit(F.col("before.timestamp_fetch"), fetched)
     opens_version = opens_visit | (F.col("before.expectedarrival") != expected)
-    is_replaced = is_same_visit(fetched, F.col("after.timestamp_fetch")) & (F.col("after.expectedarrival") != expected)
     opening = F.when(opens_visit, F.struct("log_id", "versions_before"))
-    rows = (
+    next_version = following(fetched, "rows_before", opens_visit.alias("opens_visit"))
+    versions = (
         OrderedGroups.of(sightings(log), APPROACH, SIGHTING_ORDER)
-        .scan(before=previous(fetched, expected), after=following(fetched, expected))
-        .scan(versions_before=sum_before(opens_version.cast("int")))
+        .scan(before=previous(fetched, expected), rows_before=sum_before(F.lit(1)), all_rows=group_sum(F.lit(1)))
+        .where(opens_version)
+        .scan(next=next_version, versions_before=sum_before(F.lit(1)))
         .scan(earlier_opening=last_before(opening))
         .rows
     )
     visit = F.coalesce(opening, "earlier_opening")
-    version_no = F.col("versions_before") + opens_version.cast("int") - visit["versions_before"]
-    return rows.groupBy(
-        visit["log_id"].alias("visit_id"), version_no.cast("int").alias("version_no"), *APPROACH, expected
-    ).agg(
-        F.min(fetched).alias("valid_from"),
-        F.max(F.when(is_replaced, F.col("after.timestamp_fetch"))).alias("valid_to"),
-        F.count("*").alias("predictions"),
-        F.max(F.when(opens_version & ~opens_visit, seconds_between("before.expectedarrival", expected))).alias(
-            "shift_seconds"
-        ),
+    return versions.select(
+        visit["log_id"].alias("visit_id"),
+        (F.col("versions_before") - visit["versions_before"] + 1).cast("int").alias("version_no"),
+        *APPROACH,
+        expected,
+        fetched.alias("valid_from"),
+        F.when(~F.col("next.opens_visit"), F.col("next.timestamp_fetch")).alias("valid_to"),
+        (F.coalesce("next.rows_before", "all_rows") - F.col("rows_before")).alias("predictions"),
+        F.when(~opens_visit, seconds_between("before.expectedarrival", expected)).alias("shift_seconds"),
     )
 
 

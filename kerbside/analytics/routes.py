@@ -12,7 +12,7 @@ from kerbside.analytics.visits import sightings
 from kerbside.operators.graph import connected_components, shortest_paths
 from kerbside.operators.ordered import OrderedGroups, following, previous, sum_before
 from kerbside.operators.picks import first_per_key
-from kerbside.session import checkpointed, lookup_side
+from kerbside.session import checkpointed
 
 # A link is part of a route if it has this share of the showings that leave its first station and of
 # those that reach its second. Rarer ones come from a misspelled or missing row.
@@ -37,8 +37,9 @@ def route_stop_order(log: DataFrame) -> DataFrame:
 
 def _turns(log: DataFrame) -> DataFrame:
     """How often each route showed ``source``, ``target`` and ``onward`` in a row; the last may be null."""
+    with_destination = sightings(log).where(F.col("destinationname") != "")
     stops = (
-        OrderedGroups.of(sightings(log).where(F.col("destinationname") != ""), [*FRAGMENT, "destinationname"], STOP_ORDER)
+        OrderedGroups.of(with_destination, [*FRAGMENT, "destinationname"], STOP_ORDER)
         .scan(before=previous("stationname"))
         .where(~F.col("stationname").eqNullSafe(F.col("before.stationname")))
         .scan(after=following("stationname"))
@@ -58,9 +59,10 @@ def _link_id(source: str, target: str) -> Column:
 
 def _usual_links(turns: DataFrame) -> DataFrame:
     links = turns.groupBy(*ROUTE, "source", "target").agg(F.sum("showings").alias("showings"))
+    is_usual = F.col("showings") >= MIN_LINK_SHARE * F.col("total")
     for end in ("source", "target"):
         totals = turns.groupBy(*ROUTE, end).agg(F.sum("showings").alias("total"))
-        links = links.join(totals, [*ROUTE, end]).where(F.col("showings") >= MIN_LINK_SHARE * F.col("total")).drop("total")
+        links = links.join(totals, [*ROUTE, end]).where(is_usual).drop("total")
     return links.withColumn("node", _link_id("source", "target"))
 
 
@@ -88,4 +90,4 @@ def _along_chains(links: DataFrame, successors: DataFrame) -> DataFrame:
     ranked = OrderedGroups.of(chains, ROUTE, ["weakness", "node"]).scan(better=sum_before(F.lit(1))).rows
     segments = ranked.select("component", (F.col("better") + 1).cast("int").alias("segment"))
     hops = shortest_paths(successors, chains.select("node", F.lit(0).alias("label")))
-    return members.join(segments, "component").join(hops.select("node", F.col("label").cast("int").alias("hops")), "node")
+    return members.join(segments, "component").join(hops, "node").withColumn("hops", F.col("label").cast("int"))

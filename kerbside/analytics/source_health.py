@@ -8,6 +8,7 @@ from kerbside.functions.clock import slot_start
 from kerbside.functions.json_text import json_elements, mark_strings, marked_type, utf8_text
 from kerbside.model import FIELDS
 from kerbside.operators.ordered import OrderedGroups, following, last_before, previous
+from kerbside.operators.projection import with_column_once
 from kerbside.operators.quantiles import distributions, quantile, weighted_sum
 
 # A single failure or a single answer is no stretch.
@@ -74,7 +75,8 @@ def frozen_feeds(responses: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every member name and JSON type in the raw log's objects, when it was seen and whether it is declared."""
-    elements = messages.select("arrived_at", F.explode(json_elements(mark_strings(utf8_text("payload")))).alias("text"))
+    marked = with_column_once(messages, "marked", mark_strings(utf8_text("payload")))
+    elements = marked.select("arrived_at", F.explode(json_elements(F.col("marked"))).alias("text"))
     objects = elements.where(marked_type(F.col("text")) == "object").select(
         "arrived_at", F.map_entries(F.from_json("text", "map<string, string>")).alias("members")
     )

@@ -10,7 +10,8 @@ from kerbside.feed.cleaning import peek
 from kerbside.functions.clock import EPOCH, utc_now
 from kerbside.model import TRACKED_LINES
 from kerbside.sources.logs import open_log
-from kerbside.streaming.ingest import start_cleaning, start_publishing, start_recording, start_routing
+from kerbside.streaming.history import history_log, start_recording
+from kerbside.streaming.ingest import start_cleaning, start_publishing, start_routing
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -34,7 +35,7 @@ def route(spark: SparkSession, options: Namespace) -> None:
 def record(spark: SparkSession, options: Namespace) -> None:
     """Append every prediction in the clean log to the history that monitors and analyses read."""
     clean_log = open_log(spark, options.clean_log, options.files_per_batch)
-    start_recording(clean_log, options.history, stream_run(options)).awaitTermination()
+    start_recording(clean_log, history_log(spark, options.history), stream_run(options)).awaitTermination()
 
 
 def show_next_message(spark: SparkSession, options: Namespace) -> None:

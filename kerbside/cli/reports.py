@@ -1,4 +1,4 @@
-"""The subcommands that follow or analyse the prediction history."""
+"""The subcommands that follow, analyse or learn from the prediction history."""
 
 import inspect
 from argparse import Namespace
@@ -6,6 +6,11 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from kerbside.cli.options import Commands, add_command, add_output, add_pace, moment, stream_run
+from kerbside.functions.clock import utc_now
+from kerbside.learning.arrival_error import Correction, ErrorRange, labelled_predictions
+from kerbside.learning.features import past_and_future
+from kerbside.learning.link_times import LinkTimes, labelled_runs
+from kerbside.learning.vanish_risk import VanishRisk, labelled_announcements
 from kerbside.plans.catalog import ready_made_queries
 from kerbside.sources.capture import HISTORY_SCHEMA
 from kerbside.sources.parquet import ParquetSource
@@ -27,6 +32,14 @@ MONITORS = {
     "countdown-check": CountdownCheck,
 }
 
+# Each model and the function that finds its examples in the history.
+MODELS = {
+    "arrival-correction": (Correction, labelled_predictions),
+    "arrival-range": (ErrorRange, labelled_predictions),
+    "vanish-risk": (VanishRisk, labelled_announcements),
+    "link-times": (LinkTimes, labelled_runs),
+}
+
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
     """Follow the prediction history and keep one monitor's result up to date."""
@@ -34,6 +47,14 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     MONITORS[options.name](spark, options.folder).start(predictions, stream_run(options)).awaitTermination()
 
 
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Learn one model from the prediction history and save it."""
+    model, examples_in = MODELS[options.name]
+    examples = examples_in(ParquetSource(spark, options.history, HISTORY_SCHEMA).read())
+    past, _ = past_and_future(examples, options.as_of or utc_now())
+    model.fit(past).save(options.folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries over a capture."""
     function = ready_made_queries()[options.name]
@@ -52,6 +73,10 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("name", choices=MONITORS)
     add_pace(parser)
 
+    parser = add_command(commands, "train", train, "history", "folder")
+    parser.add_argument("name", choices=MODELS)
+    parser.add_argument("--as-of", type=moment, metavar="TIME", help="learn only what was known by then")
+
     parser = add_command(commands, "query", query, "capture")
     parser.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--as-of", type=moment, metavar="TIME", help="the moment to look at, for queries that have one")

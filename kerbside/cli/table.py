@@ -52,6 +52,12 @@ def sweep(spark: SparkSession, options: Namespace) -> None:
     keep_sweeping(arrivals_table(spark, options.table), options.archive, options.clock, options.as_of)
 
 
+def list_unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the data folders that the current version of the arrivals table doesn't use."""
+    for folder in arrivals_table(spark, options.table).unused_folders():
+        print(folder)
+
+
 def board(spark: SparkSession, options: Namespace) -> None:
     """Show the live board every 15 seconds."""
 
@@ -99,6 +105,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--as-of", type=moment, nargs="+", metavar="TIME", help=moments_help)
     add_clock(parser)
 
+    add_command(commands, "unused", list_unused, "table")
+
     parser = add_command(commands, "board", board, "table")
     parser.add_argument("--as-of", type=moment, nargs="+", metavar="TIME", help=moments_help)
     add_board_rules(parser)

@@ -84,7 +84,9 @@ def as_board(shown: DataFrame, *extra_columns: str) -> DataFrame:
     return with_direction_sign(in_local_time(shown)).select(*BOARD_COLUMNS, *extra_columns)
 
 
-def live_board(rows: DataFrame, as_of: datetime, position: Sequence[str], rules: BoardRules = TRACKED_BOARD) -> DataFrame:
+def live_board(
+    rows: DataFrame, as_of: datetime, position: Sequence[str], rules: BoardRules = TRACKED_BOARD
+) -> DataFrame:
     """The board at ``as_of``, for all its lines at once. ``position`` is the rows' order of insertion."""
     return as_board(shown_rows(rows, as_of, position, rules))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from kerbside.feed.polls import FAILED_FETCH
 from kerbside.functions.clock import parse_utc_millis, time_literal
 from kerbside.functions.json_text import WHITE_SPACE, json_elements, json_int, opens_with, utf8_text
-from kerbside.model import FIELDS, INTEGER, PREDICTION_COLUMNS, TIME_COLUMNS
+from kerbside.model import FIELDS, INTEGER, PREDICTION_COLUMNS, TIME_COLUMNS, Field
 from kerbside.operators.projection import with_column_once
 
 # A prediction as JSON. Any value fits these types, so one bad field never costs the others.
@@ -34,12 +34,12 @@ def parse_payload() -> Column:
 def explode_payloads(messages: DataFrame, keep: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
     """One row per element of each payload, with times still as text and the countdown in seconds."""
     elements = messages.select(*keep, F.posexplode(parse_payload()).alias("element_index", "element"))
-    return elements.select(*keep, "element_index", *_element_fields())
+    return elements.select(*keep, "element_index", *map(_of_element, FIELDS))
 
 
-def _element_fields() -> list[Column]:
-    values = {field: F.col("element")[field.json_name] for field in FIELDS}
-    return [(json_int(value) if field.type == INTEGER else value).alias(field.column) for field, value in values.items()]
+def _of_element(field: Field) -> Column:
+    value = F.col("element")[field.json_name]
+    return (json_int(value) if field.type == INTEGER else value).alias(field.column)
 
 
 def parse_times(rows: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def clean_or_explain(messages: DataFrame) -> DataFrame:
     """
     about = [*MESSAGE_COLUMNS, "reason", "payload"]
     elements = _judged(messages).select(*about, F.posexplode_outer("elements").alias("element_index", "element"))
-    return to_whole_minutes(parse_times(elements.select(*about, "element_index", *_element_fields())))
+    return to_whole_minutes(parse_times(elements.select(*about, "element_index", *map(_of_element, FIELDS))))
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:

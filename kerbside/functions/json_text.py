@@ -1,19 +1,20 @@
 """Strict JSON parsing with built-in expressions.
 
 ``from_json`` stops at the end of the first value and ignores what follows, so ``[1] junk`` would
-pass as valid. Here the text is parsed as part of a larger document that closes with a hash of the
-text. The hash is only read back in its place if the text was exactly one JSON value, which checks
+pass as valid. Here the text is parsed inside a larger document that opens and closes with a random
+token. The token is only read back in its place if the text was exactly one JSON value, which checks
 and parses it in a single pass.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from kerbside.functions.binding import let
-
 WHITE_SPACE = " \t\r\n"
 
+_TOKEN = uuid.uuid4().hex
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -35,23 +36,21 @@ def json_elements(text: Column, schema: StructType | None = None) -> Column:
     an element is neither an object nor null.
     """
     is_array = opens_with(text, "[")
-    seal = F.xxhash64(text).cast("string")
-    before_seal, after_seal = (f'{{"{schema.names[0]}":"', '"}') if schema else ('"', '"')
+    closing = f'{{"{schema.names[0]}":"{_TOKEN}"}}' if schema else f'"{_TOKEN}"'
     document = F.concat(
-        F.when(is_array, '{"parts":[').otherwise('{"parts":[['),
+        F.when(is_array, f'{{"{_TOKEN}":[').otherwise(f'{{"{_TOKEN}":[['),
         text,
-        F.when(is_array, f",[{before_seal}").otherwise(f"],[{before_seal}"),
-        seal,
-        F.lit(f"{after_seal}]]}}"),
+        F.when(is_array, f",[{closing}]]}}").otherwise(f"],[{closing}]]}}"),
     )
-    layout = StructType().add("parts", ArrayType(ArrayType(schema or StringType()))).add("broken", StringType())
+    layout = StructType().add(_TOKEN, ArrayType(ArrayType(schema or StringType()))).add("broken", StringType())
 
     def checked(parsed: Column) -> Column:
-        elements, found = F.get(parsed["parts"], 0), F.get(F.get(parsed["parts"], 1), 0)
-        is_sealed = (found[schema.names[0]] if schema else found) == seal
-        return F.when(parsed["broken"].isNull() & is_sealed & (is_array | (F.size(elements) == 1)), elements)
+        elements, found = F.get(parsed[_TOKEN], 0), F.get(F.get(parsed[_TOKEN], 1), 0)
+        is_closed = (found[schema.names[0]] if schema else found) == _TOKEN
+        return F.when(parsed["broken"].isNull() & is_closed & (is_array | (F.size(elements) == 1)), elements)
 
-    return let(F.from_json(document, layout, _STRICT), checked)
+    # As the argument of a lambda the document is parsed once, however often it is looked at.
+    return F.transform(F.array(F.from_json(document, layout, _STRICT)), checked)[0]
 
 
 def json_object(text: Column, schema: StructType) -> Column:

@@ -1,9 +1,9 @@
 """The two loops that run on the machine's clock: the sweep and the board refresh."""
 
 import logging
-import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +24,7 @@ def every(seconds: float, *, wait_first: bool) -> Iterator[datetime]:
     if not wait_first:
         yield utc_now()
     while True:
-        time.sleep(seconds)
+        sleep(seconds)
         yield utc_now()
 
 

@@ -4,11 +4,10 @@ Errors grow with the countdown, so the model learns seconds of error per minute
 hour it looks at how fast predictions have been slipping, which carries over to traffic it has never seen.
 """
 
-from __future__ import annotations
-
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.analytics.visits import VISIT_GAP_SECONDS, visit_slots, with_visit
@@ -18,15 +17,6 @@ from kerbside.learning.features import band, is_timetabled, local_hour
 from kerbside.operators.quantiles import distributions, quantile
 from kerbside.session import checkpointed, lookup_side
 
-FACTORS = (
-    ("timetabled", "minutes"),
-    ("timetabled", "own_slip", "followed_for"),
-    ("timetabled", "line_slip"),
-    ("timetabled", "linename"),
-    ("timetabled", "hour"),
-)
-ESTIMATOR = robust_mean(limit=30, prior_rows=200)
-
 # Slip is in seconds lost per second gone by, in bands of a twentieth.
 SLIP_BANDS = 20
 
@@ -64,6 +54,11 @@ def describe_predictions(log: DataFrame) -> DataFrame:
     )
 
 
+def labelled_predictions(log: DataFrame) -> DataFrame:
+    """The described predictions whose error is known."""
+    return describe_predictions(log).dropna(subset=["error_seconds"])
+
+
 def _recent_line_slip(slots: DataFrame) -> DataFrame:
     """Per line and slot, how fast the line's predictions slipped in the slot before."""
     elapsed = exact_seconds("first.timestamp_fetch", "last.timestamp_fetch")
@@ -77,21 +72,25 @@ def _minutes_at_risk() -> Column:
     return F.least("timetostation", F.lit(MAX_MINUTES)) + 1
 
 
-@dataclass(frozen=True)
-class Correction:
-    """The expected error of a prediction."""
+class Correction(EffectsModel):
+    """The expected error of a prediction, learned from :func:`labelled_predictions`."""
 
-    per_minute: EffectsModel
+    BASE = 0.0
+    FACTORS = (
+        ("timetabled", "minutes"),
+        ("timetabled", "own_slip", "followed_for"),
+        ("timetabled", "line_slip"),
+        ("timetabled", "linename"),
+        ("timetabled", "hour"),
+    )
 
-    @classmethod
-    def fit(cls, examples: DataFrame) -> Correction:
-        """Learn from labelled rows of :func:`describe_predictions`."""
-        return cls(EffectsModel.fit(examples, F.col("error_seconds") / _minutes_at_risk(), FACTORS, ESTIMATOR, base=0.0))
+    @staticmethod
+    def effect(score: Column) -> Column:
+        return robust_mean(F.col("error_seconds") / _minutes_at_risk() - score, limit=30, prior_rows=200)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``; 0 if there was nothing to learn from."""
-        scored = self.per_minute.score(rows)
-        return scored.withColumn("predicted_seconds", F.col("score") * _minutes_at_risk()).drop("score")
+        """Add ``predicted_seconds`` to rows of :func:`describe_predictions`; 0 if there was nothing to learn from."""
+        return self.score(rows).withColumn("predicted_seconds", F.col("score") * _minutes_at_risk()).drop("score")
 
 
 def _spread() -> Column:
@@ -106,14 +105,24 @@ class ErrorRange:
     margins: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> ErrorRange:
-        """Learn from labelled rows of :func:`describe_predictions`."""
+    def fit(cls, examples: DataFrame) -> Self:
+        """Learn from rows of :func:`labelled_predictions`."""
         correction = Correction.fit(examples)
         miss = F.round((F.col("error_seconds") - F.col("predicted_seconds")) / _spread(), 2)
         misses = distributions(correction.predict(examples).withColumn("miss", miss), ["timetabled"], "miss")
         margins = misses.agg(quantile("miss", 10).alias("low"), quantile("miss", 90).alias("high"))
         return cls(correction, lookup_side(margins))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that :meth:`save` wrote."""
+        return cls(Correction.load(spark, folder), lookup_side(spark.read.parquet(f"{folder}/margins")))
+
+    def save(self, folder: str) -> None:
+        """Write the correction and the margins into ``folder``, which must not hold a model yet."""
+        self.correction.save(folder)
+        self.margins.write.parquet(f"{folder}/margins")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, ``low_seconds`` and ``high_seconds``."""
         bounds = {

@@ -1,16 +1,16 @@
-"""A model that scores a row by adding up one learned effect per factor.
+"""Models that score a row by adding up one learned effect per factor.
 
 Factors are fitted one after another, each to what the earlier ones left unexplained, with one grouped
 aggregation. Effects are shrunk toward zero, so a rare level counts little and an unseen one nothing.
 They stay in tables, so a factor may have any number of levels.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.session import lookup_side
@@ -18,61 +18,77 @@ from kerbside.session import lookup_side
 # The columns whose values together make a factor's level.
 Factor = tuple[str, ...]
 
-# An aggregate over a level's labels and scores so far that gives the level's effect.
-Estimator = Callable[[Column, Column], Column]
+EFFECTS_SCHEMA = "level bigint, effect double"
 
 # Effects are rounded, so that the order in which tasks happen to be summed doesn't show in the scores.
 EFFECT_DIGITS = 6
 
 
-def robust_mean(limit: float, prior_rows: float) -> Estimator:
+def robust_mean(residual: Column, limit: float, prior_rows: float) -> Column:
     """The mean residual, each held within ``limit`` so that outliers can't pull, as if ``prior_rows`` more were 0."""
+    return F.sum(F.greatest(F.least(residual, F.lit(limit)), F.lit(-limit))) / (F.count("*") + prior_rows)
 
-    def estimate(label: Column, score: Column) -> Column:
-        return F.sum(F.greatest(F.least(label - score, F.lit(limit)), F.lit(-limit))) / (F.count("*") + prior_rows)
 
-    return estimate
+def log_rate_ratio(happened: Column, log_chance: Column, prior_events: float) -> Column:
+    """The logarithm of observed over expected events, with ``prior_events`` added to both."""
+    return F.log((F.count_if(happened) + prior_events) / (F.sum(F.exp(log_chance)) + prior_events))
 
 
-def log_rate_ratio(prior_events: float) -> Estimator:
-    """For scores that are log probabilities: observed over expected events, ``prior_events`` added to both."""
+@dataclass(frozen=True)
+class EffectsModel(ABC):
+    """A ``BASE`` score and, for each of the ``FACTORS``, a table of effects by level."""
 
-    def estimate(label: Column, score: Column) -> Column:
-        return F.log((F.count_if(label) + prior_events) / (F.sum(F.exp(score)) + prior_events))
+    BASE: ClassVar[float]
+    FACTORS: ClassVar[tuple[Factor, ...]]
 
-    return estimate
+    effects: Mapping[Factor, DataFrame]
 
+    @staticmethod
+    @abstractmethod
+    def effect(score: Column) -> Column:
+        """An aggregate over a level's examples and their ``score`` so far that gives the level's effect."""
 
-@dataclass(frozen=True)
-class EffectsModel:
-    """A ``base`` score and, per factor, a table of effects by level."""
-
-    base: float
-    effects: tuple[tuple[Factor, DataFrame], ...] = ()
+    @abstractmethod
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the model's estimate to rows that have the columns of its factors."""
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, label: Column, factors: Sequence[Factor], estimate: Estimator, base: float
-    ) -> EffectsModel:
+    def fit(cls, examples: DataFrame) -> Self:
         """Learn from ``examples``, which are read once per factor and so should be checkpointed."""
-        model = cls(base)
-        for factor in factors:
-            effect = F.round(estimate(label, F.col("score")), EFFECT_DIGITS).alias("_effect")
-            effects = model.score(examples).groupBy(_level(factor).alias("_level")).agg(effect)
-            model = cls(base, (*model.effects, (factor, lookup_side(effects))))
+        model = cls({})
+        for factor in cls.FACTORS:
+            effect = F.round(cls.effect(F.col("score")), EFFECT_DIGITS).alias("effect")
+            effects = model.score(examples).groupBy(_level(factor).alias("level")).agg(effect)
+            model = cls({**model.effects, factor: lookup_side(effects)})
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that :meth:`save` wrote."""
+        reader = spark.read.schema(EFFECTS_SCHEMA)
+        return cls({factor: lookup_side(reader.parquet(_path(folder, factor))) for factor in cls.FACTORS})
+
+    def save(self, folder: str) -> None:
+        """Write one Parquet table per factor into ``folder``, which must not hold a model yet."""
+        for factor, effects in self.effects.items():
+            effects.write.parquet(_path(folder, factor))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the column ``score``, which is never null."""
-        scored = rows.withColumn("score", F.lit(self.base))
-        for factor, effects in self.effects:
+        scored = rows.withColumn("score", F.lit(self.BASE))
+        for factor, effects in self.effects.items():
             scored = (
-                scored.join(effects, _level(factor) == F.col("_level"), "left")
-                .withColumn("score", F.col("score") + F.coalesce("_effect", F.lit(0.0)))
-                .drop("_level", "_effect")
+                scored.join(effects, _level(factor) == F.col("level"), "left")
+                .withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0)))
+                .drop("level", "effect")
             )
         return scored
 
 
 def _level(factor: Factor) -> Column:
-    return F.xxhash64(*factor)
+    # The hash skips nulls, which alone would make (null, 1) the same level as (1, null).
+    return F.xxhash64(*factor, *map(F.isnull, factor))
+
+
+def _path(folder: str, factor: Factor) -> str:
+    return f"{folder}/by-{'-'.join(factor)}"

@@ -1,9 +1,18 @@
-"""Features that several models use."""
+"""What several models need: common features, and the split of their examples in time."""
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import to_local
+from kerbside.functions.clock import time_literal, to_local
+from kerbside.session import checkpointed
+
+
+def past_and_future(examples: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The examples that were ``settled_at`` a time before ``as_of`` and may be learned from, and the others."""
+    examples, is_known = checkpointed(examples), F.col("settled_at") < time_literal(as_of)
+    return examples.where(is_known), examples.where(~is_known)
 
 
 def is_timetabled() -> Column:

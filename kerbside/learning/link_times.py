@@ -1,39 +1,36 @@
 """How long the drive to the next station will take."""
 
-from __future__ import annotations
-
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.analytics.service import LINK
+from kerbside.analytics.service import LINK, runs
+from kerbside.analytics.visits import arrivals
 from kerbside.learning.effects import EffectsModel, robust_mean
 from kerbside.learning.features import local_hour
 
-# The line comes before the link, so that a link never seen before gets its line's usual time.
-FACTORS = (("hour",), ("linename",), LINK, ("vehicleid",))
-ESTIMATOR = robust_mean(limit=1.5, prior_rows=2)
 SECONDS_WITHOUT_EXAMPLES = 90
 
 
-def _described(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("hour", local_hour("departure"))
+def labelled_runs(log: DataFrame) -> DataFrame:
+    """Every run with the local ``hour`` of its start. Its ``run_seconds`` are known from ``settled_at`` on."""
+    return runs(arrivals(log)).withColumns({"hour": local_hour("departure"), "settled_at": F.col("arrival")})
+
 
+class LinkTimes(EffectsModel):
+    """Driving times as a product of factors, learned from :func:`labelled_runs`.
 
-@dataclass(frozen=True)
-class LinkTimes:
-    """Driving times as a product of factors for the hour, the line, the link and the vehicle."""
+    The line comes before the link, so that a link never seen before gets its line's usual time.
+    """
 
-    log_seconds: EffectsModel
+    BASE = math.log(SECONDS_WITHOUT_EXAMPLES)
+    FACTORS = (("hour",), ("linename",), LINK, ("vehicleid",))
 
-    @classmethod
-    def fit(cls, runs: DataFrame) -> LinkTimes:
-        """Learn from rows of :func:`kerbside.analytics.service.runs`."""
-        base = math.log(SECONDS_WITHOUT_EXAMPLES)
-        return cls(EffectsModel.fit(_described(runs), F.log("run_seconds"), FACTORS, ESTIMATOR, base))
+    @staticmethod
+    def effect(score: Column) -> Column:
+        return robust_mean(F.log("run_seconds") - score, limit=1.5, prior_rows=2)
 
-    def predict(self, runs: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, which is always positive."""
-        return self.log_seconds.score(_described(runs)).select(*runs.columns, F.exp("score").alias("predicted_seconds"))
+        return self.score(rows).withColumn("predicted_seconds", F.exp("score")).drop("score")

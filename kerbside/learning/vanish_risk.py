@@ -1,9 +1,6 @@
 """How likely a newly announced vehicle is to drop out of the feed before it arrives."""
 
-from __future__ import annotations
-
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +10,6 @@ from kerbside.learning.effects import EffectsModel, log_rate_ratio
 from kerbside.learning.features import band, is_timetabled
 from kerbside.model import TEXT_FIELDS
 
-FACTORS = (
-    ("timetabled",),
-    ("timetabled", "vehicle_style", "station_style"),
-    ("timetabled", "minutes"),
-    ("linename",),
-)
-ESTIMATOR = log_rate_ratio(prior_events=5)
 RISK_WITHOUT_EXAMPLES = 0.5
 
 
@@ -54,17 +44,21 @@ def labelled_announcements(log: DataFrame) -> DataFrame:
     return describe_announcements(log).join(outcomes, "visit_id")
 
 
-@dataclass(frozen=True)
-class VanishRisk:
-    """The chance that a visit vanishes."""
+class VanishRisk(EffectsModel):
+    """The chance that a visit vanishes, as a product of factors learned from :func:`labelled_announcements`."""
 
-    log_risk: EffectsModel
+    BASE = math.log(RISK_WITHOUT_EXAMPLES)
+    FACTORS = (
+        ("timetabled",),
+        ("timetabled", "vehicle_style", "station_style"),
+        ("timetabled", "minutes"),
+        ("linename",),
+    )
 
-    @classmethod
-    def fit(cls, examples: DataFrame) -> VanishRisk:
-        """Learn from rows of :func:`labelled_announcements`."""
-        return cls(EffectsModel.fit(examples, F.col("vanished"), FACTORS, ESTIMATOR, math.log(RISK_WITHOUT_EXAMPLES)))
+    @staticmethod
+    def effect(score: Column) -> Column:
+        return log_rate_ratio(F.col("vanished"), score, prior_events=5)
 
-    def predict(self, announcements: DataFrame) -> DataFrame:
-        """Add ``risk``, from 0 to 1."""
-        return self.log_risk.score(announcements).withColumn("risk", F.least(F.exp("score"), F.lit(1.0))).drop("score")
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``risk``, from 0 to 1, to rows of :func:`describe_announcements`."""
+        return self.score(rows).withColumn("risk", F.least(F.exp("score"), F.lit(1.0))).drop("score")

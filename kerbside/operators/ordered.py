@@ -12,11 +12,10 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kerbside.functions.binding import let
 from kerbside.session import checkpointed_with_total, lookup_side
 
 # The rows in a block, and the blocks in a table, which bounds the sample and the table of summaries.
@@ -24,7 +23,7 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 50_000, 1_000_000
 MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 20
 
-_BLOCK = "_block"
+_BLOCK, _PLACE = "_block", "_place"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -145,11 +144,13 @@ class OrderedGroups:
         The rows are read more than once. If they are costly to compute, ``save`` checkpoints them first.
         """
         rows, total = checkpointed_with_total(rows, F.lit(1)) if save else (rows, rows.count())
-        cut = _find_cuts(rows, total, keys, order)
-        if cut is None:
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        placed = rows.withColumn(_PLACE, F.struct(group.alias("_group"), *order))
+        cuts = _find_cuts(placed, total, MIN_BLOCK_ROWS if keys else 1)
+        if not cuts:
             return cls(rows, tuple(keys), tuple(order))
-        is_oversized, block = cut
-        return cls(rows.withColumn(_BLOCK, F.when(is_oversized, block)), tuple(keys), tuple(order), is_oversized)
+        is_oversized = group.isin(sorted({cut.group for cut in cuts}))
+        return cls(_in_blocks(placed, is_oversized, cuts).drop(_PLACE), tuple(keys), tuple(order), is_oversized)
 
     @property
     def rows(self) -> DataFrame:
@@ -183,41 +184,37 @@ class OrderedGroups:
         )
 
 
-def _find_cuts(rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
-    """Whether a row's group is oversized, and a block number that rises along it; None if no group is.
+def _find_cuts(placed: DataFrame, total: int, min_block_rows: int) -> list[Row]:
+    """The ``group`` and the ``place``, as JSON, of each cut; about ``MAX_BLOCKS`` rows at most.
 
-    A block holds half of one core's share of the rows, as far as the limits allow. The cuts, of which
-    there are about ``MAX_BLOCKS`` at most, become constants of the plan, so a retried task puts its
-    rows in the same blocks.
+    A block holds a quarter of one core's share of the rows, as far as the limits allow.
     """
-    half_share = total / (2 * rows.sparkSession.sparkContext.defaultParallelism)
-    block_rows = math.ceil(max(min(half_share, MAX_BLOCK_ROWS), total / MAX_BLOCKS, MIN_BLOCK_ROWS if keys else 1))
+    quarter_share = total / (4 * placed.sparkSession.sparkContext.defaultParallelism)
+    block_rows = math.ceil(max(min(quarter_share, MAX_BLOCK_ROWS), total / MAX_BLOCKS, min_block_rows))
     if total <= block_rows:
-        return None
-
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-    per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(position.alias("position")).sample(per_block / block_rows, seed=0)
-    cuts = (
-        sample.withColumn("rank", F.row_number().over(Window.partitionBy("position._group").orderBy("position")))
-        .where(F.col("rank") % per_block == 0)
-        .select(F.col("position._group").alias("group"), F.to_json("position", _MICROSECONDS).alias("json"))
+        return []
+    samples_per_block = min(SAMPLES_PER_BLOCK, block_rows)
+    group = F.col(_PLACE)["_group"]
+    return (
+        placed.select(_PLACE)
+        .sample(samples_per_block / block_rows, seed=0)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(_PLACE)))
+        .where(F.col("rank") % samples_per_block == 0)
+        .select(group.alias("group"), F.to_json(_PLACE, _MICROSECONDS).alias("place"))
         .collect()
     )
-    if not cuts:
-        return None
-    cuts_json = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
-    ascending = F.sort_array(F.from_json(cuts_json, ArrayType(sample.schema["position"].dataType), _MICROSECONDS))
-    is_oversized = group.isin(sorted({cut.group for cut in cuts}))
-    return is_oversized, let(position, lambda own: _count_up_to(ascending, len(cuts), own))
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count),
-    )
+
+
+def _in_blocks(placed: DataFrame, is_oversized: Column, cuts: list[Row]) -> DataFrame:
+    """Number each row of an oversized group by the cuts at or before it, found by binary search.
+
+    The cuts become constants of the plan, so a retried task puts its rows in the same blocks.
+    """
+    places = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    ascending = F.sort_array(F.from_json(places, ArrayType(placed.schema[_PLACE].dataType), _MICROSECONDS))
+    rows = placed.withColumn(_BLOCK, F.when(is_oversized, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_BLOCK) + (1 << bit)
+        is_passed = F.get(ascending, further - 1) <= F.col(_PLACE)
+        rows = rows.withColumn(_BLOCK, F.when(is_passed, further).otherwise(F.col(_BLOCK)))
+    return rows

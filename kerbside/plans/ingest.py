@@ -11,12 +11,14 @@ from kerbside.jobs.backfill import Backfill
 from kerbside.model import PREDICTION_COLUMNS
 from kerbside.plans.moments import NOON
 from kerbside.session import scratch_folder
+from kerbside.sources.arrivals import arrivals_table
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.capture import clean_messages, poll_responses, raw_messages
 from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
-from kerbside.sources.parquet import ParquetSource
+from kerbside.streaming.history import history_log, start_recording
 from kerbside.streaming.ingest import PUBLISHED_SCHEMA, start_cleaning, start_publishing, start_routing
 from kerbside.streaming.run import StreamRun
+from kerbside.streaming.store import reject_log, start_storing
 
 
 def publish_polls(spark: SparkSession, capture: str) -> DataFrame:
@@ -50,10 +52,17 @@ def clean_from_latest(spark: SparkSession, capture: str, as_of: datetime = NOON)
 def stream_route_by_line(spark: SparkSession, capture: str) -> DataFrame:
     """Fan the clean log out into one log per tracked line."""
     folder = scratch_folder(spark, "route")
-    line_logs = ParquetLog(spark, f"{folder}/lines")
+    line_logs = ParquetLog(spark, f"{folder}/lines", f"{MESSAGE_SCHEMA}, topic string")
     start_routing(clean_messages(spark, capture), line_logs, StreamRun.draining(folder)).awaitTermination()
-    routed = ParquetSource(spark, line_logs.path, f"{MESSAGE_SCHEMA}, topic string").read()
-    return routed.select("msg_offset", "topic", utf8_text("payload").alias("payload_text"))
+    return line_logs.read().select("msg_offset", "topic", utf8_text("payload").alias("payload_text"))
+
+
+def record_history(spark: SparkSession, capture: str) -> DataFrame:
+    """Turn the clean log into the typed, numbered history that the monitors and analyses read."""
+    folder = scratch_folder(spark, "record")
+    history = history_log(spark, f"{folder}/history")
+    start_recording(clean_messages(spark, capture), history, StreamRun.draining(folder)).awaitTermination()
+    return history.read()
 
 
 def peek_payload(spark: SparkSession, capture: str, as_of: datetime = NOON) -> DataFrame:
@@ -73,3 +82,15 @@ def backfill_from_responses(spark: SparkSession, capture: str) -> DataFrame:
     backfill = Backfill(spark, scratch_folder(spark, "backfill"))
     backfill.run(poll_responses(spark, capture).read_for_parsing())
     return backfill.read()
+
+
+def polls_to_store(spark: SparkSession, capture: str) -> DataFrame:
+    """Publish, clean and store as three separate jobs, each reading the log that the one before it wrote."""
+    folder = scratch_folder(spark, "chain")
+    raw_log, clean_log = ParquetLog(spark, f"{folder}/raw-log"), ParquetLog(spark, f"{folder}/clean-log")
+    table, quarantine = arrivals_table(spark, f"{folder}/arrivals"), reject_log(spark, f"{folder}/rejects")
+    responses = poll_responses(spark, capture).stream()
+    start_publishing(responses, raw_log, StreamRun.draining(f"{folder}/publish")).awaitTermination()
+    start_cleaning(spark, raw_log, clean_log, StreamRun.draining(f"{folder}/clean")).awaitTermination()
+    start_storing(clean_log, table, quarantine, StreamRun.draining(f"{folder}/store")).awaitTermination()
+    return table.read().select(F.col("source_id").alias("poll_id"), "element_index", *PREDICTION_COLUMNS)

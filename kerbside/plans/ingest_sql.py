@@ -1,6 +1,7 @@
 """The results of :mod:`kerbside.plans.ingest` in DuckDB SQL."""
 
 from kerbside.plans.shared_sql import (
+    ACCEPTED_MESSAGES,
     CUT_TO_LIMITS,
     FIELDS,
     NOON,
@@ -30,6 +31,9 @@ SELECT msg_offset,
     decode(payload) AS payload_text
 FROM (SELECT *, document ->> 'lineName' AS linename FROM {documents("clean_messages")})"""
 
+RECORD_HISTORY = f"""
+SELECT row_number() OVER (ORDER BY msg_offset) - 1 AS log_id, arrived_at, {FIELDS} FROM {ACCEPTED_MESSAGES}"""
+
 PEEK_PAYLOAD = f"""
 SELECT msg_offset, arrived_at, decode(payload) AS payload_text
 FROM raw_messages WHERE arrived_at >= {NOON} ORDER BY msg_offset LIMIT 1"""
@@ -52,3 +56,6 @@ _FITTING = f"(SELECT * {CUT_TO_LIMITS} FROM {cleaned(_ANSWERS)} WHERE NOT {TOO_L
 BACKFILL_FROM_RESPONSES = f"""
 SELECT msg_offset AS poll_id, element_index, arrived_at::DATE AS poll_date, {FIELDS}
 FROM {first_writes(_FITTING, "arrived_at, msg_offset, element_index")}"""
+
+POLLS_TO_STORE = f"""
+SELECT msg_offset AS poll_id, element_index, {FIELDS} FROM {first_writes(_FITTING, "msg_offset, element_index")}"""

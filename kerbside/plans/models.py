@@ -1,50 +1,46 @@
 """The models, each trained on the history before a moment and applied to the rest, beside what really happened."""
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbside.analytics.service import LINK, runs
-from kerbside.analytics.visits import arrivals
-from kerbside.functions.clock import time_literal
-from kerbside.learning.arrival_error import Correction, ErrorRange, describe_predictions
-from kerbside.learning.link_times import LinkTimes
+from kerbside.analytics.service import LINK
+from kerbside.learning import board_ranges
+from kerbside.learning.arrival_error import Correction, ErrorRange, labelled_predictions
+from kerbside.learning.features import past_and_future
+from kerbside.learning.link_times import LinkTimes, labelled_runs
 from kerbside.learning.vanish_risk import VanishRisk, labelled_announcements
-from kerbside.plans.moments import TRAINED_AT
-from kerbside.session import checkpointed
+from kerbside.plans.moments import MORNING_PEAK, TRAINED_AT
 from kerbside.sources.capture import prediction_log
 
 
-def _before_and_after(examples: DataFrame, known_at: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    examples, is_known = checkpointed(examples), F.col(known_at) < time_literal(as_of)
-    return examples.where(is_known), examples.where(~is_known)
-
-
-def _prediction_errors(spark: SparkSession, capture: str) -> DataFrame:
-    return describe_predictions(prediction_log(spark, capture).read()).dropna(subset=["error_seconds"])
-
-
 def learn_arrival_correction(spark: SparkSession, capture: str, as_of: datetime = TRAINED_AT) -> DataFrame:
     """How much later than predicted each vehicle was expected to come, and how much later it did."""
-    past, rest = _before_and_after(_prediction_errors(spark, capture), "settled_at", as_of)
-    corrected = Correction.fit(past).predict(rest)
+    past, future = past_and_future(labelled_predictions(prediction_log(spark, capture).read()), as_of)
+    corrected = Correction.fit(past).predict(future)
     return corrected.select("log_id", "linename", "timetostation", "error_seconds", "predicted_seconds")
 
 
 def learn_arrival_range(spark: SparkSession, capture: str, as_of: datetime = TRAINED_AT) -> DataFrame:
     """For each prediction, a range that should hold its error eight times in ten."""
-    past, rest = _before_and_after(_prediction_errors(spark, capture), "settled_at", as_of)
-    return ErrorRange.fit(past).predict(rest).select("log_id", "error_seconds", "low_seconds", "high_seconds")
+    past, future = past_and_future(labelled_predictions(prediction_log(spark, capture).read()), as_of)
+    return ErrorRange.fit(past).predict(future).select("log_id", "error_seconds", "low_seconds", "high_seconds")
 
 
 def learn_vanish_risk(spark: SparkSession, capture: str, as_of: datetime = TRAINED_AT) -> DataFrame:
     """For each newly announced vehicle, the risk that it drops out of the feed before arriving."""
-    past, rest = _before_and_after(labelled_announcements(prediction_log(spark, capture).read()), "settled_at", as_of)
-    return VanishRisk.fit(past).predict(rest).select("visit_id", "linename", "vanished", "risk")
+    past, future = past_and_future(labelled_announcements(prediction_log(spark, capture).read()), as_of)
+    return VanishRisk.fit(past).predict(future).select("visit_id", "linename", "vanished", "risk")
 
 
 def learn_link_times(spark: SparkSession, capture: str, as_of: datetime = TRAINED_AT) -> DataFrame:
     """How long each drive to the next station was expected to take, and how long it took."""
-    past, rest = _before_and_after(runs(arrivals(prediction_log(spark, capture).read())), "arrival", as_of)
-    return LinkTimes.fit(past).predict(rest).select("visit_id", *LINK, "run_seconds", "predicted_seconds")
+    past, future = past_and_future(labelled_runs(prediction_log(spark, capture).read()), as_of)
+    return LinkTimes.fit(past).predict(future).select("visit_id", *LINK, "run_seconds", "predicted_seconds")
+
+
+def board_with_ranges(spark: SparkSession, capture: str, as_of: datetime = MORNING_PEAK) -> DataFrame:
+    """The board of every line with a likely, earliest and latest arrival, learned from the days before."""
+    log = prediction_log(spark, capture).read()
+    past, _ = past_and_future(labelled_predictions(log), datetime.combine(as_of, time.min))
+    return board_ranges.board_with_ranges(log, as_of, ErrorRange.fit(past))

@@ -10,3 +10,6 @@ COPIED_AT = datetime(2024, 10, 27, 1, 5)
 
 # Models learn from what was settled before this and are applied to the rest.
 TRAINED_AT = datetime(2024, 10, 28)
+
+# The rush hour on the first weekday of winter time.
+MORNING_PEAK = datetime(2024, 10, 28, 9, 0)

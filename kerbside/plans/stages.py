@@ -20,7 +20,7 @@ def feed_union(spark: SparkSession, capture: str, lines: Sequence[str] = TRACKED
     """The tracked lines' feeds and the feed of all other lines as one, each landed response with its outcome."""
     responses = poll_responses(spark, capture).read()
     feeds = {**{line: board.is_on_lines([line]) for line in lines}, "other": ~board.is_on_lines(lines)}
-    merged = polls.merge_feeds(responses.where(is_own).withColumn("feed", F.lit(name)) for name, is_own in feeds.items())
+    merged = polls.merge_feeds(responses.where(own).withColumn("feed", F.lit(name)) for name, own in feeds.items())
     return polls.with_outcome(merged).select("feed", "poll_id", "linename", "requested_at", "failed", "element_count")
 
 

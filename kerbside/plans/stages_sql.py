@@ -18,7 +18,8 @@ from kerbside.plans.shared_sql import (
 _ISO = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
 FEED_UNION = f"""
-SELECT CASE WHEN {TRACKED} THEN linename ELSE 'other' END AS feed, poll_id, linename, requested_at, failed, element_count
+SELECT CASE WHEN {TRACKED} THEN linename ELSE 'other' END AS feed,
+    poll_id, linename, requested_at, failed, element_count
 FROM (SELECT poll_id FROM poll_responses) JOIN {POLLS} USING (poll_id)"""
 
 PAYLOAD_PARSE = f"""

@@ -27,6 +27,10 @@ class Folder:
         """Whether the path leads to a single file after all."""
         return self.exists() and self._files.getFileStatus(self._locate("")).isFile()
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether some name matches the glob ``pattern``."""
+        return bool(self._files.globStatus(self._locate(pattern)))
+
     def subfolders(self, name: str = "") -> list[str]:
         """The names of the folders directly under ``name``."""
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []

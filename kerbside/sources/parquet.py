@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 from itertools import islice
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """One Parquet file or a folder of them.
+    """One Parquet file or a folder of them, at any depth. Folders named ``<column>=<value>`` supply that column.
 
     ``files_per_batch`` bounds a stream's micro-batches. Files are taken oldest first, so jobs that
     depend on the order of a log need its files to be written in that order when it is set.
@@ -26,15 +25,13 @@ class ParquetSource:
     schema: str
     files_per_batch: int | None = None
 
-    OPTIONS: ClassVar[dict[str, str]] = {}
-
     def read(self) -> DataFrame:
         """All rows that are there now."""
-        return self.spark.read.schema(self.schema).options(**self.OPTIONS).parquet(self.path)
+        return self.spark.read.schema(self.schema).options(**self._options()).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The rows that are there now and, for a folder, those of files that come later."""
-        reader = self.spark.readStream.schema(self.schema).options(**self.OPTIONS)
+        reader = self.spark.readStream.schema(self.schema).options(**self._options())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The streaming reader refuses the path of a single file but accepts a pattern that matches it.
@@ -48,6 +45,9 @@ class ParquetSource:
         """
         return self._spread(self.read())
 
+    def _options(self) -> dict[str, bool]:
+        return {"recursiveFileLookup": not Folder(self.spark, self.path).has_match("*=*")}
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         sizes = islice(Folder(self.spark, self.path).file_sizes(".parquet"), cores)

@@ -33,21 +33,34 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column of ``frame`` in ascending order."""
+    return sorted(value for (value,) in rows_of(frame.select(column)))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows equally often, in any order. Floats may differ by rounding."""
     left, right = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
-    extra, missing = sorted((left - right).elements(), key=_exact_part), sorted((right - left).elements(), key=_exact_part)
+    extra, missing = (sorted(rows.elements(), key=_exact_part) for rows in (left - right, right - left))
     assert len(extra) == len(missing), f"{len(extra)} extra rows: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
     for got, wanted in zip(extra, missing, strict=True):
         assert all(map(_is_close, got, wanted)), f"got {got}, expected {wanted}"
 
 
+def sql_rows(capture: str, sql: str) -> list[tuple]:
+    """The rows that ``sql`` gives over ``capture``."""
+    with connect(capture) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, capture: str, sql: str) -> None:
-    """``frame`` has the columns, types and rows that ``sql`` gives over ``capture``."""
+    """``frame`` has the columns, types and rows that ``sql`` gives over ``capture``, and there are some."""
     with connect(capture) as connection:
         relation = connection.sql(sql)
-        assert frame.dtypes == [(n, DUCKDB_TYPES[str(t)]) for n, t in zip(relation.columns, relation.types, strict=True)]
-        assert_same_rows(rows_of(frame), relation.fetchall())
+        types, expected = [DUCKDB_TYPES[str(type_)] for type_ in relation.types], relation.fetchall()
+        assert frame.dtypes == list(zip(relation.columns, types, strict=True))
+    assert expected, "an empty result would prove nothing"
+    assert_same_rows(rows_of(frame), expected)
 
 
 def _hashable(row: tuple) -> tuple:
