@@ -9,9 +9,9 @@ from kerbside.cli.options import Commands, add_command, add_pace, add_responses,
 from kerbside.feed.cleaning import peek
 from kerbside.functions.clock import EPOCH, utc_now
 from kerbside.model import TRACKED_LINES
-from kerbside.sources.logs import open_log
+from kerbside.sources.logs import ParquetLog, open_log
 from kerbside.streaming.history import history_log, start_recording
-from kerbside.streaming.ingest import start_cleaning, start_publishing, start_routing
+from kerbside.streaming.ingest import start_cleaning, start_publishing, start_quarantining, start_routing
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -26,6 +26,12 @@ def clean(spark: SparkSession, options: Namespace) -> None:
     start_cleaning(spark, raw_log, clean_log, stream_run(options), options.start).awaitTermination()
 
 
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Set aside the raw messages that yield no prediction, with the reason for each."""
+    raw_log = open_log(spark, options.raw_log, options.files_per_batch)
+    start_quarantining(raw_log, ParquetLog(spark, options.quarantine), stream_run(options)).awaitTermination()
+
+
 def route(spark: SparkSession, options: Namespace) -> None:
     """Fan the clean log out into one log per line."""
     clean_log = open_log(spark, options.clean_log, options.files_per_batch)
@@ -61,6 +67,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--start", type=start_position, default="earliest", help=start_help)
     add_pace(parser)
 
+    add_pace(add_command(commands, "quarantine", quarantine, "raw-log", "quarantine"))
+
     parser = add_command(commands, "route", route, "clean-log", "line-logs")
     parser.add_argument("--lines", nargs="+", default=TRACKED_LINES, help="the lines that get a log of their own")
     add_pace(parser)

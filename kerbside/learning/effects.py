@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.session import lookup_side
 
-# The columns whose values together make a factor's level.
+# The columns whose values together make a factor's level. Without columns all rows share one level.
 Factor = tuple[str, ...]
 
 EFFECTS_SCHEMA = "level bigint, effect double"
@@ -87,8 +87,8 @@ class EffectsModel(ABC):
 
 def _level(factor: Factor) -> Column:
     # The hash skips nulls, which alone would make (null, 1) the same level as (1, null).
-    return F.xxhash64(*factor, *map(F.isnull, factor))
+    return F.xxhash64(*factor, F.array(*map(F.isnull, factor)))
 
 
 def _path(folder: str, factor: Factor) -> str:
-    return f"{folder}/by-{'-'.join(factor)}"
+    return f"{folder}/{'-'.join(('effects', *factor))}"

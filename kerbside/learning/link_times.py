@@ -13,24 +13,29 @@ from kerbside.learning.features import local_hour
 SECONDS_WITHOUT_EXAMPLES = 90
 
 
+def describe_runs(rows: DataFrame) -> DataFrame:
+    """Add the local ``hour`` of each run's ``departure``, and its ``road``, which is its link in either direction."""
+    return rows.withColumns({"hour": local_hour("departure"), "road": F.sort_array(F.array(*LINK))})
+
+
 def labelled_runs(log: DataFrame) -> DataFrame:
-    """Every run with the local ``hour`` of its start. Its ``run_seconds`` are known from ``settled_at`` on."""
-    return runs(arrivals(log)).withColumns({"hour": local_hour("departure"), "settled_at": F.col("arrival")})
+    """The described runs of the history, whose ``run_seconds`` are known from ``settled_at`` on."""
+    return describe_runs(runs(arrivals(log))).withColumn("settled_at", F.col("arrival"))
 
 
 class LinkTimes(EffectsModel):
     """Driving times as a product of factors, learned from :func:`labelled_runs`.
 
-    The line comes before the link, so that a link never seen before gets its line's usual time.
+    The network's usual time comes first, so that is what an unseen road or hour falls back on.
     """
 
     BASE = math.log(SECONDS_WITHOUT_EXAMPLES)
-    FACTORS = (("hour",), ("linename",), LINK, ("vehicleid",))
+    FACTORS = ((), ("road",), ("hour",), LINK, ("linename",))
 
     @staticmethod
     def effect(score: Column) -> Column:
         return robust_mean(F.log("run_seconds") - score, limit=1.5, prior_rows=2)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``, which is always positive."""
+        """Add ``predicted_seconds``, which is always positive, to rows of :func:`describe_runs`."""
         return self.score(rows).withColumn("predicted_seconds", F.exp("score")).drop("score")

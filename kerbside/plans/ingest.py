@@ -12,11 +12,16 @@ from kerbside.model import PREDICTION_COLUMNS
 from kerbside.plans.moments import NOON
 from kerbside.session import scratch_folder
 from kerbside.sources.arrivals import arrivals_table
-from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.capture import clean_messages, poll_responses, raw_messages
 from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
 from kerbside.streaming.history import history_log, start_recording
-from kerbside.streaming.ingest import PUBLISHED_SCHEMA, start_cleaning, start_publishing, start_routing
+from kerbside.streaming.ingest import (
+    PUBLISHED_SCHEMA,
+    start_cleaning,
+    start_publishing,
+    start_quarantining,
+    start_routing,
+)
 from kerbside.streaming.run import StreamRun
 from kerbside.streaming.store import reject_log, start_storing
 
@@ -72,8 +77,9 @@ def peek_payload(spark: SparkSession, capture: str, as_of: datetime = NOON) -> D
 
 def payload_quarantine(spark: SparkSession, capture: str) -> DataFrame:
     """Set aside the raw messages that yield no prediction, with the reason for each."""
-    quarantine = BatchLog(spark, scratch_folder(spark, "quarantine"), cleaning.UNUSABLE_SCHEMA)
-    quarantine.append(cleaning.unusable_messages(raw_messages(spark, capture).read_for_parsing()), Batch("scan", 0))
+    folder = scratch_folder(spark, "quarantine")
+    quarantine = ParquetLog(spark, f"{folder}/unusable", cleaning.UNUSABLE_SCHEMA)
+    start_quarantining(raw_messages(spark, capture), quarantine, StreamRun.draining(folder)).awaitTermination()
     return quarantine.read().select("msg_offset", "arrived_at", "reason", F.length("payload").alias("payload_bytes"))
 
 

@@ -13,7 +13,7 @@ from random import Random
 
 from kerbside.model import PREDICTION_COLUMNS
 from kerbside.sources.capture import HISTORY_SCHEMA, POLL_SCHEMA, STORED_SCHEMA
-from tests.rows import as_json, land, message, poll
+from tests.rows import as_json, at, land, message, poll, prediction
 
 _LOG_SCHEMA = "msg_offset bigint, arrived_at timestamp_ntz, payload binary"
 SCHEMAS = {
@@ -68,11 +68,24 @@ def portions(table: str) -> list[list[dict]]:
 
 
 def _predictions(random: Random, count: int) -> list[dict]:
-    rows = [_prediction(random) for _ in range(count)]
+    rows = [_prediction(random) for _ in range(count)] + _convoy()
     copies = [row | {"arrived_at": row["arrived_at"] + _one_of(random, 0, 30, 600, 200_000)} for row in rows[::15]]
     return sorted(rows + copies, key=itemgetter("arrived_at"))
 
 
+def _convoy() -> list[dict]:
+    """Three vehicles along three stations: the second just bunched with the first, the third just not with it."""
+    passings = [
+        (vehicle, station, at(90 * stop + behind))
+        for vehicle, behind in (("C1", 0), ("C2", 120), ("C3", 240.000001))
+        for stop, station in enumerate(STATIONS[:3])
+    ]
+    return [
+        prediction(linename="Convoy", vehicleid=who, stationname=where, timestamp_fetch=when, expectedarrival=when)
+        for who, where, when in passings
+    ]
+
+
 def _prediction(random: Random) -> dict:
     start, minutes = random.choice(STRETCHES)
     polled = start + timedelta(seconds=30 * random.randrange(2 * minutes))

@@ -38,6 +38,8 @@ def test_from_landed_files_to_the_board(spark, kerbside, tmp_path):
     kerbside("publish --responses @landed --json-files --raw-log @raw --checkpoint @progress/publish --drain")
     assert "Coming" in kerbside("peek --raw-log @raw")
     kerbside("clean --raw-log @raw --clean-log @clean --checkpoint @progress/clean --drain")
+    kerbside("quarantine --raw-log @raw --quarantine @unusable --checkpoint @progress/quarantine --drain")
+    assert values_of(spark.read.parquet(f"{tmp_path}/unusable"), "reason") == ["failed_fetch"]
     kerbside("route --clean-log @clean --line-logs @lines --checkpoint @progress/route --drain")
     assert [path.name for path in tmp_path.glob("lines/topic=*")] == ["topic=line_25"]
     kerbside("record --clean-log @clean --history @prediction_log.parquet --checkpoint @progress/record --drain")
@@ -59,7 +61,8 @@ def test_from_landed_files_to_the_board(spark, kerbside, tmp_path):
 
 
 def test_the_whole_feed_in_one_command(spark, kerbside, awkward_capture, tmp_path):
-    kerbside(f"feed --raw-log {awkward_capture}/raw_messages.parquet --folder @feed --as-of 2024-10-27T01:05 --out @csv")
+    raw_log = f"{awkward_capture}/raw_messages.parquet"
+    kerbside(f"feed --raw-log {raw_log} --folder @feed --as-of 2024-10-27T01:05 --out @csv")
     board = read_board(spark, f"{tmp_path}/csv/20241027T010500Z").select("Bus Line", "Bus ID", "Next Stop")
     shown = f"SELECT linename, vehicleid, stationname FROM ({boards_sql.FEED_TO_BOARD})"
     assert_matches_sql(board.toDF("linename", "vehicleid", "stationname"), awkward_capture, shown)

@@ -76,7 +76,7 @@ def test_spark_splits_the_join_of_a_hot_visit_to_its_rows(spark, large_capture,
     hot = {"linename": "25", "vehicleid": "V1", "stationname": "Alder Road", "timestamp_fetch": "2024-10-25 12:00:00"}
     log = prediction_log(spark, large_capture).read()
     types, is_hot = dict(log.dtypes), F.col("log_id") % 3 == 0
-    log = log.withColumns({c: F.when(is_hot, F.lit(value).cast(types[c])).otherwise(log[c]) for c, value in hot.items()})
+    log = log.withColumns({c: F.when(is_hot, F.lit(hot[c]).cast(types[c])).otherwise(log[c]) for c in hot})
     total = with_visit(log, visit_slots(log)).agg(F.sum("error_seconds"), F.max("log_id"))
     total.collect()
     assert "skew=true" in plan_of(total)
