@@ -11,7 +11,8 @@ from kerbside.feed.board import is_due
 from kerbside.functions.clock import seconds, seconds_between, slot_start
 from kerbside.model import APPROACH
 from kerbside.operators.quantiles import distributions, quantile, weighted_sum
-from kerbside.session import lookup_side
+from kerbside.operators.salting import salted_join
+from kerbside.session import checkpointed, lookup_side
 
 # A longer gap between two fetches starts a new visit.
 VISIT_GAP_SECONDS = 300
@@ -101,20 +102,21 @@ def arrivals(log: DataFrame) -> DataFrame:
 def with_visit(log: DataFrame, slots: DataFrame) -> DataFrame:
     """The rows of all visits, each with its visit's first and last row as the structs ``opening`` and ``closing``.
 
-    ``error_seconds`` is how much later than the row predicted the vehicle came; null if it was not seen to.
+    ``slots`` is the checkpointed result of :func:`visit_slots`. ``error_seconds`` is how much later than the
+    row predicted the vehicle came; null if it was not seen to.
     """
     visit = Window.partitionBy(*APPROACH, "visit_id")
-    ends = slots.select(
-        *APPROACH, "slot", F.min("first").over(visit).alias("opening"), F.max("last").over(visit).alias("closing")
-    )
+    opening, closing = F.min("first").over(visit).alias("opening"), F.max("last").over(visit).alias("closing")
+    ends = slots.select("slot", *APPROACH, "predictions", opening, closing)
+    rows = salted_join(_in_slots(log), ends, ["slot", *APPROACH], "log_id", "predictions")
     error = F.when(_is_reached(F.col("closing")), seconds_between("expectedarrival", "closing.expectedarrival"))
-    return _in_slots(log).join(ends, [*APPROACH, "slot"]).withColumn("error_seconds", error)
+    return rows.withColumn("error_seconds", error)
 
 
 def prediction_accuracy(log: DataFrame) -> DataFrame:
     """How far off the countdown was, per line and number of minutes shown."""
-    scored = with_visit(log.dropna(subset=["timetostation"]), visit_slots(log)).dropna(subset=["error_seconds"])
-    errors = scored.withColumn("abs_error", F.abs("error_seconds"))
+    scored = with_visit(log.dropna(subset=["timetostation"]), checkpointed(visit_slots(log)))
+    errors = scored.dropna(subset=["error_seconds"]).withColumn("abs_error", F.abs("error_seconds"))
     predictions = F.sum("count")
     return distributions(errors, ["linename", "timetostation"], "abs_error", "error_seconds").agg(
         predictions.alias("predictions"),

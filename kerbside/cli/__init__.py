@@ -23,4 +23,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that ``arguments`` name, on ``spark`` or on a session of its own."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
     options.job(spark or build_session(), options)

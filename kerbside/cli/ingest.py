@@ -9,7 +9,7 @@ from kerbside.cli.options import Commands, add_command, add_pace, add_responses,
 from kerbside.feed.cleaning import peek
 from kerbside.functions.clock import EPOCH, utc_now
 from kerbside.model import TRACKED_LINES
-from kerbside.sources.logs import ParquetLog, open_log
+from kerbside.sources.logs import ParquetLog, follow_log, open_log
 from kerbside.streaming.history import history_log, start_recording
 from kerbside.streaming.ingest import start_cleaning, start_publishing, start_quarantining, start_routing
 
@@ -22,25 +22,25 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def clean(spark: SparkSession, options: Namespace) -> None:
     """Turn each raw message into one clean message per prediction."""
-    raw_log, clean_log = open_log(spark, options.raw_log, options.files_per_batch), open_log(spark, options.clean_log)
+    raw_log, clean_log = follow_log(spark, options.raw_log, options.files_per_batch), open_log(spark, options.clean_log)
     start_cleaning(spark, raw_log, clean_log, stream_run(options), options.start).awaitTermination()
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Set aside the raw messages that yield no prediction, with the reason for each."""
-    raw_log = open_log(spark, options.raw_log, options.files_per_batch)
+    raw_log = follow_log(spark, options.raw_log, options.files_per_batch)
     start_quarantining(raw_log, ParquetLog(spark, options.quarantine), stream_run(options)).awaitTermination()
 
 
 def route(spark: SparkSession, options: Namespace) -> None:
     """Fan the clean log out into one log per line."""
-    clean_log = open_log(spark, options.clean_log, options.files_per_batch)
+    clean_log = follow_log(spark, options.clean_log, options.files_per_batch)
     start_routing(clean_log, open_log(spark, options.line_logs), stream_run(options), options.lines).awaitTermination()
 
 
 def record(spark: SparkSession, options: Namespace) -> None:
     """Append every prediction in the clean log to the history that monitors and analyses read."""
-    clean_log = open_log(spark, options.clean_log, options.files_per_batch)
+    clean_log = follow_log(spark, options.clean_log, options.files_per_batch)
     start_recording(clean_log, history_log(spark, options.history), stream_run(options)).awaitTermination()
 
 

@@ -26,7 +26,7 @@ from kerbside.model import APPROACH
 from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
 from kerbside.sources.board_csv import write_board
 from kerbside.sources.capture import STORED_SCHEMA
-from kerbside.sources.logs import open_log
+from kerbside.sources.logs import follow_log, open_log
 from kerbside.sources.parquet import ParquetSource
 from kerbside.streaming.end_to_end import FeedToBoard
 from kerbside.streaming.store import reject_log, start_storing
@@ -37,7 +37,7 @@ def store(spark: SparkSession, options: Namespace) -> None:
     table = arrivals_table(spark, options.table)
     if options.seed:
         seed(table, rows_from_stored(ParquetSource(spark, options.seed, STORED_SCHEMA).read()))
-    clean_log = open_log(spark, options.clean_log, options.files_per_batch)
+    clean_log = follow_log(spark, options.clean_log, options.files_per_batch)
     start_storing(clean_log, table, reject_log(spark, options.quarantine), stream_run(options)).awaitTermination()
 
 
@@ -69,7 +69,7 @@ def board(spark: SparkSession, options: Namespace) -> None:
 
 def feed(spark: SparkSession, options: Namespace) -> None:
     """Clean, validate, store and sweep the raw log in one job; with --as-of, catch up and show the board."""
-    job = FeedToBoard(spark, open_log(spark, options.raw_log, options.files_per_batch), options.folder)
+    job = FeedToBoard(spark, follow_log(spark, options.raw_log, options.files_per_batch), options.folder)
     if options.as_of:
         _show_board(job.board_at(options.as_of, board_rules(options)), options.as_of, options)
     else:

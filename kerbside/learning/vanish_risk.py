@@ -14,14 +14,14 @@ RISK_WITHOUT_EXAMPLES = 0.5
 
 
 def describe_announcements(rows: DataFrame) -> DataFrame:
-    """The features of predictions that open a visit, all from the row itself."""
-    return rows.select(
-        F.col("log_id").alias("visit_id"),
-        "linename",
-        is_timetabled().alias("timetabled"),
-        _writing_style("vehicleid").alias("vehicle_style"),
-        _writing_style("stationname").alias("station_style"),
-        band(F.col("timetostation"), 0, 14).alias("minutes"),
+    """Add the features of predictions that open a visit, all from the row itself."""
+    return rows.withColumns(
+        {
+            "timetabled": is_timetabled(),
+            "vehicle_style": _writing_style("vehicleid"),
+            "station_style": _writing_style("stationname"),
+            "minutes": band(F.col("timetostation"), 0, 14),
+        }
     )
 
 
@@ -41,7 +41,7 @@ def labelled_announcements(log: DataFrame) -> DataFrame:
     """The described first rows of the visits that were reached or ``vanished``, as known at ``settled_at``."""
     settled = with_vanished(visits_of(visit_slots(log)), log).where(F.col("reached") | F.col("vanished"))
     outcomes = settled.select("visit_id", "vanished", F.col("last_fetch").alias("settled_at"))
-    return describe_announcements(log).join(outcomes, "visit_id")
+    return describe_announcements(log.withColumnRenamed("log_id", "visit_id").join(outcomes, "visit_id"))
 
 
 class VanishRisk(EffectsModel):

@@ -210,9 +210,10 @@ def _in_blocks(placed: DataFrame, is_oversized: Column, cuts: list[Row]) -> Data
 
     The cuts become constants of the plan, so a retried task puts its rows in the same blocks.
     """
+    place_type = placed.schema[_PLACE].dataType.toNullable()
     places = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    ascending = F.sort_array(F.from_json(places, ArrayType(placed.schema[_PLACE].dataType), _MICROSECONDS))
-    rows = placed.withColumn(_BLOCK, F.when(is_oversized, 0))
+    ascending = F.sort_array(F.from_json(places, ArrayType(place_type), _MICROSECONDS))
+    rows = placed.withColumns({_PLACE: F.col(_PLACE).cast(place_type), _BLOCK: F.when(is_oversized, 0)})
     for bit in reversed(range(len(cuts).bit_length())):
         further = F.col(_BLOCK) + (1 << bit)
         is_passed = F.get(ascending, further - 1) <= F.col(_PLACE)

@@ -23,6 +23,11 @@ class Folder:
         """Whether ``name`` is there; without a name, whether the folder itself is."""
         return self._files.exists(self._locate(name))
 
+    def create(self) -> None:
+        """Make the folder, unless something is there already."""
+        if not self.exists():
+            self._files.mkdirs(self._locate(""))
+
     def is_file(self) -> bool:
         """Whether the path leads to a single file after all."""
         return self.exists() and self._files.getFileStatus(self._locate("")).isFile()

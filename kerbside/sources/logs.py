@@ -4,9 +4,11 @@ A message has a ``payload``, an ``arrived_at`` time and a position (``msg_offset
 The index orders messages that were split from one upstream message, and is null otherwise.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.functions.clock import EPOCH, as_utc, from_epoch_micros, time_literal
 from kerbside.sources.batch_log import Batch, BatchLog
+from kerbside.sources.files import Folder
 from kerbside.sources.parquet import ParquetSource
 
 MESSAGE_SCHEMA = "msg_offset bigint, element_index int, arrived_at timestamp_ntz, payload binary"
-KAFKA_SCHEME = "kafka://"
 
 # Kafka numbers messages per partition; this leaves room to fold the partition into the offset.
 MAX_KAFKA_PARTITIONS = 1 << 16
@@ -59,15 +61,23 @@ class ParquetLog(ParquetSource):
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A Kafka topic of unkeyed messages; needs Spark's Kafka connector. Appends are at-least-once."""
+    """A Kafka topic of unkeyed messages. Appends are at-least-once.
+
+    Needs Spark's Kafka connector, to which any further ``options`` are passed.
+    """
 
     spark: SparkSession
     servers: str
     topic: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def write_options(self) -> dict[str, str]:
+        """The connector's options for writing."""
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def read_options(self, start: datetime | None = None) -> dict[str, str]:
         """The connector's options for reading from ``start``, or from the oldest message."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        options = {**self.write_options(), "subscribe": self.topic}
         if start is None:
             return {**options, "startingOffsets": "earliest"}
         millis = (as_utc(start) - EPOCH) // timedelta(milliseconds=1)
@@ -81,11 +91,10 @@ class KafkaLog:
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
         records = to_kafka_records(messages, self.topic)
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).mode("append").save()
+        records.write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def appender(self, messages: DataFrame) -> DataStreamWriter:
-        records = to_kafka_records(messages, self.topic)
-        return records.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return to_kafka_records(messages, self.topic).writeStream.format("kafka").options(**self.write_options())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -104,11 +113,20 @@ def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
     return messages.select(F.concat_ws(".", F.lit(topic), *suffix).alias("topic"), F.col("payload").alias("value"))
 
 
-def open_log(spark: SparkSession, address: str, files_per_batch: int | None = None) -> MessageLog:
-    """The log at ``kafka://<servers>/<topic>``, or at a file system path."""
-    if not address.startswith(KAFKA_SCHEME):
-        return ParquetLog(spark, address, files_per_batch=files_per_batch)
-    servers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not topic:
-        raise ValueError(f"Expected {KAFKA_SCHEME}<servers>/<topic>, got {address}")
-    return KafkaLog(spark, servers, topic)
+def open_log(spark: SparkSession, address: str) -> MessageLog:
+    """The log at ``kafka://<servers>/<topic>[?<option>=<value>&...]``, or at a file system path."""
+    url = urlsplit(address)
+    if url.scheme != "kafka":
+        return ParquetLog(spark, address)
+    if not url.netloc or not (topic := url.path.strip("/")):
+        raise ValueError("A Kafka address needs servers and a topic: kafka://<servers>/<topic>")
+    return KafkaLog(spark, url.netloc, topic, dict(parse_qsl(url.query)))
+
+
+def follow_log(spark: SparkSession, address: str, files_per_batch: int | None = None) -> MessageLog:
+    """Open a log as the input of a streaming job. A missing folder is created, so jobs may start in any order."""
+    log = open_log(spark, address)
+    if not isinstance(log, ParquetLog):
+        return log
+    Folder(spark, log.path).create()
+    return replace(log, files_per_batch=files_per_batch)

@@ -6,6 +6,7 @@ that fails before writing its list has changed nothing.
 """
 
 import json
+import logging
 import time
 import uuid
 from bisect import bisect_left
@@ -28,6 +29,8 @@ GRACE_SECONDS = 3600
 
 Change = Callable[[DataFrame], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -129,6 +132,7 @@ class SnapshotTable:
         return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` where no reader looks yet, and return the day of each new folder."""
         name = f"data/{uuid.uuid4().hex}"
         dated = rows.select(*self._schema.names, self._day.alias(self._day_name))
         dated.write.partitionBy(self._day_name).parquet(self._folder.path_of(name))
@@ -136,6 +140,7 @@ class SnapshotTable:
         return {f"{name}/{part}": part.partition("=")[2] for part in self._folder.subfolders(name) if "=" in part}
 
     def _commit(self, added: dict[str, str], replaced: set[str], batch: Batch | None) -> bool:
+        """Publish the next version; False if another job has replaced the same folders or done the batch."""
         while True:
             current = self.snapshot()
             if current.holds(batch) or not replaced <= current.folders.keys():
@@ -144,6 +149,7 @@ class SnapshotTable:
             batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
             new = Snapshot(current.version + 1, kept | added, batches)
             if self._folder.write_once(_list_name(new.version), json.dumps(asdict(new))):
+                logger.info("%s is at version %d, with %d folders", self._folder.path, new.version, len(new.folders))
                 return True
 
     def _remove_own_replaced_folders(self) -> None:

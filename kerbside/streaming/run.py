@@ -1,5 +1,7 @@
 """How a streaming job is started."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +12,8 @@ from kerbside.sources.batch_log import Batch
 
 Step = Callable[[DataFrame, Batch], None]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -48,6 +52,8 @@ class StreamRun:
         """
 
         def take(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             step(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            logger.info("Batch %d of %s took %.1f s", number, self.checkpoint, time.monotonic() - started)
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(take), usual_seconds)

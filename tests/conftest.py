@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.operators import chains, graph, ordered
+from kerbside.operators import chains, graph, ordered, salting
 from kerbside.session import build_session
 from tests import awkward
 
@@ -55,3 +55,4 @@ def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 25)
     monkeypatch.setattr(chains, "FOLD_ROWS", 25)
     monkeypatch.setattr(graph, "BLOCK_EDGES", 25)
+    monkeypatch.setattr(salting, "ROWS_PER_PART", 10)

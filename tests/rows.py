@@ -86,9 +86,10 @@ def evaluate(spark: SparkSession, expression: Column, values: Sequence, type_: s
 
 
 def land(folder: Path, rows: Iterable[dict], schema: str) -> None:
-    """Add one Parquet file to ``folder``."""
+    """Add one Parquet file to ``folder``. It appears whole, since a running stream may be watching."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(_arrow(rows, schema), folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def _arrow(rows: Iterable[dict | tuple], schema: str) -> pa.Table:

@@ -1,5 +1,6 @@
 """Streaming jobs give the result of a single batch when their input comes in parts and they crash on the way."""
 
+import json
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -15,7 +16,7 @@ from kerbside.plans import boards_sql, ingest_sql, monitors, monitors_sql, store
 from kerbside.plans.moments import COPIED_AT, NOON
 from kerbside.sources import capture as captured
 from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
-from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
+from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog, follow_log
 from kerbside.streaming.activity import FleetSize, LineActivity, VehicleSessions
 from kerbside.streaming.alerts import DelayAlerts, DueAlerts, SilentLines
 from kerbside.streaming.countdown import CountdownCheck
@@ -26,8 +27,8 @@ from kerbside.streaming.run import StreamRun
 from kerbside.streaming.store import reject_log, start_storing
 from kerbside.streaming.tables import Admissions, DistinctPredictions, LatestPredictions
 from tests import awkward, crashes
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.rows import at, land, prediction
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, values_of
+from tests.rows import as_json, at, land, poll, prediction
 
 IN_ORDER = {
     Admissions: monitors_sql.STORE_WITH_SWEEPS,
@@ -177,3 +178,25 @@ def test_the_whole_feed_resumes_with_the_same_table(spark, awkward_capture, tmp_
     assert_same_rows(rows_of(rough.table.read()), rows_of(smooth.table.read()))
     assert_same_rows(rows_of(rough.overlong_rows.read()), rows_of(smooth.overlong_rows.read()))
     assert_same_rows(rows_of(rough.unusable_messages.read()), rows_of(unusable_messages(whole_log.read())))
+
+
+def test_running_jobs_may_be_started_before_their_logs_exist(spark, tmp_path):
+    responses = captured.poll_responses(spark, str(tmp_path))
+    Path(responses.path).mkdir()
+    raw_log, clean_log = follow_log(spark, f"{tmp_path}/raw"), follow_log(spark, f"{tmp_path}/clean")
+    table, quarantine = arrivals_table(spark, f"{tmp_path}/arrivals"), reject_log(spark, f"{tmp_path}/rejects")
+    last_first = [
+        start_storing(clean_log, table, quarantine, StreamRun(f"{tmp_path}/storing")),
+        start_cleaning(spark, raw_log, clean_log, StreamRun(f"{tmp_path}/cleaning")),
+        start_publishing(responses.stream(), raw_log, StreamRun(f"{tmp_path}/publishing", every_seconds=0)),
+    ]
+    try:
+        for poll_id, vehicle in enumerate(("V1", "V2")):
+            body = json.dumps([as_json(prediction(vehicleid=vehicle)), as_json(prediction())])
+            land(Path(responses.path), [poll(poll_id, body)], captured.POLL_SCHEMA)
+            for query in reversed(last_first):
+                query.processAllAvailable()
+    finally:
+        for query in last_first:
+            query.stop()
+    assert values_of(table.read(), "vehicleid") == ["V1", "V2"]

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.analytics.visits import visit_slots, with_visit
 from kerbside.feed.cleaning import clean, to_clean_messages, unusable_messages
 from kerbside.feed.validation import accepted, decode
+from kerbside.operators.salting import salted_join
 from kerbside.plans import boards, store
 from kerbside.session import lookup_side, scratch_folder
-from kerbside.sources.capture import clean_messages, prediction_log, raw_messages
+from kerbside.sources.capture import clean_messages, raw_messages
+from tests.compare import values_of
 
 
 @pytest.fixture
@@ -26,14 +27,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """No table is small enough for Spark to broadcast of its own accord, and a few kilobytes count as skew."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "512kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64kb",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64kb",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
+    """No table is small enough for Spark to broadcast it or to merge its partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -72,14 +67,11 @@ def test_a_lookup_table_is_broadcast_only_if_it_was_measured_to_fit(spark, plan_
     assert "Broadcast" not in plan_of(rows.join(lookup_side(lookup, broadcast_bytes=100), "id"))
 
 
-def test_spark_splits_the_join_of_a_hot_visit_to_its_rows(spark, large_capture, plan_of, as_if_large):
-    hot = {"linename": "25", "vehicleid": "V1", "stationname": "Alder Road", "timestamp_fetch": "2024-10-25 12:00:00"}
-    log = prediction_log(spark, large_capture).read()
-    types, is_hot = dict(log.dtypes), F.col("log_id") % 3 == 0
-    log = log.withColumns({c: F.when(is_hot, F.lit(hot[c]).cast(types[c])).otherwise(log[c]) for c in hot})
-    total = with_visit(log, visit_slots(log)).agg(F.sum("error_seconds"), F.max("log_id"))
-    total.collect()
-    assert "skew=true" in plan_of(total)
+def test_a_salted_join_spreads_a_key_that_holds_nearly_all_rows(spark, as_if_large, tiny_blocks):
+    rows = spark.range(10_000).withColumn("key", F.least("id", F.lit(100)))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "id", "count")
+    rows_per_task = values_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")), "rows")
+    assert sum(rows_per_task) == 10_000 and max(rows_per_task) < 2_000
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):

@@ -100,7 +100,8 @@ def test_an_address_names_a_folder_or_a_kafka_topic(spark):
 
 
 def test_kafka_is_read_from_the_start_or_from_a_time(spark):
-    log = KafkaLog(spark, "a:9092", "raw")
+    log = open_log(spark, "kafka://a:9092/raw?maxOffsetsPerTrigger=500")
+    assert log.read_options()["maxOffsetsPerTrigger"] == "500"
     assert log.read_options()["startingOffsets"] == "earliest"
     assert log.read_options(datetime(1970, 1, 1, 0, 0, 2))["startingTimestamp"] == "2000"
 
@@ -120,3 +121,14 @@ def test_a_run_keeps_the_jobs_own_pace_unless_it_has_another():
     assert StreamRun("checkpoint").trigger(30) == {"processingTime": "30 seconds"}
     assert StreamRun("checkpoint", every_seconds=0).trigger(30) == {"processingTime": "0 seconds"}
     assert StreamRun("checkpoint", drain=True).trigger(30) == {"availableNow": True}
+
+
+def test_batches_are_named_after_their_checkpoint(spark, tmp_path):
+    for id_ in (1, 2):
+        land(tmp_path / "input", [(id_,)], "id int")
+    source, batches = ParquetSource(spark, f"{tmp_path}/input", "id int", files_per_batch=1), []
+    for checkpoint in ("first", "first", "second"):
+        run = StreamRun.draining(f"{tmp_path}/{checkpoint}")
+        run.for_each_batch(source.stream(), lambda _rows, batch: batches.append(batch)).awaitTermination()
+    assert [batch.number for batch in batches] == [0, 1, 0, 1]
+    assert len(set(batches)) == 4
