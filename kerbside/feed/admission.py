@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feed.expiry import swept_at
-from kerbside.functions.clock import slot_start
+from kerbside.functions.clock import seconds_between, slot_start
 from kerbside.model import LOCAL_ZONE, SWEEP_SECONDS, UNIQUE_KEY
-from kerbside.operators.chains import fold_chains
+from kerbside.operators.chains import follow_chains
 from kerbside.operators.picks import first_per_key
 
 # The unique key with its time first. Logs are nearly in that order already, which halves the cost of sorting.
@@ -62,5 +62,7 @@ def admit_between_sweeps(
     with_sweep = {"swept_at": swept_at(period_seconds, clock)}
     keyed = rows.where(has_whole_key()).withColumn("_period", slot_start("arrived_at", period_seconds))
     contenders = first_per_key(keyed, [*KEY_BY_TIME, "_period"], ["arrived_at", *position]).drop("_period")
-    admitted = fold_chains(contenders.withColumns(with_sweep), KEY_BY_TIME, "arrived_at", "swept_at")
+    (span_seconds,) = rows.agg(seconds_between(F.min("arrived_at"), F.max("arrived_at"))).first()
+    periods = (span_seconds or 0) // period_seconds + 2
+    admitted = follow_chains(contenders.withColumns(with_sweep), KEY_BY_TIME, "arrived_at", "swept_at", periods)
     return admitted.unionByName(rows.where(~has_whole_key()).withColumns(with_sweep))

@@ -4,6 +4,7 @@ Each pick depends on the one before, which no window function expresses. Rows mu
 keys and be unique in key and time. ``free_at`` is later than the row's time, or null for never.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,31 @@ from pyspark.sql import functions as F
 from kerbside.operators.ordered import OrderedGroups, first_after
 from kerbside.session import checkpointed, checkpointed_with_total, lookup_side
 
+# The most rows of one key that are gathered in one place.
 FOLD_ROWS = 50_000
 
 
-def fold_chains(rows: DataFrame, keys: Sequence[str], time: str, free_at: str) -> DataFrame:
-    """The picked rows, found by one pass over each key's rows. The caller bounds their number."""
+def follow_chains(
+    rows: DataFrame, keys: Sequence[str], time: str, free_at: str, max_key_rows: float = math.inf
+) -> DataFrame:
+    """The picked rows. Keys of up to ``FOLD_ROWS`` rows take one pass each; longer ones are followed with joins.
+
+    A caller who knows a bound ``max_key_rows`` may spare the counting.
+    """
+    if max_key_rows <= FOLD_ROWS:
+        return _fold(rows, keys, time, free_at)
+    rows = checkpointed(rows)
+    long_keys = lookup_side(rows.groupBy(*keys).count().where(F.col("count") > FOLD_ROWS).select(*keys))
+    if long_keys.isEmpty():
+        return _fold(rows, keys, time, free_at)
+    short, long = rows.join(long_keys, list(keys), "anti"), rows.join(long_keys, list(keys), "semi")
+    picked = _picked_times(long.select(*keys, F.col(time).alias("at"), F.col(free_at).alias("free_at")), keys)
+    picked_rows = long.join(picked.withColumnRenamed("at", time), [*keys, time], "semi")
+    return _fold(short, keys, time, free_at).unionByName(picked_rows).select(rows.columns)
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], time: str, free_at: str) -> DataFrame:
+    """Walk through each key's rows in order, as an array."""
     others = [column for column in rows.columns if column not in (*keys, time)]
 
     def extend(picked: Column, row: Column) -> Column:
@@ -30,19 +51,6 @@ def fold_chains(rows: DataFrame, keys: Sequence[str], time: str, free_at: str) -
     )
 
 
-def follow_chains(rows: DataFrame, keys: Sequence[str], time: str, free_at: str) -> DataFrame:
-    """The picked rows, for keys of any size: those over ``FOLD_ROWS`` are followed with joins."""
-    rows = checkpointed(rows)
-    long_keys = rows.groupBy(*keys).count().where(F.col("count") > FOLD_ROWS).select(*keys)
-    if long_keys.isEmpty():
-        return fold_chains(rows, keys, time, free_at)
-    long_keys = lookup_side(long_keys)
-    short, long = rows.join(long_keys, list(keys), "anti"), rows.join(long_keys, list(keys), "semi")
-    picked = _picked_times(long.select(*keys, F.col(time).alias("at"), F.col(free_at).alias("free_at")), keys)
-    picked_rows = long.join(picked.withColumnRenamed("at", time), [*keys, time], "semi")
-    return fold_chains(short, keys, time, free_at).unionByName(picked_rows).select(rows.columns)
-
-
 def _picked_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow the chains by pointer doubling: n picks take log2(n) steps, each spread over all tasks."""
     node = [*keys, "at"]

@@ -37,6 +37,11 @@ def test_a_sweep_frees_its_keys_from_its_very_instant(spark):
     assert_same_rows(rows_of(admitted), [(1, at(300)), (3, at(600)), (5, at(900))])
 
 
+def test_a_key_that_keeps_coming_is_admitted_after_each_of_its_sweeps(spark, tiny_blocks):
+    rows = [prediction(arrived_at=at(100 * step), timetolive=at(100 * step + 400)) for step in range(150)]
+    assert values_of(admit_between_sweeps(history(spark, rows), ["log_id"]), "log_id") == list(range(1, 151, 6))
+
+
 def test_a_row_without_a_time_to_live_holds_its_key_for_ever(spark):
     log = history(spark, [prediction(timetolive=None), prediction(arrived_at=at(10**7))])
     assert rows_of(admit_between_sweeps(log, ["log_id"]).select("log_id", "swept_at")) == [(1, None)]
