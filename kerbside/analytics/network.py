@@ -95,8 +95,8 @@ def earliest_arrivals(runs: DataFrame, origin: str | None, leaving_at: datetime)
 
 
 def _start(spark: SparkSession, node: str | None, label: Column) -> DataFrame:
-    one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.lit(node).cast("string").alias("node"), label.alias("label")).dropna()
+    start = F.struct(F.lit(node).cast("string").alias("node"), label.alias("label"))
+    return spark.tvf.inline(F.array(start)).dropna()
 
 
 def _from_origin(reached: DataFrame, origin: str | None, measure: Column) -> DataFrame:

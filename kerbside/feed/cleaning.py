@@ -99,6 +99,13 @@ def to_clean_messages(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("payload", payload.cast("binary")).drop(*PREDICTION_COLUMNS)
 
 
+def from_clean_messages(messages: DataFrame) -> DataFrame:
+    """The inverse of :func:`to_clean_messages`. Other writers' messages need :mod:`kerbside.feed.validation`."""
+    schema = ", ".join(f"{field.json_name} {field.type}" for field in FIELDS)
+    parsed = messages.withColumn("payload", F.from_json(F.col("payload").cast("string"), schema, CLEAN_JSON))
+    return parsed.withColumns({field.column: F.col("payload")[field.json_name] for field in FIELDS}).drop("payload")
+
+
 def peek(messages: DataFrame, start: datetime) -> DataFrame:
     """The first message in log order that arrived at or after ``start``, with its payload as text."""
     first = messages.where(F.col("arrived_at") >= time_literal(start)).orderBy("msg_offset").limit(1)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.feed.admission import one_per_key
@@ -17,15 +17,14 @@ from kerbside.sources.files import Folder
 from kerbside.sources.snapshots import SnapshotTable
 
 
-def delete_where(table: SnapshotTable, condition: Column) -> None:
-    """Delete the rows that meet ``condition``, rewriting only the days that hold some."""
-    if days := table.days_of(table.read().where(condition)):
-        table.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)), days)
+def _days_with_expired_rows(table: SnapshotTable, as_of: datetime, clock: str) -> set[str]:
+    return table.days_of(table.read().where(is_expired(as_of, clock)))
 
 
 def sweep(table: SnapshotTable, as_of: datetime, clock: str = LOCAL_ZONE) -> None:
-    """Delete the rows whose time to live has passed at ``as_of``."""
-    delete_where(table, is_expired(as_of, clock))
+    """Delete the rows whose time to live has passed at ``as_of``, rewriting only the days that hold some."""
+    if days := _days_with_expired_rows(table, as_of, clock):
+        table.rewrite(lambda rows: retained(rows, as_of, clock), days)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def archive_expired(table: SnapshotTable, archive: str, as_of: datetime, clock:
         _not_archived(expired, archive).write.mode("append").partitionBy("expiry_date").parquet(archive)
         return retained(rows, as_of, clock)
 
-    if days := table.days_of(table.read().where(is_expired(as_of, clock))):
+    if days := _days_with_expired_rows(table, as_of, clock):
         table.rewrite(move_out, days)
 
 

@@ -75,7 +75,7 @@ def _minutes_at_risk() -> Column:
 class Correction(EffectsModel):
     """The expected error of a prediction, learned from :func:`labelled_predictions`."""
 
-    BASE = 0.0
+    PRIOR = 0.0
     FACTORS = (
         ("timetabled", "minutes"),
         ("timetabled", "own_slip", "followed_for"),

@@ -1,8 +1,8 @@
 """Models that score a row by adding up one learned effect per factor.
 
-Factors are fitted one after another, each to what the earlier ones left unexplained, with one grouped
-aggregation. Effects are shrunk toward zero, so a rare level counts little and an unseen one nothing.
-They stay in tables, so a factor may have any number of levels.
+The overall level is fitted first, then the factors one after another, each to what is still unexplained,
+with one grouped aggregation. Effects are shrunk toward zero, so a rare level counts little and an unseen
+one nothing. They stay in tables, so a factor may have any number of levels.
 """
 
 from abc import ABC, abstractmethod
@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.session import lookup_side
+from kerbside.sources.files import Folder
 
-# The columns whose values together make a factor's level. Without columns all rows share one level.
+# The columns whose values together make a factor's level.
 Factor = tuple[str, ...]
 
 EFFECTS_SCHEMA = "level bigint, effect double"
+_BASE_FILE = "base.txt"
 
 # Effects are rounded, so that the order in which tasks happen to be summed doesn't show in the scores.
 EFFECT_DIGITS = 6
@@ -36,11 +38,12 @@ def log_rate_ratio(happened: Column, log_chance: Column, prior_events: float) ->
 
 @dataclass(frozen=True)
 class EffectsModel(ABC):
-    """A ``BASE`` score and, for each of the ``FACTORS``, a table of effects by level."""
+    """A ``base`` score, which is ``PRIOR`` without examples, and a table of effects for each of the ``FACTORS``."""
 
-    BASE: ClassVar[float]
+    PRIOR: ClassVar[float]
     FACTORS: ClassVar[tuple[Factor, ...]]
 
+    base: float
     effects: Mapping[Factor, DataFrame]
 
     @staticmethod
@@ -55,27 +58,28 @@ class EffectsModel(ABC):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from ``examples``, which are read once per factor and so should be checkpointed."""
-        model = cls({})
+        overall, effect = (F.round(cls.effect(score), EFFECT_DIGITS) for score in (F.lit(cls.PRIOR), F.col("score")))
+        model = cls(cls.PRIOR + (examples.agg(overall).first()[0] or 0.0), {})
         for factor in cls.FACTORS:
-            effect = F.round(cls.effect(F.col("score")), EFFECT_DIGITS).alias("effect")
-            effects = model.score(examples).groupBy(_level(factor).alias("level")).agg(effect)
-            model = cls({**model.effects, factor: lookup_side(effects)})
+            effects = model.score(examples).groupBy(_level(factor).alias("level")).agg(effect.alias("effect"))
+            model = cls(model.base, {**model.effects, factor: lookup_side(effects)})
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that :meth:`save` wrote."""
-        reader = spark.read.schema(EFFECTS_SCHEMA)
-        return cls({factor: lookup_side(reader.parquet(_path(folder, factor))) for factor in cls.FACTORS})
+        base, reader = float(Folder(spark, folder).read_text(_BASE_FILE)), spark.read.schema(EFFECTS_SCHEMA)
+        return cls(base, {factor: lookup_side(reader.parquet(_path(folder, factor))) for factor in cls.FACTORS})
 
     def save(self, folder: str) -> None:
-        """Write one Parquet table per factor into ``folder``, which must not hold a model yet."""
+        """Write one Parquet table per factor, and last the base, into ``folder``, which must not hold a model yet."""
         for factor, effects in self.effects.items():
             effects.write.parquet(_path(folder, factor))
+        Folder(SparkSession.active(), folder).write_once(_BASE_FILE, repr(self.base))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the column ``score``, which is never null."""
-        scored = rows.withColumn("score", F.lit(self.BASE))
+        scored = rows.withColumn("score", F.lit(self.base))
         for factor, effects in self.effects.items():
             scored = (
                 scored.join(effects, _level(factor) == F.col("level"), "left")
@@ -87,8 +91,8 @@ class EffectsModel(ABC):
 
 def _level(factor: Factor) -> Column:
     # The hash skips nulls, which alone would make (null, 1) the same level as (1, null).
-    return F.xxhash64(*factor, F.array(*map(F.isnull, factor)))
+    return F.xxhash64(*factor, *map(F.isnull, factor))
 
 
 def _path(folder: str, factor: Factor) -> str:
-    return f"{folder}/{'-'.join(('effects', *factor))}"
+    return f"{folder}/by-{'-'.join(factor)}"

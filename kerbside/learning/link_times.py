@@ -26,11 +26,11 @@ def labelled_runs(log: DataFrame) -> DataFrame:
 class LinkTimes(EffectsModel):
     """Driving times as a product of factors, learned from :func:`labelled_runs`.
 
-    The network's usual time comes first, so that is what an unseen road or hour falls back on.
+    The road comes before the link, so a link that was only ever driven the other way gets that time.
     """
 
-    BASE = math.log(SECONDS_WITHOUT_EXAMPLES)
-    FACTORS = ((), ("road",), ("hour",), LINK, ("linename",))
+    PRIOR = math.log(SECONDS_WITHOUT_EXAMPLES)
+    FACTORS = (("road",), ("hour",), LINK, ("linename",))
 
     @staticmethod
     def effect(score: Column) -> Column:

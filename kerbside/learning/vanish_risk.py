@@ -47,7 +47,7 @@ def labelled_announcements(log: DataFrame) -> DataFrame:
 class VanishRisk(EffectsModel):
     """The chance that a visit vanishes, as a product of factors learned from :func:`labelled_announcements`."""
 
-    BASE = math.log(RISK_WITHOUT_EXAMPLES)
+    PRIOR = math.log(RISK_WITHOUT_EXAMPLES)
     FACTORS = (
         ("timetabled",),
         ("timetabled", "vehicle_style", "station_style"),

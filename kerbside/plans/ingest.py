@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.feed import cleaning, validation
+from kerbside.feed import cleaning
 from kerbside.functions.json_text import utf8_text
 from kerbside.jobs.backfill import Backfill
 from kerbside.model import PREDICTION_COLUMNS
@@ -46,7 +46,7 @@ def clean_stream(spark: SparkSession, capture: str, start: datetime | None = Non
     folder = scratch_folder(spark, "clean")
     clean_log = ParquetLog(spark, f"{folder}/clean")
     start_cleaning(spark, raw_messages(spark, capture), clean_log, StreamRun.draining(folder), start).awaitTermination()
-    return validation.decode(clean_log.read()).select("msg_offset", "element_index", *PREDICTION_COLUMNS)
+    return cleaning.from_clean_messages(clean_log.read()).select("msg_offset", "element_index", *PREDICTION_COLUMNS)
 
 
 def clean_from_latest(spark: SparkSession, capture: str, as_of: datetime = NOON) -> DataFrame:

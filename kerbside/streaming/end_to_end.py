@@ -12,7 +12,6 @@ from kerbside.feed.cleaning import UNUSABLE_SCHEMA, clean_or_explain
 from kerbside.feed.expiry import is_swept_by
 from kerbside.feed.validation import fit_text, has_overlong_text
 from kerbside.functions.clock import EPOCH, as_utc, time_literal
-from kerbside.jobs.maintenance import delete_where
 from kerbside.model import PREDICTION_SCHEMA
 from kerbside.session import cached
 from kerbside.sources.arrivals import INSERTION_ORDER, arrivals_table, rows_from_messages
@@ -48,9 +47,10 @@ class FeedToBoard:
         return StreamRun(self._checkpoint, every_seconds).for_each_batch(self._raw_log.messages(), self._take)
 
     def board_at(self, as_of: datetime, rules: BoardRules = TRACKED_BOARD) -> DataFrame:
-        """Catch up with the messages and sweeps through ``as_of`` and read the board from the table.
+        """Catch up with the log through ``as_of`` and read the board from the table.
 
-        Messages that arrived later are put aside and taken by the first call that reaches their time.
+        Messages that arrived later are put aside and taken by the first call that reaches their time. Sweeps
+        after the last message only hide their rows, since the log may yet bring messages from before them.
         """
         as_of = as_utc(as_of)
         self._take_deferred(as_of)
@@ -62,10 +62,10 @@ class FeedToBoard:
             self._take(messages.where(~is_later), batch)
 
         StreamRun(self._checkpoint, drain=True).for_each_batch(self._raw_log.messages(), take_until).awaitTermination()
-        delete_where(self.table, is_swept_by(as_of))
-        return live_board(self.table.read(), as_of, INSERTION_ORDER, rules)
+        return live_board(self.table.read().where(~is_swept_by(as_of)), as_of, INSERTION_ORDER, rules)
 
     def _take(self, messages: DataFrame, batch: Batch) -> None:
+        """Parse the messages once, quarantine what is unfit, and bring the table up to the last one's time."""
         with cached(clean_or_explain(messages)) as rows:
             now = rows.agg(F.max("arrived_at")).first()[0]
             if now is None:
@@ -85,6 +85,7 @@ class FeedToBoard:
         self.table.rewrite(advance, self.table.days_of(offered.unionByName(self.table.read().where(swept))), batch)
 
     def _take_deferred(self, until: datetime) -> None:
+        """Take the messages that were put aside, have arrived by ``until`` and have not been taken yet."""
         waiting = self._deferred.read().where(F.col("arrived_at") <= time_literal(until))
         if not waiting.inputFiles():
             return

@@ -84,11 +84,13 @@ def test_other_values_in_text_fields_become_compact_json(spark):
 
 def test_clean_messages_carry_all_nine_fields_and_decode_to_the_same_rows(spark):
     elements = [as_json(prediction(towards='"\\\n\U0001f68f', timestamp_fetch=at(0.123456))), None]
+    elements += [{"timeToLive": time} for time in ("0001-01-01T00:00:00Z", "2025-03-30T01:30:00Z", "9999-12-31")]
     rows = cleaning.clean(messages(spark, [elements]))
     encoded = cleaning.to_clean_messages(rows)
     names = [field.json_name for field in FIELDS]
-    assert [list(json.loads(row.payload)) for row in encoded.collect()] == [names, names]
-    assert_same_rows(rows_of(validation.decode(encoded).select(rows.columns)), rows_of(rows))
+    assert [list(json.loads(row.payload)) for row in encoded.collect()] == [names] * len(elements)
+    for decode in (cleaning.from_clean_messages, validation.decode):
+        assert_same_rows(rows_of(decode(encoded).select(rows.columns)), rows_of(rows))
 
 
 def test_every_failing_field_of_a_clean_message_is_reported(spark):

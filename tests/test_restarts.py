@@ -28,7 +28,7 @@ from kerbside.streaming.store import reject_log, start_storing
 from kerbside.streaming.tables import Admissions, DistinctPredictions, LatestPredictions
 from tests import awkward, crashes
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, values_of
-from tests.rows import as_json, at, land, poll, prediction
+from tests.rows import as_json, at, land, message, poll, prediction
 
 IN_ORDER = {
     Admissions: monitors_sql.STORE_WITH_SWEEPS,
@@ -180,6 +180,14 @@ def test_the_whole_feed_resumes_with_the_same_table(spark, awkward_capture, tmp_
     assert_same_rows(rows_of(rough.unusable_messages.read()), rows_of(unusable_messages(whole_log.read())))
 
 
+def test_a_board_ahead_of_the_log_frees_no_key_early(spark, tmp_path):
+    job = FeedToBoard(spark, captured.raw_messages(spark, str(tmp_path)), f"{tmp_path}/feed")
+    for offset, lives_until in enumerate((at(150), at(900))):
+        answer = [as_json(prediction(timetolive=lives_until))]
+        land(tmp_path / "raw_messages.parquet", [message(offset, answer, at(30 * offset))], MESSAGE_SCHEMA)
+        assert job.board_at(at(600)).isEmpty()
+
+
 def test_running_jobs_may_be_started_before_their_logs_exist(spark, tmp_path):
     responses = captured.poll_responses(spark, str(tmp_path))
     Path(responses.path).mkdir()
