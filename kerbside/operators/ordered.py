@@ -169,6 +169,7 @@ class OrderedGroups:
         return replace(self, _rows=self._stitch(rows, scans) if is_cut else rows)
 
     def _stitch(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Combine each row's results with its block's. Without keys, one task orders the block summaries."""
         summaries = (
             self._rows.where(self._is_oversized)
             .groupBy(*self.keys, _BLOCK)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.files import Folder
 
-# A day that has gathered more folders than this is rewritten as one.
+# When a day has more folders of one generation than this, they are joined into one of the next.
 MAX_FOLDERS_PER_DAY = 32
 
 # How long a replaced folder is kept for the readers that are still using it.
@@ -53,6 +53,12 @@ class Snapshot:
         """The folders of ``days``, or all."""
         return [name for name, day in self.folders.items() if days is None or day in days]
 
+    def crowded_folders(self, generation: int) -> list[str]:
+        """The folders of ``generation`` on the days that have too many of them."""
+        days = {name: day for name, day in self.folders.items() if name.startswith(_name_prefix(generation))}
+        sizes = Counter(days.values())
+        return [name for name, day in days.items() if sizes[day] > MAX_FOLDERS_PER_DAY]
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been committed."""
         return batch is not None and batch.writer in self.batches and batch.number <= self.batches[batch.writer]
@@ -116,10 +122,12 @@ class SnapshotTable:
         self._remove_own_replaced_folders()
 
     def compact(self, merge: Change = lambda rows: rows) -> None:
-        """Rewrite the days that appends have scattered over too many folders."""
-        sizes = Counter(self.snapshot().folders.values())
-        if scattered := {day for day, folders in sizes.items() if folders > MAX_FOLDERS_PER_DAY}:
-            self.rewrite(merge, scattered)
+        """Join the folders that appends have scattered. Over n appends a row is rewritten about log n times."""
+        generation = 0
+        while crowded := self.snapshot().crowded_folders(generation):
+            generation += 1
+            self._commit(self._write(merge(self._load(crowded)), generation), set(crowded), batch=None)
+            self._remove_own_replaced_folders()
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version doesn't use: replaced, abandoned or being written."""
@@ -131,9 +139,9 @@ class SnapshotTable:
         # The limit lets the optimiser drop whatever joins an empty table takes part in.
         return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet, and return the day of each new folder."""
-        name = f"data/{uuid.uuid4().hex}"
+        name = _name_prefix(generation) + uuid.uuid4().hex
         dated = rows.select(*self._schema.names, self._day.alias(self._day_name))
         dated.write.partitionBy(self._day_name).parquet(self._folder.path_of(name))
         self._own_folders.add(name)
@@ -163,6 +171,10 @@ class SnapshotTable:
                 del self._replaced_at[name]
 
 
+def _name_prefix(generation: int) -> str:
+    return f"data/{generation}-"
+
+
 def _list_name(version: int) -> str:
     return f"versions/{version:010d}.json"
 

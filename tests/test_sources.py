@@ -78,6 +78,17 @@ def test_compaction_joins_folders_and_frees_only_those_of_the_same_run(spark, ta
     assert table.unused_folders() == [str(of_earlier_run)]
 
 
+def test_compaction_leaves_joined_folders_alone_until_there_are_many(spark, table, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_DAY", 2)
+    folder_counts = []
+    for id_ in range(9):
+        table.append(on_days(spark, {id_: 1}))
+        table.compact()
+        folder_counts.append(len(table.snapshot().folders))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert values_of(table.read(), "id") == list(range(9))
+
+
 def test_partition_folders_supply_their_column(spark, tmp_path):
     land(tmp_path / "linename=025", [(1,)], "poll_id bigint")
     assert rows_of(ParquetSource(spark, str(tmp_path), "poll_id bigint, linename string").read()) == [(1, "025")]
