@@ -30,13 +30,14 @@ MAX_MINUTES = 30
 SPREAD_FLOOR_SECONDS = 10
 
 
-def describe_predictions(log: DataFrame) -> DataFrame:
+def describe_predictions(log: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The features of every prediction of a minute or more, all from rows fetched no later than it.
 
-    ``error_seconds`` is the label, null unless the visit was reached. It is known from ``settled_at`` on.
+    ``only`` names some of the log's rows to describe instead of all. ``error_seconds`` is the label, null
+    unless the visit was reached. It is known from ``settled_at`` on.
     """
     slots = checkpointed(visit_slots(log))
-    rows = with_visit(log.where(F.col("timetostation") >= 1), slots)
+    rows = with_visit((log if only is None else only).where(F.col("timetostation") >= 1), slots)
     followed = seconds_between("opening.timestamp_fetch", "timestamp_fetch")
     own_slip = seconds_between("opening.expectedarrival", "expectedarrival") / (followed + 60)
     return rows.join(lookup_side(_recent_line_slip(slots)), ["linename", "slot"], "left").select(

@@ -9,6 +9,7 @@ from kerbside.analytics.board_history import ALL_LINES, known_at, shown_at
 from kerbside.feed.board import BoardRules, as_board
 from kerbside.functions.clock import to_local
 from kerbside.learning.arrival_error import ErrorRange, describe_predictions
+from kerbside.session import checkpointed
 
 # Each added time and the estimate by which it differs from the expected arrival.
 CORRECTED_TIMES = {
@@ -27,7 +28,8 @@ def board_with_ranges(log: DataFrame, as_of: datetime, model: ErrorRange, rules:
     def corrected(estimate: str) -> Column:
         return to_local(F.timestamp_add("SECOND", F.round(estimate).cast("long"), "expectedarrival"))
 
-    estimates = model.predict(describe_predictions(known_at(log, as_of))).select("log_id", *CORRECTED_TIMES.values())
-    shown = shown_at(log, as_of, rules).join(estimates, "log_id", "left")
+    shown = checkpointed(shown_at(log, as_of, rules))
+    estimates = model.predict(describe_predictions(known_at(log, as_of), only=shown))
+    estimated = shown.join(estimates.select("log_id", *CORRECTED_TIMES.values()), "log_id", "left")
     times = {name: corrected(estimate) for name, estimate in CORRECTED_TIMES.items()}
-    return as_board(shown.withColumns(times), "log_id", *times)
+    return as_board(estimated.withColumns(times), "log_id", *times)

@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -66,13 +67,12 @@ class Folder:
         finally:
             stream.close()
         try:
-            if self._files.getUri().getScheme() != "file":
-                return self._files.rename(draft, final)
-            # A local rename would replace a rival's file; a link refuses to.
-            os.link(draft.toUri().getPath(), final.toUri().getPath())
-            return True
-        except FileExistsError:
-            return False
+            # A local rename would replace a rival's file. A link refuses to, where the disk has links.
+            if self._files.getUri().getScheme() == "file":
+                with suppress(OSError):
+                    os.link(draft.toUri().getPath(), final.toUri().getPath())
+                    return True
+            return not self._files.exists(final) and self._files.rename(draft, final)
         finally:
             self._files.delete(draft, False)
 

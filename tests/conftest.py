@@ -36,7 +36,7 @@ def capture() -> str:
 
 @pytest.fixture(scope="session")
 def large_capture() -> str:
-    """A capture large enough to judge estimates and models by."""
+    """A capture large enough to measure estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.feed.admission import has_whole_key
 from kerbside.feed.cleaning import clean, to_clean_messages, unusable_messages
 from kerbside.feed.validation import accepted, decode
 from kerbside.operators.salting import salted_join
@@ -55,7 +56,8 @@ def test_one_row_per_key_is_chosen_before_the_only_shuffle(spark, capture, plan_
 
 def test_payloads_are_parsed_once_in_the_jvm_and_without_a_shuffle(spark, capture, plan_of):
     raw, cleaned = raw_messages(spark, capture).read(), clean_messages(spark, capture).read()
-    for rows in (to_clean_messages(clean(raw)), unusable_messages(raw), accepted(decode(cleaned))):
+    with_keys = [rows.where(has_whole_key()) for rows in (clean(raw), accepted(decode(cleaned)))]
+    for rows in (to_clean_messages(clean(raw)), unusable_messages(raw), *with_keys):
         plan = plan_of(rows)
         assert plan.count("from_json(") == 1
         assert not any("Exchange" in name or "Python" in name for name in operators(plan))

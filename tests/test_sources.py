@@ -2,12 +2,14 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from kerbside.sources import snapshots
 from kerbside.sources.batch_log import Batch, BatchLog
+from kerbside.sources.files import Folder
 from kerbside.sources.logs import KafkaLog, ParquetLog, from_kafka_records, open_log, to_kafka_records
 from kerbside.sources.parquet import ParquetSource
 from kerbside.sources.payload_files import PayloadFiles
@@ -28,6 +30,16 @@ def on_days(spark, days: dict[int, int | None]) -> DataFrame:
     return frame(spark, [(id_, day and datetime(2024, 1, day)) for id_, day in days.items()], LAYOUT.schema)
 
 
+@pytest.mark.parametrize("has_links", [True, False])
+def test_the_first_writer_of_a_file_wins(spark, tmp_path, monkeypatch, has_links):
+    if not has_links:
+        monkeypatch.setattr("os.link", Mock(side_effect=PermissionError))
+    folder = Folder(spark, str(tmp_path))
+    assert [folder.write_once("name", text) for text in ("first", "second")] == [True, False]
+    assert folder.read_text("name") == "first"
+    assert not folder.has_match("*.draft")
+
+
 def test_a_change_touches_only_its_days_and_earlier_readers_keep_their_version(spark, table):
     assert table.read().isEmpty()
     table.append(on_days(spark, {1: 1, 2: 1, 3: 2, 4: None}))
