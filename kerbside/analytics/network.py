@@ -56,10 +56,8 @@ def components(log: DataFrame) -> DataFrame:
 
 def fastest_journeys(log: DataFrame, origin: str | None) -> DataFrame:
     """The least riding time from ``origin`` to each station it leads to, at every link's median time."""
-    links = distributions(shown_links(log), ["source", "target"], "seconds", "linename").agg(
-        quantile("seconds", 50).alias("cost"), F.min("linename").alias("linename")
-    )
-    reached = shortest_paths(links, _start(log.sparkSession, origin, F.lit(0)), together=["linename"])
+    links = distributions(shown_links(log), ["source", "target"], "seconds").agg(quantile("seconds", 50).alias("cost"))
+    reached = shortest_paths(links, _start(log.sparkSession, origin, F.lit(0)))
     return _from_origin(reached, origin, F.col("label").alias("journey_seconds"))
 
 
@@ -73,7 +71,7 @@ def fewest_rides(log: DataFrame, origin: str | None) -> DataFrame:
     board = F.struct(station.alias("source"), line.alias("target"), F.lit(1).alias("cost"))
     alight = F.struct(line.alias("source"), station.alias("target"), F.lit(0).alias("cost"))
     start = _start(log.sparkSession, None if origin is None else f"station {origin}", F.lit(0))
-    reached = shortest_paths(served.select("linename", F.inline(F.array(board, alight))), start, together=["linename"])
+    reached = shortest_paths(served.select(F.inline(F.array(board, alight))), start)
     stations = served.select("stationname").distinct().join(reached, station == F.col("node"), "left")
     rides = F.col("label").cast("int").alias("rides")
     return _from_origin(stations.withColumn("node", F.col("stationname")), origin, rides)
@@ -86,11 +84,9 @@ def earliest_arrivals(runs: DataFrame, origin: str | None, leaving_at: datetime)
         F.col("to_station").alias("target"),
         epoch_micros("departure").alias("departs"),
         (epoch_micros("arrival") - epoch_micros("departure")).alias("cost"),
-        F.col("departure").cast("date").alias("day"),
-        "linename",
     )
     start = _start(runs.sparkSession, origin, epoch_micros(time_literal(leaving_at)))
-    reached = shortest_paths(rides, start, together=["day", "linename"])
+    reached = shortest_paths(rides, start)
     return _from_origin(reached, origin, from_epoch_micros(F.col("label")).alias("earliest_arrival"))
 
 

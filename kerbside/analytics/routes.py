@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbside.analytics.network import FRAGMENT, STOP_ORDER
 from kerbside.analytics.visits import sightings
-from kerbside.operators.graph import connected_components, shortest_paths
+from kerbside.operators.graph import chain_positions
 from kerbside.operators.ordered import OrderedGroups, following, previous, sum_before
 from kerbside.operators.picks import first_per_key
+from kerbside.operators.salting import Lookup
 from kerbside.session import checkpointed
 
 # A link is part of a route if it has this share of the showings that leave its first station and of
@@ -28,7 +29,7 @@ def route_stop_order(log: DataFrame) -> DataFrame:
     """
     turns = checkpointed(_turns(log))
     links = checkpointed(_usual_links(turns))
-    placed = _along_chains(links, checkpointed(_successors(turns, links)))
+    placed = _along_chains(links, _successors(turns, links))
     own_stop = F.struct((F.col("hops") + 2).alias("stop_order"), F.col("target").alias("stationname"))
     first_stop = F.struct(F.lit(1).alias("stop_order"), F.col("source").alias("stationname"))
     stops = F.when(F.col("hops") == 0, F.array(first_stop, own_stop)).otherwise(F.array(own_stop))
@@ -75,19 +76,14 @@ def _successors(turns: DataFrame, links: DataFrame) -> DataFrame:
         edges = edges.join(links.select(F.col("node").alias(end)), end, "semi")
     for end, other_end in (("source", "target"), ("target", "source")):
         edges = first_per_key(edges, [end], [F.desc("showings"), other_end])
-    return edges.select("source", "target", F.lit(1).alias("cost"))
+    return edges.select("source", "target")
 
 
 def _along_chains(links: DataFrame, successors: DataFrame) -> DataFrame:
     """Add each link's ``segment`` and its ``hops`` from the segment's start. A ring starts at its weakest link."""
-    followers = successors.select(F.col("target").alias("node"), F.lit(True).alias("follows"))
-    members = checkpointed(links.join(connected_components(links, successors), "node").join(followers, "node", "left"))
-    chains = checkpointed(
-        members.groupBy(*ROUTE, "component").agg(
-            F.min(F.struct("follows", "showings", "node"))["node"].alias("node"), (-F.sum("showings")).alias("weakness")
-        )
-    )
-    ranked = OrderedGroups.of(chains, ROUTE, ["weakness", "node"]).scan(better=sum_before(F.lit(1))).rows
-    segments = ranked.select("component", (F.col("better") + 1).cast("int").alias("segment"))
-    hops = shortest_paths(successors, chains.select("node", F.lit(0).alias("label")))
-    return members.join(segments, "component").join(hops, "node").withColumn("hops", F.col("label").cast("int"))
+    positions = chain_positions(links.select("node", F.col("showings").alias("rank")), successors)
+    members = checkpointed(links.join(positions, "node"))
+    chains = members.groupBy(*ROUTE, "start").agg((-F.sum("showings")).alias("weakness"))
+    ranked = OrderedGroups.of(chains, ROUTE, ["weakness", "start"], save=True).scan(better=sum_before(F.lit(1))).rows
+    segments = ranked.select("start", (F.col("better") + 1).cast("int").alias("segment"))
+    return Lookup.of(segments, "start").join(members, "start")

@@ -1,120 +1,151 @@
-"""Shortest paths and connected components over edge tables.
+"""Shortest paths, connected components and positions along chains, over edge tables.
 
-Edges are range-partitioned into blocks of bounded size, so the edges of a hub are split like any
-others. In each step every block carries labels as far as its own edges go, and Spark merges the
-results. A path then costs one step per block that it enters rather than one per edge.
+Each is a loop of joins and aggregations that runs until nothing changes, with a checkpoint per step.
+The edges of a hub are dealt out to several tasks.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import checkpointed, checkpointed_with_total
+from kerbside.operators.salting import Lookup
+from kerbside.session import cached, checkpointed, checkpointed_with_total, shuffle_partitions
 
-BLOCK_EDGES = 200_000
+# About the most edges of one node that are kept in one row.
+PART_EDGES = 1_000
+# How many edges a search follows from one checkpoint to the next.
+HOPS_PER_STEP = 6
 
-_EDGE = ("source", "target", "departs", "cost")
 
-
-def shortest_paths(edges: DataFrame, origins: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least ``label`` with which each reachable ``node`` is reached from ``origins`` (node, label).
 
     An edge (source, target, cost) adds its whole, non-negative cost to a label. If there is a column
     ``departs``, labels are times: the edge is open to labels up to that time and arrives ``cost`` after it.
-    Edges that agree in the columns ``together``, such as those of one line, share blocks where they can.
+    The edges are partitioned once and stay where they are; each step starts from the nodes that improved.
     """
-    is_timed = "departs" in edges.columns
-    edges, blocks = _in_blocks(edges, together)
-    labels = origins.select("node", F.col("label").cast("long"), F.lit(True).alias("improved"))
-    while True:
-        offers = _spread_in_blocks(edges, labels).withColumn("improved", F.lit(True))
-        merged = (
-            labels.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("label", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
-        if blocks <= 1:
-            return merged.drop("improved")
-        labels, improved = checkpointed_with_total(merged, F.col("improved"))
-        if not improved:
-            return labels.drop("improved")
-        if is_timed:
-            too_late = (F.col("target") == F.col("node")) & (F.col("departs") + F.col("cost") >= F.col("label"))
-            edges = checkpointed(edges.join(labels, too_late, "anti"))
+    edges = checkpointed(edges if "departs" in edges.columns else edges.withColumn("departs", F.lit(None).cast("long")))
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") / PART_EDGES).alias("parts"))
+    hubs = Lookup.of(degrees.where(F.col("parts") > 1), "node")
+    labels = hubs.join(origins, "node").select(
+        "node", _each_part(), F.col("label").cast("long"), F.lit(True).alias("improved")
+    )
+    with cached(_edges_by_part(edges, hubs)) as leaving:
+        improved = leaving.count()
+        while improved:
+            offers = labels.where("improved").drop("improved")
+            for _ in range(HOPS_PER_STEP):
+                offers = _one_hop_further(offers, leaving)
+            labels, improved = checkpointed_with_total(_merged(labels, offers), F.col("improved"))
+    return labels.where(F.col("part") == 0).select("node", "label")
+
+
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+
+
+def _edges_by_part(edges: DataFrame, hubs: Lookup) -> DataFrame:
+    """The ``edges`` that leave each ``part`` of each ``node``. An edge knows how many parts its target has."""
+    part = F.pmod(F.xxhash64("target", "departs", "cost"), F.coalesce("parts", F.lit(1)))
+    dealt = hubs.join(edges, "source").withColumn("part", part).drop("parts")
+    return (
+        hubs.join(dealt, "target")
+        .withColumnRenamed("source", "node")
+        .repartition(shuffle_partitions(edges.sparkSession), "node", "part")
+        .groupBy("node", "part")
+        .agg(F.collect_set(F.struct("target", "parts", "departs", "cost")).alias("edges"))
+        .sortWithinPartitions("node", "part")
+    )
+
+
+def _one_hop_further(offers: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The best of ``offers`` (node, part, label) and of what their edges lead to."""
+
+    def follow(edge: Column) -> Column:
+        label = F.coalesce(edge.departs, "label") + edge.cost
+        parts = F.sequence(F.lit(0), F.coalesce(edge.parts, F.lit(1)) - 1)
+        return F.struct(edge.target.alias("node"), parts.alias("parts"), label.alias("label"))
+
+    def is_open(edge: Column) -> Column:
+        return edge.departs.isNull() | (edge.departs >= F.col("label"))
+
+    still_open = F.filter(F.coalesce("edges", F.array()), is_open)
+    staying = F.struct("node", F.array("part").alias("parts"), "label")
+    return (
+        offers.join(leaving, ["node", "part"], "left")
+        .select(F.inline(F.array_append(F.transform(still_open, follow), staying)))
+        .select("node", F.explode("parts").alias("part"), "label")
+        .groupBy("node", "part")
+        .agg(F.min("label").alias("label"))
+    )
+
+
+def _merged(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    known = labels.select("node", "part", "label", F.col("label").alias("before"))
+    best = F.min("label")
+    return (
+        known.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node", "part")
+        .agg(best.alias("label"), (~best.eqNullSafe(F.min("before"))).alias("improved"))
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each distinct ``node`` a ``component`` number, shared by the nodes that edges (source, target) join.
+    """Add to each ``node`` a ``component``: one of the nodes that edges (source, target) join it to, the same for all.
 
-    Each step merges every node into the lowest-numbered node that a block links it to. The numbers are
-    shuffled between steps, so even a long chain shrinks by a constant factor each time. They are shuffled
-    by xxhash64, which is one-to-one on single 64-bit values and so never merges unrelated nodes.
+    Each step contracts stars: every node takes the name of the best-ranked among itself and its neighbours.
+    Two steps under one ranking swallow any hub. Then the ranking is shuffled, so even a long chain shrinks
+    by a constant factor.
     """
-    members = checkpointed(nodes.select("node", F.monotonically_increasing_id().alias("component")))
-    renumbering = members.withColumnRenamed("component", "label")
-    while True:
-        edges, blocks = _in_blocks(_renumbered_both_ways(edges, renumbering), ())
-        if blocks == 0:
+    members = nodes.withColumn("component", F.col("node"))
+    for step in count():
+        ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+        edges, left = checkpointed_with_total(edges.where("source <> target").select(*ends).distinct(), F.lit(1))
+        if not left:
             return members
-        own_labels = edges.select(F.col("source").alias("node"), F.xxhash64("source").alias("label")).distinct()
-        offers = _spread_in_blocks(edges, own_labels.withColumn("improved", F.lit(True)))
-        renumbering = checkpointed(own_labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        members = members.join(renumbering.withColumnRenamed("node", "component"), "component", "left").select(
-            "node", F.coalesce("label", F.xxhash64("component")).alias("component")
+        leaders = Lookup.of(_leaders(edges, shuffles=step // 2), "follower")
+        members = _renamed(members, "component", leaders)
+        edges = _renamed(_renamed(edges, "source", leaders), "target", leaders)
+
+
+def _leaders(edges: DataFrame, shuffles: int) -> DataFrame:
+    """The ``leader`` of each ``follower``: a node that has a neighbour of better rank than its own."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(shuffles)) if shuffles else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = ranked("source"), ranked("target")
+    return edges.groupBy(F.greatest(*ends).node.alias("follower")).agg(F.min(F.least(*ends)).node.alias("leader"))
+
+
+def _renamed(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    return leaders.join(rows, column).withColumn(column, F.coalesce("leader", column)).drop("leader")
+
+
+def chain_positions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``start`` of the chain or ring that each of ``nodes`` (node, rank) lies on, and its ``hops`` from there.
+
+    At most one edge (source, target) may enter and one leave each node. A ring starts at its least ``rank``.
+    Every node looks twice as far back in each step, so a chain of n nodes takes log2(n) steps.
+    """
+    entering = edges.select(F.col("target").alias("node"), F.col("source").alias("back"))
+    claim = F.struct(F.col("back").isNotNull().alias("follows"), "rank", "node")
+    known = checkpointed(
+        nodes.join(entering, "node", "left").select("node", "back", claim.alias("start"), F.lit(0).alias("hops"))
+    )
+    for step in count():
+        earlier = known.select(F.col("node").alias("at"), F.struct("back", "start", "hops").alias("earlier"))
+        moves = F.col("earlier.start") < F.col("start")
+        # A node with nothing further back joins itself, which keeps every join key rare.
+        further = known.join(earlier, F.coalesce("back", "node") == F.col("at")).select(
+            "node",
+            "earlier.back",
+            F.least("start", "earlier.start").alias("start"),
+            F.when(moves, F.col("earlier.hops") + 2**step).otherwise(F.col("hops")).alias("hops"),
+            moves.alias("moved"),
         )
-        if blocks == 1:
-            return members
-        members = checkpointed(members)
-
-
-def _renumbered_both_ways(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct edges between different labels, in both directions and free of cost."""
-    for end in ("source", "target"):
-        edges = edges.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)
-    one, other = F.col("source_label"), F.col("target_label")
-    directions = F.array(*(F.struct(a.alias("source"), b.alias("target")) for a, b in ((one, other), (other, one))))
-    return edges.where(one != other).select(F.inline(directions)).distinct().withColumn("cost", F.lit(0))
-
-
-def _in_blocks(edges: DataFrame, together: Sequence[str]) -> tuple[DataFrame, int]:
-    """The edges with a ``block`` number, and how many blocks there are."""
-    if "departs" not in edges.columns:
-        edges = edges.withColumn("departs", F.lit(None).cast("long"))
-    edges, count = checkpointed_with_total(edges, F.lit(1))
-    blocks = math.ceil(count / BLOCK_EDGES)
-    if blocks <= 1:
-        return edges.select(*_EDGE, F.lit(0).alias("block")), blocks
-    in_ranges = edges.repartitionByRange(blocks, *together, *_EDGE)
-    return checkpointed(in_ranges.select(*_EDGE, F.spark_partition_id().alias("block"))), blocks
-
-
-def _spread_in_blocks(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The better labels (node, label) that each block finds, starting from the labels marked ``improved``."""
-
-    # Nested, so that it travels to the executors by value and they need no copy of this package.
-    def dijkstra(block: pa.Table, known: pa.Table) -> pa.Table:
-        nodes, values, improved = (known[name].to_pylist() for name in ("node", "label", "improved"))
-        queue = sorted((label, node) for node, label, is_new in zip(nodes, values, improved, strict=True) if is_new)
-        best, found, leaving = dict(zip(nodes, values, strict=True)), {}, defaultdict(list)
-        if queue:
-            for source, *edge in zip(*(block[name].to_pylist() for name in _EDGE), strict=True):
-                leaving[source].append(edge)
-        while queue:
-            label, node = heapq.heappop(queue)
-            for target, departs, cost in leaving.pop(node, ()):
-                start = label if departs is None else departs
-                if label <= start and start + cost < best.get(target, math.inf):
-                    best[target] = found[target] = start + cost
-                    heapq.heappush(queue, (start + cost, target))
-        return pa.table([list(found), list(found.values())], schema=known.select(["node", "label"]).schema)
-
-    entrances = edges.select(F.col("source").alias("node"), F.col("block").alias("entered")).distinct()
-    known_by_block = entrances.join(labels, "node").groupBy("entered")
-    return edges.groupBy("block").cogroup(known_by_block).applyInArrow(dijkstra, labels.select("node", "label").schema)
+        known, moved = checkpointed_with_total(further, F.col("moved"))
+        if not moved:
+            return known.select("node", F.col("start.node").alias("start"), "hops")

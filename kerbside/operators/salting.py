@@ -1,11 +1,14 @@
-"""Joining rows to a large table of one row per key when some keys have very many rows."""
+"""Joining rows to a table of one row per key when some keys have very many rows."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import lookup_side
+from kerbside.session import BROADCAST_BYTES, checkpointed, checkpointed_with_size, lookup_side
 
 ROWS_PER_PART = 50_000
 
@@ -22,3 +25,38 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     salted = rows.join(hot_keys, list(keys), "left").withColumn("_salt", salt)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_parts")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A saved and measured table of one row per ``key``, for joins in which it is unknown which keys are hot."""
+
+    table: DataFrame
+    key: str
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> Lookup:
+        """Compute ``table`` once."""
+        saved, size = checkpointed_with_size(table)
+        return cls(saved, key, size)
+
+    def join(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the table's other columns to ``rows``; they are null where it lacks the key in ``column``.
+
+        A table that fits is broadcast. Otherwise the keys of ``rows`` are counted and the hot ones are salted.
+        """
+        table = self.table.withColumnRenamed(self.key, column)
+        if self.size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), column, "left")
+        # In a struct the null key equals itself, so it is counted and salted like any other.
+        rows = checkpointed(rows.withColumns({"_key": F.struct(column), "_row": F.monotonically_increasing_id()}))
+        counted = rows.groupBy("_key").agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
+        hot_keys, parts = lookup_side(counted.where(F.col("_parts") > 1)), F.coalesce("_parts", F.lit(1))
+        salted = rows.join(hot_keys, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64("_row"), parts))
+        copies = (
+            table.withColumn("_key", F.struct(column))
+            .join(hot_keys, "_key", "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        )
+        return salted.join(copies, [column, "_salt"], "left").drop("_key", "_row", "_parts", "_salt")

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions this session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -68,13 +73,18 @@ def checkpointed_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame,
     return saved, observation.get["total"] or 0
 
 
+def checkpointed_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and measure their bytes, as JSON, in the same pass."""
+    return checkpointed_with_total(rows, F.octet_length(F.to_json(F.struct(*rows.columns))))
+
+
 def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Prepare a table with one row per key for joining to rows whose keys may be skewed.
 
     It is measured, and broadcast only if it fits in ``broadcast_bytes``. A larger one is shuffled
     afresh from its checkpoint, which is the shape in which adaptive execution splits a hot key.
     """
-    saved, size = checkpointed_with_total(rows, F.octet_length(F.to_json(F.struct(*rows.columns))))
+    saved, size = checkpointed_with_size(rows)
     return F.broadcast(saved) if size <= broadcast_bytes else saved
 
 

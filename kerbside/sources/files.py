@@ -58,12 +58,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_once(self, name: str, text: str) -> bool:
+    def write_once(self, name: str, content: str | bytes) -> bool:
         """Make a file appear whole. If ``name`` is taken, leave it as it is and return False."""
         draft, final = self._locate(f"{name}.{uuid.uuid4().hex}.draft"), self._locate(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         try:

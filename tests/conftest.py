@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.operators import chains, graph, ordered, salting
+from kerbside.operators import chains, ordered, salting
 from kerbside.session import build_session
 from tests import awkward
 
@@ -29,15 +29,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def capture() -> str:
+def data_folder() -> str:
+    """The folder that holds the captures."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def capture(data_folder: str) -> str:
     """A capture of about 50,000 predictions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_capture() -> str:
+def large_capture(data_folder: str) -> str:
     """A capture large enough to measure estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +62,4 @@ def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordered, "MIN_BLOCK_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 25)
     monkeypatch.setattr(chains, "FOLD_ROWS", 25)
-    monkeypatch.setattr(graph, "BLOCK_EDGES", 25)
     monkeypatch.setattr(salting, "ROWS_PER_PART", 10)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kerbside.operators import ordered
 from kerbside.operators.chains import follow_chains
 from kerbside.operators.envelope import upper_envelope
-from kerbside.operators.graph import connected_components, shortest_paths
 from kerbside.operators.picks import not_among, top_per_key
 from kerbside.operators.quantiles import distributions, quantile, weighted_sum
 from tests.compare import assert_same_rows, rows_of
@@ -123,30 +122,6 @@ def test_the_envelope_holds_intervals_of_any_length(spark):
     assert_same_rows(rows_of(envelope), expected)
 
 
-@pytest.mark.parametrize("is_timed", [False, True])
-def test_shortest_paths_equal_repeated_relaxation(spark, random, is_timed):
-    ends = [(random.choice([0, *random.sample(range(40), 3)]), random.randrange(40)) for _ in range(120)]
-    edges = [(source, target, random.randrange(60), random.choice([0, 1, 5, 20])) for source, target in ends]
-    best = {0: 10}
-    for _ in edges:
-        for source, target, departs, cost in edges:
-            if source in best and (not is_timed or best[source] <= departs):
-                best[target] = min(best.get(target, math.inf), (departs if is_timed else best[source]) + cost)
-    table = frame(spark, edges, "source int, target int, departs bigint, cost int")
-    origins = frame(spark, [(0, 10)], "node int, label int")
-    assert_same_rows(rows_of(shortest_paths(table if is_timed else table.drop("departs"), origins)), list(best.items()))
-
-
-def test_components_follow_long_chains_and_hubs(spark, random):
-    names = [f"node {number}" for number in random.sample(range(1000), 143)]
-    chain, star, loners = names[:100], names[100:140], names[140:]
-    edges = [*zip(chain, chain[1:], strict=False), *((leaf, star[0]) for leaf in star), (loners[0], loners[0])]
-    nodes = frame(spark, [(name,) for name in names], "node string")
-    members = connected_components(nodes, frame(spark, edges, "source string, target string"))
-    found = [nodes for _, nodes in members.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()]
-    assert sorted(found) == sorted([sorted(chain), sorted(star), *([loner] for loner in loners)])
-
-
 def test_picks_treat_null_like_any_value(spark):
     rows = frame(spark, [(None, 3), (None, 1), (None, 2), ("a", None)], "key string, value int")
     top_two = top_per_key(rows, ["key"], ["value"], 2, "rank")

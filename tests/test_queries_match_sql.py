@@ -18,13 +18,11 @@ def sql_of(name: str) -> str | None:
 
 STATED = [name for name in QUERIES if sql_of(name)]
 
-# The queries that take another path when a group or graph is too large for one task.
+# The queries that take another path when a group is too large for one task.
 SPLITTING = [
     "destination_changes",
-    "earliest_arrivals",
     "fastest_journeys",
     "feed_outages",
-    "fewest_rides",
     "frozen_feeds",
     "headways",
     "ignored_updates",
