@@ -34,9 +34,13 @@ STEM_BYTES = 5
 MAX_EXAMPLE_TERMS = 8_000_000
 
 STEPS, BATCH_SIZE = 1_000, 32
-WEIGHT_RATE, FACTOR_RATE, BIAS_RATE = 10.0, 1.0, 1.0
-# How many examples of average toxicity are counted in with each term's own, and the least salience of a term.
-PRIOR_EXAMPLES, LEAST_SALIENCE = 20, 0.3
+WEIGHT_RATE, FACTOR_RATE, BIAS_RATE = 1_000.0, 2.0, 1.0
+# These keep the descent stable: a weight's rate times its term's mean squared value, and one change of a factor.
+MAX_CURVATURE, MAX_FACTOR_STEP = 0.5, 0.1
+# The z-score of a term's leaning at which its weight learns at half its rate.
+TELLING_Z = 5.0
+# A term has factors if it occurs in this many examples, and they start out this large.
+FACTOR_EXAMPLES, FACTOR_SCALE = 20, 0.05
 
 
 @dataclass(frozen=True)
@@ -84,20 +88,21 @@ class FactorizationMachine:
     def fit(cls, rows: TermRows, labels: np.ndarray, factors: int = FACTORS, seed: int = 0) -> FactorizationMachine:
         """Minimise the log loss by gradient descent on batches, then calibrate on examples that were kept out.
 
-        Terms whose texts lean toward one label learn faster, so a few examples teach the telling terms rather than
-        their own rare words. Unless both labels occur, the output stays at their prior.
+        Weights learn the faster the more clearly their terms lean toward one label, so a few examples teach the
+        telling terms rather than their own rare words. Unless both labels occur, the output stays at their prior.
         """
         size, random = 2**TABLE_BITS, np.random.default_rng(seed)
-        machine = cls(np.array([prior_logit(labels)]), np.zeros(size, np.float32), np.zeros((size, factors), np.float32))
+        bias = np.array([prior_logit(labels)])
+        machine = cls(bias, np.zeros(size, np.float32), np.zeros((size, factors), np.float32))
         if labels.all() or not labels.any():
             return machine
-        fitting, calibrating = calibration_split(labels)
-        salience = _salience(rows, labels, fitting)
-        machine.factors[:] = random.standard_normal((size, factors), np.float32) * 0.1 * salience[:, None]
+        fitting, kept_out = calibration_split(labels)
+        weight_rates, factor_rates = _learning_rates(rows, labels, fitting)
+        machine.factors[factor_rates > 0] = random.normal(0, FACTOR_SCALE, ((factor_rates > 0).sum(), factors))
         for step in range(STEPS):
-            batch = random.choice(fitting, BATCH_SIZE)
-            machine._descend(rows.take(batch), labels[batch], salience, min(1.0, 2 - 2 * step / STEPS))
-        return replace(machine, temperature=fit_temperature(machine.logits(rows.take(calibrating)), labels[calibrating]))
+            batch, pace = random.choice(fitting, BATCH_SIZE), min(1.0, 2 - 2 * step / STEPS)
+            machine._descend(rows.take(batch), labels[batch], pace, weight_rates, factor_rates)
+        return replace(machine, temperature=fit_temperature(machine.logits(rows.take(kept_out)), labels[kept_out]))
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The calibrated probability of the label 1 for each text."""
@@ -114,15 +119,17 @@ class FactorizationMachine:
         single = self.weights[rows.terms] * rows.values - np.einsum("tf,tf->t", scaled, scaled) / 2
         return self.bias + rows.sums(single) + np.einsum("rf,rf->r", totals, totals) / 2, scaled, totals
 
-    def _descend(self, rows: TermRows, labels: np.ndarray, salience: np.ndarray, pace: float) -> None:
+    def _descend(
+        self, rows: TermRows, labels: np.ndarray, pace: float, weight_rates: np.ndarray, factor_rates: np.ndarray
+    ) -> None:
         logits, scaled, totals = self._forward(rows)
         errors = (pace * (labels - sigmoid(logits)) / len(labels)).astype(np.float32)
         steps = np.repeat(errors, rows.counts) * rows.values
-        others = np.repeat(totals, rows.counts, axis=0) - scaled
+        factor_steps = (np.repeat(totals, rows.counts, axis=0) - scaled).T * (factor_rates[rows.terms] * steps)
         self.bias[0] += BIAS_RATE * errors.sum()
-        np.add.at(self.weights, rows.terms, WEIGHT_RATE * salience[rows.terms] ** 2 * steps)
-        for factor in range(self.factors.shape[1]):
-            np.add.at(self.factors[:, factor], rows.terms, FACTOR_RATE * salience[rows.terms] * steps * others[:, factor])
+        np.add.at(self.weights, rows.terms, weight_rates[rows.terms] * steps)
+        for column, changes in zip(self.factors.T, factor_steps, strict=True):
+            np.add.at(column, rows.terms, changes.clip(-MAX_FACTOR_STEP, MAX_FACTOR_STEP))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> FactorizationMachine:
@@ -145,11 +152,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     return FactorizationMachine.fit(TermRows(terms, values, table["count"].to_numpy()), table["label"].to_numpy())
 
 
-def _salience(rows: TermRows, labels: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """How far the log odds among the ``chosen`` texts with each term lie from those of all; 0 for unseen terms."""
-    ones, zeros = (
-        np.bincount(rows.take(chosen[labels[chosen] == label]).terms, minlength=2**TABLE_BITS) for label in (True, False)
-    )
-    share = labels[chosen].mean()
-    leaning = np.log1p(ones / (PRIOR_EXAMPLES * share)) - np.log1p(zeros / (PRIOR_EXAMPLES * (1 - share)))
-    return np.where(ones + zeros > 0, np.maximum(np.abs(leaning), LEAST_SALIENCE), 0).astype(np.float32)
+def _learning_rates(rows: TermRows, labels: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rates of each term's weight and factors, from the labels of the ``chosen`` examples that it occurs in."""
+    size, share = 2**TABLE_BITS, labels[chosen].mean()
+    seen, toxic, squares = np.zeros((3, size))
+    for some in np.array_split(chosen, 16):
+        part = rows.take(some)
+        seen += np.bincount(part.terms, minlength=size)
+        toxic += np.bincount(part.terms, np.repeat(labels[some], part.counts), size)
+        squares += np.bincount(part.terms, part.values**2, size)
+    clarity = ((toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 0.1) / TELLING_Z) ** 8
+    weight_rates = clarity / (1 + clarity) / (1 / WEIGHT_RATE + squares / len(chosen) / MAX_CURVATURE)
+    return np.float32(weight_rates), np.float32(FACTOR_RATE * (seen >= FACTOR_EXAMPLES))
