@@ -16,16 +16,18 @@ from kerbside.llm.training import (
     prior_logit,
     sigmoid,
 )
-from kerbside.llm.word_vectors import POOLED_SIZE, WordVectors
+from kerbside.llm.word_vectors import POOLED_WEIGHTS, WordVectors
 
 HIDDEN_UNITS = 48
+# An input counts as at most this many standard deviations from its mean.
+MAX_DEVIATIONS = 4
 STEPS, BATCH_SIZE = 2_000, 64
 LEARNING_RATE, WEIGHT_PENALTY = 0.005, 0.001
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units, and one output in log odds."""
+    """Standardised pooled vectors, one layer of rectified units, and one output in log odds."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -61,8 +63,8 @@ class Network:
         return self._layers(inputs)[2]
 
     def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        standard = ((inputs - self.centre) / self.scale).clip(-MAX_DEVIATIONS, MAX_DEVIATIONS) * POOLED_WEIGHTS
         # Unlike a matrix product, einsum gives a row the same result whatever rows come with it.
-        standard = (inputs - self.centre) / self.scale
         hidden = np.maximum(np.einsum("ri,ih->rh", standard, self.hidden_weights) + self.hidden_bias, 0)
         return standard, hidden, np.einsum("rh,h->r", hidden, self.output_weights) + self.output_bias
 
@@ -85,25 +87,28 @@ class QualityModel:
     vectors: WordVectors
     network: Network
     temperature: float
+    prior: float
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """The calibrated probability of the label 1 for each text."""
-        return sigmoid(self.network.logits(self.vectors.pool(texts)) / self.temperature)
+        """The calibrated probability of the label 1 for each text. One without words has the log odds ``prior``."""
+        pooled = self.vectors.pool(texts)
+        return sigmoid(np.where(pooled.any(axis=1), self.network.logits(pooled) / self.temperature, self.prior))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from up to ``max_examples`` of ``labels`` (doc_id, label).
 
-    Null texts count as empty, and null labels are ignored. Unless both labels occur, every text gets the smoothed
-    share of the label 1, which is one half without any labels.
+    Null labels are ignored. A null or wordless text gets the smoothed share of the label 1, which is one half without
+    any labels, and so does every text unless both labels occur.
     """
     vectors = WordVectors.learn(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     sample = labelled_sample(docs, labels, max_examples)
     examples = add_from_texts(sample, lambda texts: [list(shared.value.pool(texts))], "pooled array<float>")
     table = examples.drop("text").toArrow().sort_by("draw")
-    inputs = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE).astype(np.float64)
+    inputs = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, len(POOLED_WEIGHTS)).astype(float)
     known = table["label"].to_numpy()
     fitting, calibrating = calibration_split(known)
     network = Network.fit(inputs[fitting], known[fitting])
-    return QualityModel(vectors, network, fit_temperature(network.logits(inputs[calibrating]), known[calibrating]))
+    temperature = fit_temperature(network.logits(inputs[calibrating]), known[calibrating])
+    return QualityModel(vectors, network, temperature, prior_logit(known))

@@ -23,7 +23,9 @@ TABLE_BITS = 16
 DIMENSIONS = 64
 INDEX_ENTRIES = 3
 CONTEXT_TERMS = 2
-POOLED_SIZE = 2 * DIMENSIONS + CONTEXT_TERMS + 2
+
+# How much each pooled number should count, so that a whole pooled vector counts as much as one single measure.
+POOLED_WEIGHTS = np.array([DIMENSIONS**-0.5] * 2 * DIMENSIONS + [1] * (CONTEXT_TERMS + 2))
 
 # The tasks' tables are added up in this many parts, and first within teams of this many tasks.
 _PARTS, _TEAM_TASKS = 64, 512
@@ -52,7 +54,7 @@ class WordVectors:
         return cls(_unit_length(vectors).astype(np.float32))
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
-        """One row of ``POOLED_SIZE`` numbers per text, over all its terms.
+        """One row of numbers per text, over all its terms.
 
         They are the mean and the spread of the vectors, how alike near terms are, the length of the mean, and the
         logarithm of the number of terms.
