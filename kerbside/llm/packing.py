@@ -12,10 +12,10 @@ import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,8 @@ def pack_documents(
     if length < 1:
         raise ValueError("A sequence needs room for at least one token.")
     packer = _Packer(broadcast_file(docs.sparkSession, tokenizer_path), end_id, pad_id, length, pool_tokens)
-    return map_partitions(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), packer.run, _SCHEMA)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id().alias("part"))
+    return map_partitions(rows, packer.run, _SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -130,8 +131,9 @@ class _Packer:
 
     def run(self, batches: Batches) -> Iterator[Sequence]:
         """The rows of one partition's sequences."""
-        rows = map(self._row, count(TaskContext.get().partitionId() << 32), self._sequences(batches))
-        return in_columns(rows, _BATCH_TOKENS // self.length + 1)
+        if first := next(batches, None):
+            rows = map(self._row, count(first["part"][0].as_py() << 32), self._sequences(chain([first], batches)))
+            yield from in_columns(rows, _BATCH_TOKENS // self.length + 1)
 
     def _pieces(self, batches: Batches) -> Iterator[_Piece]:
         encode, end = _encoder(self.tokenizer.value), _as_bytes([self.end_id])
