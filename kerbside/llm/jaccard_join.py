@@ -79,10 +79,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with only one row, that of the least ``doc_id``, from each component of :func:`jaccard_join`."""
     linked = checkpointed(jaccard_join(docs, threshold, words).where(F.col("n_links") > 0))
-    firsts = linked.where(F.col("doc_id") == F.col("component_id"))
-    alone = docs.join(lookup_side(linked.select("doc_id")), "doc_id", "anti")
-    chosen = docs.join(lookup_side(firsts.select("doc_id")), "doc_id", "semi")
-    return alone.union(chosen.dropDuplicates(["doc_id", "text"]))
+    grouped = lookup_side(linked.select(F.col("doc_id").alias("id")))
+    firsts = lookup_side(linked.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("id")))
+    chosen = docs.join(firsts, F.col("doc_id") == firsts.id, "semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(grouped, F.col("doc_id") == grouped.id, "anti").union(chosen)
 
 
 def _shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -75,19 +75,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spans = repeated_spans(docs, window).select(F.struct("doc_id", "text_hash").alias("key"), "spans")
     # Inside a struct no column of the caller's can clash with ours.
     rows = docs.select(F.struct(*_document_key()).alias("key"), F.struct("*").alias("row"))
-    joined = rows.join(lookup_side(spans), "key", "left").select("row.*", "spans")
-    text_column = [name.lower() for name in docs.columns].index("text")
+    joined = rows.join(lookup_side(spans), "key", "left").select("row.*", F.col("spans").alias("its spans"))
+    text_column = docs.columns.index("text")
 
     def cut(batches: Batches) -> Iterator[Sequence]:
-        for batch, texts in text_slices(batches, f"c{text_column}"):
+        for batch, texts in text_slices(batches):
             *columns, found = batch.columns
             kept, n_words, n_removed = _without_spans(texts, found.to_pylist())
             is_null = columns[text_column].is_null().to_numpy(zero_copy_only=False)
             columns[text_column] = pa.array(kept, pa.binary(), mask=is_null).view(pa.string())
             yield *columns, n_words, n_removed
 
-    numbered = joined.toDF(*(f"c{position}" for position in range(len(joined.columns))))
-    return map_partitions(numbered, cut, StructType([*docs.schema, *added]))
+    return map_partitions(joined, cut, StructType([*docs.schema, *added]))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -65,7 +65,9 @@ def in_columns(rows: Iterator[tuple], at_once: int) -> Iterator[Sequence]:
 
 def map_partitions(rows: DataFrame, compute: Compute, schema: str | StructType) -> DataFrame:
     """Run ``compute`` over the batches of each partition."""
-    return rows.mapInArrow(_on_executors(rows.sparkSession, compute, schema), schema)
+    # mapInArrow would read a dot in a column's name as a path into a struct.
+    plainly_named = rows.toDF(*(name if name.isidentifier() else f"{at}" for at, name in enumerate(rows.columns)))
+    return plainly_named.mapInArrow(_on_executors(rows.sparkSession, compute, schema), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: str) -> DataFrame:
