@@ -19,6 +19,13 @@ LARGEST_CLOCK_CHANGE = timedelta(hours=3)
 ISO_READING = r"\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
 ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 ISO_TIME = rf"^({ISO_READING})({ISO_ZONE})?\z"
+# From the basic format of ISO 8601, and from its decimal comma, to the extended format.
+TO_EXTENDED = (
+    (r"^(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3"),
+    (r"T(\d\d)(\d\d)", "T$1:$2"),
+    (r"(T\d\d:\d\d)(\d\d)", "$1:$2"),
+    (",", "."),
+)
 MILLISECOND_WIDTH = len("1970-01-01T00:00:00.000")
 
 
@@ -128,7 +135,7 @@ def is_before(time: str, moment: datetime, clock: str = LOCAL_ZONE) -> Column:
 
 def parse_written_clock(text: Column) -> Column:
     """The clock reading in ISO-8601 ``text``, ignoring its zone; null if it is unreadable."""
-    return F.regexp_extract(text, ISO_TIME, 1).try_cast(TIME)
+    return F.coalesce(*(F.regexp_extract(form, ISO_TIME, 1).try_cast(TIME) for form in (text, _extended(text))))
 
 
 def parse_utc_millis(text: Column) -> Column:
@@ -141,11 +148,17 @@ def parse_utc_millis(text: Column) -> Column:
     def to_millis(reading: Column) -> Column:
         return F.substring(reading, 1, MILLISECOND_WIDTH).try_cast(TIME)
 
-    with_offset = to_millis(F.regexp_extract(bare, ISO_TIME, 1)) - _offset(F.regexp_extract(bare, ISO_TIME, 2))
-    return F.when(bare.rlike(rf"^{ISO_READING}\z"), to_millis(bare)).otherwise(with_offset)
+    reading, zone = (F.regexp_extract(_extended(bare), ISO_TIME, group) for group in (1, 2))
+    return F.when(bare.rlike(rf"^{ISO_READING}\z"), to_millis(bare)).otherwise(to_millis(reading) - _offset(zone))
+
+
+def _extended(text: Column) -> Column:
+    for pattern, replacement in TO_EXTENDED:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def _offset(designator: Column) -> Column:
-    """The interval meant by ``+hh``, ``+hhmm`` or ``+hh:mm``."""
+    """The interval meant by ``+hh``, ``+hhmm`` or ``+hh:mm``; none for an empty text."""
     hhmm = F.rpad(F.replace(designator, F.lit(":")), 5, "0").try_cast("int")
     return ((hhmm / 100).cast("int") * 60 + hhmm % 100).cast("interval minute")

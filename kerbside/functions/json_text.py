@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 WHITE_SPACE = " \t\r\n"
 
@@ -35,6 +35,34 @@ def json_elements(text: Column, schema: StructType | None = None) -> Column:
     text. The result is null if the text is not exactly one JSON value, or if there is a schema and
     an element is neither an object nor null.
     """
+    if schema is None or not any(isinstance(field.dataType, VariantType) for field in schema):
+        return _strict_elements(text, schema)
+    return F.coalesce(_strict_elements(text, schema), _elements_through_text(text, schema))
+
+
+def _elements_through_text(text: Column, schema: StructType) -> Column:
+    """The slower way, for valid JSON with a value that no variant can hold, such as an object that repeats a name.
+
+    Such a value becomes an empty object, so that it costs neither its element's other fields nor the other elements.
+    """
+    variants = [field.name for field in schema if isinstance(field.dataType, VariantType)]
+
+    def as_texts(prefix: str) -> StructType:
+        return StructType([StructField(prefix + name, StringType()) for name in schema.names])
+
+    def with_variants(element: Column, marked: Column) -> Column:
+        for name in variants:
+            value, kind = element[name], marked_type(marked[f" {name}"])
+            parsed = F.coalesce(F.try_parse_json(value), F.parse_json(F.lit("{}")))
+            variant = F.when(kind == "string", value.cast("variant")).when(kind != "null", parsed)
+            element = element.withField(name, variant)
+        return element
+
+    plain, marked = _strict_elements(text, as_texts("")), _strict_elements(mark_strings(text), as_texts(" "))
+    return F.zip_with(plain, marked, with_variants)
+
+
+def _strict_elements(text: Column, schema: StructType | None) -> Column:
     is_array = opens_with(text, "[")
     closing = f'{{"{schema.names[0]}":"{_TOKEN}"}}' if schema else f'"{_TOKEN}"'
     document = F.concat(

@@ -77,6 +77,17 @@ def test_the_countdown_is_cut_toward_zero_and_must_be_a_32_bit_integer(spark):
     assert set(cleaned(spark, elements, "vehicleid")) == {"kept"}
 
 
+def test_a_countdown_that_repeats_a_name_costs_only_itself(spark):
+    odd = '{"timeToStation": {"a": {"x": 1, "x": 2}, "vehicleId": "inner"}, "vehicleId": "a"}'
+    raw = messages(spark, [f'[{odd}, {{"vehicleId": "b", "timeToStation": 60}}, null, {{"timeToStation": "60"}}]'])
+    rows = cleaning.clean(raw).orderBy("element_index").select("vehicleid", "timetostation")
+    assert rows_of(rows) == [("a", None), ("b", 1), (None, None), (None, None)]
+    assert cleaning.unusable_messages(raw).isEmpty()
+    assert cleaning.clean(messages(spark, [f"[{odd}, 7]", f"[{odd}] x"])).isEmpty()
+    faults = validation.decode(messages(spark, [odd])).select(F.inline("faults"))
+    assert rows_of(faults) == [("timetostation", "bad_integer", None)]
+
+
 def test_other_values_in_text_fields_become_compact_json(spark):
     elements = [{"towards": value} for value in (" As Is ", 25, True, {"b": [1, None], "a": "é"}, "null", None)]
     assert cleaned(spark, elements, "towards") == [" As Is ", "25", "true", '{"b":[1,null],"a":"é"}', "null", None]

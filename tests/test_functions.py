@@ -61,6 +61,9 @@ def test_source_times_are_read_into_utc_milliseconds(spark):
         "2024-10-25T12:00:00": noon,
         "2024-10-25T13:00:00+01:00": noon,
         "2024-10-25T08:30:00-0330": noon,
+        "20241025T120000Z": noon,
+        "20241025T1300+0100": noon,
+        "2024-10-25T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2024-10-25T12:00:00.9999999Z": noon.replace(microsecond=999_000),
         "2025-03-30T01:30:00Z": datetime(2025, 3, 30, 1, 30),
         **dict.fromkeys(["2024-02-30T12:00:00Z", "2024-10-25T25:00:00Z", "2024", "12:00", "now", "", None]),
@@ -69,9 +72,10 @@ def test_source_times_are_read_into_utc_milliseconds(spark):
 
 
 def test_clean_times_keep_their_written_clock(spark):
-    texts = ["2024-10-25T12:00:00.250Z", "2024-10-25T12:00:00.250-05:00", "2024-10-25T12:00:00.250ZZ", "soon"]
+    texts = ["20241025T120000,25Z", "2024-10-25T12:00:00.250Z", "2024-10-25T12:00:00.250-05:00"]
+    texts += ["2024-10-25T12:00:00.250ZZ", "soon"]
     written = datetime(2024, 10, 25, 12, 0, 0, 250_000)
-    assert evaluate(spark, clock.parse_written_clock(F.col("value")), texts) == [written, written, None, None]
+    assert evaluate(spark, clock.parse_written_clock(F.col("value")), texts) == [*[written] * 3, None, None]
 
 
 def test_json_is_judged_as_a_strict_parser_would(spark):
