@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.analytics.visits import visit_slots, visits_of, with_visit
 from kerbside.feed.admission import admit_first
 from kerbside.feed.board import BoardRules, as_board, is_due, is_on_lines, newest_per_approach, shown_rows
-from kerbside.functions.clock import epoch_seconds, from_epoch_seconds, seconds_between, time_literal
+from kerbside.functions.clock import epoch_seconds, exact_seconds, from_epoch_seconds, seconds_between, time_literal
 from kerbside.model import APPROACH, REFRESH_SECONDS
 from kerbside.operators.envelope import upper_envelope
 from kerbside.operators.pruning import within_span_of
@@ -83,7 +84,37 @@ def stale_rows(log: DataFrame, as_of: datetime, rules: BoardRules = ALL_LINES) -
 
 def refresh_history(log: DataFrame, period_seconds: int = REFRESH_SECONDS) -> DataFrame:
     """Each unbroken run of refreshes that showed one log row, for all lines and comparing instants."""
+    return _refresh_runs(log, period_seconds).drop("timestamp_fetch", "expectedarrival")
 
+
+def notice_given(log: DataFrame, period_seconds: int = REFRESH_SECONDS) -> DataFrame:
+    """For each inferred arrival, the refreshes that showed it before and after, and how early it first showed.
+
+    Refreshes are counted by run, never listed, so a row that stays up for months costs no more than any other.
+    """
+    slots = checkpointed(visit_slots(log))
+    runs = with_visit(_refresh_runs(log, period_seconds), slots)
+
+    def refreshes_until(moment: str) -> Column:
+        return F.greatest(F.floor(exact_seconds("first_refresh", moment) / period_seconds).cast("long") + 1, F.lit(0))
+
+    in_time = F.least(refreshes_until("closing.expectedarrival"), refreshes_until("last_refresh"))
+    shown = runs.groupBy(F.col("opening.log_id").alias("visit_id")).agg(
+        F.sum(in_time).alias("before"),
+        F.sum(refreshes_until("last_refresh") - in_time).alias("after"),
+        F.min(F.when(in_time > 0, F.struct("first_refresh", "timetostation"))).alias("earliest"),
+    )
+    return visits_of(slots).where("reached").join(shown, "visit_id", "left").select(
+        "visit_id",
+        *APPROACH,
+        F.col("last_expected").alias("arrival"),
+        *(F.coalesce(side, F.lit(0)).alias(f"refreshes_{side}") for side in ("before", "after")),
+        seconds_between("earliest.first_refresh", "last_expected").alias("notice_seconds"),
+        F.col("earliest.timetostation").alias("first_minutes"),
+    )
+
+
+def _refresh_runs(log: DataFrame, period_seconds: int) -> DataFrame:
     def first_refresh_from(time: str) -> Column:
         return F.ceil(epoch_seconds(time) / period_seconds).cast("long")
 
@@ -93,7 +124,7 @@ def refresh_history(log: DataFrame, period_seconds: int = REFRESH_SECONDS) -> Da
         *APPROACH,
         first_refresh_from("arrived_at").alias("start"),
         first_refresh_from("timetolive").alias("end"),
-        F.struct(fetch_is_null, "timestamp_fetch", "log_id", "timetostation").alias("top"),
+        F.struct(fetch_is_null, "timestamp_fetch", "log_id", "timetostation", "expectedarrival").alias("top"),
     )
     return upper_envelope(intervals, APPROACH).select(
         "top.log_id",
@@ -101,4 +132,6 @@ def refresh_history(log: DataFrame, period_seconds: int = REFRESH_SECONDS) -> Da
         from_epoch_seconds((F.col("end") - 1) * period_seconds).alias("last_refresh"),
         *APPROACH,
         "top.timetostation",
+        "top.timestamp_fetch",
+        "top.expectedarrival",
     )

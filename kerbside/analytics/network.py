@@ -10,7 +10,8 @@ from kerbside.functions.clock import epoch_micros, exact_seconds, from_epoch_mic
 from kerbside.operators.graph import connected_components, shortest_paths
 from kerbside.operators.ordered import OrderedGroups, previous
 from kerbside.operators.quantiles import distributions, quantile
-from kerbside.session import checkpointed, lookup_side
+from kerbside.operators.salting import Lookup
+from kerbside.session import checkpointed
 
 # What one answer says about one vehicle: a fragment of its route, in this order.
 FRAGMENT = ("timestamp_fetch", "linename", "vehicleid")
@@ -49,7 +50,7 @@ def components(log: DataFrame) -> DataFrame:
     stations = sightings(log).select(F.col("stationname").alias("node")).distinct()
     members = checkpointed(connected_components(stations, shown_links(log).select("source", "target").distinct()))
     networks = members.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("component_size"))
-    return members.join(lookup_side(networks), "component").select(
+    return Lookup.of(networks, "component").join(members).select(
         F.col("node").alias("stationname"), F.col("name").alias("component"), "component_size"
     )
 

@@ -86,4 +86,4 @@ def _along_chains(links: DataFrame, successors: DataFrame) -> DataFrame:
     chains = members.groupBy(*ROUTE, "start").agg((-F.sum("showings")).alias("weakness"))
     ranked = OrderedGroups.of(chains, ROUTE, ["weakness", "start"], save=True).scan(better=sum_before(F.lit(1))).rows
     segments = ranked.select("start", (F.col("better") + 1).cast("int").alias("segment"))
-    return Lookup.of(segments, "start").join(members, "start")
+    return Lookup.of(segments, "start").join(members)

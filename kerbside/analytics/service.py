@@ -5,13 +5,14 @@ Everything here starts from the inferred arrivals of :func:`kerbside.analytics.v
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import seconds, seconds_between, to_local
 from kerbside.operators.ordered import OrderedGroups, first_after, last_before, previous
 from kerbside.operators.quantiles import distributions, quantile
-from kerbside.session import checkpointed, lookup_side
+from kerbside.operators.salting import Lookup
+from kerbside.session import checkpointed
 
 # Longer gaps between arrivals are breaks in polling: at one station, and of one vehicle.
 MAX_HEADWAY_SECONDS = 1800
@@ -49,17 +50,23 @@ def headways(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def waiting_times(headways: DataFrame) -> DataFrame:
-    """Per line and local hour, the mean wait of a passenger who comes at a random moment.
+def mean_wait() -> Column:
+    """An aggregate over headways: the mean wait of a passenger who comes at a random moment.
 
     Long gaps catch more passengers, so uneven service raises the wait above half the mean headway.
     """
     gap = F.col("headway_seconds")
+    return F.try_divide(F.sum(gap * gap), 2 * F.sum(gap))
+
+
+def waiting_times(headways: DataFrame) -> DataFrame:
+    """Per line and local hour, the headways and the mean wait."""
+    gap = F.col("headway_seconds")
     return headways.groupBy("linename", F.hour(to_local("arrival")).alias("local_hour")).agg(
         F.count("*").alias("gaps"),
         F.avg(gap).alias("mean_headway"),
         F.max(gap).alias("max_headway"),
-        F.try_divide(F.sum(gap * gap), 2 * F.sum(gap)).alias("mean_wait"),
+        mean_wait().alias("mean_wait"),
     )
 
 
@@ -112,22 +119,30 @@ def slow_runs(runs: DataFrame, factor: float = 2) -> DataFrame:
     """The runs that took over ``factor`` times the median of their link."""
     runs = checkpointed(runs.drop("departure"))
     medians = distributions(runs, LINK, "run_seconds").agg(quantile("run_seconds", 50).alias("median_seconds"))
-    slow = runs.join(lookup_side(medians), list(LINK)).where(F.col("run_seconds") > factor * F.col("median_seconds"))
+    slow = Lookup.of(medians, *LINK).join(runs).where(F.col("run_seconds") > factor * F.col("median_seconds"))
     return slow.select(*runs.columns, "median_seconds")
 
 
-def vehicle_trips(arrivals: DataFrame) -> DataFrame:
-    """The trips that vehicles drove, with their stations in order. A new destination or a pause ends a trip."""
+def _in_driving_order(arrivals: DataFrame) -> tuple[OrderedGroups, Column]:
+    """Each vehicle's arrivals with a destination, and which of them start a trip: after a pause or a change of it."""
     goes_on = (F.col("before.destinationname") == F.col("destinationname")) & (
         F.col("arrival") <= F.col("before.arrival") + seconds(MAX_RUN_SECONDS)
     )
-    opening_id = F.when(~goes_on.eqNullSafe(True), F.col("visit_id"))
-    stops = (
-        OrderedGroups.of(arrivals.dropna(subset=["destinationname"]), VEHICLE, ARRIVAL_ORDER, save=True)
-        .scan(before=previous("destinationname", "arrival"))
-        .scan(earlier_opening_id=last_before(opening_id))
-        .rows
-    )
+    in_turn = OrderedGroups.of(arrivals.dropna(subset=["destinationname"]), VEHICLE, ARRIVAL_ORDER, save=True)
+    return in_turn.scan(before=previous("destinationname", "arrival")), ~goes_on.eqNullSafe(True)
+
+
+def trip_starts(arrivals: DataFrame) -> DataFrame:
+    """The arrivals with which trips start."""
+    in_turn, starts_trip = _in_driving_order(arrivals)
+    return in_turn.rows.where(starts_trip).drop("before")
+
+
+def vehicle_trips(arrivals: DataFrame) -> DataFrame:
+    """The trips that vehicles drove, with their stations in order. A new destination or a pause ends a trip."""
+    in_turn, starts_trip = _in_driving_order(arrivals)
+    opening_id = F.when(starts_trip, F.col("visit_id"))
+    stops = in_turn.scan(earlier_opening_id=last_before(opening_id)).rows
     trip_id = F.coalesce(opening_id, "earlier_opening_id").alias("trip_id")
     return stops.groupBy(trip_id, *VEHICLE, "destinationname").agg(
         F.min("arrival").alias("started_at"),

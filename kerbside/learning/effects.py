@@ -13,7 +13,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import lookup_side
+from kerbside.operators.salting import Lookup
 from kerbside.sources.files import Folder
 
 # The columns whose values together make a factor's level.
@@ -44,7 +44,7 @@ class EffectsModel(ABC):
     FACTORS: ClassVar[tuple[Factor, ...]]
 
     base: float
-    effects: Mapping[Factor, DataFrame]
+    effects: Mapping[Factor, Lookup]
 
     @staticmethod
     @abstractmethod
@@ -62,19 +62,19 @@ class EffectsModel(ABC):
         model = cls(cls.PRIOR + (examples.agg(overall).first()[0] or 0.0), {})
         for factor in cls.FACTORS:
             effects = model.score(examples).groupBy(_level(factor).alias("level")).agg(effect.alias("effect"))
-            model = cls(model.base, {**model.effects, factor: lookup_side(effects)})
+            model = cls(model.base, {**model.effects, factor: Lookup.of(effects, "level")})
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that :meth:`save` wrote."""
         base, reader = float(Folder(spark, folder).read_text(_BASE_FILE)), spark.read.schema(EFFECTS_SCHEMA)
-        return cls(base, {factor: lookup_side(reader.parquet(_path(folder, factor))) for factor in cls.FACTORS})
+        return cls(base, {factor: Lookup.of(reader.parquet(_path(folder, factor)), "level") for factor in cls.FACTORS})
 
     def save(self, folder: str) -> None:
         """Write one Parquet table per factor, and last the base, into ``folder``, which must not hold a model yet."""
         for factor, effects in self.effects.items():
-            effects.write.parquet(_path(folder, factor))
+            effects.table.write.parquet(_path(folder, factor))
         Folder(SparkSession.active(), folder).write_once(_BASE_FILE, repr(self.base))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class EffectsModel(ABC):
         scored = rows.withColumn("score", F.lit(self.base))
         for factor, effects in self.effects.items():
             scored = (
-                scored.join(effects, _level(factor) == F.col("level"), "left")
+                effects.join(scored.withColumn("level", _level(factor)))
                 .withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0)))
                 .drop("level", "effect")
             )

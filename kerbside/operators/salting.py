@@ -29,34 +29,35 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A saved and measured table of one row per ``key``, for joins in which it is unknown which keys are hot."""
+    """A saved and measured table of one row per value of ``keys``, for joins in which any key may be hot."""
 
     table: DataFrame
-    key: str
+    keys: tuple[str, ...]
     size: int
 
     @classmethod
-    def of(cls, table: DataFrame, key: str) -> Lookup:
+    def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Compute ``table`` once."""
         saved, size = checkpointed_with_size(table)
-        return cls(saved, key, size)
+        return cls(saved, keys, size)
 
-    def join(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the table's other columns to ``rows``; they are null where it lacks the key in ``column``.
+    def join(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the table's other columns to ``rows``, null where it lacks their key. ``columns`` hold it, if named.
 
         A table that fits is broadcast. Otherwise the keys of ``rows`` are counted and the hot ones are salted.
         """
-        table = self.table.withColumnRenamed(self.key, column)
+        on = list(columns or self.keys)
+        table = self.table.withColumnsRenamed(dict(zip(self.keys, on, strict=True)))
         if self.size <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), column, "left")
-        # In a struct the null key equals itself, so it is counted and salted like any other.
-        rows = checkpointed(rows.withColumns({"_key": F.struct(column), "_row": F.monotonically_increasing_id()}))
+            return rows.join(F.broadcast(table), on, "left")
+        # In a struct a null key equals itself, so it is counted and salted like any other.
+        rows = checkpointed(rows.withColumns({"_key": F.struct(*on), "_row": F.monotonically_increasing_id()}))
         counted = rows.groupBy("_key").agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
         hot_keys, parts = lookup_side(counted.where(F.col("_parts") > 1)), F.coalesce("_parts", F.lit(1))
         salted = rows.join(hot_keys, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64("_row"), parts))
         copies = (
-            table.withColumn("_key", F.struct(column))
+            table.withColumn("_key", F.struct(*on))
             .join(hot_keys, "_key", "left")
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         )
-        return salted.join(copies, [column, "_salt"], "left").drop("_key", "_row", "_parts", "_salt")
+        return salted.join(copies, [*on, "_salt"], "left").drop("_key", "_row", "_parts", "_salt")

@@ -60,6 +60,11 @@ def board_refresh_history(spark: SparkSession, capture: str) -> DataFrame:
     return board_history.refresh_history(prediction_log(spark, capture).read())
 
 
+def board_notice(spark: SparkSession, capture: str) -> DataFrame:
+    """For each inferred arrival, whether the board announced it in time, how early, and how long it stayed up."""
+    return board_history.notice_given(prediction_log(spark, capture).read())
+
+
 def station_next_arrivals(spark: SparkSession, capture: str, as_of: datetime = COPIED_AT) -> DataFrame:
     """The sign at each station: the next three vehicles over all lines."""
     return table_views.station_signs(stored_arrivals(spark, capture).read(), as_of)

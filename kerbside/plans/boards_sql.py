@@ -4,11 +4,13 @@ from collections.abc import Callable
 
 from kerbside.plans.shared_sql import (
     APPROACH,
+    ARRIVALS,
     COPIED_AT,
     CUT_TO_LIMITS,
     FIELDS,
     IS_COMPLETE,
     NOON,
+    SIGHTINGS,
     TOO_LONG,
     TRACKED,
     admitted_between_sweeps,
@@ -99,6 +101,21 @@ SELECT log_id, min(refresh) AS first_refresh, max(through) AS last_refresh, {APP
 FROM (SELECT *, span_no - row_number() OVER (PARTITION BY log_id ORDER BY refresh) AS run FROM shown)
 GROUP BY log_id, run, {APPROACH}, timetostation"""
 
+BOARD_NOTICE = f"""
+WITH runs AS (
+    SELECT visit_id, first_refresh, last_refresh, timetostation
+    FROM ({BOARD_REFRESH_HISTORY}) JOIN (SELECT log_id, visit_id FROM {SIGHTINGS}) USING (log_id)),
+counted AS (
+    SELECT *, {elapsed("first_refresh", "last_refresh")} / 15 + 1 AS refreshes,
+        CASE WHEN first_refresh <= arrival
+            THEN floor({elapsed("first_refresh", "least(last_refresh, arrival)")} / 15) + 1 ELSE 0 END AS in_time
+    FROM {ARRIVALS} LEFT JOIN runs USING (visit_id))
+SELECT visit_id, {APPROACH}, arrival, sum(in_time)::BIGINT AS refreshes_before,
+    coalesce(sum(refreshes - in_time), 0)::BIGINT AS refreshes_after,
+    {elapsed("min(first_refresh) FILTER (in_time > 0)", "arrival")} AS notice_seconds,
+    arg_min(timetostation, first_refresh) FILTER (in_time > 0) AS first_minutes
+FROM counted GROUP BY visit_id, {APPROACH}, arrival"""
+
 _STILL_TO_COME = f"""(
     SELECT * FROM stored_arrivals WHERE {IS_COMPLETE} AND timetolive > {COPIED_AT}
     QUALIFY row_number() OVER (PARTITION BY {APPROACH} ORDER BY timestamp_fetch DESC, row_id DESC) = 1

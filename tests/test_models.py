@@ -15,7 +15,7 @@ from kerbside.plans import models
 from kerbside.plans.boards import board_replay
 from kerbside.plans.moments import MORNING_PEAK, NOON, TRAINED_AT
 from kerbside.plans.service_sql import PREDICTION_ERRORS, VANISHED_PREDICTIONS
-from kerbside.plans.shared_sql import RUNS, VISITS
+from kerbside.plans.shared_sql import ARRIVALS, RUNS, SIGHTINGS, VISITS, local
 from kerbside.sources.capture import prediction_log
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -105,3 +105,14 @@ def test_a_saved_model_puts_the_same_ranges_on_the_board(spark, capture, tmp_pat
     assert_same_rows([row[:-added] for row in board], rows_of(board_replay(spark, capture, MORNING_PEAK)))
     ranges = [(row[-added], row[-1]) for row in board if row[-1] is not None]
     assert len(ranges) > len(board) / 2 and all(earliest <= latest for earliest, latest in ranges)
+
+
+def test_the_ranges_on_the_board_hold_about_eight_arrivals_in_ten(spark, large_capture):
+    arrivals = f"SELECT log_id, {local('arrival')} FROM {SIGHTINGS} JOIN {ARRIVALS} USING (visit_id)"
+    came_at = dict(sql_rows(large_capture, arrivals))
+    held = [
+        row.earliest_arrival <= came_at[row.log_id] <= row.latest_arrival
+        for row in models.board_with_ranges(spark, large_capture).collect()
+        if row.latest_arrival and row.log_id in came_at
+    ]
+    assert len(held) > 300 and 0.7 < sum(held) / len(held) < 0.9

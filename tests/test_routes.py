@@ -61,6 +61,14 @@ def test_routes_survive_copies_slips_repeated_names_gaps_and_rings(spark):
     }
 
 
+def test_a_long_route_and_many_routes_through_one_station(spark):
+    long_route = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+    spokes = {f"spoke {number}": f"{long_route[number]}H{long_route[-number]}" for number in range(1, 100)}
+    rows = [row for name, stations in {"far": long_route, **spokes}.items() for row in fragments(stations, name)]
+    routes = {key[1]: "".join(stops) for key, stops in stops_by_segment(history(spark, rows)).items()}
+    assert routes == {"far": long_route, **spokes}
+
+
 def test_routes_of_earlier_days_predict_the_next_stop_of_later_trips(spark, large_capture):
     log, is_earlier = prediction_log(spark, large_capture).read(), F.col("arrived_at") < time_literal(TRAINED_AT)
     next_stops = defaultdict(set)
