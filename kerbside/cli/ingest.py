@@ -1,23 +1,33 @@
 """The subcommands that carry predictions from log to log."""
 
 from argparse import Namespace
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from kerbside.cli.options import Commands, add_command, add_pace, add_responses, moment, responses, stream_run
+from kerbside.cli.options import (
+    Commands,
+    add_command,
+    add_disorder,
+    add_pace,
+    add_responses,
+    add_start,
+    moment,
+    responses,
+    stream_run,
+)
 from kerbside.feed.cleaning import peek
-from kerbside.functions.clock import EPOCH, utc_now
+from kerbside.functions.clock import EPOCH
 from kerbside.model import TRACKED_LINES
 from kerbside.sources.logs import ParquetLog, follow_log, open_log
 from kerbside.streaming.history import history_log, start_recording
-from kerbside.streaming.ingest import start_cleaning, start_publishing, start_quarantining, start_routing
+from kerbside.streaming.ingest import start_cleaning, start_publishing, start_quarantining, start_routing, unnamed_files
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish each landed answer once to the raw log, and JSON null for each failed fetch."""
     landed, raw_log = responses(spark, options, streaming=True), open_log(spark, options.raw_log)
-    start_publishing(landed, raw_log, stream_run(options)).awaitTermination()
+    unnamed = unnamed_files(spark, options.quarantine or f"{options.checkpoint}/unnamed-files")
+    start_publishing(landed, raw_log, stream_run(options), unnamed if options.json_files else None).awaitTermination()
 
 
 def clean(spark: SparkSession, options: Namespace) -> None:
@@ -49,22 +59,15 @@ def show_next_message(spark: SparkSession, options: Namespace) -> None:
     peek(open_log(spark, options.raw_log).read(), options.start).show(truncate=False, vertical=True)
 
 
-def start_position(text: str) -> datetime | None:
-    """From when on messages count: ``earliest``, ``latest`` or a time."""
-    if text == "earliest":
-        return None
-    return utc_now() if text == "latest" else moment(text)
-
-
 def add_commands(commands: Commands) -> None:
     """Add the subcommands of this module."""
     parser = add_command(commands, "publish", publish, "raw-log")
+    parser.add_argument("--quarantine", help="the folder for badly named JSON files; by default in the checkpoint")
     add_responses(parser)
     add_pace(parser)
 
     parser = add_command(commands, "clean", clean, "raw-log", "clean-log")
-    start_help = "where a first run starts: earliest, latest or a time; a restart goes on from its checkpoint"
-    parser.add_argument("--start", type=start_position, default="earliest", help=start_help)
+    add_start(parser)
     add_pace(parser)
 
     add_pace(add_command(commands, "quarantine", quarantine, "raw-log", "quarantine"))
@@ -73,7 +76,9 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--lines", nargs="+", default=TRACKED_LINES, help="the lines that get a log of their own")
     add_pace(parser)
 
-    add_pace(add_command(commands, "record", record, "clean-log", "history"))
+    parser = add_command(commands, "record", record, "clean-log", "history")
+    add_disorder(parser)
+    add_pace(parser)
 
     parser = add_command(commands, "peek", show_next_message, "raw-log")
     parser.add_argument("--start", type=moment, default=EPOCH, help="the moment; by default the log's beginning")

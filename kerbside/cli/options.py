@@ -3,13 +3,15 @@
 from argparse import ArgumentParser, Namespace, _SubParsersAction
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.feed.board import BoardRules
 from kerbside.feed.polls import merge_feeds
-from kerbside.functions.clock import as_utc
+from kerbside.functions.clock import as_utc, utc_now
 from kerbside.model import HORIZON_MINUTES, LOCAL_ZONE, TRACKED_LINES
+from kerbside.session import cached
 from kerbside.sources.capture import POLL_SCHEMA
 from kerbside.sources.parquet import ParquetSource
 from kerbside.sources.payload_files import PayloadFiles
@@ -45,17 +47,36 @@ def moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def start_position(text: str) -> datetime | None:
+    """From when on messages count: ``earliest``, ``latest`` or a time."""
+    if text == "earliest":
+        return None
+    return utc_now() if text == "latest" else moment(text)
+
+
+def add_start(parser: ArgumentParser) -> None:
+    """The choice of where in its log a job begins."""
+    start_help = "where a first run starts: earliest, latest or a time; a restart goes on from its checkpoint"
+    parser.add_argument("--start", type=start_position, default="earliest", help=start_help)
+
+
+def add_disorder(parser: ArgumentParser) -> None:
+    """The way past a batch that is out of order, for the jobs whose result depends on the order."""
+    parser.add_argument("--allow-disorder", action="store_true", help="warn of rows that come too late; don't stop")
+
+
 def add_pace(parser: ArgumentParser) -> None:
     """The options of :func:`stream_run`."""
     parser.add_argument("--checkpoint", required=True, help="the folder in which the job keeps its progress")
     parser.add_argument("--every", type=int, metavar="SECONDS", help="the time from one micro-batch to the next")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="the most input files in one micro-batch")
     parser.add_argument("--drain", action="store_true", help="handle what is there and end, instead of running on")
+    parser.set_defaults(allow_disorder=False)
 
 
 def stream_run(options: Namespace) -> StreamRun:
     """How a streaming job is to run."""
-    return StreamRun(options.checkpoint, options.every, options.drain)
+    return StreamRun(options.checkpoint, options.every, options.drain, options.allow_disorder)
 
 
 def add_responses(parser: ArgumentParser) -> None:
@@ -67,11 +88,9 @@ def add_responses(parser: ArgumentParser) -> None:
 def responses(spark: SparkSession, options: Namespace, *, streaming: bool) -> DataFrame:
     """The landed answers of all the given folders as one."""
     files_per_batch = options.files_per_batch if streaming else None
-    feeds = [
-        PayloadFiles(spark, path) if options.json_files else ParquetSource(spark, path, POLL_SCHEMA, files_per_batch)
-        for path in options.responses
-    ]
-    return merge_feeds(feed.stream() if streaming else feed.read() for feed in feeds)
+    kind = PayloadFiles if options.json_files else partial(ParquetSource, schema=POLL_SCHEMA)
+    feeds = [kind(spark, path, files_per_batch=files_per_batch) for path in options.responses]
+    return merge_feeds({feed.path: feed.stream() if streaming else feed.read() for feed in feeds})
 
 
 def add_clock(parser: ArgumentParser) -> None:
@@ -92,6 +111,12 @@ def board_rules(options: Namespace) -> BoardRules:
 
 
 def add_output(parser: ArgumentParser, out_help: str) -> None:
-    """Where a result goes: whole into a folder, or its first rows onto the screen."""
+    """Where a result goes: into a folder, or onto the screen with :func:`print_rows`."""
     parser.add_argument("--out", metavar="FOLDER", help=out_help)
-    parser.add_argument("--rows", type=int, default=200, help="without --out, print this many rows")
+    parser.add_argument("--rows", type=int, help="without --out, print only this many rows")
+
+
+def print_rows(rows: DataFrame, options: Namespace) -> None:
+    """Print all ``rows``, unless the options limit them."""
+    with cached(rows):
+        rows.show(rows.count() if options.rows is None else options.rows, truncate=False)

@@ -2,11 +2,22 @@
 
 import inspect
 from argparse import Namespace
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from kerbside.cli.options import Commands, add_command, add_output, add_pace, moment, stream_run
+from kerbside.cli.options import (
+    Commands,
+    add_command,
+    add_disorder,
+    add_output,
+    add_pace,
+    moment,
+    print_rows,
+    stream_run,
+)
 from kerbside.functions.clock import utc_now
+from kerbside.jobs.daily_report import DailyReport
 from kerbside.learning.arrival_error import Correction, ErrorRange, labelled_predictions
 from kerbside.learning.features import past_and_future
 from kerbside.learning.link_times import LinkTimes, labelled_runs
@@ -19,6 +30,9 @@ from kerbside.streaming.alerts import DelayAlerts, DueAlerts, SilentLines
 from kerbside.streaming.countdown import CountdownCheck
 from kerbside.streaming.tables import Admissions, DistinctPredictions, LatestPredictions
 
+# Unlike the board, a query's result may be as large as the history, so only its first rows are printed unasked.
+PREVIEW_ROWS = 200
+
 MONITORS = {
     "admissions": Admissions,
     "distinct-predictions": DistinctPredictions,
@@ -47,6 +61,12 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     MONITORS[options.name](spark, options.folder).start(predictions, stream_run(options)).awaitTermination()
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Load one day of the prediction history into the daily report, revising the earlier days that it affects."""
+    log = ParquetSource(spark, options.history, HISTORY_SCHEMA).read()
+    DailyReport(spark, options.folder).load(log, options.date or utc_now().date() - timedelta(days=1))
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn one model from the prediction history and save it."""
     model, examples_in = MODELS[options.name]
@@ -64,15 +84,19 @@ def query(spark: SparkSession, options: Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
-        result.show(options.rows, truncate=False)
+        print_rows(result, options)
 
 
 def add_commands(commands: Commands) -> None:
     """Add the subcommands of this module."""
     parser = add_command(commands, "monitor", monitor, "history", "folder")
     parser.add_argument("name", choices=MONITORS)
+    add_disorder(parser)
     add_pace(parser)
 
+    parser = add_command(commands, "report", report, "history", "folder")
+    parser.add_argument("--date", type=date.fromisoformat, help="the UTC date of arrival; by default yesterday")
+
     parser = add_command(commands, "train", train, "history", "folder")
     parser.add_argument("name", choices=MODELS)
     parser.add_argument("--as-of", type=moment, metavar="TIME", help="learn only what was known by then")
@@ -81,3 +105,4 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--as-of", type=moment, metavar="TIME", help="the moment to look at, for queries that have one")
     add_output(parser, "write the result as Parquet into this new folder")
+    parser.set_defaults(rows=PREVIEW_ROWS)

@@ -10,11 +10,14 @@ from kerbside.cli.options import (
     add_board_rules,
     add_clock,
     add_command,
+    add_disorder,
     add_output,
     add_pace,
     add_responses,
+    add_start,
     board_rules,
     moment,
+    print_rows,
     responses,
     stream_run,
 )
@@ -22,12 +25,14 @@ from kerbside.feed.board import for_display
 from kerbside.jobs.backfill import Backfill
 from kerbside.jobs.maintenance import merge_freshest
 from kerbside.jobs.periodic import keep_refreshing, keep_sweeping
+from kerbside.jobs.recovery import replay_outcomes, replay_rejects
 from kerbside.model import APPROACH
 from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
 from kerbside.sources.board_csv import write_board
 from kerbside.sources.capture import STORED_SCHEMA
 from kerbside.sources.logs import follow_log, open_log
 from kerbside.sources.parquet import ParquetSource
+from kerbside.sources.snapshots import GRACE_SECONDS
 from kerbside.streaming.end_to_end import FeedToBoard
 from kerbside.streaming.store import reject_log, start_storing
 
@@ -38,7 +43,14 @@ def store(spark: SparkSession, options: Namespace) -> None:
     if options.seed:
         seed(table, rows_from_stored(ParquetSource(spark, options.seed, STORED_SCHEMA).read()))
     clean_log = follow_log(spark, options.clean_log, options.files_per_batch)
-    start_storing(clean_log, table, reject_log(spark, options.quarantine), stream_run(options)).awaitTermination()
+    quarantine = reject_log(spark, options.quarantine)
+    start_storing(clean_log, table, quarantine, stream_run(options), options.start).awaitTermination()
+
+
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Cut the over-long text of quarantined messages and offer them to the arrivals table again."""
+    quarantine, outcomes = reject_log(spark, options.quarantine), replay_outcomes(spark, options.folder)
+    replay_rejects(quarantine, arrivals_table(spark, options.table), outcomes)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
@@ -53,8 +65,8 @@ def sweep(spark: SparkSession, options: Namespace) -> None:
 
 
 def list_unused(spark: SparkSession, options: Namespace) -> None:
-    """Print the data folders that the current version of the arrivals table doesn't use."""
-    for folder in arrivals_table(spark, options.table).unused_folders():
+    """Print the folders that the arrivals table has replaced and that are safe to delete, also while jobs run."""
+    for folder in arrivals_table(spark, options.table).replaced_folders(options.grace):
         print(folder)
 
 
@@ -69,7 +81,8 @@ def board(spark: SparkSession, options: Namespace) -> None:
 
 def feed(spark: SparkSession, options: Namespace) -> None:
     """Clean, validate, store and sweep the raw log in one job; with --as-of, catch up and show the board."""
-    job = FeedToBoard(spark, follow_log(spark, options.raw_log, options.files_per_batch), options.folder)
+    raw_log = follow_log(spark, options.raw_log, options.files_per_batch)
+    job = FeedToBoard(spark, raw_log, options.folder, allow_disorder=options.allow_disorder)
     if options.as_of:
         _show_board(job.board_at(options.as_of, board_rules(options)), options.as_of, options)
     else:
@@ -86,7 +99,7 @@ def _show_board(rows: DataFrame, as_of: datetime, options: Namespace) -> None:
         write_board(rows, f"{options.out}/{as_of:%Y%m%dT%H%M%S}Z")
     else:
         print(f"Board at {as_of:%Y-%m-%d %H:%M:%S} UTC")
-        for_display(rows.orderBy("linename", "expectedarrival", *APPROACH)).show(options.rows, truncate=False)
+        print_rows(for_display(rows.orderBy("linename", "expectedarrival", *APPROACH)), options)
 
 
 def add_commands(commands: Commands) -> None:
@@ -96,8 +109,11 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, "store", store, "clean-log", "table", "quarantine")
     parser.add_argument("--seed", metavar="PARQUET", help="the rows, with a row_id, that a new table starts with")
+    add_start(parser)
     add_pace(parser)
 
+    add_command(commands, "replay", replay, "quarantine", "table", "folder")
+
     add_command(commands, "merge", merge, "clean-log", "table", "quarantine")
 
     parser = add_command(commands, "sweep", sweep, "table")
@@ -105,7 +121,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--as-of", type=moment, nargs="+", metavar="TIME", help=moments_help)
     add_clock(parser)
 
-    add_command(commands, "unused", list_unused, "table")
+    parser = add_command(commands, "unused", list_unused, "table")
+    parser.add_argument("--grace", type=int, default=GRACE_SECONDS, metavar="SECONDS", help="how long readers may take")
 
     parser = add_command(commands, "board", board, "table")
     parser.add_argument("--as-of", type=moment, nargs="+", metavar="TIME", help=moments_help)
@@ -116,6 +133,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--as-of", type=moment, metavar="TIME", help="stop at this moment instead of running on")
     parser.add_argument("--every", type=int, metavar="SECONDS", help="the time from one micro-batch to the next")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="the most input files in one micro-batch")
+    add_disorder(parser)
     add_board_rules(parser)
     add_output(parser, csv_help)
 

@@ -4,6 +4,7 @@ As under a SQL unique constraint, a row with a null in its key conflicts with no
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -11,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.feed.expiry import swept_at
-from kerbside.functions.clock import seconds_between, slot_start
+from kerbside.functions.clock import slot_start
 from kerbside.model import LOCAL_ZONE, SWEEP_SECONDS, UNIQUE_KEY
 from kerbside.operators.chains import follow_chains
-from kerbside.operators.picks import first_per_key
+from kerbside.operators.picks import Columns, first_per_key
 
 # The unique key with its time first. Logs are nearly in that order already, which halves the cost of sorting.
 KEY_BY_TIME = tuple(reversed(UNIQUE_KEY))
@@ -25,13 +26,13 @@ def has_whole_key() -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in UNIQUE_KEY))
 
 
-def one_per_key(rows: DataFrame, identity: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
+def one_per_key(rows: DataFrame, identity: Columns, preference: Columns) -> DataFrame:
     """The first row of each unique key by ``preference``, and every row with a null in its key.
 
     The latter are grouped by their ``identity``, which spreads them evenly and stores a row that is
     offered twice only once.
     """
-    own_group = [F.when(~has_whole_key(), F.col(column)) for column in identity]
+    own_group = [F.when(~has_whole_key(), F.col(part) if isinstance(part, str) else part) for part in identity]
     return first_per_key(rows, [*KEY_BY_TIME, *own_group], preference)
 
 
@@ -40,7 +41,7 @@ def admit_first(rows: DataFrame, position: Sequence[str]) -> DataFrame:
     return one_per_key(rows, position, position)
 
 
-def admit_new(offered: DataFrame, held: DataFrame, position: Sequence[str]) -> DataFrame:
+def admit_new(offered: DataFrame, held: DataFrame, position: Columns) -> DataFrame:
     """The offered rows that a table with the rows ``held`` would take, first write winning.
 
     Held keys simply compete with the offered rows and win. A join would gather all null keys in one task.
@@ -50,19 +51,38 @@ def admit_new(offered: DataFrame, held: DataFrame, position: Sequence[str]) -> D
     return one_per_key(rivals, position, ["_is_offered", *position]).where("_is_offered").drop("_is_offered")
 
 
+def overtaken(held: DataFrame, offered: DataFrame, position: Columns) -> DataFrame:
+    """The ``held`` rows whose key is offered by a row with a lower ``position`` than theirs."""
+    firsts = first_per_key(offered.where(has_whole_key()), KEY_BY_TIME, position)
+    rivals = firsts.select(*UNIQUE_KEY, F.struct(*position).alias("_rival"))
+    return held.join(rivals, list(UNIQUE_KEY)).where(F.col("_rival") < F.struct(*position)).drop("_rival")
+
+
+def admit_after(offered: DataFrame, held: DataFrame, position: Sequence[str], span: timedelta) -> DataFrame:
+    """Like :func:`admit_between_sweeps`, for rows that arrive within ``span`` at a table with the rows ``held``."""
+    rivals = offered.withColumn("_is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
+    return admit_between_sweeps(rivals, position, span=span).where("_is_new").drop("_is_new")
+
+
 def admit_between_sweeps(
-    rows: DataFrame, position: Sequence[str], period_seconds: int = SWEEP_SECONDS, clock: str = LOCAL_ZONE
+    rows: DataFrame,
+    position: Sequence[str],
+    period_seconds: int = SWEEP_SECONDS,
+    clock: str = LOCAL_ZONE,
+    span: timedelta | None = None,
 ) -> DataFrame:
     """Every row that a regularly swept table ever takes, with the time ``swept_at`` of its removal.
 
     Rows are offered by ``arrived_at``, then ``position``. A sweep frees its rows' keys for rows that
     arrive from that instant on. Only the first row of a key between two sweeps has a chance, so
     however often a key is repeated, at most one row per period reaches the step that follows it.
+    A caller who knows the ``span`` in which all rows but the first of each key arrived spares a scan.
     """
     with_sweep = {"swept_at": swept_at(period_seconds, clock)}
     keyed = rows.where(has_whole_key()).withColumn("_period", slot_start("arrived_at", period_seconds))
     contenders = first_per_key(keyed, [*KEY_BY_TIME, "_period"], ["arrived_at", *position]).drop("_period")
-    (span_seconds,) = rows.agg(seconds_between(F.min("arrived_at"), F.max("arrived_at"))).first()
-    periods = (span_seconds or 0) // period_seconds + 2
+    if span is None:
+        span = rows.agg(F.max("arrived_at") - F.min("arrived_at")).first()[0] or timedelta()
+    periods = span.total_seconds() // period_seconds + 3
     admitted = follow_chains(contenders.withColumns(with_sweep), KEY_BY_TIME, "arrived_at", "swept_at", periods)
     return admitted.unionByName(rows.where(~has_whole_key()).withColumns(with_sweep))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from kerbside.feed.polls import FAILED_FETCH
+from kerbside.feed.positions import log_order
 from kerbside.functions.clock import parse_utc_millis, time_literal
 from kerbside.functions.json_text import WHITE_SPACE, json_elements, json_int, opens_with, utf8_text
 from kerbside.model import FIELDS, INTEGER, PREDICTION_COLUMNS, TIME_COLUMNS, Field
@@ -21,8 +22,8 @@ JSON_PREDICTION = StructType(
 # Clean messages always carry all nine fields, so that a consumer can index them.
 CLEAN_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
-MESSAGE_COLUMNS = ("msg_offset", "arrived_at")
-UNUSABLE_SCHEMA = "msg_offset bigint, arrived_at timestamp_ntz, reason string, payload binary"
+MESSAGE_COLUMNS = ("log_partition", "msg_offset", "arrived_at")
+UNUSABLE_SCHEMA = "log_partition int, msg_offset bigint, arrived_at timestamp_ntz, reason string, payload binary"
 
 
 def parse_payload() -> Column:
@@ -108,5 +109,5 @@ def from_clean_messages(messages: DataFrame) -> DataFrame:
 
 def peek(messages: DataFrame, start: datetime) -> DataFrame:
     """The first message in log order that arrived at or after ``start``, with its payload as text."""
-    first = messages.where(F.col("arrived_at") >= time_literal(start)).orderBy("msg_offset").limit(1)
-    return first.select(*MESSAGE_COLUMNS, utf8_text("payload").alias("payload_text"))
+    first = messages.where(F.col("arrived_at") >= time_literal(start)).orderBy(*log_order()).limit(1)
+    return first.select("msg_offset", "arrived_at", utf8_text("payload").alias("payload_text"))

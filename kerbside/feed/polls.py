@@ -1,12 +1,12 @@
 """Judging the source's answers and turning them into raw messages."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_text import json_elements, opens_with
+from kerbside.functions.json_text import WHITE_SPACE, json_elements, opens_with
 from kerbside.operators.projection import with_column_once
 
 # The payload that stands for a failed fetch in the raw log.
@@ -18,9 +18,14 @@ def was_answered() -> Column:
     return F.col("http_status").isNotNull() & ~F.col("http_status").between(400, 599)
 
 
-def merge_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
-    """The responses of several feeds, batch or streaming, as one. Repeats stay."""
-    return reduce(DataFrame.unionByName, feeds)
+def body_bytes() -> Column:
+    """The size of an answer's body."""
+    return F.octet_length("response_body").cast("long")
+
+
+def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The responses of several feeds, batch or streaming, as one, each with the name of its ``feed``. Repeats stay."""
+    return reduce(DataFrame.unionByName, (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
 
 
 def with_outcome(polls: DataFrame) -> DataFrame:
@@ -37,18 +42,20 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     )
 
 
-def to_raw_messages(polls: DataFrame) -> DataFrame:
+def to_raw_messages(polls: DataFrame, arrival: str = "requested_at") -> DataFrame:
     """One message per poll, with the body as its payload or JSON null if the poll failed.
 
-    The message takes its position from the poll's id and its time from the end of the request.
+    The messages form one partition, so they are ordered by the time in ``arrival``. Their offset is the poll's id.
     """
-    elapsed = F.coalesce("elapsed_ms", F.lit(0))
+    is_null = F.col("failed") | (F.btrim("response_body", F.lit(WHITE_SPACE)) == FAILED_FETCH)
     return with_outcome(polls).select(
+        F.lit(0).alias("log_partition"),
         F.col("poll_id").alias("msg_offset"),
-        F.timestamp_add("MILLISECOND", elapsed, "requested_at").alias("arrived_at"),
-        F.when(F.col("failed"), FAILED_FETCH).otherwise(F.col("response_body")).cast("binary").alias("payload"),
+        F.col(arrival).alias("arrived_at"),
+        F.when(is_null, FAILED_FETCH).otherwise(F.col("response_body")).cast("binary").alias("payload"),
         "linename",
         "requested_at",
+        body_bytes().alias("body_bytes"),
         "failed",
         "element_count",
     )

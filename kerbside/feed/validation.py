@@ -10,11 +10,11 @@ from kerbside.feed.cleaning import JSON_PREDICTION
 from kerbside.functions.clock import parse_written_clock
 from kerbside.functions.json_text import json_int, json_object
 from kerbside.functions.text import unpadded_length
-from kerbside.model import FIELDS, INTEGER, TEXT_FIELDS, TIME, Field
+from kerbside.model import FIELDS, INTEGER, POSITION, POSITION_SCHEMA, TEXT_FIELDS, TIME, Field
 from kerbside.operators.projection import with_column_once
 
 REJECTED_SCHEMA = (
-    "msg_offset bigint, element_index int, arrived_at timestamp_ntz, payload binary, "
+    f"{POSITION_SCHEMA}, arrived_at timestamp_ntz, payload binary, "
     "faults array<struct<field_name: string, reason: string, text_length: int>>"
 )
 
@@ -79,7 +79,13 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return _cut_to_limits(decoded.where(F.col("faults").isNull())).drop("payload", "faults")
 
 
+def repaired(decoded: DataFrame) -> DataFrame:
+    """The predictions of the messages whose only faults are over-long texts, with those cut to their limits."""
+    only_too_long = F.forall("faults", lambda fault: fault.reason == "too_long")
+    return _cut_to_limits(decoded.where(only_too_long)).drop("payload", "faults")
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The messages with faults, unchanged, each with its list of faults."""
     faulty = decoded.where(F.col("faults").isNotNull())
-    return faulty.select("msg_offset", "element_index", "arrived_at", "payload", "faults")
+    return faulty.select(*POSITION, "arrived_at", "payload", "faults")

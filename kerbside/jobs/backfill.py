@@ -27,7 +27,8 @@ class Backfill:
         Bodies are not shuffled to find the polls that were landed twice: their rows fall together
         when the first write of each key is chosen.
         """
-        answers = responses.where(was_answered()).withColumnRenamed("response_body", "payload")
+        answers = responses.dropna(subset=["poll_id"]).where(was_answered())
+        answers = answers.withColumnRenamed("response_body", "payload")
         with cached(clean(answers, keep=["poll_id", "requested_at"])) as predictions:
             self.overlong_rows.replace(predictions.where(has_overlong_text()).distinct())
             self.table.replace(admit_first(fit_text(predictions), ["requested_at", "poll_id", "element_index"]))

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from kerbside.feed.admission import one_per_key
 from kerbside.feed.expiry import is_expired, retained
+from kerbside.feed.positions import log_order
 from kerbside.feed.validation import accepted, decode, rejected
-from kerbside.model import LOCAL_ZONE
+from kerbside.model import LOCAL_ZONE, POSITION
 from kerbside.operators.picks import not_among
 from kerbside.session import cached
 from kerbside.sources.arrivals import ARRIVALS, ROW_IDENTITY, STORED, rows_from_messages
 from kerbside.sources.batch_log import Batch, BatchLog
-from kerbside.sources.files import Folder
 from kerbside.sources.snapshots import SnapshotTable
 
+_ARCHIVE_SCHEMA = f"{ARRIVALS.schema}, expiry_date date"
+
 
 def _days_with_expired_rows(table: SnapshotTable, as_of: datetime, clock: str) -> set[str]:
     return table.days_of(table.read().where(is_expired(as_of, clock)))
@@ -29,36 +31,31 @@ def sweep(table: SnapshotTable, as_of: datetime, clock: str = LOCAL_ZONE) -> Non
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived rows with their ``expiry_date``; none if nothing has been archived yet."""
-    paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.schema(f"{ARRIVALS.schema}, expiry_date date").parquet(*paths)
+    return BatchLog(spark, path, _ARCHIVE_SCHEMA).read()
 
 
 def archive_expired(table: SnapshotTable, archive: str, as_of: datetime, clock: str = LOCAL_ZONE) -> None:
     """Sweep, but first add the expired rows to the folder ``archive``, one subfolder per UTC expiry date.
 
-    Rows that an interrupted run has archived already are recognised by their identity and skipped.
+    The rows of a date appear at once or not at all. Those that an interrupted run has archived already are
+    recognised by their identity and skipped.
     """
+    by_date = BatchLog(table.spark, archive, _ARCHIVE_SCHEMA)
 
     def move_out(rows: DataFrame) -> DataFrame:
         expired = rows.where(is_expired(as_of, clock)).withColumn("expiry_date", F.col("timetolive").cast("date"))
-        _not_archived(expired, archive).write.mode("append").partitionBy("expiry_date").parquet(archive)
+        dates = [row.expiry_date for row in expired.select("expiry_date").distinct().collect()]
+        archived = by_date.read().where(F.col("expiry_date").isin(dates))
+        by_date.append_by("expiry_date", not_among(expired, archived, ROW_IDENTITY), Batch.unique("sweep"))
         return retained(rows, as_of, clock)
 
     if days := _days_with_expired_rows(table, as_of, clock):
         table.rewrite(move_out, days)
 
 
-def _not_archived(expired: DataFrame, archive: str) -> DataFrame:
-    spark = expired.sparkSession
-    if not Folder(spark, archive).exists():
-        return expired
-    dates = [row.expiry_date for row in expired.select("expiry_date").distinct().collect()]
-    return not_among(expired, read_archive(spark, archive).where(F.col("expiry_date").isin(dates)), ROW_IDENTITY)
-
-
 def freshest_per_key(rows: DataFrame) -> DataFrame:
-    """Per unique key the row fetched last. Ties go to an imported row, then to the lowest id."""
-    preference = [F.desc_nulls_last("timestamp_fetch"), F.col("origin") != STORED, "source_id", "element_index"]
+    """Per unique key the row fetched last. Ties go to an imported row, then to the first in its log."""
+    preference = [F.desc_nulls_last("timestamp_fetch"), F.col("origin") != STORED, *log_order("source_id")]
     return one_per_key(rows, ROW_IDENTITY, preference)
 
 
@@ -68,7 +65,7 @@ def merge_freshest(messages: DataFrame, table: SnapshotTable, quarantine: BatchL
     Messages may be merged again, or in portions in any order. Only the days they fall on are rewritten.
     """
     with cached(decode(messages)) as decoded:
-        newly_rejected = not_among(rejected(decoded), quarantine.read(), ("msg_offset", "element_index"))
+        newly_rejected = not_among(rejected(decoded), quarantine.read(), POSITION)
         quarantine.append(newly_rejected, Batch.unique("merge"))
         offered = rows_from_messages(accepted(decoded))
         table.rewrite(lambda held: freshest_per_key(held.unionByName(offered)), table.days_of(offered))

@@ -45,6 +45,10 @@ PREDICTION_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in FIELDS
 # The arrivals table holds one row per value of this key, unless part of the key is null.
 UNIQUE_KEY = ("vehicleid", "stationname", "expectedarrival")
 
+# Where a message lies in its log. The index numbers messages that were split from one, and is null otherwise.
+POSITION = ("log_partition", "msg_offset", "element_index")
+POSITION_SCHEMA = "log_partition int, msg_offset bigint, element_index int"
+
 # A vehicle of a line on its way to a station; the board shows one row for each.
 APPROACH = ("linename", "vehicleid", "stationname")
 APPROACH_SCHEMA = ", ".join(f"{column} {TEXT}" for column in APPROACH)

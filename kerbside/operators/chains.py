@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from kerbside.operators.ordered import OrderedGroups, first_after
 from kerbside.session import checkpointed, checkpointed_with_total, lookup_side
 
-# The most rows of one key that are gathered in one place.
-FOLD_ROWS = 50_000
+# The most rows of one key that are gathered in one place. Each pick there copies the picks before it.
+FOLD_ROWS = 2_000
 
 
 def follow_chains(

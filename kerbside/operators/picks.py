@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.session import lookup_side
+
 Columns = Sequence[Column | str]
 
 
@@ -24,8 +26,8 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 
 
 def among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal one of ``others`` in ``columns``, none of which may be null."""
-    return rows.join(others.select(*columns).distinct(), list(columns), "semi")
+    """The rows that equal one of ``others`` in ``columns``, none of which may be null. Few others cost no shuffle."""
+    return rows.join(lookup_side(others.select(*columns).distinct()), list(columns), "semi")
 
 
 def not_among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:

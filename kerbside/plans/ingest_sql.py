@@ -57,5 +57,4 @@ BACKFILL_FROM_RESPONSES = f"""
 SELECT msg_offset AS poll_id, element_index, arrived_at::DATE AS poll_date, {FIELDS}
 FROM {first_writes(_FITTING, "arrived_at, msg_offset, element_index")}"""
 
-POLLS_TO_STORE = f"""
-SELECT msg_offset AS poll_id, element_index, {FIELDS} FROM {first_writes(_FITTING, "msg_offset, element_index")}"""
+POLLS_TO_STORE = f"SELECT * EXCLUDE (poll_date) FROM ({BACKFILL_FROM_RESPONSES})"

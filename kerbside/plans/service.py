@@ -1,8 +1,11 @@
 """Visits, trips and the quality of service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.analytics import revisions, service, visits
+from kerbside.jobs.daily_report import DailyReport
+from kerbside.session import scratch_folder
 from kerbside.sources.capture import prediction_log
 
 
@@ -68,3 +71,11 @@ def slow_runs(spark: SparkSession, capture: str) -> DataFrame:
 def transfer_waits(spark: SparkSession, capture: str) -> DataFrame:
     """For each arrival, the next vehicle of another line at the same station and the wait for it."""
     return service.transfer_waits(_arrivals(spark, capture))
+
+
+def daily_line_report(spark: SparkSession, capture: str) -> DataFrame:
+    """Load the history one date of arrival at a time, as a nightly job would, into a report per line and day."""
+    log, report = prediction_log(spark, capture).read(), DailyReport(spark, scratch_folder(spark, "report"))
+    for (day,) in sorted(log.select(F.col("arrived_at").cast("date")).distinct().collect()):
+        report.load(log, day)
+    return report.table.read()

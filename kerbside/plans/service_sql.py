@@ -88,3 +88,17 @@ FROM arrivals AS own LEFT JOIN arrivals AS other
     ON other.stationname = own.stationname AND other.linename != own.linename
     AND other.arrival BETWEEN own.arrival + INTERVAL 60 SECOND AND own.arrival + INTERVAL 1800 SECOND
 QUALIFY row_number() OVER (PARTITION BY own.visit_id ORDER BY other.arrival, other.visit_id) = 1"""
+
+DAILY_LINE_REPORT = f"""
+SELECT linename, {local("last_fetch")}::DATE AS service_date, count(*) AS visits,
+    count(DISTINCT vehicleid) AS vehicles, count(*) FILTER (reached) AS reached,
+    count(*) FILTER (visit_id IN (SELECT visit_id FROM ({VANISHED_PREDICTIONS}))) AS vanished,
+    count(*) FILTER (visit_id IN (SELECT trip_id FROM ({VEHICLE_TRIPS}))) AS trips,
+    sum(headway_seconds ** 2) / nullif(2 * sum(headway_seconds), 0) AS mean_wait,
+    sum(abs_errors) / sum(scored) AS mean_abs_error
+FROM {VISITS}
+LEFT JOIN (SELECT visit_id, headway_seconds FROM ({HEADWAYS})) USING (visit_id)
+LEFT JOIN (
+    SELECT visit_id, count(*) AS scored, sum(abs(error_seconds)) AS abs_errors FROM ({PREDICTION_ERRORS}) GROUP BY ALL
+) USING (visit_id)
+GROUP BY linename, service_date"""

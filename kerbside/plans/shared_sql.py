@@ -108,10 +108,10 @@ MESSAGE_FAULTS = f"WITH objects AS {_CLEAN_OBJECTS}\n" + "\nUNION ALL ".join(
     f"FROM objects WHERE {fails}"
     for name, reason, length, fails in _CHECKS
 )
-ACCEPTED_MESSAGES = f"""(
+CUT_MESSAGES = f"""(
     SELECT * REPLACE ({", ".join(f"{_written_clock(c)} AS {c}" for c in _TIMES)})
-    FROM (SELECT * {CUT_TO_LIMITS} FROM {_CLEAN_OBJECTS})
-    WHERE msg_offset NOT IN (SELECT msg_offset FROM ({MESSAGE_FAULTS})))"""
+    FROM (SELECT * {CUT_TO_LIMITS} FROM {_CLEAN_OBJECTS}))"""
+ACCEPTED_MESSAGES = f"(SELECT * FROM {CUT_MESSAGES} ANTI JOIN ({MESSAGE_FAULTS}) USING (msg_offset))"
 
 
 def first_writes(rows: str, order: str) -> str:

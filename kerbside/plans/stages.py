@@ -6,24 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.feed import admission, board, cleaning, expiry, polls, validation
+from kerbside.feed import admission, board, cleaning, expiry, validation
 from kerbside.functions.json_text import utf8_text
 from kerbside.model import LOCAL_ZONE, PREDICTION_COLUMNS, TIME_COLUMNS, TRACKED_LINES
 from kerbside.plans.boards import live_board
 from kerbside.plans.moments import COPIED_AT
-from kerbside.sources.capture import clean_messages, poll_responses, prediction_log, raw_messages, stored_arrivals
+from kerbside.sources.capture import clean_messages, prediction_log, raw_messages, stored_arrivals
 
 ELEMENT = ("msg_offset", "element_index")
 
 
-def feed_union(spark: SparkSession, capture: str, lines: Sequence[str] = TRACKED_LINES) -> DataFrame:
-    """The tracked lines' feeds and the feed of all other lines as one, each landed response with its outcome."""
-    responses = poll_responses(spark, capture).read()
-    feeds = {**{line: board.is_on_lines([line]) for line in lines}, "other": ~board.is_on_lines(lines)}
-    merged = polls.merge_feeds(responses.where(own).withColumn("feed", F.lit(name)) for name, own in feeds.items())
-    return polls.with_outcome(merged).select("feed", "poll_id", "linename", "requested_at", "failed", "element_count")
-
-
 def payload_parse(spark: SparkSession, capture: str) -> DataFrame:
     """How many predictions each raw message holds."""
     predictions = F.coalesce(F.array_size(cleaning.parse_payload()), F.lit(0))

@@ -6,7 +6,6 @@ from kerbside.plans.shared_sql import (
     APPROACH,
     COPIED_AT,
     FIELDS,
-    POLLS,
     TOO_LONG,
     TRACKED,
     admitted_between_sweeps,
@@ -17,11 +16,6 @@ from kerbside.plans.shared_sql import (
 
 _ISO = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
-FEED_UNION = f"""
-SELECT CASE WHEN {TRACKED} THEN linename ELSE 'other' END AS feed,
-    poll_id, linename, requested_at, failed, element_count
-FROM (SELECT poll_id FROM poll_responses) JOIN {POLLS} USING (poll_id)"""
-
 PAYLOAD_PARSE = f"""
 SELECT msg_offset, count(element_index)::INT AS predictions
 FROM raw_messages LEFT JOIN {exploded("raw_messages")} USING (msg_offset) GROUP BY msg_offset"""

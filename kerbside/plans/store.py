@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbside.analytics import store_audit
 from kerbside.feed import admission, validation
-from kerbside.jobs import maintenance
+from kerbside.jobs import maintenance, recovery
 from kerbside.model import PREDICTION_COLUMNS
 from kerbside.plans.moments import COPIED_AT
 from kerbside.session import scratch_folder
 from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
+from kerbside.sources.batch_log import BatchLog
 from kerbside.sources.capture import clean_messages, prediction_log, stored_arrivals
 from kerbside.sources.snapshots import SnapshotTable
 from kerbside.streaming.run import StreamRun
@@ -24,14 +25,33 @@ def _copy_of_stored(spark: SparkSession, capture: str) -> SnapshotTable:
     return table
 
 
-def store_stream(spark: SparkSession, capture: str) -> DataFrame:
-    """Stream the clean log into a copy of the arrivals table, where the first write of a key wins."""
+def _stored(spark: SparkSession, capture: str, start: datetime | None = None) -> tuple[SnapshotTable, BatchLog]:
+    """A copy of the arrivals table and a quarantine, after the storing job has run over the clean log."""
     table, folder = _copy_of_stored(spark, capture), scratch_folder(spark, "store")
-    quarantine = reject_log(spark, f"{folder}/rejects")
-    start_storing(clean_messages(spark, capture), table, quarantine, StreamRun.draining(folder)).awaitTermination()
+    quarantine, run = reject_log(spark, f"{folder}/rejects"), StreamRun.draining(folder)
+    start_storing(clean_messages(spark, capture), table, quarantine, run, start).awaitTermination()
+    return table, quarantine
+
+
+def store_stream(spark: SparkSession, capture: str, start: datetime | None = None) -> DataFrame:
+    """Stream the clean log into a copy of the arrivals table, where the first write of a key wins."""
+    table, _ = _stored(spark, capture, start)
     return table.read().select("origin", "source_id", *PREDICTION_COLUMNS)
 
 
+def store_from_latest(spark: SparkSession, capture: str, as_of: datetime = COPIED_AT) -> DataFrame:
+    """Start storing at what was the end of the clean log at a given moment, skipping the backlog."""
+    return store_stream(spark, capture, start=as_of)
+
+
+def replay_rejects(spark: SparkSession, capture: str) -> DataFrame:
+    """Store the clean log, then repair and offer again what was quarantined; what became of each such message."""
+    table, quarantine = _stored(spark, capture)
+    outcomes = recovery.replay_outcomes(spark, scratch_folder(spark, "outcomes"))
+    recovery.replay_rejects(quarantine, table, outcomes)
+    return outcomes.read().select("msg_offset", "outcome", *PREDICTION_COLUMNS)
+
+
 def store_rejects(spark: SparkSession, capture: str) -> DataFrame:
     """Every field that makes a clean message unfit for the arrivals table."""
     return validation.decode(clean_messages(spark, capture).read_for_parsing()).select("msg_offset", F.inline("faults"))

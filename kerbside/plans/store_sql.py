@@ -3,6 +3,7 @@
 from kerbside.plans.shared_sql import (
     ACCEPTED_MESSAGES,
     COPIED_AT,
+    CUT_MESSAGES,
     FIELDS,
     KEY,
     MESSAGE_FAULTS,
@@ -21,8 +22,25 @@ UNION ALL
 SELECT 'message', msg_offset, {FIELDS}
 FROM {first_writes(ACCEPTED_MESSAGES, "msg_offset")} ANTI JOIN stored_arrivals USING ({KEY})"""
 
+_SINCE_COPY = f"(SELECT * FROM {ACCEPTED_MESSAGES} WHERE arrived_at >= {COPIED_AT})"
+
+STORE_FROM_LATEST = f"""
+{_STORED}
+UNION ALL
+SELECT 'message', msg_offset, {FIELDS}
+FROM {first_writes(_SINCE_COPY, "msg_offset")} ANTI JOIN stored_arrivals USING ({KEY})"""
+
 STORE_REJECTS = MESSAGE_FAULTS
 
+REPLAY_REJECTS = f"""
+WITH
+quarantined AS (SELECT msg_offset, bool_and(reason = 'too_long') AS repairable FROM ({STORE_REJECTS}) GROUP BY ALL),
+repaired AS (SELECT msg_offset, {FIELDS} FROM {CUT_MESSAGES} JOIN quarantined USING (msg_offset) WHERE repairable),
+inserted AS (SELECT msg_offset FROM {first_writes("repaired", "msg_offset")} ANTI JOIN ({STORE_STREAM}) USING ({KEY}))
+SELECT msg_offset, CASE WHEN NOT repairable THEN 'unrepairable'
+    WHEN msg_offset IN (SELECT * FROM inserted) THEN 'inserted' ELSE 'duplicate' END AS outcome, {FIELDS}
+FROM quarantined LEFT JOIN repaired USING (msg_offset)"""
+
 _STORED_AND_OFFERED = f"({_STORED} UNION ALL SELECT 'message', msg_offset, {FIELDS} FROM {ACCEPTED_MESSAGES})"
 
 UPSERT_FRESHEST = f"""

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.model import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TIME
+from kerbside.model import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TIME, UNIQUE_KEY
+from kerbside.session import lookup_side
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.snapshots import Layout, SnapshotTable
 
 # The expected arrival is part of the unique key, so rows can only conflict within one day's folders.
 ARRIVALS = Layout(
-    f"origin string, source_id bigint, element_index int, arrived_at timestamp_ntz, {PREDICTION_SCHEMA}",
+    "origin string, log_partition int, source_id bigint, element_index int, arrived_at timestamp_ntz, "
+    f"{PREDICTION_SCHEMA}",
     day_of="expectedarrival",
     day_name="arrival_date",
 )
@@ -17,10 +19,10 @@ ARRIVALS = Layout(
 # Where a row came from: an imported copy of the table, or a message.
 STORED, MESSAGE = "stored", "message"
 
-ROW_IDENTITY = ("origin", "source_id", "element_index")
+ROW_IDENTITY = ("origin", "log_partition", "source_id", "element_index")
 
 # Imported rows have no arrival time and so come first.
-INSERTION_ORDER = ("arrived_at", "source_id", "element_index")
+INSERTION_ORDER = ("arrived_at", "log_partition", "source_id", "element_index")
 
 
 def arrivals_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -32,6 +34,7 @@ def rows_from_stored(stored: DataFrame) -> DataFrame:
     """Predictions with a ``row_id``, in the table's columns."""
     return stored.select(
         F.lit(STORED).alias("origin"),
+        F.lit(None).cast("int").alias("log_partition"),
         F.col("row_id").alias("source_id"),
         F.lit(None).cast("int").alias("element_index"),
         F.lit(None).cast(TIME).alias("arrived_at"),
@@ -43,6 +46,7 @@ def rows_from_messages(predictions: DataFrame) -> DataFrame:
     """Predictions with their message's position, in the table's columns."""
     return predictions.select(
         F.lit(MESSAGE).alias("origin"),
+        "log_partition",
         F.col("msg_offset").alias("source_id"),
         "element_index",
         "arrived_at",
@@ -50,6 +54,17 @@ def rows_from_messages(predictions: DataFrame) -> DataFrame:
     )
 
 
+def holders_of(table: SnapshotTable, offered: DataFrame) -> DataFrame:
+    """The rows of ``table`` that hold a unique key of the ``offered`` rows.
+
+    The scan covers only the expected arrivals on offer, and few keys are taken to it rather than its rows to them.
+    """
+    if not table.snapshot().folders:
+        return table.read(days=())
+    keys = lookup_side(offered.select(*UNIQUE_KEY).dropna().distinct())
+    return table.read_near(keys).join(keys, list(UNIQUE_KEY), "semi")
+
+
 def seed(table: SnapshotTable, rows: DataFrame) -> None:
     """Give a table its initial rows. Only the first call for a table has any effect."""
     table.append(rows, Batch("seed", 0))

@@ -20,26 +20,56 @@ class Batch(NamedTuple):
         """A batch that is no retry of any other."""
         return cls(f"{purpose}-{uuid.uuid4().hex}", 0)
 
+    @property
+    def name(self) -> str:
+        """The name of the batch's folder."""
+        return f"{self.writer}-{self.number:010d}"
+
 
 class BatchLog:
-    """A folder with one Parquet subfolder per batch, which appears whole and only once."""
+    """A folder with one Parquet subfolder per batch, which appears whole and only once.
+
+    A stream that follows the folder gets the files in the order of their batches and partitions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether ``batch`` has been appended."""
+        return self._folder.exists(batch.name)
+
     def append(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Add the rows of ``batch``, unless an earlier attempt already did, and return them as written."""
-        name = f"{batch.writer}-{batch.number:010d}"
-        if not self._folder.exists(name):
-            # Spark's readers skip names that start with an underscore.
-            draft = f"_draft-{uuid.uuid4().hex}"
-            rows.select(self._schema.names).write.parquet(self._folder.path_of(draft))
-            self._folder.rename(draft, name)
-        return self._spark.read.schema(self._schema).parquet(self._folder.path_of(name))
+        if not self.holds(batch):
+            self._publish(self._draft(rows), batch.name)
+        return self._spark.read.schema(self._schema).parquet(self._folder.path_of(batch.name))
+
+    def append_by(self, column: str, rows: DataFrame, batch: Batch) -> None:
+        """Add the rows of ``batch`` to one log per value, each in a subfolder ``<column>=<value>``.
+
+        Each of these logs is committed on its own, so it can be read alone. A retry adds to those that were missed.
+        """
+        draft = self._draft(rows, column)
+        for log in self._folder.subfolders(draft):
+            if not self._folder.exists(f"{log}/{batch.name}"):
+                self._folder.create(log)
+                self._publish(f"{draft}/{log}", f"{log}/{batch.name}")
+        self._folder.remove(draft)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        paths = [self._folder.path] if self._folder.exists() else []
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(*paths)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", not self._folder.has_match("*=*"))
+        return reader.parquet(self._folder.path) if self._folder.exists() else reader.parquet()
+
+    def _draft(self, rows: DataFrame, *partition_by: str) -> str:
+        # Spark's readers skip names that start with an underscore.
+        draft = f"_draft-{uuid.uuid4().hex}"
+        rows.select(self._schema.names).write.partitionBy(*partition_by).parquet(self._folder.path_of(draft))
+        return draft
+
+    def _publish(self, draft: str, name: str) -> None:
+        self._folder.date_in_name_order(f"{draft}/part-*")
+        self._folder.rename(draft, name)

@@ -1,6 +1,7 @@
 """Small-file operations on whatever file system Spark is configured for."""
 
 import os
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
@@ -24,15 +25,19 @@ class Folder:
         """Whether ``name`` is there; without a name, whether the folder itself is."""
         return self._files.exists(self._locate(name))
 
-    def create(self) -> None:
-        """Make the folder, unless something is there already."""
-        if not self.exists():
-            self._files.mkdirs(self._locate(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder or a subfolder, unless something is there already."""
+        if not self.exists(name):
+            self._files.mkdirs(self._locate(name))
 
     def is_file(self) -> bool:
         """Whether the path leads to a single file after all."""
         return self.exists() and self._files.getFileStatus(self._locate("")).isFile()
 
+    def modified_at(self, name: str) -> float:
+        """When ``name`` was last changed, in seconds since 1970."""
+        return self._files.getFileStatus(self._locate(name)).getModificationTime() / 1000
+
     def has_match(self, pattern: str) -> bool:
         """Whether some name matches the glob ``pattern``."""
         return bool(self._files.globStatus(self._locate(pattern)))
@@ -76,15 +81,22 @@ class Folder:
         finally:
             self._files.delete(draft, False)
 
+    def date_in_name_order(self, pattern: str) -> None:
+        """Give the numbered files that match ``pattern`` rising modification times, by which streams order files."""
+        paths = {entry.getPath().getName(): entry.getPath() for entry in self._files.globStatus(self._locate(pattern))}
+        for name in sorted(paths, key=lambda name: (len(name), name)):
+            time.sleep(0.001)
+            self._files.setTimes(paths[name], time.time_ns() // 1_000_000, -1)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"Could not rename {self.path_of(name)} to {self.path_of(new_name)}")
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder with all it holds."""
+        """Delete a file, or a subfolder with all it holds."""
         if not name:
-            raise ValueError("Only subfolders can be removed.")
+            raise ValueError("The folder itself cannot be removed.")
         self._files.delete(self._locate(name), True)
 
     def _locate(self, name: str):

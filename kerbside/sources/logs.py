@@ -1,7 +1,6 @@
 """Message logs, the queues between the streaming jobs: a folder of Parquet files or a Kafka topic.
 
-A message has a ``payload``, an ``arrived_at`` time and a position (``msg_offset``, ``element_index``).
-The index orders messages that were split from one upstream message, and is null otherwise.
+A message has a ``payload``, an ``arrived_at`` time and a position, as :mod:`kerbside.feed.positions` orders it.
 """
 
 from collections.abc import Mapping
@@ -12,17 +11,14 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.functions.clock import EPOCH, as_utc, from_epoch_micros, time_literal
+from kerbside.model import POSITION_SCHEMA
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.files import Folder
 from kerbside.sources.parquet import ParquetSource
 
-MESSAGE_SCHEMA = "msg_offset bigint, element_index int, arrived_at timestamp_ntz, payload binary"
-
-# Kafka numbers messages per partition; this leaves room to fold the partition into the offset.
-MAX_KAFKA_PARTITIONS = 1 << 16
+MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, arrived_at timestamp_ntz, payload binary"
 
 
 class MessageLog(Protocol):
@@ -35,10 +31,7 @@ class MessageLog(Protocol):
         """A stream of the messages that arrived at or after ``start``, or of all."""
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
-        """Append one batch of messages. A log is filled either this way or by an :meth:`appender`."""
-
-    def appender(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages. A ``topic`` column sends each to a log of that name."""
+        """Append one batch of messages that are in log order. A ``topic`` column sends each to a log of that name."""
 
 
 @dataclass(frozen=True)
@@ -49,14 +42,14 @@ class ParquetLog(ParquetSource):
 
     def messages(self, start: datetime | None = None) -> DataFrame:
         stream = self.stream()
-        return self._spread(stream.where(F.col("arrived_at") >= time_literal(start)) if start else stream)
+        return stream.where(F.col("arrived_at") >= time_literal(start)) if start else stream
 
     def append(self, messages: DataFrame, batch: Batch) -> None:
-        BatchLog(self.spark, self.path, messages.schema.toDDL()).append(messages, batch)
-
-    def appender(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.writeStream.format("parquet").option("path", self.path)
-        return writer.partitionBy("topic") if "topic" in messages.columns else writer
+        batches = BatchLog(self.spark, self.path, messages.schema.toDDL())
+        if "topic" in messages.columns:
+            batches.append_by("topic", messages, batch)
+        else:
+            batches.append(messages, batch)
 
 
 @dataclass(frozen=True)
@@ -93,14 +86,12 @@ class KafkaLog:
         records = to_kafka_records(messages, self.topic)
         records.write.format("kafka").options(**self.write_options()).mode("append").save()
 
-    def appender(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages, self.topic).writeStream.format("kafka").options(**self.write_options())
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's rows as messages. Offsets are unique and keep the order within each partition."""
+    """The connector's rows as messages."""
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("msg_offset"),
         F.lit(None).cast("int").alias("element_index"),
         from_epoch_micros(F.unix_micros("timestamp")).alias("arrived_at"),
         F.col("value").alias("payload"),

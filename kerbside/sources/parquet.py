@@ -16,8 +16,8 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 class ParquetSource:
     """One Parquet file or a folder of them, at any depth. Folders named ``<column>=<value>`` supply that column.
 
-    ``files_per_batch`` bounds a stream's micro-batches. Files are taken oldest first, so jobs that
-    depend on the order of a log need its files to be written in that order when it is set.
+    ``files_per_batch`` bounds a stream's micro-batches. Files are taken oldest first, which for the logs
+    and the history that this library writes is the order of their rows.
     """
 
     spark: SparkSession
@@ -43,13 +43,10 @@ class ParquetSource:
 
         Parsing JSON costs far more than moving it. A source of any real size is never shuffled.
         """
-        return self._spread(self.read())
-
-    def _options(self) -> dict[str, bool]:
-        return {"recursiveFileLookup": not Folder(self.spark, self.path).has_match("*=*")}
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         sizes = islice(Folder(self.spark, self.path).file_sizes(".parquet"), cores)
         busy_cores = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
-        return rows.repartition(cores) if 0 < busy_cores <= cores // 2 else rows
+        return self.read().repartition(cores) if 0 < busy_cores <= cores // 2 else self.read()
+
+    def _options(self) -> dict[str, bool]:
+        return {"recursiveFileLookup": not Folder(self.spark, self.path).has_match("*=*")}

@@ -13,11 +13,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.clock import time_literal
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.files import Folder
 
@@ -72,8 +74,8 @@ class SnapshotTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
         self._day_name = layout.day_name
-        date = F.col(layout.day_of).cast("date").cast("string") if layout.day_of else F.lit(None)
-        self._day = F.coalesce(date, F.lit("none"))
+        self._time = F.col(layout.day_of) if layout.day_of else F.lit(None)
+        self._day = F.coalesce(self._time.cast("date").cast("string"), F.lit("none"))
         self._own_folders: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
@@ -86,20 +88,27 @@ class SnapshotTable:
         bound = 1
         while not is_free(bound):
             bound *= 2
-        version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
-        return Snapshot(**json.loads(self._folder.read_text(_list_name(version)))) if version else Snapshot()
+        return self._version(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of ``days``."""
         return self._load(self.snapshot().folders_of(days))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows on the days of ``rows``, from the first to the last of their times."""
+        days, first, last = self._extent_of(rows)
+        if not days or first is None:
+            return self._load([])
+        return self.read(days).where(self._time.between(time_literal(first), time_literal(last)))
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The current rows whose time is ``moment`` or later."""
+        days = {day for day in self.snapshot().folders.values() if day >= moment.date().isoformat()}
+        return self.read(days).where(self._time >= time_literal(moment))
+
     def days_of(self, rows: DataFrame) -> set[str]:
         """Those of the table's days on which some of ``rows`` fall."""
-        days = set(self.snapshot().folders.values())
-        if not days:
-            return days
-        found = rows.select(self._day.alias("day")).where(F.col("day").isin(sorted(days))).distinct()
-        return {row.day for row in found.collect()}
+        return set(self._extent_of(rows)[0])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -129,10 +138,29 @@ class SnapshotTable:
             self._commit(self._write(merge(self._load(crowded)), generation), set(crowded), batch=None)
             self._remove_own_replaced_folders()
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the current version doesn't use: replaced, abandoned or being written."""
-        used = {name.split("/")[1] for name in self.snapshot().folders}
-        return [self._folder.path_of(f"data/{name}") for name in self._folder.subfolders("data") if name not in used]
+    def replaced_folders(self, grace_seconds: float = GRACE_SECONDS) -> list[str]:
+        """The paths of the folders that this table gave up at least ``grace_seconds`` ago and that are still there.
+
+        They can be deleted at any time: no reader that began since uses them, and no write in progress is among them.
+        """
+        once_used, last_used, until = set(), set(), time.time() - grace_seconds
+        for version in range(1, self.snapshot().version + 1):
+            if self._folder.modified_at(_list_name(version)) > until:
+                break
+            last_used = self._version(version).folders.keys()
+            once_used |= last_used
+        return [self._folder.path_of(name) for name in sorted(once_used - last_used) if self._folder.exists(name)]
+
+    def _version(self, number: int) -> Snapshot:
+        return Snapshot(**json.loads(self._folder.read_text(_list_name(number)))) if number else Snapshot()
+
+    def _extent_of(self, rows: DataFrame) -> tuple[list[str], datetime | None, datetime | None]:
+        """Those of the table's days on which ``rows`` fall, and their first and last time. No days, no scan."""
+        days = sorted(set(self.snapshot().folders.values()))
+        if not days:
+            return [], None, None
+        own_days = F.collect_set(F.when(self._day.isin(days), self._day))
+        return tuple(rows.agg(own_days, F.min(self._time), F.max(self._time)).first())
 
     def _load(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*map(self._folder.path_of, folders))
@@ -199,11 +227,7 @@ class MergingTable:
         """Whether ``batch`` has been taken in."""
         return self._table.snapshot().holds(batch)
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """Those of the table's days on which some of ``rows`` fall."""
-        return self._table.days_of(rows)
-
-    def read(self, days: Collection[str] | None = None, only: Change = lambda rows: rows) -> DataFrame:
-        """The current rows of ``days``, or all. ``only`` narrows them to whole keys before the merge."""
-        rows = only(self._table.read(days))
+    def read(self, part: Callable[[SnapshotTable], DataFrame] = SnapshotTable.read) -> DataFrame:
+        """The current rows, or the merge of the ``part`` that is read from the unmerged ones."""
+        rows = part(self._table)
         return self._merge(rows) if self._table.snapshot().version > 1 else rows

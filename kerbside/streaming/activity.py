@@ -2,24 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.estimates import HLL_BITS
 from kerbside.feed.board import is_due
 from kerbside.functions.clock import seconds, slot_start
 from kerbside.operators.picks import first_per_key
+from kerbside.session import configured
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.snapshots import Layout, MergingTable
-from kerbside.streaming.monitor import Monitor
+from kerbside.streaming.monitor import AnyOrderMonitor
+from kerbside.streaming.run import StreamRun
+
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _of_known_vehicles(predictions: DataFrame) -> DataFrame:
     return predictions.where((F.col("vehicleid") != "") & F.col("timestamp_fetch").isNotNull())
 
 
-class WindowTotals(Monitor):
+class WindowTotals(AnyOrderMonitor):
     """A windowed aggregation in Spark's state store, whose changed windows are upserted into a table.
 
-    State is one small row per key and window, whatever the number of predictions.
+    State is one small row per key and window, whatever the number of predictions. No window is ever closed,
+    so the state is kept in RocksDB rather than on the heap.
     """
 
     output_mode = "update"
@@ -29,6 +40,10 @@ class WindowTotals(Monitor):
     def __init__(self, spark: SparkSession, folder: str):
         self._table = MergingTable(spark, folder, Layout(self.SCHEMA, "window_start"), self._most_complete)
 
+    def start(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
+        with configured(predictions.sparkSession, ON_DISK_STATE):
+            return super().start(predictions, run)
+
     def _most_complete(self, totals: DataFrame) -> DataFrame:
         return first_per_key(totals, self.KEYS, [F.desc("predictions")])
 
@@ -78,7 +93,7 @@ class FleetSize(WindowTotals):
         )
 
 
-class VehicleSessions(Monitor):
+class VehicleSessions(AnyOrderMonitor):
     """The spells in which each vehicle is in service, ended by over twenty minutes of silence.
 
     The table has one row per session and station, so stations are still counted exactly when a late

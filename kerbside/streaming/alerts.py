@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.feed.board import is_due
-from kerbside.functions.clock import seconds, slot_start
+from kerbside.functions.clock import seconds, slot_start, time_literal
 from kerbside.model import APPROACH, APPROACH_SCHEMA, POLL_SECONDS
 from kerbside.operators.chains import follow_chains
 from kerbside.operators.ordered import OrderedGroups, max_before
@@ -12,15 +12,17 @@ from kerbside.operators.picks import among, first_per_key
 from kerbside.session import cached
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.snapshots import Layout, MergingTable, SnapshotTable
-from kerbside.streaming.monitor import Monitor
+from kerbside.streaming.monitor import OrderedMonitor
+from kerbside.streaming.run import Span
 
 
-class DueAlerts(Monitor):
+class DueAlerts(OrderedMonitor):
     """One alert when a vehicle comes within five minutes of a station, then none for ten minutes.
 
-    Needs the stream in order of arrival. Its state is the alerts of the last ten minutes.
+    Its state is the alerts of the last ten minutes.
     """
 
+    ORDER = ("arrived_at", "log_id")
     SCHEMA = (
         f"log_id bigint, arrived_at timestamp_ntz, {APPROACH_SCHEMA}, timetostation int, expectedarrival timestamp_ntz"
     )
@@ -34,32 +36,36 @@ class DueAlerts(Monitor):
         due = predictions.dropna(subset=APPROACH).where(is_due() & (F.col("timetolive") > F.col("arrived_at")))
         return due.select("log_id", "arrived_at", *APPROACH, "timetostation", "expectedarrival")
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
+    def take(self, rows: DataFrame, batch: Batch, span: Span) -> None:
         recent = self._recent.read()
         quiet_until = F.col("arrived_at") + seconds(self.QUIET_SECONDS)
         offered = rows.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
         moments = first_per_key(offered, [*APPROACH, "arrived_at"], ["log_id"])
         moments = moments.withColumn("free_at", quiet_until + F.expr("INTERVAL 1 MICROSECOND"))
         alerts = self._alerts.append(follow_chains(moments, APPROACH, "arrived_at", "free_at").where("is_new"), batch)
-        now = rows.agg(F.max("arrived_at")).scalar()
-        self._recent.replace(recent.unionByName(alerts).where(now.isNull() | (quiet_until >= now)), batch)
+        self._recent.replace(recent.unionByName(alerts).where(quiet_until >= time_literal(span.last[0])), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
 
-class DelayAlerts(Monitor):
+class DelayAlerts(OrderedMonitor):
     """An alert when an arrival slips by two minutes or more between two fetches at most five minutes apart.
 
-    Needs the stream in log order. A row counts only if it was fetched later than all before it, so late
-    rows and repeats raise nothing. Its state is the last row that counted for each approach.
+    A row counts only if it was fetched later than all before it, so late rows and repeats raise nothing.
+    Its state is the last row that counted for each approach, by day of fetch. A batch reads only what was
+    fetched from five minutes before its own rows on, since anything older can neither hide nor raise an alert.
     """
 
+    ORDER = ("log_id",)
     SCHEMA = (
         f"log_id bigint, {APPROACH_SCHEMA}, "
         "timestamp_fetch timestamp_ntz, old_expected timestamp_ntz, new_expected timestamp_ntz"
     )
-    STATE = Layout(f"log_id bigint, {APPROACH_SCHEMA}, timestamp_fetch timestamp_ntz, expectedarrival timestamp_ntz")
+    STATE = Layout(
+        f"log_id bigint, {APPROACH_SCHEMA}, timestamp_fetch timestamp_ntz, expectedarrival timestamp_ntz",
+        day_of="timestamp_fetch",
+    )
     SLIP_SECONDS = 120
     MAX_FETCH_GAP_SECONDS = 300
 
@@ -74,14 +80,17 @@ class DelayAlerts(Monitor):
     def prepare(self, predictions: DataFrame) -> DataFrame:
         return predictions.select("log_id", *APPROACH, "timestamp_fetch", "expectedarrival").dropna()
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
-        earlier = self._counted.read(only=lambda state: among(state, rows, APPROACH))
-        self._alerts.append(self._slips(earlier.unionByName(rows)), batch)
+    def take(self, rows: DataFrame, batch: Batch, span: Span) -> None:
+        self._alerts.append(self._slips(self._counted_before(rows).unionByName(rows)), batch)
         self._counted.upsert(self._last_counted(rows), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    def _counted_before(self, rows: DataFrame) -> DataFrame:
+        (since,) = rows.agg(F.min("timestamp_fetch") - seconds(self.MAX_FETCH_GAP_SECONDS)).first()
+        return self._counted.read(lambda state: among(state.read_since(since), rows, APPROACH))
+
     def _slips(self, rows: DataFrame) -> DataFrame:
         fetched, expected, old = F.col("timestamp_fetch"), F.col("expectedarrival"), F.col("old")
         latest_fetch_then_earliest_row = F.struct(fetched, F.bitwise_not("log_id").alias("earliness"), expected)
@@ -94,13 +103,13 @@ class DelayAlerts(Monitor):
         ).withColumns({"old_expected": old["expectedarrival"], "new_expected": expected})
 
 
-class SilentLines(Monitor):
+class SilentLines(OrderedMonitor):
     """The spans in which a line delivered nothing for over three polling periods; open while they last.
 
-    Needs the stream in order of arrival. Time is told by the stream's latest row, not by the machine.
-    Its state is when each line was last heard.
+    Time is told by the stream's latest row, not by the machine. Its state is when each line was last heard.
     """
 
+    ORDER = ("arrived_at",)
     SILENCES = Layout("linename string, silent_from timestamp_ntz, resumed_at timestamp_ntz", "silent_from")
     STATE = Layout("linename string, last_heard timestamp_ntz, is_silent boolean")
     SILENT_SECONDS = 3 * POLL_SECONDS
@@ -116,7 +125,7 @@ class SilentLines(Monitor):
     def prepare(self, predictions: DataFrame) -> DataFrame:
         return predictions.select("linename", "arrived_at")
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
+    def take(self, rows: DataFrame, batch: Batch, span: Span) -> None:
         # No silence fits inside a slot of its own length, so a slot's first and last row tell all.
         slots = rows.groupBy("linename", slot_start("arrived_at", self.SILENT_SECONDS).alias("slot")).agg(
             F.min("arrived_at").alias("first_heard"), F.max("arrived_at").alias("last_heard")
@@ -124,7 +133,7 @@ class SilentLines(Monitor):
         known = self._lines.read().withColumnRenamed("is_silent", "was_reported")
         resumed_at = F.lead("first_heard").over(Window.partitionBy("linename").orderBy("slot"))
         with cached(slots.unionByName(known, allowMissingColumns=True).withColumn("resumed_at", resumed_at)) as heard:
-            now = heard.agg(F.max("last_heard")).scalar()
+            now = time_literal(span.last[0])
             is_last = F.col("resumed_at").isNull()
             judged = heard.withColumn(
                 "is_silent", F.coalesce("resumed_at", now) > F.col("last_heard") + seconds(self.SILENT_SECONDS)

@@ -9,14 +9,14 @@ from kerbside.operators.ordered import OrderedGroups, first_after
 from kerbside.operators.picks import among
 from kerbside.sources.batch_log import Batch
 from kerbside.sources.snapshots import Layout, MergingTable
-from kerbside.streaming.monitor import Monitor
+from kerbside.streaming.monitor import AnyOrderMonitor
 
 
-class CountdownCheck(Monitor):
+class CountdownCheck(AnyOrderMonitor):
     """Each four-minute announcement with the first moment, within 15 minutes, at which the vehicle was due.
 
     Either row may come first and however late, which a watermarked stream join can't allow. Both kinds are
-    kept in tables by day, and a batch is matched with the days and approaches that it comes near.
+    kept in tables by day, and a batch is matched with the times and approaches that it comes near.
     """
 
     ANNOUNCEMENTS = Layout(f"log_id bigint, {APPROACH_SCHEMA}, at timestamp_ntz, due_at timestamp_ntz", "at")
@@ -53,10 +53,10 @@ class CountdownCheck(Monitor):
         return announcements.withColumn("waited_seconds", seconds_between("announced_at", "due_at"))
 
     def _near(self, table: MergingTable, rows: DataFrame) -> DataFrame:
-        """The table's rows of the same approaches as ``rows``, on the days within the longest wait of them."""
+        """The table's rows of the same approaches as ``rows``, from the longest wait before them to that after."""
         at, wait = F.col("at"), seconds(self.MAX_WAIT_SECONDS)
-        days = table.days_of(rows.select(F.explode(F.array(at - wait, at + wait)).alias("at")))
-        return table.read(days, only=lambda kept: among(kept, rows, APPROACH))
+        reach = rows.select(F.explode(F.array(at - wait, at + wait)).alias("at"))
+        return table.read(lambda kept: among(kept.read_near(reach), rows, APPROACH))
 
     def _with_next_due(self, announcements: DataFrame, moments: DataFrame) -> DataFrame:
         """Add the first of ``moments`` that follows each announcement within the longest wait.

@@ -1,25 +1,27 @@
 """The whole system as one job: raw messages are cleaned, validated, stored and swept."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.feed.admission import admit_between_sweeps
+from kerbside.feed.admission import admit_after
 from kerbside.feed.board import TRACKED_BOARD, BoardRules, live_board
 from kerbside.feed.cleaning import UNUSABLE_SCHEMA, clean_or_explain
 from kerbside.feed.expiry import is_swept_by
+from kerbside.feed.positions import in_log_order
 from kerbside.feed.validation import fit_text, has_overlong_text
 from kerbside.functions.clock import EPOCH, as_utc, time_literal
-from kerbside.model import PREDICTION_SCHEMA
+from kerbside.model import POSITION, POSITION_SCHEMA, PREDICTION_SCHEMA, SWEEP_SECONDS
 from kerbside.session import cached
-from kerbside.sources.arrivals import INSERTION_ORDER, arrivals_table, rows_from_messages
+from kerbside.sources.arrivals import INSERTION_ORDER, arrivals_table, holders_of, rows_from_messages
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.logs import MESSAGE_SCHEMA, MessageLog
-from kerbside.streaming.run import StreamRun
+from kerbside.streaming.run import Span, StreamRun
 
-OVERLONG_SCHEMA = f"msg_offset bigint, element_index int, arrived_at timestamp_ntz, {PREDICTION_SCHEMA}"
+OVERLONG_SCHEMA = f"{POSITION_SCHEMA}, arrived_at timestamp_ntz, {PREDICTION_SCHEMA}"
 
 # The writer under which the table records up to which microsecond deferred messages have been taken.
 _DEFERRED = "deferred"
@@ -30,21 +32,21 @@ class FeedToBoard:
     """Keeps an arrivals table and two quarantines under ``folder`` up to date from a raw log.
 
     Sweeps follow the messages' arrival times instead of the machine's clock, so replaying a log gives
-    the same table as following it live. The log must deliver its messages in order of arrival.
+    the same table as following it live. The job stops if a batch brings a message that arrived before one
+    of an earlier batch, unless it is told to ``allow_disorder``.
     """
 
-    def __init__(self, spark: SparkSession, raw_log: MessageLog, folder: str):
+    def __init__(self, spark: SparkSession, raw_log: MessageLog, folder: str, *, allow_disorder: bool = False):
         self.table = arrivals_table(spark, f"{folder}/arrivals")
         self.unusable_messages = BatchLog(spark, f"{folder}/unusable-messages", UNUSABLE_SCHEMA)
         self.overlong_rows = BatchLog(spark, f"{folder}/overlong-rows", OVERLONG_SCHEMA)
         self._deferred = BatchLog(spark, f"{folder}/deferred-messages", MESSAGE_SCHEMA)
         self._raw_log = raw_log
-        self._checkpoint = f"{folder}/checkpoint"
+        self._run = StreamRun(f"{folder}/checkpoint", allow_disorder=allow_disorder)
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
         """Follow the log until stopped."""
-        self._take_deferred(datetime.max)
-        return StreamRun(self._checkpoint, every_seconds).for_each_batch(self._raw_log.messages(), self._take)
+        return self._follow(replace(self._run, every_seconds=every_seconds), until=datetime.max)
 
     def board_at(self, as_of: datetime, rules: BoardRules = TRACKED_BOARD) -> DataFrame:
         """Catch up with the log through ``as_of`` and read the board from the table.
@@ -53,36 +55,40 @@ class FeedToBoard:
         after the last message only hide their rows, since the log may yet bring messages from before them.
         """
         as_of = as_utc(as_of)
-        self._take_deferred(as_of)
+        self._follow(replace(self._run, drain=True), until=as_of).awaitTermination()
+        return live_board(self.table.read().where(~is_swept_by(as_of)), as_of, INSERTION_ORDER, rules)
+
+    def _follow(self, run: StreamRun, until: datetime) -> StreamingQuery:
+        self._take_deferred(until)
 
-        def take_until(messages: DataFrame, batch: Batch) -> None:
-            is_later = F.col("arrived_at") > time_literal(as_of)
-            if messages.where(is_later).count():
+        def take_or_defer(messages: DataFrame, batch: Batch, span: Span | None) -> None:
+            if span and span.last[0] > until:
+                is_later = F.col("arrived_at") > time_literal(until)
                 self._deferred.append(messages.where(is_later), batch)
-            self._take(messages.where(~is_later), batch)
+                messages = messages.where(~is_later)
+                span = _span_of(messages)
+            if span:
+                self._take(messages, batch, span)
 
-        StreamRun(self._checkpoint, drain=True).for_each_batch(self._raw_log.messages(), take_until).awaitTermination()
-        return live_board(self.table.read().where(~is_swept_by(as_of)), as_of, INSERTION_ORDER, rules)
+        return run.for_each_batch_in_order(self._raw_log.messages(), ["arrived_at", *POSITION], take_or_defer)
 
-    def _take(self, messages: DataFrame, batch: Batch) -> None:
+    def _take(self, messages: DataFrame, batch: Batch, span: Span) -> None:
         """Parse the messages once, quarantine what is unfit, and bring the table up to the last one's time."""
-        with cached(clean_or_explain(messages)) as rows:
-            now = rows.agg(F.max("arrived_at")).first()[0]
-            if now is None:
-                return
+        with cached(clean_or_explain(in_log_order(messages))) as rows:
             predictions = rows.where(F.col("reason").isNull())
             self.unusable_messages.append(rows.where(F.col("reason").isNotNull()), batch)
             self.overlong_rows.append(predictions.where(has_overlong_text()), batch)
-            self._admit_and_sweep(rows_from_messages(fit_text(predictions)), now, batch)
+            self._admit_and_sweep(rows_from_messages(fit_text(predictions)), batch, span)
+        self.table.compact()
 
-    def _admit_and_sweep(self, offered: DataFrame, now: datetime, batch: Batch) -> None:
-        """Rewrite the days that gain or lose rows. Held rows arrived first, so they keep their keys."""
+    def _admit_and_sweep(self, offered: DataFrame, batch: Batch, span: Span) -> None:
+        """Append the rows that win their keys. Held rows are only rewritten if a sweep has fallen due."""
+        now, position = span.last[0], INSERTION_ORDER[1:]
         swept = is_swept_by(now)
-
-        def advance(held: DataFrame) -> DataFrame:
-            return admit_between_sweeps(held.unionByName(offered), ["source_id", "element_index"]).where(~swept)
-
-        self.table.rewrite(advance, self.table.days_of(offered.unionByName(self.table.read().where(swept))), batch)
+        admitted = admit_after(offered, holders_of(self.table, offered), position, now - span.first[0]).where(~swept)
+        is_sweep_due = not span.before or _sweeps_until(span.before[0]) < _sweeps_until(now)
+        days = self.table.days_of(self.table.read().where(swept)) if is_sweep_due else ()
+        self.table.rewrite(lambda held: held.where(~swept).unionByName(admitted, allowMissingColumns=True), days, batch)
 
     def _take_deferred(self, until: datetime) -> None:
         """Take the messages that were put aside, have arrived by ``until`` and have not been taken yet."""
@@ -91,5 +97,14 @@ class FeedToBoard:
             return
         if (taken := self.table.snapshot().batches.get(_DEFERRED)) is not None:
             waiting = waiting.where(F.col("arrived_at") > time_literal(EPOCH + taken * _MICROSECOND))
-        if (last := waiting.agg(F.max("arrived_at")).first()[0]) is not None:
-            self._take(waiting, Batch(_DEFERRED, (last - EPOCH) // _MICROSECOND))
+        if span := _span_of(waiting):
+            self._take(waiting, Batch(_DEFERRED, (span.last[0] - EPOCH) // _MICROSECOND), span)
+
+
+def _span_of(messages: DataFrame) -> Span | None:
+    first, last = messages.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    return first and Span(None, [first], [last])
+
+
+def _sweeps_until(moment: datetime) -> int:
+    return (moment - EPOCH) // timedelta(seconds=SWEEP_SECONDS)

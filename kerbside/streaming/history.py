@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.feed.positions import log_order
 from kerbside.feed.validation import accepted, decode
 from kerbside.model import POLL_SECONDS
 from kerbside.operators.ordered import OrderedGroups, sum_before
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.capture import HISTORY_SCHEMA
 from kerbside.sources.logs import MessageLog
-from kerbside.streaming.run import StreamRun
-
-# Each micro-batch numbers its rows within a range of its own, so none has to know where the last one ended.
-IDS_PER_BATCH = 10**12
+from kerbside.streaming.run import Marks, Span, StreamRun
 
 
 def history_log(spark: SparkSession, path: str) -> BatchLog:
@@ -24,12 +22,16 @@ def history_log(spark: SparkSession, path: str) -> BatchLog:
 def start_recording(clean_log: MessageLog, history: BatchLog, run: StreamRun) -> StreamingQuery:
     """Append the valid predictions of the clean log to ``history`` every 30 seconds, typed and with their repeats.
 
-    ``log_id`` is unique and rises in log order, as long as a history is always written with the same checkpoint.
+    ``log_id`` counts them from 0 in log order, as long as a history is always written with the same checkpoint.
     """
+    messages = clean_log.messages()
+    next_id = Marks(messages.sparkSession, f"{run.checkpoint}/next-id")
 
-    def record(predictions: DataFrame, batch: Batch) -> None:
-        in_log_order = OrderedGroups.of(predictions, [], ["msg_offset", "element_index"], save=True)
-        numbered = in_log_order.scan(rows_before=sum_before(F.lit(1))).rows
-        history.append(numbered.withColumn("log_id", batch.number * IDS_PER_BATCH + F.col("rows_before")), batch)
+    def record(predictions: DataFrame, batch: Batch, _: Span | None) -> None:
+        first_id = next_id.before(batch) or 0
+        positioned = predictions.withColumn("position", F.struct(*log_order()))
+        numbered = OrderedGroups.of(positioned, [], ["position"]).scan(rows_before=sum_before(F.lit(1))).rows
+        history.append(numbered.withColumn("log_id", first_id + F.col("rows_before")).orderBy("log_id"), batch)
+        next_id.leave(batch, first_id + predictions.count())
 
-    return run.for_each_batch(accepted(decode(clean_log.messages())), record, usual_seconds=POLL_SECONDS)
+    return run.for_each_batch_in_order(accepted(decode(messages)), log_order(), record, usual_seconds=POLL_SECONDS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.sources.batch_log import Batch
-from kerbside.streaming.run import StreamRun
+from kerbside.streaming.run import Span, StreamRun
 
 
 class Monitor(ABC):
@@ -17,20 +17,44 @@ class Monitor(ABC):
     batch that failed at any point can simply be run again.
     """
 
-    output_mode = "append"
-
+    @abstractmethod
     def start(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start following ``predictions``."""
-        return run.for_each_batch(self.prepare(predictions), self.take, self.output_mode)
 
     @abstractmethod
     def prepare(self, predictions: DataFrame) -> DataFrame:
         """The part that runs in the streaming plan, where filters and column choices reach the source."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as written so far."""
+
+
+class AnyOrderMonitor(Monitor):
+    """A monitor whose result is the same in whatever order the rows come."""
+
+    output_mode = "append"
+
+    def start(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.for_each_batch(self.prepare(predictions), self.take, self.output_mode)
+
     @abstractmethod
     def take(self, rows: DataFrame, batch: Batch) -> None:
         """Work one micro-batch of the prepared stream into the result."""
 
+
+class OrderedMonitor(Monitor):
+    """A monitor that needs each micro-batch to follow the one before in ``ORDER``, and stops if one does not."""
+
+    ORDER: tuple[str, ...]
+
+    def start(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
+        def take_if_any(rows: DataFrame, batch: Batch, span: Span | None) -> None:
+            if span:
+                self.take(rows, batch, span)
+
+        return run.for_each_batch_in_order(self.prepare(predictions), self.ORDER, take_if_any)
+
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as written so far."""
+    def take(self, rows: DataFrame, batch: Batch, span: Span) -> None:
+        """Work one micro-batch of the prepared stream, which lies in ``span``, into the result."""

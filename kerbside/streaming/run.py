@@ -1,31 +1,74 @@
-"""How a streaming job is started."""
+"""How a streaming job is started, and what it remembers beside Spark's own progress."""
 
+import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.session import cached
 from kerbside.sources.batch_log import Batch
-
-Step = Callable[[DataFrame, Batch], None]
+from kerbside.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
+_START_FILE = "start-position"
+
+
+class Span(NamedTuple):
+    """The ``first`` and ``last`` position in a batch, and the last one ``before`` it, if there was any."""
+
+    before: list | None
+    first: list
+    last: list
+
+
+class OutOfOrderError(RuntimeError):
+    """A job whose result depends on the order of its input was given a row that belongs in an earlier batch."""
+
+
+class Marks:
+    """A small value that each batch hands to the next. A batch that is run again gets the same one again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._own: list[str] = []
+
+    def before(self, batch: Batch) -> Any:
+        """What the batch before left; None for the first."""
+        name = f"{batch.number - 1}.json"
+        if not self._folder.exists(name):
+            return None
+        return json.loads(self._folder.read_text(name), object_hook=lambda held: datetime.fromisoformat(held["time"]))
+
+    def leave(self, batch: Batch, value: Any) -> None:
+        """Hand on ``value``: None, a number, a time, or a list of these."""
+        name, text = f"{batch.number}.json", json.dumps(value, default=lambda moment: {"time": moment.isoformat()})
+        if self._folder.write_once(name, text):
+            self._own.append(name)
+        if len(self._own) > 2:
+            self._folder.remove(self._own.pop(0))
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a job keeps its progress and how it is paced.
 
     It runs until stopped, starting a batch ``every_seconds``. With ``drain`` it handles what is there
-    and then ends; the next run with the same checkpoint goes on from that point.
+    and then ends; the next run with the same checkpoint goes on from that point. With ``allow_disorder``
+    a job that needs its input in order only warns of rows that come too late, and takes them as they come.
     """
 
     checkpoint: str
     every_seconds: int | None = None
     drain: bool = False
+    allow_disorder: bool = False
 
     @classmethod
     def draining(cls, folder: str) -> "StreamRun":
@@ -38,12 +81,19 @@ class StreamRun:
             return {"availableNow": True}
         return {"processingTime": f"{usual_seconds if self.every_seconds is None else self.every_seconds} seconds"}
 
-    def start(self, writer: DataStreamWriter, usual_seconds: int = 0) -> StreamingQuery:
-        """Start ``writer``."""
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger(usual_seconds)).start()
+    def first_start(self, spark: SparkSession, start: datetime | None) -> datetime | None:
+        """The ``start`` that the first run with this checkpoint was given, so that a restart skips nothing."""
+        checkpoint = Folder(spark, self.checkpoint)
+        checkpoint.write_once(_START_FILE, start.isoformat() if start else "")
+        first = checkpoint.read_text(_START_FILE)
+        return datetime.fromisoformat(first) if first else None
 
     def for_each_batch(
-        self, stream: DataFrame, step: Step, output_mode: str = "append", usual_seconds: int = 0
+        self,
+        stream: DataFrame,
+        step: Callable[[DataFrame, Batch], None],
+        output_mode: str = "append",
+        usual_seconds: int = 0,
     ) -> StreamingQuery:
         """Start calling ``step`` with each micro-batch, again if it fails before Spark records it.
 
@@ -56,4 +106,39 @@ class StreamRun:
             step(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
             logger.info("Batch %d of %s took %.1f s", number, self.checkpoint, time.monotonic() - started)
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(take), usual_seconds)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(take)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger(usual_seconds)).start()
+
+    def for_each_batch_in_order(
+        self,
+        stream: DataFrame,
+        order: Sequence[Column | str],
+        step: Callable[[DataFrame, Batch, Span | None], None],
+        usual_seconds: int = 0,
+    ) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, for a ``step`` that needs each batch to follow the one before in ``order``.
+
+        The step gets the rows cached, and their span unless there are none. A batch that reaches back behind an
+        earlier one stops the job before anything is written, rather than letting batch boundaries change its result.
+        """
+        marks, position = Marks(stream.sparkSession, f"{self.checkpoint}/reached"), F.struct(*order)
+
+        def take(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows):
+                reached, (first, last) = marks.before(batch), rows.agg(F.min(position), F.max(position)).first()
+                if reached and first and _sortable(first) < _sortable(reached):
+                    self._report_disorder(f"Batch {batch.number} goes back from {reached} to {list(first)}.")
+                step(rows, batch, first and Span(reached, list(first), list(last)))
+            marks.leave(batch, max(filter(None, (reached, last)), key=_sortable, default=None))
+
+        return self.for_each_batch(stream, take, usual_seconds=usual_seconds)
+
+    def _report_disorder(self, what: str) -> None:
+        if not self.allow_disorder:
+            raise OutOfOrderError(f"{what} Start afresh with files in order or larger batches, or allow disorder.")
+        logger.warning("%s Its rows are taken as they come.", what)
+
+
+def _sortable(position: Sequence) -> list[tuple]:
+    """A position in a form that Python orders as Spark does, nulls first."""
+    return [() if value is None else (value,) for value in position]

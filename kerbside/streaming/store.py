@@ -1,12 +1,17 @@
 """The storing job: from the clean log into the arrivals table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.feed.admission import admit_new
+from kerbside.feed.admission import admit_new, overtaken
+from kerbside.feed.positions import log_order
 from kerbside.feed.validation import REJECTED_SCHEMA, accepted, decode, rejected
+from kerbside.operators.picks import not_among
 from kerbside.session import cached
-from kerbside.sources.arrivals import rows_from_messages
+from kerbside.sources.arrivals import MESSAGE, ROW_IDENTITY, holders_of, rows_from_messages
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.logs import MessageLog
 from kerbside.sources.snapshots import SnapshotTable
@@ -19,19 +24,31 @@ def reject_log(spark: SparkSession, path: str) -> BatchLog:
 
 
 def store_batch(decoded: DataFrame, batch: Batch, table: SnapshotTable, quarantine: BatchLog) -> None:
-    """Insert the valid ones of the decoded messages whose key is new, in log order, and quarantine the invalid.
+    """Give each key to its first valid message in the log, and quarantine the invalid ones.
 
-    Of the table, only the key columns of the days that the messages fall on are read.
+    Only the rows that hold the batch's keys leave the table's scan, and the new rows are appended. If a batch
+    brings a message that precedes the one in the table, it takes that one's place, so the table ends up the
+    same in whatever order the log's files or partitions are read.
     """
     with cached(decoded):
         quarantine.append(rejected(decoded), batch)
-        offered = rows_from_messages(accepted(decoded))
-        held = table.read(table.days_of(offered))
-        table.append(admit_new(offered, held, ["source_id", "element_index"]), batch)
+        offered, order = rows_from_messages(accepted(decoded)), log_order("source_id")
+        held = holders_of(table, offered)
+        ousted = overtaken(held.where(F.col("origin") == MESSAGE), offered, order)
+        if days := table.days_of(ousted):
+            admitted = admit_new(offered, not_among(held, ousted, ROW_IDENTITY), order)
+            table.rewrite(lambda rows: not_among(rows, ousted, ROW_IDENTITY).unionByName(admitted), days, batch)
+        else:
+            table.append(admit_new(offered, held, order), batch)
     table.compact()
 
 
-def start_storing(clean_log: MessageLog, table: SnapshotTable, quarantine: BatchLog, run: StreamRun) -> StreamingQuery:
-    """Keep storing the clean log. A table takes one storing job, beside any sweeps and readers."""
-    decoded = decode(clean_log.messages())
+def start_storing(
+    clean_log: MessageLog, table: SnapshotTable, quarantine: BatchLog, run: StreamRun, start: datetime | None = None
+) -> StreamingQuery:
+    """Keep storing the clean log. A table takes one storing job, beside any sweeps and readers.
+
+    Messages that arrived before ``start`` are skipped as backlog. Only the first run with a checkpoint chooses it.
+    """
+    decoded = decode(clean_log.messages(run.first_start(table.spark, start)))
     return run.for_each_batch(decoded, lambda rows, batch: store_batch(rows, batch, table, quarantine))

@@ -3,47 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.feed.admission import admit_between_sweeps, has_whole_key
+from kerbside.feed.admission import admit_after
 from kerbside.feed.board import newest_per_approach
+from kerbside.functions.clock import time_literal
 from kerbside.model import APPROACH, PREDICTION_COLUMNS, PREDICTION_SCHEMA, UNIQUE_KEY
 from kerbside.operators.picks import not_among
 from kerbside.operators.pruning import within_span_of
-from kerbside.sources.batch_log import Batch, BatchLog
+from kerbside.sources.arrivals import holders_of
+from kerbside.sources.batch_log import Batch
 from kerbside.sources.snapshots import Layout, MergingTable, SnapshotTable
-from kerbside.streaming.monitor import Monitor
+from kerbside.streaming.monitor import AnyOrderMonitor, OrderedMonitor
+from kerbside.streaming.run import Span
 
 
-class Admissions(Monitor):
+class Admissions(OrderedMonitor):
     """Every row that a table swept every 300 seconds ever takes, with the time of its removal.
 
-    Needs the stream in order of arrival. Its state is the rows that hold a key at present.
+    The result is only ever appended to, and it is its own state: a key is held by an admitted row until its sweep.
     """
 
+    ORDER = ("arrived_at", "log_id")
     SCHEMA = (
         "log_id bigint, vehicleid string, stationname string, expectedarrival timestamp_ntz, "
         "arrived_at timestamp_ntz, swept_at timestamp_ntz, timetolive timestamp_ntz"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._admitted = BatchLog(spark, f"{folder}/admitted", self.SCHEMA)
-        self._holders = SnapshotTable(spark, f"{folder}/holders", Layout(self.SCHEMA))
+        self._admitted = SnapshotTable(spark, folder, Layout(self.SCHEMA, "expectedarrival", "arrival_date"))
 
     def prepare(self, predictions: DataFrame) -> DataFrame:
         return predictions.select("log_id", *UNIQUE_KEY, "arrived_at", "timetolive")
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
-        holders = self._holders.read()
-        offered = rows.withColumn("is_new", F.lit(True)).unionByName(holders.drop("swept_at"), allowMissingColumns=True)
-        admitted = self._admitted.append(admit_between_sweeps(offered, ["log_id"]).where("is_new"), batch)
-        now = rows.agg(F.max("arrived_at")).scalar()
-        is_swept = (F.col("swept_at") <= now).eqNullSafe(True)
-        self._holders.replace(holders.unionByName(admitted).where(has_whole_key() & ~is_swept), batch)
+    def take(self, rows: DataFrame, batch: Batch, span: Span) -> None:
+        since, until = span.first[0], span.last[0]
+        still_holds = F.col("swept_at").isNull() | (F.col("swept_at") > time_literal(since))
+        holders = holders_of(self._admitted, rows).where(still_holds).drop("swept_at")
+        self._admitted.append(admit_after(rows, holders, ["log_id"], until - since), batch)
+        self._admitted.compact()
 
     def read(self) -> DataFrame:
         return self._admitted.read().drop("timetolive")
 
 
-class DistinctPredictions(Monitor):
+class DistinctPredictions(AnyOrderMonitor):
     """Each distinct prediction once, however late a copy or an original comes.
 
     Copies share their fetch time, so a batch is checked only against the part of the output that it
@@ -68,7 +70,7 @@ class DistinctPredictions(Monitor):
         return self._table.read()
 
 
-class LatestPredictions(Monitor):
+class LatestPredictions(AnyOrderMonitor):
     """The prediction fetched last for each line, vehicle and station, in any order of delivery."""
 
     def __init__(self, spark: SparkSession, folder: str):

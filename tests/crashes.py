@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from kerbside.sources.batch_log import BatchLog
+from kerbside.sources.files import Folder
 from kerbside.sources.snapshots import SnapshotTable
 from kerbside.streaming.run import StreamRun
 
@@ -36,6 +37,16 @@ def after_write(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def at_rename(number: int) -> Iterator[None]:
+    """The job in the ``with`` block dies with its files written, just before its rename of that ``number``."""
+    renames, rename = count(1), Folder.rename
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
+        patch.setattr(Folder, "rename", lambda *arguments: crash() if next(renames) == number else rename(*arguments))
+        yield
+
+
 @contextmanager
 def after_batch() -> Iterator[None]:
     """The stream in the ``with`` block dies after all the writes of a batch, before Spark records it as done."""

@@ -4,13 +4,15 @@ import pytest
 
 from kerbside.cli import main
 from kerbside.learning.link_times import LinkTimes, labelled_runs
+from kerbside.model import TRACKED_LINES
 from kerbside.plans import boards_sql, monitors_sql
-from kerbside.sources.arrivals import arrivals_table
+from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
 from kerbside.sources.board_csv import read_board
 from kerbside.sources.capture import prediction_log
 from kerbside.streaming.alerts import DueAlerts
+from kerbside.streaming.ingest import unnamed_files
 from tests.compare import assert_matches_sql, values_of
-from tests.rows import as_json, at, message, prediction
+from tests.rows import as_json, at, message, prediction, stored
 
 
 @pytest.fixture
@@ -29,6 +31,7 @@ def test_from_landed_files_to_the_board(spark, kerbside, tmp_path):
         1: [as_json(prediction(vehicleid="Coming"), timeToStation=120)],
         2: [as_json(prediction(vehicleid="Gone", timetolive=at(-1))), as_json(prediction(vehicleid="x" * 51))],
         3: "<html>A made-up error page</html>",
+        "poll-17": [as_json(prediction(vehicleid="Misnamed"))],
     }
     (tmp_path / "landed/linename=25").mkdir(parents=True)
     for poll_id, answer in answers.items():
@@ -36,10 +39,11 @@ def test_from_landed_files_to_the_board(spark, kerbside, tmp_path):
     table = arrivals_table(spark, f"{tmp_path}/table")
 
     kerbside("publish --responses @landed --json-files --raw-log @raw --checkpoint @progress/publish --drain")
+    assert values_of(unnamed_files(spark, f"{tmp_path}/progress/publish/unnamed-files").read(), "linename") == ["25"]
     assert "Coming" in kerbside("peek --raw-log @raw")
     kerbside("clean --raw-log @raw --clean-log @clean --checkpoint @progress/clean --drain")
     kerbside("quarantine --raw-log @raw --quarantine @unusable --checkpoint @progress/quarantine --drain")
-    assert values_of(spark.read.parquet(f"{tmp_path}/unusable"), "reason") == ["failed_fetch"]
+    assert values_of(spark.read.parquet(f"{tmp_path}/unusable/*"), "reason") == ["failed_fetch"]
     kerbside("route --clean-log @clean --line-logs @lines --checkpoint @progress/route --drain")
     assert [path.name for path in tmp_path.glob("lines/topic=*")] == ["topic=line_25"]
     kerbside("record --clean-log @clean --history @prediction_log.parquet --checkpoint @progress/record --drain")
@@ -50,16 +54,27 @@ def test_from_landed_files_to_the_board(spark, kerbside, tmp_path):
     assert values_of(table.read(), "vehicleid") == ["Coming", "Gone"]
     kerbside("sweep --table @table --archive @archive --as-of 2024-10-25T13:00+01:00")
     assert values_of(table.read(), "vehicleid") == ["Coming"]
-    assert len(kerbside("unused --table @table").splitlines()) == 2
+    assert len(kerbside("unused --table @table --grace 0").splitlines()) == 2
     board = kerbside("board --table @table --as-of 2024-10-25T12:00")
     assert "Expected Arrival Time" in board and "Coming" in board
     assert "Coming" not in kerbside("board --table @table --as-of 2024-10-25T12:00 --horizon 2")
     assert "Coming" not in kerbside("board --table @table --as-of 2024-10-25T12:00 --lines 8 12")
 
+    kerbside("replay --quarantine @rejects --table @table --folder @outcomes")
+    assert values_of(table.read(), "vehicleid") == ["Coming", "x" * 50]
+
     kerbside("backfill --responses @landed --json-files --folder @backfill")
     assert len(list(tmp_path.glob("backfill/arrivals/data/*/poll_date=*"))) == 1
 
 
+def test_the_board_is_printed_whole_unless_rows_are_limited(spark, kerbside, tmp_path):
+    rows = [prediction(linename=line, vehicleid=f"bus-{line}-{n:02}") for line in TRACKED_LINES for n in range(70)]
+    seed(arrivals_table(spark, f"{tmp_path}/table"), rows_from_stored(stored(spark, rows)))
+    board = kerbside("board --table @table --as-of 2024-10-25T12:00")
+    assert all(board.count(row["vehicleid"]) == 1 for row in rows)
+    assert kerbside("board --table @table --as-of 2024-10-25T12:00 --rows 5").count("bus-") == 5
+
+
 def test_the_whole_feed_in_one_command(spark, kerbside, awkward_capture, tmp_path):
     raw_log = f"{awkward_capture}/raw_messages.parquet"
     kerbside(f"feed --raw-log {raw_log} --folder @feed --as-of 2024-10-27T01:05 --out @csv")

@@ -26,8 +26,10 @@ from tests import awkward
         network.fewest_rides,
         network.network_components,
         network.route_stop_order,
+        service.daily_line_report,
         service.slow_runs,
         store.archive_expired,
+        store.replay_rejects,
         store.upsert_freshest,
     ],
 )

@@ -2,19 +2,23 @@
 
 import pytest
 
+from kerbside.feed.validation import decode
 from kerbside.jobs import periodic
 from kerbside.jobs.backfill import Backfill
+from kerbside.jobs.daily_report import DailyReport
 from kerbside.jobs.maintenance import archive_expired, freshest_per_key, merge_freshest, read_archive, sweep
+from kerbside.jobs.recovery import replay_outcomes, replay_rejects
 from kerbside.model import PREDICTION_COLUMNS
 from kerbside.plans import ingest_sql, store_sql
 from kerbside.plans.moments import NOON
 from kerbside.sources.arrivals import arrivals_table, rows_from_stored, seed
+from kerbside.sources.batch_log import Batch
 from kerbside.sources.capture import clean_messages, poll_responses, stored_arrivals
 from kerbside.sources.snapshots import SnapshotTable
-from kerbside.streaming.store import reject_log
+from kerbside.streaming.store import reject_log, store_batch
 from tests import crashes
-from tests.compare import assert_matches_sql, values_of
-from tests.rows import at, prediction, stored
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
+from tests.rows import as_json, at, history, messages, prediction, stored
 
 
 @pytest.fixture
@@ -37,6 +41,11 @@ def test_a_second_sweep_writes_nothing(table):
 
 def test_an_interrupted_archive_run_loses_and_repeats_nothing(spark, table, tmp_path, monkeypatch):
     archive = f"{tmp_path}/archive"
+    for published in (0, 1):
+        with crashes.at_rename(published + 1):
+            archive_expired(table, archive, NOON)
+        assert read_archive(spark, archive).count() == published
+    assert list(tmp_path.glob("archive/_draft-*/*/*.parquet"))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=crashes.MESSAGE):
         patch.setattr("kerbside.sources.files.Folder.write_once", crashes.crash)
         archive_expired(table, archive, NOON)
@@ -59,6 +68,46 @@ def test_merging_in_overlapping_portions_gives_the_same_table(spark, awkward_cap
     assert_matches_sql(quarantine.read().select("msg_offset"), awkward_capture, rejected)
 
 
+def test_an_interrupted_or_repeated_replay_inserts_nothing_twice(spark, tmp_path):
+    table, quarantine = arrivals_table(spark, f"{tmp_path}/arrivals"), reject_log(spark, f"{tmp_path}/rejects")
+    outcomes, too_long = replay_outcomes(spark, f"{tmp_path}/outcomes"), "x" * 151
+    offered = [
+        as_json(prediction(towards=too_long)),
+        as_json(prediction(vehicleid="v" * 50 + "1")),
+        as_json(prediction(vehicleid="v" * 50 + "2")),
+        as_json(prediction(vehicleid=None, towards=too_long)),
+        as_json(prediction(towards=too_long), timeToStation="due"),
+        as_json(prediction()),
+    ]
+    store_batch(decode(messages(spark, offered)), Batch("store", 0), table, quarantine)
+    with crashes.after_write(1):
+        replay_rejects(quarantine, table, outcomes)
+    for _ in range(2):
+        replay_rejects(quarantine, table, outcomes)
+        assert values_of(table.read(), "source_id") == [1, 3, 5]
+        judged = [outcome for (outcome,) in rows_of(outcomes.read().orderBy("msg_offset").select("outcome"))]
+        assert judged == ["duplicate", "inserted", "duplicate", "inserted", "unrepairable"]
+    assert quarantine.read().count() == 5
+
+
+def test_a_late_row_revises_and_removes_rows_of_the_daily_report(spark, tmp_path):
+    def seen(vehicle: str, fetched: int, expected: int, days_late: int = 0) -> dict:
+        times = {"timestamp_fetch": at(11 * 3600 + fetched), "expectedarrival": at(11 * 3600 + expected)}
+        return prediction(vehicleid=vehicle, arrived_at=at(86_400 * days_late), **times)
+
+    # Times count from local midnight. The late row joins the first two visits into one that ends on the next day.
+    log = history(spark, [seen("A", -200, 220), seen("A", 200, 230), seen("B", 800, 830), seen("A", 0, 200, 1)])
+    report, friday, saturday = DailyReport(spark, str(tmp_path)), NOON.date(), at(86_400).date()
+    report.load(log, friday)
+    expected = [("25", friday, 1, 1, 0, 0, 0, None, None), ("25", saturday, 2, 2, 2, 0, 2, 300.0, 0.0)]
+    assert_same_rows(rows_of(report.table.read()), expected)
+    with crashes.after_write(2):
+        report.load(log, saturday)
+    for day in (friday, saturday):
+        report.load(log, day)
+        assert rows_of(report.table.read()) == [("25", saturday, 2, 2, 2, 0, 2, 300.0, 10.0)]
+
+
 def test_a_backfill_replaces_the_one_before(spark, awkward_capture, tmp_path):
     backfill, responses = Backfill(spark, str(tmp_path)), poll_responses(spark, awkward_capture).read()
     backfill.run(responses.where("poll_id > 100"))

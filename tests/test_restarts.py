@@ -131,14 +131,19 @@ def test_cleaning_keeps_the_start_of_its_first_run(spark, awkward_capture, tmp_p
     assert_matches_sql(cleaned, awkward_capture, ingest_sql.CLEAN_FROM_LATEST)
 
 
-def test_routing(spark, awkward_capture, tmp_path):
+def test_routing_repeats_nothing_in_any_lines_own_log(spark, awkward_capture, tmp_path):
     line_logs = ParquetLog(spark, f"{tmp_path}/lines", f"{MESSAGE_SCHEMA}, topic string")
     clean_log, run = captured.clean_messages(spark, str(tmp_path)), StreamRun.draining(str(tmp_path))
-    run_in_parts(lambda: start_routing(clean_log, line_logs, run).awaitTermination(), tmp_path, "clean_messages")
+    for rows, crash in zip(awkward.portions("clean_messages"), (1, 3, None), strict=True):
+        land(Path(clean_log.path), rows, awkward.SCHEMAS["clean_messages"])
+        with crashes.at_rename(crash) if crash else crashes.after_batch():
+            start_routing(clean_log, line_logs, run).awaitTermination()
+        start_routing(clean_log, line_logs, run).awaitTermination()
     routed = line_logs.read().select("msg_offset", "topic", utf8_text("payload").alias("payload_text"))
     assert_matches_sql(routed, awkward_capture, ingest_sql.STREAM_ROUTE_BY_LINE)
-    own_log = ParquetLog(spark, f"{tmp_path}/lines/topic=line_8")
-    assert own_log.read().count() == routed.where("topic = 'line_8'").count() > 0
+    for topic in ("line_25", "line_8", "other", "unreadable"):
+        own_log = ParquetLog(spark, f"{tmp_path}/lines/topic={topic}")
+        assert own_log.read().count() == routed.where(F.col("topic") == topic).count() > 0
 
 
 def test_recording(spark, awkward_capture, tmp_path):
@@ -147,8 +152,7 @@ def test_recording(spark, awkward_capture, tmp_path):
     run_roughly(lambda: start_recording(clean_log, history, run).awaitTermination(), tmp_path, "clean_messages")
     recorded = rows_of(captured.prediction_log(spark, str(tmp_path)).read().orderBy("log_id"))
     expected = sql_rows(awkward_capture, f"{ingest_sql.RECORD_HISTORY} ORDER BY log_id")
-    assert [row[1:] for row in recorded] == [row[1:] for row in expected]
-    assert len({row[0] for row in recorded}) == len(recorded)
+    assert recorded == expected
 
 
 def test_storing(spark, awkward_capture, tmp_path):
@@ -166,6 +170,21 @@ def test_storing(spark, awkward_capture, tmp_path):
     assert_matches_sql(faults, awkward_capture, store_sql.STORE_REJECTS)
 
 
+def test_storing_keeps_the_start_of_its_first_run(spark, awkward_capture, tmp_path):
+    table, quarantine = arrivals_table(spark, f"{tmp_path}/arrivals"), reject_log(spark, f"{tmp_path}/rejects")
+    clean_log, run = captured.clean_messages(spark, str(tmp_path)), StreamRun.draining(str(tmp_path))
+    starts = iter([COPIED_AT, None, NOON + timedelta(days=999)])
+
+    def job() -> None:
+        start_storing(clean_log, table, quarantine, run, next(starts)).awaitTermination()
+
+    seed(table, rows_from_stored(captured.stored_arrivals(spark, awkward_capture).read()))
+    run_in_parts(job, tmp_path, "clean_messages")
+    rows = table.read().select("origin", "source_id", *PREDICTION_COLUMNS)
+    assert_matches_sql(rows, awkward_capture, store_sql.STORE_FROM_LATEST)
+    assert values_of(quarantine.read(), "arrived_at")[0] >= COPIED_AT
+
+
 def test_the_whole_feed_resumes_with_the_same_table(spark, awkward_capture, tmp_path):
     rough = FeedToBoard(spark, captured.raw_messages(spark, str(tmp_path)), f"{tmp_path}/rough")
     run_roughly(lambda: rough.board_at(COPIED_AT), tmp_path, "raw_messages")

@@ -12,7 +12,7 @@ from kerbside.feed.cleaning import clean, to_clean_messages, unusable_messages
 from kerbside.feed.validation import accepted, decode
 from kerbside.operators.salting import salted_join
 from kerbside.plans import boards, store
-from kerbside.session import lookup_side, scratch_folder
+from kerbside.session import configured, lookup_side, scratch_folder
 from kerbside.sources.capture import clean_messages, raw_messages
 from tests.compare import values_of
 
@@ -30,11 +30,8 @@ def plan_of(capsys):
 def as_if_large(spark) -> Iterator[None]:
     """No table is small enough for Spark to broadcast it or to merge its partitions."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 def operators(plan: str) -> list[str]:
@@ -59,7 +56,8 @@ def test_payloads_are_parsed_once_in_the_jvm_and_without_a_shuffle(spark, captur
     with_keys = [rows.where(has_whole_key()) for rows in (clean(raw), accepted(decode(cleaned)))]
     for rows in (to_clean_messages(clean(raw)), unusable_messages(raw), *with_keys):
         plan = plan_of(rows)
-        assert plan.count("from_json(") == 1
+        # One parse, and the two of the fallback that only a payload which fails it reaches.
+        assert plan.count("from_json(") == 1 + 2 * plan.count("zip_with(") == 3
         assert not any("Exchange" in name or "Python" in name for name in operators(plan))
 
 

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import DataFrame
@@ -87,7 +88,16 @@ def test_compaction_joins_folders_and_frees_only_those_of_the_same_run(spark, ta
         table.compact()
     assert values_of(table.read(), "id") == [1, 2, 3]
     assert len(table.snapshot().folders) == 1
-    assert table.unused_folders() == [str(of_earlier_run)]
+    assert table.replaced_folders(0) == [f"{of_earlier_run}/day=2024-01-01"]
+
+
+def test_only_folders_replaced_before_the_grace_time_are_listed_for_deletion(spark, table, tmp_path):
+    table.append(on_days(spark, {1: 1, 2: 1, 3: 2}))
+    (swept,) = tmp_path.glob("data/*/day=2024-01-01")
+    table.rewrite(lambda rows: rows.where("id = 2"), ["2024-01-01"])
+    land(tmp_path / "data/0-being-written/day=2024-01-01", [], LAYOUT.schema)
+    assert (table.replaced_folders(3600), table.replaced_folders(0)) == ([], [str(swept)])
+    assert not any(str(swept) in file for file in table.read().inputFiles())
 
 
 def test_compaction_leaves_joined_folders_alone_until_there_are_many(spark, table, monkeypatch):
@@ -107,10 +117,11 @@ def test_partition_folders_supply_their_column(spark, tmp_path):
 
 
 def test_landed_json_files_are_read_as_poll_responses(spark, tmp_path):
-    bodies = {(1, "025"): '[\n{"vehicleId": "V1"}\n]', (2, "N9"): "null"}
+    bodies = {(1, "025"): '[\n{"vehicleId": "V1"}\n]', (2, " é/+%"): "null", (-3, ""): "[]", (None, "N9"): "[]"}
     for (poll_id, line), body in bodies.items():
-        Path(f"{tmp_path}/linename={line}").mkdir()
-        Path(f"{tmp_path}/linename={line}/{poll_id}.json").write_text(body)
+        folder = Path(f"{tmp_path}/linename={quote(line, safe='+')}")
+        folder.mkdir()
+        (folder / f"{poll_id}.json").write_text(body)
     responses = PayloadFiles(spark, str(tmp_path)).read().select("poll_id", "linename", "response_body")
     assert_same_rows(rows_of(responses), [(*key, body) for key, body in bodies.items()])
 
@@ -133,7 +144,7 @@ def test_kafka_records_become_messages_and_back(spark):
     taken_at = datetime(2025, 3, 30, 1, 30)
     records = [(partition, 5, taken_at.replace(tzinfo=UTC), b"[]") for partition in (0, 1)]
     log = from_kafka_records(frame(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
-    assert len(set(values_of(log, "msg_offset"))) == 2
+    assert rows_of(log.select("log_partition", "msg_offset")) == [(0, 5), (1, 5)]
     assert values_of(log, "arrived_at") == [taken_at] * 2
     assert rows_of(to_kafka_records(log, "clean")) == [("clean", b"[]")] * 2
     routed = log.selectExpr("payload", "'line_8' AS topic")
