@@ -29,18 +29,20 @@ from pyspark.sql import functions as F
 from kerbside.llm.gram_order import GramOrder, gram_order
 from kerbside.llm.links import LINKS_SCHEMA, summarise_links, with_components
 from kerbside.llm.set_trie import similar_pairs
-from kerbside.llm.tasks import Batches, map_groups, map_partitions, text_slices
+from kerbside.llm.tasks import Batches, map_groups_in_turn, map_partitions, text_slices
 from kerbside.llm.words import Words, spread
-from kerbside.session import checkpointed, lookup_side
+from kerbside.session import checkpointed, lookup_side, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(80, 100)
 
 # This part of the overlap that a link needs must show in the leading shingles of both sets.
 WITNESS_SHARE = Fraction(1, 16)
-# A block holds about this many shingles, with each set counted as ``SET_WEIGHT`` more than it has.
-BLOCK_WEIGHT = 500_000
+# A block holds at most about this many shingles, with each set counted as ``SET_WEIGHT`` more than it has.
+BLOCK_WEIGHT = 1_000_000
 SET_WEIGHT = 1_000
+# A crowd is cut further, down to blocks of this many sets, until every task gets a pair of its blocks.
+MIN_BLOCK_SETS = 128
 
 _SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, digest binary, rare array<bigint>, spare int, anchors array<bigint>"
@@ -70,7 +72,8 @@ def jaccard_join(docs: DataFrame, threshold: Fraction | float = THRESHOLD, words
     texts = docs.join(lookup_side(candidates.select(F.col("first_id").alias("doc_id"))), "doc_id", "semi")
     whole = map_partitions(texts, sets.whole, "digest binary, shingles binary").dropDuplicates(["digest"])
     tiles = whole.join(_routes(candidates), "digest").select("node", "copies", "anchors", "shingles", F.inline("tiles"))
-    links = map_groups(tiles, ["anchor", "low", "high"], partial(_join_tile, threshold=threshold), LINKS_SCHEMA)
+    turn, join_tile = F.expr("hash(anchor) + high * (high + 1) div 2 + low"), partial(_join_tile, threshold=threshold)
+    links = map_groups_in_turn(tiles, ["anchor", "low", "high"], turn, join_tile, LINKS_SCHEMA)
     return with_components(signatures.select("doc_id", "n_shingles", "digest"), "doc_id", classes, links)
 
 
@@ -161,10 +164,10 @@ def _classes(signatures: DataFrame) -> DataFrame:
 def _routes(candidates: DataFrame) -> DataFrame:
     """The ``tiles`` that each set goes to: at each of its anchors, every pair of blocks that includes its own."""
     members = candidates.withColumn("anchor", F.explode("anchors"))
-    crowds = members.groupBy("anchor").agg(
-        F.count("*").alias("sets"), F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).alias("blocks")
-    )
-    crowds = crowds.where(F.col("sets") > 1).select("anchor", F.least("sets", "blocks").alias("blocks"))
+    sets, for_all_tasks = F.count("*"), math.isqrt(2 * shuffle_partitions(candidates.sparkSession))
+    to_fit = F.least(sets, F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT))
+    to_spread = F.least(F.ceil(sets / MIN_BLOCK_SETS), F.lit(for_all_tasks))
+    crowds = members.groupBy("anchor").agg(F.when(sets > 1, F.greatest(to_fit, to_spread)).alias("blocks")).dropna()
     block = F.pmod(F.xxhash64("digest"), "blocks")
     tiles = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),

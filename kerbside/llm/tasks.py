@@ -9,12 +9,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.session import shared_folder
+from kerbside.session import shared_folder, shuffle_partitions
 from kerbside.sources.files import Folder
 
 # The text that a task works on at once. A longer text is a slice of its own.
@@ -75,6 +75,16 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: s
     return rows.groupBy(*keys).applyInArrow(_on_executors(rows.sparkSession, compute, schema), schema)
 
 
+def map_groups_in_turn(rows: DataFrame, keys: Sequence[str], turn: Column, compute: Compute, schema: str) -> DataFrame:
+    """Like :func:`map_groups`, but the groups are dealt round the tasks by the number ``turn``.
+
+    A hash would give some tasks several large groups and others none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+    return map_groups(dealt, ["task", *keys], compute, schema)
+
+
 def add_from_texts(
     docs: DataFrame, compute: Callable[..., Sequence], schema: str, columns: Sequence[str] = ("text",)
 ) -> DataFrame:
