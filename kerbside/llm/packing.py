@@ -138,8 +138,8 @@ class _Packer:
     def _pieces(self, batches: Batches) -> Iterator[_Piece]:
         encode, end = _encoder(self.tokenizer.value), _as_bytes([self.end_id])
         for rows, texts in text_slices(batches):
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), texts, strict=True):
-                ids = encode(text) + end
+            for doc_id, tokens in zip(rows["doc_id"].to_pylist(), encode(texts), strict=True):
+                ids = tokens + end
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, self.length):
                     length = min(self.length, total - start)
@@ -174,9 +174,10 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 to packed ids. Where the tokenizer allows it, each distinct word is encoded only once."""
+def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+    """From texts in UTF-8 to packed ids. Where the tokenizer allows it, each distinct word is encoded only once."""
     tokenizer = load_tokenizer(definition)
+    model = tokenizer.model
 
     def encode(text: str) -> bytes:
         return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
@@ -186,6 +187,5 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
         return _as_bytes([token.id for token in model.tokenize(word)]) if is_plain else encode(word)
 
     if not works_word_by_word(tokenizer):
-        return lambda text: encode(text.decode(errors="replace"))
-    model, known = tokenizer.model, WordCache(encode_word)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
+        return lambda texts: [encode(text.decode(errors="replace")) for text in texts]
+    return WordCache(encode_word).joined

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 1_000_000
 
 _CLOSING_PUNCTUATION = b".,;:!?"
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,6 +59,14 @@ class WordCache(dict[bytes, bytes]):
         super().__init__()
         self._compute = compute
 
+    def joined(self, texts: list[bytes], for_space: bytes = b"") -> list[bytes]:
+        """For each text the results of its words, with ``for_space`` in place of each ASCII white space character."""
+        words = pc.split_pattern(pa.array([text.translate(_TO_SPACES) for text in texts], pa.large_binary()), " ")
+        coded = words.flatten().dictionary_encode()
+        results = pa.array([self[word] for word in coded.dictionary.to_numpy(False)], pa.large_binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, results.take(coded.indices))
+        return pc.binary_join(by_text, pa.scalar(for_space, pa.large_binary())).to_pylist()
+
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_CLOSING_PUNCTUATION)
         if len(stem) < len(word) and stem[-1:].isalpha():
