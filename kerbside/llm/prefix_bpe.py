@@ -8,7 +8,9 @@ needs this twice per position: for a word that goes on, and for a word that stop
 
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import accumulate, pairwise
+from sys import intern
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,9 +20,11 @@ from kerbside.llm.tokens import WordCache
 # Text that normalising rewrites, such as detached accents, is counted prefix by prefix up to this many characters.
 MAX_REWRITTEN_CHARS = 512
 
-_CACHED_PAIRS = 400_000
-_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-_NO_STEP = bytes(array("i", [0]))
+# Words that start with the same few symbols share that part of their tables.
+_STEM_SYMBOLS, _CACHED_STEMS, _CACHED_PAIRS = 6, 50_000, 250_000
+
+# The last token and the number of tokens of a prefix if its word goes on, and the number if the word stops there.
+_Prefix = tuple[str, int, int]
 
 
 class PrefixCounter:
@@ -30,47 +34,47 @@ class PrefixCounter:
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._specials = {id_: token.content for id_, token in tokenizer.get_added_tokens_decoder().items()}
-        word_end, vocabulary = self._model.end_of_word_suffix, tokenizer.get_vocab(with_added_tokens=False)
-        self._inner = {token: id_ for token, id_ in vocabulary.items() if not token.endswith(word_end)}
-        self._final = {token.removesuffix(word_end): vocabulary[token] for token in vocabulary.keys() - self._inner}
-        self._longest = max(map(len, vocabulary))
-        self._may_follow: dict[int, bool] = {}
+        self._word_end, vocabulary = self._model.end_of_word_suffix, tokenizer.get_vocab(with_added_tokens=False)
+        self._inner = {token for token in vocabulary if not token.endswith(self._word_end)}
+        self._final = {token.removesuffix(self._word_end) for token in vocabulary.keys() - self._inner}
+        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._stem_table = lru_cache(_CACHED_STEMS)(self._table)
         self._known = WordCache(lambda word: _steps(self._word_counts(word)))
 
-    def counts(self, text: bytes) -> np.ndarray:
-        """The tokens of the first 0, 1, 2, ... code points of ``text``, up to all of them."""
-        steps = _NO_STEP.join(map(self._known.__getitem__, [b"", *text.translate(_TO_SPACES).split(b" ")]))
-        return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)
+    def counts(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text, the tokens of its first 0, 1, 2, ... code points, up to all of them."""
+        steps = self._known.joined([b" " + text for text in texts], for_space=_steps([0]))
+        return [np.cumsum(np.frombuffer(own, np.int32), dtype=np.int32) for own in steps]
+
+    def _table(self, symbols: str) -> list[_Prefix]:
+        """One entry for each prefix of a piece, from the empty one on. A piece has one symbol per byte."""
+        table = list(self._stem_table(symbols[:_STEM_SYMBOLS])) if len(symbols) > _STEM_SYMBOLS else [("", 0, 0)]
+        for end in range(len(table), len(symbols) + 1):
+            going_on, stopping = self._last_starts(symbols, end, table)
+            table.append((intern(symbols[going_on:end]), table[going_on][1] + 1, table[stopping][1] + 1))
+        return table
+
+    def _last_starts(self, symbols: str, end: int, table: list[_Prefix]) -> tuple[int, int]:
+        """Where the last token of ``symbols[:end]`` starts if the word goes on, and where if it stops."""
+        going_on = stopping = None
+        for start in range(end - 1, -1, -1):
+            token, before = symbols[start:end], table[start][0]
+            if going_on is None and token in self._inner and self._may_follow(before, token, False):
+                going_on = start
+            if stopping is None and token in self._final and self._may_follow(before, token, True):
+                stopping = start
+            if going_on is not None and stopping is not None:
+                return going_on, stopping
+        raise ValueError("The tokenizer has no token for some byte.")
+
+    def _stay_apart(self, before: str, token: str, stops: bool) -> bool:
+        """Whether two tokens are their own encoding. ``before`` is empty at the start of a piece."""
+        # The model drops a raw blank, which is no symbol, and so leaves the word open.
+        merged = self._model.tokenize(before + token + " " * (not stops))
+        return [part.value for part in merged] == [*filter(None, [before]), token + self._word_end * stops]
 
     def _piece_counts(self, symbols: str) -> list[int]:
-        """The tokens of each non-empty prefix of one piece, given as one symbol per byte."""
-        last_tokens, open_counts, counts = [""], [0], []
-        for end in range(1, len(symbols) + 1):
-            counts.append(open_counts[self._last_start(symbols, end, last_tokens, self._final)] + 1)
-            if end < len(symbols):
-                start = self._last_start(symbols, end, last_tokens, self._inner)
-                last_tokens.append(symbols[start:end])
-                open_counts.append(open_counts[start] + 1)
-        return counts
-
-    def _last_start(self, symbols: str, end: int, last_tokens: list[str], tokens: dict[str, int]) -> int:
-        """Where the last token of ``symbols[:end]`` starts, if it is one of ``tokens``."""
-        for start in range(end - 1, max(end - self._longest, 0) - 1, -1):
-            token = tokens.get(symbols[start:end])
-            if token is None:
-                continue
-            before = last_tokens[start]
-            pair = self._inner.get(before, -1) << 32 | token
-            verdict = self._may_follow.get(pair)
-            if verdict is None:
-                if len(self._may_follow) >= _CACHED_PAIRS:
-                    self._may_follow.clear()
-                # The model drops a raw blank, which is no symbol, and so leaves the word open.
-                merged = self._model.tokenize(before + symbols[start:end] + " " * (tokens is self._inner))
-                verdict = self._may_follow[pair] = merged[-1].id == token and len(merged) == 1 + bool(before)
-            if verdict:
-                return start
-        raise ValueError("The tokenizer has no token for some byte.")
+        return [count for _, _, count in self._table(symbols)[1:]]
 
     def _word_counts(self, word: str) -> list[int]:
         """The tokens of each non-empty prefix of a text without ASCII white space."""

@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         raise ValueError("Prefix counts need a BPE with word ends that drops white space and ignores case.")
 
     def count(texts: list[bytes]) -> Sequence:
-        counts = list(map(_counter(tokenizer.value).counts, texts))
+        counts = _counter(tokenizer.value).counts(texts)
         return [int(row[-1]) for row in counts], as_lists(np.concatenate(counts), [len(row) for row in counts])
 
     return add_from_texts(docs, count, "n_tokens bigint, prefix_tokens array<int>")

@@ -39,13 +39,14 @@ def test_every_prefix_is_counted_as_the_tokenizer_does_even_with_a_tiny_cache(mo
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
     random, counter = Random(0), PrefixCounter(tokenizer())
     broken = ["".join(random.choices(FRAGMENTS, k=random.randrange(8))) for _ in range(4000)]
-    for text in (prose(random, 120), "a" * 70 + "ab" * 40, "internationalisation's Über-größe", *broken):
-        assert counter.counts(text.encode()).tolist() == by_encoding(text), ascii(text)
+    texts = [prose(random, 120), "a" * 70 + "ab" * 40, "internationalisation's Über-größe", *broken]
+    for text, counts in zip(texts, counter.counts([text.encode() for text in texts]), strict=True):
+        assert counts.tolist() == by_encoding(text), ascii(text)
 
 
 def test_a_long_run_of_detached_accents_is_counted_as_a_whole():
     run = "é" * MAX_REWRITTEN_CHARS
-    counts = PrefixCounter(tokenizer()).counts(f"a {run} b".encode()).tolist()
+    counts = PrefixCounter(tokenizer()).counts([f"a {run} b".encode()])[0].tolist()
     assert counts == [0, 1, 1, *[1 + encoded_length(run)] * (len(run) + 1), 2 + encoded_length(run)]
 
 
