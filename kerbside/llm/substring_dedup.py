@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.llm.gram_order import GramOrder, gram_order
-from kerbside.llm.tasks import Batches, bounded_spans, map_groups, map_partitions, text_slices
+from kerbside.llm.tasks import Batches, bounded_spans, map_groups_in_turn, map_partitions, text_slices
 from kerbside.llm.words import HashIndex, Words, repeated_values
 from kerbside.session import lookup_side, shuffle_partitions
 
@@ -102,7 +102,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     order = gram_order(docs, partial(_grams, length=min(MINIMISER_WORDS, window)))
     counter = _WindowCounter(order, _packing_dictionary(docs, rows), window, buckets)
     runs = map_partitions(docs, counter.send, f"bucket bigint, string binary, {_PLACE_SCHEMA}")
-    return _merged_spans(map_groups(runs, ["bucket"], counter.receive, _PLACE_SCHEMA), window)
+    return _merged_spans(map_groups_in_turn(runs, ["bucket"], F.col("bucket"), counter.receive, _PLACE_SCHEMA), window)
 
 
 def _document_key() -> tuple[Column, Column]:

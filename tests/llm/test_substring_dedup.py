@@ -59,13 +59,13 @@ def test_windows_whose_hashes_collide_are_told_apart(monkeypatch):
 
 
 def test_a_passage_in_every_document_crowds_no_bucket(spark, monkeypatch):
-    sent, map_groups = [], substring_dedup.map_groups
+    sent, map_groups = [], substring_dedup.map_groups_in_turn
 
     def recording(runs, *arguments):
         sent.extend(rows_of(runs.select("bucket")))
         return map_groups(runs, *arguments)
 
-    monkeypatch.setattr(substring_dedup, "map_groups", recording)
+    monkeypatch.setattr(substring_dedup, "map_groups_in_turn", recording)
     random = Random(2)
     common = prose(random, 50)
     substring_dedup.repeated_spans(documents(spark, [f"{prose(random, 20)} {common}" for _ in range(1500)]))
