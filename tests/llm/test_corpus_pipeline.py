@@ -44,7 +44,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         if row.doc_id is not None:
             assert row.text == (texts[row.doc_id] and texts[row.doc_id].replace(passage, "").strip())
             assert row[3:] == (len(row.text or ""), "x", "y", "z")
-    assert set(mixed) < set(cut) and 0.38 < sum(row.source == "hot" for row in results[3]) / len(mixed) < 0.47
+    # Of 56 blocks the hot source has 28, and by square roots it is due 24 of four documents each.
+    before, after = (Counter(row.source for row in result) for result in results[2:4])
+    assert set(mixed) < set(cut) and after == {**before, "hot": 24 * 4}
     assert set(packed) == set(mixed)
 
 
