@@ -1,7 +1,7 @@
 """How much later than predicted a vehicle will come, as a best guess and as a range.
 
-Errors grow with the countdown, so the model learns seconds of error per minute shown. Besides line and
-hour it looks at how fast predictions have been slipping, which carries over to traffic it has never seen.
+Errors grow with the countdown, so the model learns seconds of error per minute shown. Besides the
+line it looks at how fast predictions have been slipping, which carries over to traffic it has never seen.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics.visits import VISIT_GAP_SECONDS, visit_slots, with_visit
 from kerbside.functions.clock import exact_seconds, seconds, seconds_between
 from kerbside.learning.effects import EffectsModel, robust_mean
-from kerbside.learning.features import band, is_timetabled, local_hour
+from kerbside.learning.features import band, is_timetabled
 from kerbside.operators.quantiles import distributions, quantile
 from kerbside.session import checkpointed, lookup_side
 
@@ -49,7 +49,6 @@ def describe_predictions(log: DataFrame, only: DataFrame | None = None) -> DataF
         band(F.when(followed >= MIN_FOLLOWED_SECONDS, own_slip * SLIP_BANDS), -4, 8).alias("own_slip"),
         band(followed / 120, 0, 2).alias("followed_for"),
         "line_slip",
-        local_hour("timestamp_fetch").alias("hour"),
         "error_seconds",
         F.col("closing.timestamp_fetch").alias("settled_at"),
     )
@@ -82,7 +81,6 @@ class Correction(EffectsModel):
         ("timetabled", "own_slip", "followed_for"),
         ("timetabled", "line_slip"),
         ("timetabled", "linename"),
-        ("timetabled", "hour"),
     )
 
     @staticmethod

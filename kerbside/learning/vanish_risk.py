@@ -52,7 +52,6 @@ class VanishRisk(EffectsModel):
         ("timetabled",),
         ("timetabled", "vehicle_style", "station_style"),
         ("timetabled", "minutes"),
-        ("linename",),
     )
 
     @staticmethod
