@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut: into full sequences and one rest. The rests and the shorter
 documents are gathered in pools and placed, longest first, each into the open sequence that it fills best.
 A pool is a bounded stretch of one partition, so nothing is shuffled and the input's order, such as a mix of
-sources, holds to within a pool.
+sources, holds to within a pool. Since the sequences follow that order, write them before shuffling them.
 """
 
 from __future__ import annotations

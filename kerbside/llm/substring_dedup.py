@@ -101,7 +101,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     buckets = max(math.ceil((size or 0) / BUCKET_BYTES), 2 * shuffle_partitions(docs.sparkSession))
     order = gram_order(docs, partial(_grams, length=min(MINIMISER_WORDS, window)))
     counter = _WindowCounter(order, _packing_dictionary(docs, rows), window, buckets)
-    runs = map_partitions(docs, counter.send, f"bucket bigint, string binary, {_PLACE_SCHEMA}")
+    # What a task merges depends on the order of its rows, and a task that is run again must send the same.
+    in_order = docs.sortWithinPartitions("text_hash", "doc_id")
+    runs = map_partitions(in_order, counter.send, f"bucket bigint, string binary, {_PLACE_SCHEMA}")
     return _merged_spans(map_groups_in_turn(runs, ["bucket"], F.col("bucket"), counter.receive, _PLACE_SCHEMA), window)
 
 
@@ -143,7 +145,8 @@ class _WindowCounter:
         for rows, texts in text_slices(batches):
             distinct, repeated = _merge_equal(self._runs(rows, texts))
             # What is known already passes through buckets that have nothing to do with its words.
-            runs = distinct + [run._replace(bucket=hash(run[2:]) % self.buckets, string=None) for run in repeated]
+            dealt = enumerate(repeated, rows["text_hash"][0].as_py() + (rows["doc_id"][0].as_py() or 0))
+            runs = distinct + [_Run(turn % self.buckets, None, *run[2:]) for turn, run in dealt]
             if runs:
                 buckets, strings, *places = zip(*runs, strict=True)
                 yield buckets, [string and pack(string) for string in strings], *places
