@@ -38,8 +38,8 @@ MINIMISER_WORDS = 5
 BUCKET_BYTES = 3 * 1024 * 1024
 # Longer runs are cut, which turns a text that keeps repeating itself into equal strings.
 MAX_RUN_WINDOWS = 64
-# Strings are packed with a compression dictionary made from about so many excerpts. No result depends on it.
-DICTIONARY_EXCERPTS, EXCERPT_CHARS, DICTIONARY_BYTES = 4_000, 400, 64 * 1024
+# Strings are packed with a compression dictionary made from at most so many excerpts. No result depends on it.
+DICTIONARY_EXCERPTS, EXCERPT_BYTES, DICTIONARY_BYTES = 4_000, 400, 64 * 1024
 
 _WINDOWS_AT_ONCE = 100_000
 _FORMAT = zstandard.FORMAT_ZSTD1_MAGICLESS
@@ -97,10 +97,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     docs = docs.withColumn("text", F.col("text").cast("string")).select(*_document_key(), "text")
-    rows, size = docs.agg(F.count("text"), F.sum(F.octet_length("text"))).first()
-    buckets = max(math.ceil((size or 0) / BUCKET_BYTES), 2 * shuffle_partitions(docs.sparkSession))
+    size, dictionary = _size_and_dictionary(docs)
+    buckets = max(math.ceil(size / BUCKET_BYTES), 2 * shuffle_partitions(docs.sparkSession))
     order = gram_order(docs, partial(_grams, length=min(MINIMISER_WORDS, window)))
-    counter = _WindowCounter(order, _packing_dictionary(docs, rows), window, buckets)
+    counter = _WindowCounter(order, dictionary, window, buckets)
     # What a task merges depends on the order of its rows, and a task that is run again must send the same.
     in_order = docs.sortWithinPartitions("text_hash", "doc_id")
     runs = map_partitions(in_order, counter.send, f"bucket bigint, string binary, {_PLACE_SCHEMA}")
@@ -117,15 +117,21 @@ def _grams(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     return words.run_hashes(firsts, length), counts
 
 
-def _packing_dictionary(docs: DataFrame, rows: int) -> bytes:
-    """A Zstandard dictionary for short strings like those of ``docs``; empty if they are too few to make one."""
-    chosen = docs.sample(min(1.0, DICTIONARY_EXCERPTS / max(rows, 1)), seed=0)
-    excerpts = chosen.select(F.substring("text", 1, EXCERPT_CHARS).cast("binary").alias("text")).dropna().collect()
+def _size_and_dictionary(docs: DataFrame) -> tuple[int, bytes]:
+    """The bytes of all texts, and a Zstandard dictionary for short strings like them; empty if they are too few."""
+    excerpt = F.substring(F.col("text").cast("binary"), 1, EXCERPT_BYTES)
+    lots = (
+        docs.dropna(subset=["text"])
+        .select("text_hash", F.octet_length("text").alias("size"), excerpt.alias("excerpt"))
+        .groupBy(F.pmod("text_hash", F.lit(DICTIONARY_EXCERPTS)))
+        .agg(F.sum("size").alias("size"), F.min_by("excerpt", "text_hash").alias("excerpt"))
+        .collect()
+    )
+    size, excerpts = sum(lot.size for lot in lots), [b" ".join(lot.excerpt.split()) for lot in lots]
     try:
-        spaced = sorted(b" ".join(text.split()) for (text,) in excerpts)
-        return zstandard.train_dictionary(DICTIONARY_BYTES, spaced).as_bytes()
+        return size, zstandard.train_dictionary(DICTIONARY_BYTES, excerpts).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return size, b""
 
 
 @dataclass(frozen=True)
