@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given. A table without rows passes through all of them as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from kerbside.llm.queries import END_OF_DOCUMENT, QUALITY, TOKENIZER, read_table
 from kerbside.llm.substring_dedup import remove_repeats
 from kerbside.llm.tokens import tokenizer_file
 from kerbside.llm.training import score_texts
-from kerbside.session import scratch_folder
+from kerbside.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +75,16 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
