@@ -8,6 +8,7 @@ beside the mention of a group, at a cost that stays linear in the number of term
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,9 +35,9 @@ STEM_BYTES = 5
 MAX_EXAMPLE_TERMS = 8_000_000
 
 STEPS, BATCH_SIZE = 1_000, 32
-WEIGHT_RATE, FACTOR_RATE, BIAS_RATE = 1_000.0, 2.0, 1.0
+WEIGHT_RATE, FACTOR_RATE, BIAS_RATE = 3_000.0, 2.0, 1.0
 # These keep the descent stable: a weight's rate times its term's mean squared value, and one change of a factor.
-MAX_CURVATURE, MAX_FACTOR_STEP = 0.5, 0.1
+MAX_CURVATURE, MAX_FACTOR_STEP = 1.0, 0.1
 # The z-score of a term's leaning at which its weight learns at half its rate.
 TELLING_Z = 5.0
 # A term has factors if it occurs in this many examples, and they start out this large.
@@ -85,24 +86,33 @@ class FactorizationMachine:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, rows: TermRows, labels: np.ndarray, factors: int = FACTORS, seed: int = 0) -> FactorizationMachine:
-        """Minimise the log loss by gradient descent on batches, then calibrate on examples that were kept out.
+    def fit(cls, rows: TermRows, labels: np.ndarray, factors: int = FACTORS, seed: int = 0) -> Self:
+        """Learn from all examples, with the temperature that suits a trial model on examples it has not seen.
+
+        Unless both labels occur, the output stays at their prior.
+        """
+        fitting, kept_out = calibration_split(labels)
+        unseen_logits = cls._trained(rows, labels, fitting, factors, seed).logits(rows.take(kept_out))
+        machine = cls._trained(rows, labels, np.arange(len(labels)), factors, seed)
+        return replace(machine, temperature=fit_temperature(unseen_logits, labels[kept_out]))
+
+    @classmethod
+    def _trained(cls, rows: TermRows, labels: np.ndarray, chosen: np.ndarray, factors: int, seed: int) -> Self:
+        """Minimise the log loss of the ``chosen`` rows by gradient descent on batches.
 
         Weights learn the faster the more clearly their terms lean toward one label, so a few examples teach the
-        telling terms rather than their own rare words. Unless both labels occur, the output stays at their prior.
+        telling terms rather than their own rare words.
         """
-        size, random = 2**TABLE_BITS, np.random.default_rng(seed)
-        bias = np.array([prior_logit(labels)])
+        size, random, bias = 2**TABLE_BITS, np.random.default_rng(seed), np.array([prior_logit(labels[chosen])])
         machine = cls(bias, np.zeros(size, np.float32), np.zeros((size, factors), np.float32))
         if labels.all() or not labels.any():
             return machine
-        fitting, kept_out = calibration_split(labels)
-        weight_rates, factor_rates = _learning_rates(rows, labels, fitting)
+        weight_rates, factor_rates = _learning_rates(rows, labels, chosen)
         machine.factors[factor_rates > 0] = random.normal(0, FACTOR_SCALE, ((factor_rates > 0).sum(), factors))
         for step in range(STEPS):
-            batch, pace = random.choice(fitting, BATCH_SIZE), min(1.0, 2 - 2 * step / STEPS)
+            batch, pace = random.choice(chosen, BATCH_SIZE), min(1.0, 2 - 2 * step / STEPS)
             machine._descend(rows.take(batch), labels[batch], pace, weight_rates, factor_rates)
-        return replace(machine, temperature=fit_temperature(machine.logits(rows.take(kept_out)), labels[kept_out]))
+        return machine
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The calibrated probability of the label 1 for each text."""
