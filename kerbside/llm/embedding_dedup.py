@@ -16,10 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.links import LINKS_SCHEMA, summarise_links, with_components
+from kerbside.llm.links import LINKS_SCHEMA, linked_classes, summarise_links, with_components
 from kerbside.llm.tasks import Batches, map_groups, map_partitions
 from kerbside.operators.ordered import OrderedGroups, sum_before
-from kerbside.session import checkpointed_with_total
+from kerbside.operators.salting import Lookup
+from kerbside.session import checkpointed, checkpointed_with_total
 
 THRESHOLD = 0.9
 WINDOW = 256
@@ -28,6 +29,7 @@ RECALL, MIN_PASSES = 0.99, 16
 
 _HASH_BITS = 64
 _BLOCK_WINDOWS = 8
+_ROUNDING = 1e-12
 
 
 def link_embeddings(
@@ -37,7 +39,7 @@ def link_embeddings(
 
     Two rows link if they are equal, or at most ``window`` apart in some pass with a cosine of at least ``threshold``
     in double precision. ``component_id`` is the least ``vec_id`` that links lead to, and that row is ``kept``.
-    In a crowd of far more than ``window`` distinct vectors, ``n_links`` counts only the links that were seen.
+    Near copies that outnumber the window still get all their links counted, if they lie close around one of them.
 
     Vectors that are null, empty or zero or have a null or non-finite component link with nothing, and vectors of
     different lengths do not link. A row with a null id links with nothing, has a null ``component_id`` and is kept.
@@ -56,7 +58,8 @@ def link_embeddings(
     blocks = _in_blocks(classes.select("node", "copies", "vector").join(ranks, "node"), window)
     compare = partial(_compare_block, dtype=dtype, threshold=threshold, window=window)
     links = map_groups(blocks, ["pass", "block"], compare, LINKS_SCHEMA)
-    found = with_components(rows.drop("vector"), "vec_id", classes, links)
+    linked = _with_cliques_counted(linked_classes(classes, links), classes, dtype, threshold)
+    found = with_components(rows.drop("vector"), "vec_id", linked)
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -148,3 +151,26 @@ def _compare_block(batches: Batches, dtype: type, threshold: float, window: int)
         is_new = np.abs(ranks[one] - ranks[other]) > window
         one, other = one[is_new], other[is_new]
     yield summarise_links(block["node"].to_numpy(), block["copies"].to_numpy(), one, other)
+
+
+def _with_cliques_counted(linked: DataFrame, classes: DataFrame, dtype: type, threshold: float) -> DataFrame:
+    """Count the links in the core of each component that the windows did not reach, without comparing any pair.
+
+    Vectors within half the threshold's angle of one centre are all within that angle of each other.
+    """
+
+    def near_centre(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            sides = (_by_length(batch[name].to_pylist(), dtype) for name in ("vector", "centre"))
+            for (rows, own), (_, centres) in zip(*sides, strict=True):
+                cosines = np.vecdot(own, centres) / np.sqrt(np.vecdot(own, own) * np.vecdot(centres, centres))
+                near = rows[cosines > math.sqrt((1 + threshold) / 2) + _ROUNDING]
+                yield batch.select(["digest", "component_id", "copies"]).take(near).columns
+
+    members = checkpointed(linked.join(classes.select("digest", "copies", "vector"), "digest"))
+    best_linked = F.max_by("vector", F.struct("n_links", "digest")).alias("centre")
+    centred = Lookup.of(members.groupBy("component_id").agg(best_linked), "component_id").join(members)
+    core = checkpointed(map_partitions(centred, near_centre, "digest binary, component_id bigint, copies bigint"))
+    sizes = Lookup.of(core.groupBy("component_id").agg((F.sum("copies") - 1).alias("in_core")), "component_id")
+    counted = members.drop("vector").join(sizes.join(core).select("digest", "in_core"), "digest", "left")
+    return counted.select("digest", F.greatest("n_links", "in_core").alias("n_links"), "component_id")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.gram_order import GramOrder, gram_order
-from kerbside.llm.links import LINKS_SCHEMA, summarise_links, with_components
+from kerbside.llm.links import LINKS_SCHEMA, linked_classes, summarise_links, with_components
 from kerbside.llm.set_trie import similar_pairs
 from kerbside.llm.tasks import Batches, map_groups_in_turn, map_partitions, text_slices
 from kerbside.llm.words import Words, spread
@@ -74,7 +74,8 @@ def jaccard_join(docs: DataFrame, threshold: Fraction | float = THRESHOLD, words
     tiles = whole.join(_routes(candidates), "digest").select("node", "copies", "anchors", "shingles", F.inline("tiles"))
     turn, join_tile = F.expr("hash(anchor) + high * (high + 1) div 2 + low"), partial(_join_tile, threshold=threshold)
     links = map_groups_in_turn(tiles, ["anchor", "low", "high"], turn, join_tile, LINKS_SCHEMA)
-    return with_components(signatures.select("doc_id", "n_shingles", "digest"), "doc_id", classes, links)
+    rows = signatures.select("doc_id", "n_shingles", "digest")
+    return with_components(rows, "doc_id", linked_classes(classes, links))
 
 
 def drop_near_duplicates(

@@ -38,8 +38,8 @@ def _union_find(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return roots
 
 
-def with_components(rows: DataFrame, id_column: str, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace the ``digest`` of ``rows`` by ``n_links`` and by ``component_id``, the least id that links lead to.
+def linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``digest``, ``n_links`` and ``component_id``, the least id that links lead to, of each class with links.
 
     ``classes`` has the ``node``, ``first_id`` and ``copies`` of each digest, and ``links`` counts every link once.
     """
@@ -54,7 +54,11 @@ def with_components(rows: DataFrame, id_column: str, classes: DataFrame, links:
     edges = links.select(F.col("node").alias("source"), F.col("leader").alias("target"))
     members = checkpointed(connected_components(linked, edges))
     names = Lookup.of(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    by_digest = Lookup.of(names.join(members, "component").select("digest", "n_links", "component_id"), "digest")
+    return names.join(members).select("digest", "n_links", "component_id")
+
+
+def with_components(rows: DataFrame, id_column: str, linked: DataFrame) -> DataFrame:
+    """Replace the ``digest`` of ``rows`` by what ``linked`` says of it. Any other row is a component of its own."""
     alone = {"n_links": F.lit(0), "component_id": F.col(id_column)}
-    found = by_digest.join(rows, "digest").drop("digest")
+    found = Lookup.of(linked, "digest").join(rows).drop("digest")
     return found.withColumns({name: F.coalesce(name, default) for name, default in alone.items()})

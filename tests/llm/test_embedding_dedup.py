@@ -41,13 +41,21 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
 
 def test_a_crowd_a_chain_and_copies_get_their_exact_links(spark):
     random = np.random.default_rng(1)
-    crowd = at_cosine(random, np.repeat(unit(random.normal(size=(1, 32))), 300, axis=0), 0.99)
+    crowd = at_cosine(random, np.repeat(unit(random.normal(size=(1, 32))), 300, axis=0), 0.95)
     chain = np.pad([[math.cos(step * 0.4), math.sin(step * 0.4)] for step in range(12)], [(0, 0), (0, 30)])
     vectors = random.permutation(np.concatenate([crowd, chain, chain[:3], unit(random.normal(size=(500, 32)))]))
     found = link_embeddings(frame(spark, enumerate(vectors.tolist()), SCHEMA))
     assert_same_rows(rows_of(found), expected_rows(vectors @ vectors.T >= 0.9))
 
 
+def test_near_copies_far_beyond_the_window_keep_all_their_links(spark):
+    random = np.random.default_rng(3)
+    crowd = at_cosine(random, np.repeat(unit(random.normal(size=(1, 64))), 3000, axis=0), 0.995)
+    vectors = np.concatenate([crowd, unit(random.normal(size=(6000, 64)))])
+    found = link_embeddings(frame(spark, enumerate(vectors.tolist()), SCHEMA), window=32, passes=4)
+    assert rows_of(found.where("n_links > 0").groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+
+
 def test_the_links_are_the_union_of_the_windows_of_all_passes(spark):
     vectors = unit(np.random.default_rng(2).normal(size=(400, 16)))
     met = np.zeros((400, 400), bool)
