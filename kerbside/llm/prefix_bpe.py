@@ -6,6 +6,7 @@ token of the shorter prefix before it, and it has one token more than that prefi
 needs this twice per position: for a word that goes on, and for a word that stops there.
 """
 
+import unicodedata
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
@@ -104,7 +105,7 @@ class PrefixCounter:
             start
             for (_, piece_before, (_, end_before)), (token, piece, (start, _)) in pairwise(tokens)
             if piece != piece_before and end_before <= start and token not in self._specials
-            if self._parts_cleanly(word, start)
+            if _parts_cleanly(word, start)
         ]
         if not cuts:
             return self._encoded_counts(word)
@@ -114,19 +115,17 @@ class PrefixCounter:
             counts += [before + count for count in self._word_counts(word[start:end])]
         return counts[1:] if counts[-1] == len(encoding) else self._encoded_counts(word)
 
-    def _parts_cleanly(self, word: str, at: int) -> bool:
-        """Whether nothing from ``at`` on combines with, or moves ahead of, the characters before it."""
-        # Every combining mark but the iota subscript itself is sorted ahead of one.
-        probe = "\N{COMBINING GREEK YPOGEGRAMMENI}"
-        if not 0 < at < len(word) or word[at - 1] == "'" or word[at] == probe:
-            return False
-        return self._normalize(probe + word[at])[0] == probe
-
     def _encoded_counts(self, text: str) -> list[int]:
         if len(text) > MAX_REWRITTEN_CHARS:
             return [len(self._tokenizer.encode(text, add_special_tokens=False))] * len(text)
         return [len(self._tokenizer.encode(text[: end + 1], add_special_tokens=False)) for end in range(len(text))]
 
 
+def _parts_cleanly(word: str, at: int) -> bool:
+    """Whether a cut at ``at`` parts neither a mark from what it combines with nor a possible contraction."""
+    is_inside = 0 < at < len(word) and word[at - 1] != "'"
+    return is_inside and not unicodedata.combining(unicodedata.normalize("NFD", word[at])[0])
+
+
 def _steps(counts: Iterable[int]) -> bytes:
     return bytes(array("i", [after - before for before, after in pairwise([0, *counts])]))
