@@ -73,7 +73,10 @@ class FeedToBoard:
         return run.for_each_batch_in_order(self._raw_log.messages(), ["arrived_at", *POSITION], take_or_defer)
 
     def _take(self, messages: DataFrame, batch: Batch, span: Span) -> None:
-        """Parse the messages once, quarantine what is unfit, and bring the table up to the last one's time."""
+        """Parse the messages once, quarantine what is unfit, and bring the table up to the last one's time.
+
+        They are dealt out first, since a few compressed files hold far more JSON than a few tasks should parse.
+        """
         with cached(clean_or_explain(in_log_order(messages))) as rows:
             predictions = rows.where(F.col("reason").isNull())
             self.unusable_messages.append(rows.where(F.col("reason").isNotNull()), batch)
