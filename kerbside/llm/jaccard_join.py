@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.gram_order import GramOrder, gram_order
@@ -31,6 +31,7 @@ from kerbside.llm.links import LINKS_SCHEMA, linked_classes, summarise_links, wi
 from kerbside.llm.set_trie import similar_pairs
 from kerbside.llm.tasks import Batches, map_groups_in_turn, map_partitions, text_slices
 from kerbside.llm.words import Words, spread
+from kerbside.operators.salting import Lookup
 from kerbside.session import checkpointed, lookup_side, shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -67,7 +68,7 @@ def jaccard_join(docs: DataFrame, threshold: Fraction | float = THRESHOLD, words
     signatures = checkpointed(
         map_partitions(docs, sets.signatures, _SIGNATURE_SCHEMA).withColumn("node", F.monotonically_increasing_id())
     )
-    classes = checkpointed(_classes(signatures))
+    classes = checkpointed(_classes(signatures, threshold))
     candidates = classes.where(F.size("anchors") > 0)
     texts = docs.join(lookup_side(candidates.select(F.col("first_id").alias("doc_id"))), "doc_id", "semi")
     whole = map_partitions(texts, sets.whole, "digest binary, shingles binary").dropDuplicates(["digest"])
@@ -138,8 +139,12 @@ class _Sets:
         return doc_id, len(ranks), xxhash.xxh3_128_digest(ranks), rare, witnesses - 1 - passed_over, anchors
 
 
-def _classes(signatures: DataFrame) -> DataFrame:
-    """Each distinct set with its ``anchors``. That of a rare shingle is the first set that it leads in."""
+def _classes(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct set with its ``anchors``. That of a rare shingle is the first set that it leads in.
+
+    The smaller set of a pair must have more of its shingles in common than the larger. So a set that has too many
+    to itself, like a page made from a template, is not one that ``may_be_smaller``.
+    """
     holders = Window.partitionBy("shingle")
     shared = (
         signatures.select("node", F.explode("rare").alias("shingle"))
@@ -152,32 +157,51 @@ def _classes(signatures: DataFrame) -> DataFrame:
     )
     rarest_first = F.flatten(F.transform("shared", lambda found: F.array_repeat(found.anchor, found.shingles)))
     needed = F.slice(rarest_first, 1, F.greatest(F.array_size(rarest_first) - F.col("spare"), F.lit(0)))
+    unshared = F.col("n_rare") - F.coalesce(F.array_size(rarest_first), F.lit(0))
+    leeway = (1 - threshold) / (1 + threshold)
+    may_be_smaller = unshared.cast("long") * leeway.denominator <= F.col("n_shingles") * leeway.numerator
     return (
         signatures.dropna(subset=["digest"])
-        .groupBy("digest", "n_shingles", "spare", "anchors")
+        .groupBy("digest", "n_shingles", "spare", "anchors", F.array_size("rare").alias("n_rare"))
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .join(shared, "node", "left")
         .withColumn("anchors", F.array_union("anchors", F.coalesce(needed, F.array())))
-        .drop("shared", "spare")
+        .withColumn("may_be_smaller", may_be_smaller)
+        .drop("shared", "spare", "n_rare")
     )
 
 
 def _routes(candidates: DataFrame) -> DataFrame:
-    """The ``tiles`` that each set goes to: at each of its anchors, every pair of blocks that includes its own."""
-    members = candidates.withColumn("anchor", F.explode("anchors"))
-    sets, for_all_tasks = F.count("*"), math.isqrt(2 * shuffle_partitions(candidates.sparkSession))
-    to_fit = F.least(sets, F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT))
-    to_spread = F.least(F.ceil(sets / MIN_BLOCK_SETS), F.lit(for_all_tasks))
-    crowds = members.groupBy("anchor").agg(F.when(sets > 1, F.greatest(to_fit, to_spread)).alias("blocks")).dropna()
-    block = F.pmod(F.xxhash64("digest"), "blocks")
+    """The ``tiles`` that each set goes to: at each of its anchors, the pairs of blocks that include its own.
+
+    In a crowd, the sets that can only be the larger of a pair get blocks of their own, which never meet each other.
+    """
+    members, is_smaller = candidates.withColumn("anchor", F.explode("anchors")), F.col("may_be_smaller")
+    for_all_tasks = math.isqrt(2 * shuffle_partitions(candidates.sparkSession))
+
+    def blocks_for(counts: Column) -> Column:
+        sets, weight = F.count_if(counts), F.sum(F.when(counts, F.col("n_shingles") + SET_WEIGHT))
+        to_fit = F.least(sets, F.ceil(weight / BLOCK_WEIGHT))
+        return F.greatest(to_fit, F.least(F.ceil(sets / MIN_BLOCK_SETS), F.lit(for_all_tasks)))
+
+    is_crowd = blocks_for(F.lit(True)) > 1
+    meetings = members.groupBy("anchor").agg(
+        F.when(F.count("*") > 1, blocks_for(is_smaller)).alias("inner"),
+        F.when(is_crowd, blocks_for(~is_smaller)).otherwise(0).alias("outer"),
+    )
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("digest")
+    is_inner = is_smaller | (outer == 0)
+    block = F.when(is_inner, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
     tiles = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
+        F.sequence(F.lit(0), inner + F.when(is_inner, outer).otherwise(0) - 1),
         lambda other: F.struct(
             "anchor", block.alias("block"), F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
         ),
     )
     return (
-        members.join(lookup_side(crowds), "anchor")
+        Lookup.of(meetings.where(inner > 0), "anchor")
+        .join(members)
+        .dropna(subset=["inner"])
         .groupBy("digest", "node", "copies", "anchors")
         .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
     )

@@ -69,6 +69,24 @@ def test_another_threshold_and_shingle_length_over_a_tiny_vocabulary(spark):
     assert_same_rows(rows_of(found), brute_force.jaccard_join(rows, Fraction(3, 5), 2))
 
 
+def test_pages_from_one_template_meet_the_template_but_not_each_other(spark, monkeypatch):
+    sent, map_groups = [], join.map_groups_in_turn
+
+    def recording(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(join, "map_groups_in_turn", recording)
+    template = numbered_words(100)
+    pages = [f"{template} {numbered_words(16, 100 * page)}" for page in range(1, 3001)]
+    # Twelve words of their own are the most with which two pages still link.
+    close_pages = [f"{template} {numbered_words(12, -100 * page)}" for page in (1, 2)]
+    found = join.jaccard_join(documents(spark, [template, *close_pages, *pages]))
+    counts = rows_of(found.groupBy("component_id", "n_links").count())
+    assert_same_rows(counts, [(0, 3002, 1), (0, 2, 2), (0, 1, 3000)])
+    assert sent[0] < 3050
+
+
 def test_one_row_of_each_group_stays(spark):
     text = numbered_words(50)
     rows = [(1, text), (1, text), (2, f"{text} more"), (3, numbered_words(50, 20)), (4, None), (5, None), (None, text)]
