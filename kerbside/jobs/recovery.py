@@ -24,8 +24,8 @@ def replay_outcomes(spark: SparkSession, path: str) -> BatchLog:
 def replay_rejects(quarantine: BatchLog, table: SnapshotTable, outcomes: BatchLog) -> None:
     """Cut the over-long text of the messages that have no other fault, and offer them to the table in log order.
 
-    Neither the quarantine nor any row of the table changes. Each message is judged once. A round records its
-    outcomes before it inserts, and the table counts the rounds, so a rerun finishes one that was interrupted.
+    Neither the quarantine nor any row of the table changes. Each message is judged once. A pass records its
+    outcomes before it inserts, and the table counts the passes, so a rerun finishes one that was interrupted.
     """
 
     def admitted(messages: DataFrame) -> DataFrame:
