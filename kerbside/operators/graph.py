@@ -49,14 +49,10 @@ def _edges_by_part(edges: DataFrame, hubs: Lookup) -> DataFrame:
     """The ``edges`` that leave each ``part`` of each ``node``. An edge knows how many parts its target has."""
     part = F.pmod(F.xxhash64("target", "departs", "cost"), F.coalesce("parts", F.lit(1)))
     dealt = hubs.join(edges, "source").withColumn("part", part).drop("parts")
-    return (
-        hubs.join(dealt, "target")
-        .withColumnRenamed("source", "node")
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "part")
-        .groupBy("node", "part")
-        .agg(F.collect_set(F.struct("target", "parts", "departs", "cost")).alias("edges"))
-        .sortWithinPartitions("node", "part")
-    )
+    by_part = hubs.join(dealt, "target").groupBy(F.col("source").alias("node"), "part")
+    gathered = checkpointed(by_part.agg(F.collect_set(F.struct("target", "parts", "departs", "cost")).alias("edges")))
+    partitioned = gathered.repartition(shuffle_partitions(edges.sparkSession), "node", "part")
+    return partitioned.sortWithinPartitions("node", "part")
 
 
 def _one_hop_further(offers: DataFrame, leaving: DataFrame) -> DataFrame:
