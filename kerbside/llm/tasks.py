@@ -76,7 +76,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Compute, schema: s
 
 
 def map_groups_in_turn(rows: DataFrame, keys: Sequence[str], turn: Column, compute: Compute, schema: str) -> DataFrame:
-    """Like :func:`map_groups`, but the groups are dealt round the tasks by the number ``turn``.
+    """Like :func:`map_groups`, but the groups are dealt to the tasks by the number ``turn``.
 
     A hash would give some tasks several large groups and others none.
     """

@@ -62,7 +62,8 @@ def test_families_chains_boilerplate_and_odd_rows(spark, monkeypatch):
     assert_same_rows(rows_of(join.jaccard_join(docs)), brute_force.jaccard_join(rows))
 
 
-def test_another_threshold_and_shingle_length_over_a_tiny_vocabulary(spark):
+def test_another_threshold_and_shingle_length_over_a_tiny_vocabulary_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.salting.BROADCAST_BYTES", -1)
     random = Random(1)
     rows = list(enumerate(" ".join(random.choices("abcde", k=random.randrange(25))) for _ in range(300)))
     found = join.jaccard_join(frame(spark, rows, SCHEMA), threshold=0.6, words=2)
