@@ -11,8 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# The words that one Python worker remembers, at about 140 bytes each.
-CACHED_WORDS = 1_000_000
+# The words that one Python worker remembers, at about 140 bytes each, and the longest that is worth it.
+CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 32
 
 _CLOSING_PUNCTUATION = b".,;:!?"
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -73,6 +73,8 @@ class WordCache(dict[bytes, bytes]):
             return self[stem] + self[word[len(stem) :]]
         if word.isalpha() and not word.islower():
             return self[word.lower()]
+        if len(word) > CACHED_WORD_BYTES:
+            return self._compute(word.decode(errors="replace"))
         if len(self) >= CACHED_WORDS:
             # Frequent words come early, so the newer half is the one to forget.
             for _ in range(CACHED_WORDS // 2):
