@@ -51,13 +51,6 @@ def admit_new(offered: DataFrame, held: DataFrame, position: Columns) -> DataFra
     return one_per_key(rivals, position, ["_is_offered", *position]).where("_is_offered").drop("_is_offered")
 
 
-def overtaken(held: DataFrame, offered: DataFrame, position: Columns) -> DataFrame:
-    """The ``held`` rows whose key is offered by a row with a lower ``position`` than theirs."""
-    firsts = first_per_key(offered.where(has_whole_key()), KEY_BY_TIME, position)
-    rivals = firsts.select(*UNIQUE_KEY, F.struct(*position).alias("_rival"))
-    return held.join(rivals, list(UNIQUE_KEY)).where(F.col("_rival") < F.struct(*position)).drop("_rival")
-
-
 def admit_after(offered: DataFrame, held: DataFrame, position: Sequence[str], span: timedelta) -> DataFrame:
     """Like :func:`admit_between_sweeps`, for rows that arrive within ``span`` at a table with the rows ``held``."""
     rivals = offered.withColumn("_is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)

@@ -15,5 +15,8 @@ def log_order(offset: str = "msg_offset") -> list[Column]:
 
 
 def in_log_order(messages: DataFrame) -> DataFrame:
-    """``messages`` sorted, so that each partition, and each file written from it, is one stretch of the log."""
+    """``messages`` sorted, so that each partition, and each file written from it, is one stretch of the log.
+
+    That also gives all cores a share of a batch, whose few files hold far more JSON than a few tasks should parse.
+    """
     return messages.orderBy(*log_order())

@@ -1,6 +1,6 @@
 """The arrivals table: the predictions that the board is read from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.model import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TIME, UNIQUE_KEY
@@ -54,15 +54,16 @@ def rows_from_messages(predictions: DataFrame) -> DataFrame:
     )
 
 
-def holders_of(table: SnapshotTable, offered: DataFrame) -> DataFrame:
-    """The rows of ``table`` that hold a unique key of the ``offered`` rows.
+def holders_of(table: SnapshotTable, offered: DataFrame, *about_offers: Column) -> DataFrame:
+    """The rows of ``table`` that hold a unique key of the ``offered`` rows, with any aggregates ``about_offers``.
 
     The scan covers only the expected arrivals on offer, and few keys are taken to it rather than its rows to them.
     """
-    if not table.snapshot().folders:
-        return table.read(days=())
-    keys = lookup_side(offered.select(*UNIQUE_KEY).dropna().distinct())
-    return table.read_near(keys).join(keys, list(UNIQUE_KEY), "semi")
+    keyed = offered.dropna(subset=UNIQUE_KEY)
+    keys = keyed.groupBy(*UNIQUE_KEY).agg(*about_offers) if about_offers else keyed.select(*UNIQUE_KEY).distinct()
+    if table.snapshot().folders:
+        keys = lookup_side(keys)
+    return table.read_near(keys).join(keys, list(UNIQUE_KEY))
 
 
 def seed(table: SnapshotTable, rows: DataFrame) -> None:

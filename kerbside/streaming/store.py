@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.feed.admission import admit_new, overtaken
-from kerbside.feed.positions import log_order
+from kerbside.feed.admission import admit_new
+from kerbside.feed.positions import in_log_order, log_order
 from kerbside.feed.validation import REJECTED_SCHEMA, accepted, decode, rejected
 from kerbside.operators.picks import not_among
 from kerbside.session import cached
@@ -33,8 +33,8 @@ def store_batch(decoded: DataFrame, batch: Batch, table: SnapshotTable, quaranti
     with cached(decoded):
         quarantine.append(rejected(decoded), batch)
         offered, order = rows_from_messages(accepted(decoded)), log_order("source_id")
-        held = holders_of(table, offered)
-        ousted = overtaken(held.where(F.col("origin") == MESSAGE), offered, order)
+        held = holders_of(table, offered, F.min(F.struct(*order)).alias("first_offer"))
+        ousted = held.where((F.col("origin") == MESSAGE) & (F.col("first_offer") < F.struct(*order)))
         if days := table.days_of(ousted):
             admitted = admit_new(offered, not_among(held, ousted, ROW_IDENTITY), order)
             table.rewrite(lambda rows: not_among(rows, ousted, ROW_IDENTITY).unionByName(admitted), days, batch)
@@ -50,5 +50,8 @@ def start_storing(
 
     Messages that arrived before ``start`` are skipped as backlog. Only the first run with a checkpoint chooses it.
     """
-    decoded = decode(clean_log.messages(run.first_start(table.spark, start)))
-    return run.for_each_batch(decoded, lambda rows, batch: store_batch(rows, batch, table, quarantine))
+
+    def store(messages: DataFrame, batch: Batch) -> None:
+        store_batch(decode(in_log_order(messages)), batch, table, quarantine)
+
+    return run.for_each_batch(clean_log.messages(run.first_start(table.spark, start)), store)
