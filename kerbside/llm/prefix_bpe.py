@@ -22,7 +22,7 @@ from kerbside.llm.tokens import WordCache
 MAX_REWRITTEN_CHARS = 512
 
 # Words that start with the same few symbols share that part of their tables.
-_STEM_SYMBOLS, _CACHED_STEMS, _CACHED_PAIRS = 6, 50_000, 250_000
+_STEM_SYMBOLS, _CACHED_STEMS, _CACHED_PAIRS = 6, 30_000, 150_000
 
 # The last token and the number of tokens of a prefix if its word goes on, and the number if the word stops there.
 _Prefix = tuple[str, int, int]

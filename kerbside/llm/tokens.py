@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # The words that one Python worker remembers, at about 140 bytes each, and the longest that is worth it.
-CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 32
+CACHED_WORDS, CACHED_WORD_BYTES = 650_000, 32
 
 _CLOSING_PUNCTUATION = b".,;:!?"
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
