@@ -21,8 +21,8 @@ from kerbside.llm.word_vectors import POOLED_WEIGHTS, WordVectors
 HIDDEN_UNITS = 48
 # An input counts as at most this many standard deviations from its mean.
 MAX_DEVIATIONS = 4
-STEPS, BATCH_SIZE = 2_000, 64
-LEARNING_RATE, WEIGHT_PENALTY = 0.005, 0.001
+STEPS, BATCH_SIZE = 4_000, 64
+LEARNING_RATE, WEIGHT_PENALTY = 0.005, 0.0001
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,6 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     inputs = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, len(POOLED_WEIGHTS)).astype(float)
     known = table["label"].to_numpy()
     fitting, calibrating = calibration_split(known)
-    network = Network.fit(inputs[fitting], known[fitting])
-    temperature = fit_temperature(network.logits(inputs[calibrating]), known[calibrating])
-    return QualityModel(vectors, network, temperature, prior_logit(known))
+    trial = Network.fit(inputs[fitting], known[fitting])
+    temperature = fit_temperature(trial.logits(inputs[calibrating]), known[calibrating])
+    return QualityModel(vectors, Network.fit(inputs, known), temperature, prior_logit(known))
