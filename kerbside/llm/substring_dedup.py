@@ -35,7 +35,7 @@ WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
 
 # The text whose windows go to one bucket.
-BUCKET_BYTES = 3 * 1024 * 1024
+BUCKET_BYTES = 1024 * 1024
 # Longer runs are cut, which turns a text that keeps repeating itself into equal strings.
 MAX_RUN_WINDOWS = 64
 # Strings are packed with a compression dictionary made from at most so many excerpts. No result depends on it.
