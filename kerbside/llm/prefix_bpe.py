@@ -28,27 +28,28 @@ _STEM_SYMBOLS, _CACHED_STEMS, _CACHED_PAIRS = 6, 30_000, 150_000
 _Prefix = tuple[str, int, int]
 
 
-class PrefixCounter:
-    """Counts tokens as a byte-level BPE ``tokenizer`` with word ends does. Each distinct word is worked out once."""
+class PieceCounter:
+    """The dynamic programme over one piece: a stretch of text that the tokenizer merges on its own."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._specials = {id_: token.content for id_, token in tokenizer.get_added_tokens_decoder().items()}
-        self._word_end, vocabulary = self._model.end_of_word_suffix, tokenizer.get_vocab(with_added_tokens=False)
-        self._inner = {token for token in vocabulary if not token.endswith(self._word_end)}
-        self._final = {token.removesuffix(self._word_end) for token in vocabulary.keys() - self._inner}
+        self._model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+        self._word_end = self._model.end_of_word_suffix or ""
+        self._inner = {token for token in vocabulary if token.removesuffix(self._word_end) == token}
+        self._final = {token.removesuffix(self._word_end) for token in vocabulary if token.endswith(self._word_end)}
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
         self._stem_table = lru_cache(_CACHED_STEMS)(self._table)
-        self._known = WordCache(lambda word: _steps(self._word_counts(word)))
 
-    def counts(self, texts: list[bytes]) -> list[np.ndarray]:
-        """For each text, the tokens of its first 0, 1, 2, ... code points, up to all of them."""
-        steps = self._known.joined([b" " + text for text in texts], for_space=_steps([0]))
-        return [np.cumsum(np.frombuffer(own, np.int32), dtype=np.int32) for own in steps]
+    def by_byte(self, symbols: str) -> list[int]:
+        """The tokens of each non-empty prefix of a piece, which has one of ``symbols`` per byte."""
+        return [count for _, _, count in self._table(symbols)[1:]]
+
+    def by_char(self, piece: str, symbols: str) -> list[int]:
+        """The same, for the prefixes that end with a whole code point of ``piece``."""
+        counts = self.by_byte(symbols)
+        return [counts[size - 1] for size in accumulate(map(len, map(str.encode, piece)))]
 
     def _table(self, symbols: str) -> list[_Prefix]:
-        """One entry for each prefix of a piece, from the empty one on. A piece has one symbol per byte."""
+        """One entry for each prefix of a piece, from the empty one on."""
         table = list(self._stem_table(symbols[:_STEM_SYMBOLS])) if len(symbols) > _STEM_SYMBOLS else [("", 0, 0)]
         for end in range(len(table), len(symbols) + 1):
             going_on, stopping = self._last_starts(symbols, end, table)
@@ -74,13 +75,24 @@ class PrefixCounter:
         merged = self._model.tokenize(before + token + " " * (not stops))
         return [part.value for part in merged] == [*filter(None, [before]), token + self._word_end * stops]
 
-    def _piece_counts(self, symbols: str) -> list[int]:
-        return [count for _, _, count in self._table(symbols)[1:]]
+
+class PrefixCounter:
+    """Counts tokens as a byte-level BPE ``tokenizer`` with word ends does. Each distinct word is worked out once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._pieces = tokenizer, PieceCounter(tokenizer)
+        self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._specials = {id_: token.content for id_, token in tokenizer.get_added_tokens_decoder().items()}
+        self._known = WordCache(lambda word: as_steps(self._word_counts(word)))
+
+    def counts(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text, the tokens of its first 0, 1, 2, ... code points, up to all of them."""
+        return list(map(from_steps, self._known.joined([b" " + text for text in texts], for_space=as_steps([0]))))
 
     def _word_counts(self, word: str) -> list[int]:
         """The tokens of each non-empty prefix of a text without ASCII white space."""
         if word.isascii() and word.isalpha():
-            return self._piece_counts(word.lower())
+            return self._pieces.by_byte(word.lower())
         normal = self._normalize(word)
         is_plain = len(normal) == len(word) and normal == "".join(map(str.lower, word))
         if not is_plain or any(special in word for special in self._specials.values()):
@@ -93,8 +105,7 @@ class PrefixCounter:
                 # Half a contraction is split differently from a whole one.
                 counts += [before + count for count in self._encoded_counts(piece)]
             else:
-                by_byte = self._piece_counts(symbols)
-                counts += [before + by_byte[size - 1] for size in accumulate(map(len, map(str.encode, piece)))]
+                counts += [before + count for count in self._pieces.by_char(piece, symbols)]
         return counts[1:] + counts[-1:] * (len(word) + 1 - len(counts))
 
     def _rewritten_counts(self, word: str) -> list[int]:
@@ -127,5 +138,11 @@ def _parts_cleanly(word: str, at: int) -> bool:
     return is_inside and not unicodedata.combining(unicodedata.normalize("NFD", word[at])[0])
 
 
-def _steps(counts: Iterable[int]) -> bytes:
+def as_steps(counts: Iterable[int]) -> bytes:
+    """The changes from each count to the next. Those of neighbouring words can simply be joined."""
     return bytes(array("i", [after - before for before, after in pairwise([0, *counts])]))
+
+
+def from_steps(steps: bytes) -> np.ndarray:
+    """The counts that ``steps`` add up to."""
+    return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)

@@ -6,8 +6,10 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kerbside.llm.prefix_bpe import PrefixCounter
+from kerbside.llm.prefix_spaced import SpacedPrefixCounter, keeps_white_space
 from kerbside.llm.tasks import add_from_texts, as_lists
 from kerbside.llm.tokens import broadcast_file, load_tokenizer, works_word_by_word
 
@@ -15,7 +17,8 @@ from kerbside.llm.tokens import broadcast_file, load_tokenizer, works_word_by_wo
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens`` and ``prefix_tokens``, whose element i counts the tokens of the first i code points.
 
-    Each count is what the tokenizer, a BPE with word ends, gives for that prefix on its own, without added tokens.
+    The tokenizer is a byte-level BPE, either with word ends like CLIP's or with leading blanks like GPT-2's.
+    Each count is what it gives for that prefix on its own, without added tokens.
     Counts may fall, since half a word can take more tokens than all of it. One kind of text is not looked into:
     inside a single run of over ``MAX_REWRITTEN_CHARS`` characters that normalising rewrites, all prefixes get the
     count at the run's end. ``n_tokens`` is exact there too, and :func:`chars_within` never cuts such a run.
@@ -23,11 +26,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and empty texts have no tokens and the counts [0]. Every row and all other columns are kept.
     """
     tokenizer = broadcast_file(docs.sparkSession, tokenizer_path)
-    if not works_word_by_word(load_tokenizer(tokenizer.value)):
-        raise ValueError("Prefix counts need a BPE with word ends that drops white space and ignores case.")
+    kind = _counter_class(load_tokenizer(tokenizer.value))
 
     def count(texts: list[bytes]) -> Sequence:
-        counts = _counter(tokenizer.value).counts(texts)
+        counts = _counter(kind, tokenizer.value).counts(texts)
         return [int(row[-1]) for row in counts], as_lists(np.concatenate(counts), [len(row) for row in counts])
 
     return add_from_texts(docs, count, "n_tokens bigint, prefix_tokens array<int>")
@@ -50,6 +52,14 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", chars_within(budget).cast("int"))
 
 
+def _counter_class(tokenizer: Tokenizer) -> type[PrefixCounter | SpacedPrefixCounter]:
+    if works_word_by_word(tokenizer):
+        return PrefixCounter
+    if keeps_white_space(tokenizer):
+        return SpacedPrefixCounter
+    raise ValueError("Prefix counts need a byte-level BPE, with word ends or in the style of GPT-2.")
+
+
 @lru_cache(maxsize=1)
-def _counter(definition: str) -> PrefixCounter:
-    return PrefixCounter(load_tokenizer(definition))
+def _counter(kind: type, definition: str) -> PrefixCounter | SpacedPrefixCounter:
+    return kind(load_tokenizer(definition))

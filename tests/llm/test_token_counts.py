@@ -4,15 +4,16 @@ from functools import cache
 from random import Random
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from kerbside.llm import tokens
 from kerbside.llm.prefix_bpe import MAX_REWRITTEN_CHARS, PrefixCounter
+from kerbside.llm.prefix_spaced import SpacedPrefixCounter
 from kerbside.llm.token_counts import chars_within, count_tokens, tokens_in_first, truncated_to
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, with_clashes
 from tests.rows import frame
 
-WORD_BPE = "word_bpe_49k.json"
+WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Deliberately broken text is built from these: contractions, special strings, and what normalising rewrites.
 FRAGMENTS = (
@@ -23,16 +24,16 @@ FRAGMENTS = (
 
 
 @cache
-def tokenizer() -> Tokenizer:
-    return Tokenizer.from_file(tokens.tokenizer_file(WORD_BPE))
+def tokenizer(name: str = WORD_BPE) -> Tokenizer:
+    return Tokenizer.from_file(tokens.tokenizer_file(name))
 
 
-def encoded_length(text: str) -> int:
-    return len(tokenizer().encode(text, add_special_tokens=False))
+def encoded_length(text: str, name: str = WORD_BPE) -> int:
+    return len(tokenizer(name).encode(text, add_special_tokens=False))
 
 
-def by_encoding(text: str) -> list[int]:
-    return [encoded_length(text[:end]) for end in range(len(text) + 1)]
+def by_encoding(text: str, name: str = WORD_BPE) -> list[int]:
+    return [encoded_length(text[:end], name) for end in range(len(text) + 1)]
 
 
 def test_every_prefix_is_counted_as_the_tokenizer_does_even_with_a_tiny_cache(monkeypatch):
@@ -44,19 +45,29 @@ def test_every_prefix_is_counted_as_the_tokenizer_does_even_with_a_tiny_cache(mo
         assert counts.tolist() == by_encoding(text), ascii(text)
 
 
+def test_every_prefix_is_counted_as_a_tokenizer_that_keeps_white_space_does():
+    random, counter = Random(1), SpacedPrefixCounter(tokenizer(BYTE_BPE))
+    fragments = (*FRAGMENTS, "  ", "\n\n", "\t", "\u180e", "\u2028", "\u3000", "\u200b")
+    broken = ["".join(random.choices(fragments, k=random.randrange(8))) for _ in range(4000)]
+    texts = [prose(random, 120), "a" * 70 + "\n" * 41 + "ab" * 40, "<|endoftext|>" * 30, *broken]
+    for text, counts in zip(texts, counter.counts([text.encode() for text in texts]), strict=True):
+        assert counts.tolist() == by_encoding(text, BYTE_BPE), ascii(text)
+
+
 def test_a_long_run_of_detached_accents_is_counted_as_a_whole():
     run = "é" * MAX_REWRITTEN_CHARS
     counts = PrefixCounter(tokenizer()).counts([f"a {run} b".encode()])[0].tolist()
     assert counts == [0, 1, 1, *[1 + encoded_length(run)] * (len(run) + 1), 2 + encoded_length(run)]
 
 
-def test_odd_and_long_texts_repeated_rows_and_null_ids_are_counted(spark):
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_odd_and_long_texts_repeated_rows_and_null_ids_are_counted(spark, name):
     rows = [*enumerate([*ODD_TEXTS, prose(Random(0), 30_000)]), (None, "no id"), (3, "one")]
     docs = with_clashes(frame(spark, rows, SCHEMA), "N_TOKENS", "prefix_tokens")
-    counted = count_tokens(docs, tokens.tokenizer_file(WORD_BPE))
+    counted = count_tokens(docs, tokens.tokenizer_file(name))
     assert counted.columns == ["doc_id", "text", "odd.name", "n_tokens", "prefix_tokens"]
     found = [(row.doc_id, row.n_tokens, len(row.prefix_tokens)) for row in counted.collect()]
-    assert found == [(doc_id, encoded_length(text or ""), len(text or "") + 1) for doc_id, text in rows]
+    assert found == [(doc_id, encoded_length(text or "", name), len(text or "") + 1) for doc_id, text in rows]
 
 
 @pytest.mark.parametrize("budget", [0, 1, 20])
@@ -69,7 +80,8 @@ def test_budgets_are_answered_from_the_stored_counts(spark, budget):
         assert truncated == (text and text[:chars]) and in_thirty == encoded_length((text or "")[:30])
 
 
-def test_no_documents_give_no_counts_and_other_tokenizers_are_refused(spark):
+def test_no_documents_give_no_counts_and_other_tokenizers_are_refused(spark, tmp_path):
     assert count_tokens(documents(spark, []), tokens.tokenizer_file(WORD_BPE)).collect() == []
-    with pytest.raises(ValueError, match="word ends"):
-        count_tokens(documents(spark, []), tokens.tokenizer_file("byte_bpe_50k.json"))
+    Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).save(f"{tmp_path}/whole_words.json")
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        count_tokens(documents(spark, []), f"{tmp_path}/whole_words.json")
