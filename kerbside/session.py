@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+# The optimiser's estimate for a table that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
 
 # No result depends on these; the library runs on any session.
 SETTINGS = {
@@ -63,7 +65,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, without their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    return saved if estimated_bytes(saved) <= UNKNOWN_BYTES else _without_estimate(saved)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large the optimiser takes ``rows`` to be."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _without_estimate(saved: DataFrame) -> DataFrame:
+    """The same checkpoint, of unknown size.
+
+    A checkpoint inherits its plan's estimate, which for a join is the product of both sides. In a loop of joins
+    the digits of that number multiply with every step, until planning takes longer than the work itself.
+    """
+    spark, rows = saved.sparkSession, saved._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, saved._jdf.schema(), False), spark)
 
 
 def checkpointed_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:

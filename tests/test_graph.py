@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph import PART_EDGES, chain_positions, connected_components, shortest_paths
 from kerbside.operators.salting import ROWS_PER_PART, Lookup
-from kerbside.session import BROADCAST_BYTES
+from kerbside.session import BROADCAST_BYTES, UNKNOWN_BYTES, checkpointed, estimated_bytes
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame
 
@@ -47,6 +47,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(found) == sorted([chain, sorted(star), ["a"], ["b"]])
 
 
+def test_size_estimates_do_not_pile_up_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = checkpointed(rows.join(rows, "id"))
+        assert estimated_bytes(rows) <= UNKNOWN_BYTES
+    assert_same_rows(rows_of(rows), [(0,), (1,), (2,)])
+
+
 def test_a_lookup_too_large_to_broadcast_deals_a_hub_out_to_several_tasks(spark):
     hub_rows = 8 * ROWS_PER_PART
     lookup = Lookup.of(spark.range(600_000).selectExpr("id AS follower", "-id AS leader"), "follower")
