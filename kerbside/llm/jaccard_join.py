@@ -4,7 +4,9 @@
 2. Similar sets share several shingles among their first quarter or so. Each such shingle names one *anchor*,
    and a set is sent only to the few distinct anchors of its shingles, so that similar sets are sure to meet.
    Sets that share too few shingles with anything, which are most, go nowhere. Equal sets travel once.
-3. The sets at an anchor are joined through a trie. A crowd is cut into blocks, and pairs of blocks go to
+3. Where a crowd gathers, the near copies that lie close to its centre are sure to link with each other. Like equal
+   sets they are counted, not paired, and they still meet every other set.
+4. The sets at an anchor are joined through a trie. A crowd is cut into blocks, and pairs of blocks go to
    different tasks. A pair of sets counts only at the first anchor that both have.
 
 Shingles are compared by 63-bit hashes.
@@ -28,11 +30,12 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.gram_order import GramOrder, gram_order
 from kerbside.llm.links import LINKS_SCHEMA, linked_classes, summarise_links, with_components
+from kerbside.llm.set_cliques import find_cliques
 from kerbside.llm.set_trie import similar_pairs
 from kerbside.llm.tasks import Batches, map_groups_in_turn, map_partitions, text_slices
 from kerbside.llm.words import Words, spread
 from kerbside.operators.salting import Lookup
-from kerbside.session import checkpointed, lookup_side, shuffle_partitions
+from kerbside.session import checkpointed, checkpointed_with_total, lookup_side, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(80, 100)
@@ -70,13 +73,14 @@ def jaccard_join(docs: DataFrame, threshold: Fraction | float = THRESHOLD, words
     )
     classes = checkpointed(_classes(signatures, threshold))
     candidates = classes.where(F.size("anchors") > 0)
-    texts = docs.join(lookup_side(candidates.select(F.col("first_id").alias("doc_id"))), "doc_id", "semi")
-    whole = map_partitions(texts, sets.whole, "digest binary, shingles binary").dropDuplicates(["digest"])
-    tiles = whole.join(_routes(candidates), "digest").select("node", "copies", "anchors", "shingles", F.inline("tiles"))
+    cliques = _cliques(docs, candidates, sets)
+    routes = _routes(candidates.join(cliques.select("node", F.col("leader").alias("clique")), "node", "left"))
+    routed = sets.whole(docs, candidates).join(routes, "digest")
+    tiles = routed.select("node", "copies", "clique", "anchors", "shingles", F.inline("tiles"))
     turn, join_tile = F.expr("hash(anchor) + high * (high + 1) div 2 + low"), partial(_join_tile, threshold=threshold)
     links = map_groups_in_turn(tiles, ["anchor", "low", "high"], turn, join_tile, LINKS_SCHEMA)
     rows = signatures.select("doc_id", "n_shingles", "digest")
-    return with_components(rows, "doc_id", linked_classes(classes, links))
+    return with_components(rows, "doc_id", linked_classes(classes, links.union(cliques)))
 
 
 def drop_near_duplicates(
@@ -106,11 +110,16 @@ class _Sets:
     words: int
     threshold: Fraction
 
-    def whole(self, batches: Batches) -> Iterator[Sequence]:
-        """The digest and the ranks of each set."""
-        for _, texts in text_slices(batches):
-            sets = self._of(texts)
-            yield [xxhash.xxh3_128_digest(ranks) for ranks in sets], [ranks.tobytes() for ranks in sets]
+    def whole(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
+        """The ``digest`` and all ``shingles`` of each of ``classes``, made afresh from its first document."""
+
+        def packed(batches: Batches) -> Iterator[Sequence]:
+            for _, texts in text_slices(batches):
+                sets = self._of(texts)
+                yield [xxhash.xxh3_128_digest(ranks) for ranks in sets], [ranks.tobytes() for ranks in sets]
+
+        firsts = docs.join(lookup_side(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "semi")
+        return map_partitions(firsts, packed, "digest binary, shingles binary").dropDuplicates(["digest"])
 
     def signatures(self, batches: Batches) -> Iterator[Sequence]:
         """The columns of ``_SIGNATURE_SCHEMA``."""
@@ -171,39 +180,82 @@ def _classes(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _routes(candidates: DataFrame) -> DataFrame:
-    """The ``tiles`` that each set goes to: at each of its anchors, the pairs of blocks that include its own.
+def _cliques(docs: DataFrame, candidates: DataFrame, sets: _Sets) -> DataFrame:
+    """The links within the clique of each crowd, as in ``LINKS_SCHEMA``. A set's crowd is its busiest anchor."""
+    members = candidates.where("may_be_smaller").withColumn("crowd", F.explode("anchors"))
+    busy, count = checkpointed_with_total(members.groupBy("crowd").count().where(f"count > {MIN_BLOCK_SETS}"), F.lit(1))
+    if not count:
+        return docs.sparkSession.createDataFrame([], LINKS_SCHEMA).limit(0)
+    crowded = checkpointed(
+        Lookup.of(busy, "crowd")
+        .join(members.select("crowd", "digest", "node", "first_id", "copies"))
+        .dropna(subset=["count"])
+        .groupBy("digest", "node", "first_id", "copies")
+        .agg(F.max(F.struct("count", "crowd")).crowd.alias("crowd"))
+    )
+    crowds = sets.whole(docs, crowded).join(crowded, "digest").select("crowd", "node", "copies", "shingles")
+    return checkpointed(find_cliques(crowds, sets.threshold))
+
 
-    In a crowd, the sets that can only be the larger of a pair get blocks of their own, which never meet each other.
+def _meetings(members: DataFrame) -> DataFrame:
+    """The numbers of ``core``, ``inner`` and ``outer`` blocks at each ``anchor`` that has something to compare.
+
+    In a crowd, the largest clique, ``core_clique``, fills the core blocks, and the sets that can only be the larger
+    of a pair fill the outer ones. Neither kind meets its own. All other sets lie in inner blocks, which meet all.
     """
-    members, is_smaller = candidates.withColumn("anchor", F.explode("anchors")), F.col("may_be_smaller")
-    for_all_tasks = math.isqrt(2 * shuffle_partitions(candidates.sparkSession))
+    for_all_tasks = math.isqrt(2 * shuffle_partitions(members.sparkSession))
+
+    def totals(counts: Column) -> Column:
+        return F.struct(*(F.sum(F.when(counts, F.col(name)).otherwise(0)).alias(name) for name in ("sets", "weight")))
 
-    def blocks_for(counts: Column) -> Column:
-        sets, weight = F.count_if(counts), F.sum(F.when(counts, F.col("n_shingles") + SET_WEIGHT))
+    def blocks_for(part: Column, without: Column | None = None) -> Column:
+        sets, weight = (part[name] if without is None else part[name] - without[name] for name in ("sets", "weight"))
         to_fit = F.least(sets, F.ceil(weight / BLOCK_WEIGHT))
         return F.greatest(to_fit, F.least(F.ceil(sets / MIN_BLOCK_SETS), F.lit(for_all_tasks)))
 
-    is_crowd = blocks_for(F.lit(True)) > 1
-    meetings = members.groupBy("anchor").agg(
-        F.when(F.count("*") > 1, blocks_for(is_smaller)).alias("inner"),
-        F.when(is_crowd, blocks_for(~is_smaller)).otherwise(0).alias("outer"),
+    in_clique = [(F.col(name) * F.isnotnull("clique").cast("int")).alias(name) for name in ("sets", "weight")]
+    every, smaller, core = totals(F.lit(True)), totals(F.col("may_be_smaller")), F.max(F.struct(*in_clique, "clique"))
+    is_crowd, has_pair = blocks_for(every) > 1, (every.sets > 1) & (smaller.sets > 0)
+    return (
+        members.groupBy("anchor", "may_be_smaller", "clique")
+        .agg(F.count("*").alias("sets"), F.sum(F.col("n_shingles") + SET_WEIGHT).alias("weight"))
+        .groupBy("anchor")
+        .agg(
+            F.when(is_crowd, core.clique).alias("core_clique"),
+            F.when(is_crowd, blocks_for(core)).otherwise(0).alias("core"),
+            F.when(is_crowd, blocks_for(smaller, without=core)).otherwise(has_pair.cast("int")).alias("inner"),
+            F.when(is_crowd, blocks_for(every, without=smaller)).otherwise(0).alias("outer"),
+        )
+        .where((F.col("inner") > 0) | (F.least("core", "outer") > 0))
+    )
+
+
+def _routes(candidates: DataFrame) -> DataFrame:
+    """The ``tiles`` that each set goes to: at each of its anchors, the pairs of blocks that include its own.
+
+    A set outside the cliques comes out as a ``clique`` of its own.
+    """
+    members = candidates.withColumn("anchor", F.explode("anchors"))
+    core, inner, outer, draw = F.col("core"), F.col("inner"), F.col("outer"), F.xxhash64("digest")
+    is_core, is_outer = F.col("clique") == F.col("core_clique"), ~F.col("may_be_smaller") & (outer > 0)
+    block = (
+        F.when(is_core, F.pmod(draw, core))
+        .when(is_outer, core + inner + F.pmod(draw, outer))
+        .otherwise(core + F.pmod(draw, inner))
     )
-    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("digest")
-    is_inner = is_smaller | (outer == 0)
-    block = F.when(is_inner, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
     tiles = F.transform(
-        F.sequence(F.lit(0), inner + F.when(is_inner, outer).otherwise(0) - 1),
+        F.sequence(F.when(is_core, core).otherwise(0), core + inner + F.when(is_outer, 0).otherwise(outer) - 1),
         lambda other: F.struct(
             "anchor", block.alias("block"), F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
         ),
     )
     return (
-        Lookup.of(meetings.where(inner > 0), "anchor")
+        Lookup.of(_meetings(members), "anchor")
         .join(members)
         .dropna(subset=["inner"])
-        .groupBy("digest", "node", "copies", "anchors")
+        .groupBy("digest", "node", "copies", "anchors", "clique")
         .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+        .withColumn("clique", F.coalesce("clique", "node"))
     )
 
 
@@ -212,7 +264,8 @@ def _join_tile(batches: Batches, threshold: Fraction) -> Iterator[Sequence]:
     tile = pa.Table.from_batches(list(batches))
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    wanted = _first_meetings(tile["anchors"].to_pylist(), anchor, left, right)
+    cliques = tile["clique"].to_numpy()
+    wanted = _first_meetings(tile["anchors"].to_pylist(), anchor, left, right) & (cliques[left, None] != cliques[right])
     if low == high:
         wanted = np.triu(wanted, 1)
     if wanted.any():

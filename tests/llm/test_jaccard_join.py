@@ -1,13 +1,14 @@
 """The Jaccard join against comparing all pairs."""
 
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
 from kerbside.llm import jaccard_join as join
-from kerbside.llm import set_trie
+from kerbside.llm import set_cliques, set_trie
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose, with_clashes
@@ -18,6 +19,19 @@ def numbered_words(count: int, start: int = 0) -> str:
     return " ".join(f"w{number}" for number in range(start, start + count))
 
 
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """For each join, how many sets it sent to tiles."""
+    counts, map_groups = [], join.map_groups_in_turn
+
+    def recording(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(join, "map_groups_in_turn", recording)
+    return counts
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
 def test_the_trie_walk_finds_exactly_the_similar_pairs(threshold):
     random = Random(0)
@@ -70,14 +84,7 @@ def test_another_threshold_and_shingle_length_over_a_tiny_vocabulary_and_without
     assert_same_rows(rows_of(found), brute_force.jaccard_join(rows, Fraction(3, 5), 2))
 
 
-def test_pages_from_one_template_meet_the_template_but_not_each_other(spark, monkeypatch):
-    sent, map_groups = [], join.map_groups_in_turn
-
-    def recording(tiles, *arguments):
-        sent.append(tiles.count())
-        return map_groups(tiles, *arguments)
-
-    monkeypatch.setattr(join, "map_groups_in_turn", recording)
+def test_pages_from_one_template_meet_the_template_but_not_each_other(spark, sent):
     template = numbered_words(100)
     pages = [f"{template} {numbered_words(16, 100 * page)}" for page in range(1, 3001)]
     # Twelve words of their own are the most with which two pages still link.
@@ -88,6 +95,35 @@ def test_pages_from_one_template_meet_the_template_but_not_each_other(spark, mon
     assert sent[0] < 3050
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_all_sets_near_a_centre_reach_the_threshold_and_some_only_just(threshold):
+    subsets = (np.flatnonzero(bits >> np.arange(13) & 1) for bits in range(2**13))
+    near = [set(elements) for elements in subsets if set_cliques.is_near(elements, np.arange(10), threshold)]
+    assert min(Fraction(len(one & other), len(one | other)) for one, other in combinations(near, 2)) == threshold
+
+
+def test_thousands_of_near_copies_get_all_their_links_without_meeting_each_other(spark, sent):
+    random, original = Random(2), numbered_words(150).split()
+    places = (random.randrange(150) for _ in range(6000))
+    copies = [" ".join([*original[:at], f"own{number}", *original[at + 1 :]]) for number, at in enumerate(places)]
+    found = join.jaccard_join(documents(spark, [*copies, *copies[:10]]))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 6009, 6010)]
+    assert sent[0] < 6000
+
+
+def test_cliques_that_overlap_each_other_and_their_fringes_keep_exact_links(spark, monkeypatch):
+    monkeypatch.setattr(join, "MIN_BLOCK_SETS", 8)
+    random = Random(3)
+    first = prose(random, 160)
+    originals = [first, edited(random, first, 2), edited(random, first, 4), prose(random, 130)]
+    texts = [
+        f"{edited(random, original, random.choice([0, 1, 1, 2, 3, 5]))} {prose(random, random.choice([0, 0, 3, 24]))}"
+        for original in originals * 90
+    ]
+    rows = list(enumerate(texts))
+    assert_same_rows(rows_of(join.jaccard_join(frame(spark, rows, SCHEMA))), brute_force.jaccard_join(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = numbered_words(50)
     rows = [(1, text), (1, text), (2, f"{text} more"), (3, numbered_words(50, 20)), (4, None), (5, None), (None, text)]
