@@ -49,7 +49,7 @@ SET_WEIGHT = 1_000
 MIN_BLOCK_SETS = 128
 
 _SIGNATURE_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, digest binary, rare array<bigint>, spare int, anchors array<bigint>"
+    "doc_id bigint, n_shingles bigint, digest binary, rare array<bigint>, n_early int, spare int, anchors array<bigint>"
 )
 
 
@@ -136,47 +136,59 @@ class _Sets:
 
         One is enough to meet, so the others are spare and the most common ones can be passed over. Common
         shingles have their anchors in the global order. Those of the ``rare`` ones are still to be found.
+        With a set that is no smaller, the witnesses come sooner: of the rare shingles, among the first ``n_early``.
         """
         if doc_id is None or not len(ranks):
-            return doc_id, len(ranks), None, ranks[:0], 0, ranks[:0]
+            return doc_id, len(ranks), None, ranks[:0], 0, 0, ranks[:0]
         overlap = math.ceil(self.threshold * len(ranks))
         witnesses = math.ceil(WITNESS_SHARE * overlap)
         leading = ranks[: len(ranks) - overlap + witnesses]
         rare, common = leading[leading < 0], leading[leading >= 0]
         passed_over = min(witnesses - 1, len(common))
         anchors = np.unique(self.order.value.holders[common[: len(common) - passed_over]])
-        return doc_id, len(ranks), xxhash.xxh3_128_digest(ranks), rare, witnesses - 1 - passed_over, anchors
+        n_early = min(len(rare), math.floor(_leeway(self.threshold) * len(ranks)) + witnesses)
+        return doc_id, len(ranks), xxhash.xxh3_128_digest(ranks), rare, n_early, witnesses - 1 - passed_over, anchors
+
+
+def _leeway(threshold: Fraction) -> Fraction:
+    """The largest part of a set that a similar set of at least its size can lack."""
+    return (1 - threshold) / (1 + threshold)
 
 
 def _classes(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct set with its ``anchors``. That of a rare shingle is the first set that it leads in.
 
     The smaller set of a pair must have more of its shingles in common than the larger. So a set that has too many
-    to itself, like a page made from a template, is not one that ``may_be_smaller``.
+    to itself, like a page made from a template, is not one that ``may_be_smaller``. Only its early shingles can
+    tell: a later one that leads in no other set may still lie in a partner, just beyond the leading ones.
     """
     holders = Window.partitionBy("shingle")
     shared = (
-        signatures.select("node", F.explode("rare").alias("shingle"))
+        signatures.select("node", "n_early", F.posexplode("rare").alias("place", "shingle"))
+        .select("node", "shingle", (F.col("place") < F.col("n_early")).alias("is_early"))
         .withColumns({"sets": F.count("*").over(holders), "anchor": F.min("node").over(holders)})
         .where(F.col("sets") > 1)
         .groupBy("node", "sets", "anchor")
-        .agg(F.count("*").cast("int").alias("shingles"))
+        .agg(F.count("*").cast("int").alias("shingles"), F.count_if("is_early").alias("early"))
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "anchor", "shingles"))).alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("sets", "anchor", "shingles"))).alias("shared"),
+            F.sum("early").alias("early_shared"),
+        )
     )
     rarest_first = F.flatten(F.transform("shared", lambda found: F.array_repeat(found.anchor, found.shingles)))
     needed = F.slice(rarest_first, 1, F.greatest(F.array_size(rarest_first) - F.col("spare"), F.lit(0)))
-    unshared = F.col("n_rare") - F.coalesce(F.array_size(rarest_first), F.lit(0))
-    leeway = (1 - threshold) / (1 + threshold)
+    unshared = F.col("n_early") - F.coalesce("early_shared", F.lit(0))
+    leeway = _leeway(threshold)
     may_be_smaller = unshared.cast("long") * leeway.denominator <= F.col("n_shingles") * leeway.numerator
     return (
         signatures.dropna(subset=["digest"])
-        .groupBy("digest", "n_shingles", "spare", "anchors", F.array_size("rare").alias("n_rare"))
+        .groupBy("digest", "n_shingles", "spare", "anchors", "n_early")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .join(shared, "node", "left")
         .withColumn("anchors", F.array_union("anchors", F.coalesce(needed, F.array())))
         .withColumn("may_be_smaller", may_be_smaller)
-        .drop("shared", "spare", "n_rare")
+        .drop("shared", "spare", "n_early", "early_shared")
     )
 
 

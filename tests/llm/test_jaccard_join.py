@@ -95,6 +95,14 @@ def test_pages_from_one_template_meet_the_template_but_not_each_other(spark, sen
     assert sent[0] < 3050
 
 
+def test_short_texts_and_template_pages_link_with_their_extended_copies(spark):
+    short = [numbered_words(count, 100 * pair) for pair in range(1, 201) for count in (9, 10)]
+    template = numbered_words(68)
+    pages = [f"{template} {numbered_words(count, -100 * pair)}" for pair in range(1, 151) for count in (16, 36)]
+    rows = list(enumerate([*short, *pages]))
+    assert_same_rows(rows_of(join.jaccard_join(frame(spark, rows, SCHEMA))), brute_force.jaccard_join(rows))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_all_sets_near_a_centre_reach_the_threshold_and_some_only_just(threshold):
     subsets = (np.flatnonzero(bits >> np.arange(13) & 1) for bits in range(2**13))
