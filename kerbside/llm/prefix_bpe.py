@@ -6,9 +6,11 @@ token of the shorter prefix before it, and it has one token more than that prefi
 needs this twice per position: for a word that goes on, and for a word that stops there.
 """
 
+import re
 import unicodedata
 from array import array
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import accumulate, pairwise
 from sys import intern
@@ -18,8 +20,8 @@ from tokenizers import Tokenizer
 
 from kerbside.llm.tokens import WordCache
 
-# Text that normalising rewrites, such as detached accents, is counted prefix by prefix up to this many characters.
-MAX_REWRITTEN_CHARS = 512
+# The longest contraction that is a piece of its own, such as 'll.
+_CONTRACTION_CHARS = 3
 
 # Words that start with the same few symbols share that part of their tables.
 _STEM_SYMBOLS, _CACHED_STEMS, _CACHED_PAIRS = 6, 30_000, 150_000
@@ -36,6 +38,7 @@ class PieceCounter:
         self._word_end = self._model.end_of_word_suffix or ""
         self._inner = {token for token in vocabulary if token.removesuffix(self._word_end) == token}
         self._final = {token.removesuffix(self._word_end) for token in vocabulary if token.endswith(self._word_end)}
+        self._longest = max(map(len, vocabulary))
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
         self._stem_table = lru_cache(_CACHED_STEMS)(self._table)
 
@@ -48,9 +51,22 @@ class PieceCounter:
         counts = self.by_byte(symbols)
         return [counts[size - 1] for size in accumulate(map(len, map(str.encode, piece)))]
 
+    def with_endings(self, symbols: str) -> Callable[[int, str], int]:
+        """A function that counts the tokens of the first so many ``symbols`` of a piece, followed by other ones."""
+        table = self._table(symbols)
+
+        def count(kept: int, ending: str) -> int:
+            reach = max(kept - self._longest, 0)
+            return self._extended(table[reach : kept + 1], symbols[reach:kept] + ending)[-1][2]
+
+        return count
+
     def _table(self, symbols: str) -> list[_Prefix]:
         """One entry for each prefix of a piece, from the empty one on."""
         table = list(self._stem_table(symbols[:_STEM_SYMBOLS])) if len(symbols) > _STEM_SYMBOLS else [("", 0, 0)]
+        return self._extended(table, symbols)
+
+    def _extended(self, table: list[_Prefix], symbols: str) -> list[_Prefix]:
         for end in range(len(table), len(symbols) + 1):
             going_on, stopping = self._last_starts(symbols, end, table)
             table.append((intern(symbols[going_on:end]), table[going_on][1] + 1, table[stopping][1] + 1))
@@ -80,9 +96,10 @@ class PrefixCounter:
     """Counts tokens as a byte-level BPE ``tokenizer`` with word ends does. Each distinct word is worked out once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._pieces = tokenizer, PieceCounter(tokenizer)
+        self._model, self._pieces = tokenizer.model, PieceCounter(tokenizer)
         self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._specials = {id_: token.content for id_, token in tokenizer.get_added_tokens_decoder().items()}
+        specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
+        self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._known = WordCache(lambda word: as_steps(self._word_counts(word)))
 
     def counts(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -93,49 +110,81 @@ class PrefixCounter:
         """The tokens of each non-empty prefix of a text without ASCII white space."""
         if word.isascii() and word.isalpha():
             return self._pieces.by_byte(word.lower())
-        normal = self._normalize(word)
-        is_plain = len(normal) == len(word) and normal == "".join(map(str.lower, word))
-        if not is_plain or any(special in word for special in self._specials.values()):
-            return self._rewritten_counts(word)
+        counts, done = [0], 0
+        for special in self._special.finditer(word):
+            # A special string is ordinary text until it is whole.
+            counts[done:] = [counts[done] + count for count in self._ordinary_counts(word[done : special.end() - 1])]
+            counts.append(counts[special.start()] + 1)
+            done = special.end()
+        counts[done:] = [counts[done] + count for count in self._ordinary_counts(word[done:])]
+        return counts[1:]
+
+    def _ordinary_counts(self, text: str) -> list[int]:
+        """The tokens of each prefix of a text without special strings, from the empty one on."""
+        normal = self._normalize(text)
+        is_plain = len(normal) == len(text) and normal == "".join(map(str.lower, text))
+        return self._normal_counts(normal) if is_plain else self._rewritten_counts(text)
+
+    def _normal_counts(self, normal: str) -> list[int]:
+        """The same, for a text that is normalised already."""
         counts = [0]
         for symbols, (start, end) in self._split(normal):
             piece, before = normal[start:end], counts[-1]
             counts += [before] * (start + 1 - len(counts))
-            if piece[0] == "'" and piece[1:].isalpha() and len(piece) <= 3:
+            if piece[0] == "'" and piece[1:].isalpha() and len(piece) <= _CONTRACTION_CHARS:
                 # Half a contraction is split differently from a whole one.
-                counts += [before + count for count in self._encoded_counts(piece)]
+                counts += [before + self._encoded_count(part) for part in accumulate(piece)]
             else:
                 counts += [before + count for count in self._pieces.by_char(piece, symbols)]
-        return counts[1:] + counts[-1:] * (len(word) + 1 - len(counts))
-
-    def _rewritten_counts(self, word: str) -> list[int]:
-        """Cut a word that has special tokens, or that normalising rewrites, between its pieces and count each part."""
-        encoding = self._tokenizer.encode(word, add_special_tokens=False)
-        tokens = zip(encoding.ids, encoding.word_ids, encoding.offsets, strict=True)
-        cuts = [
-            start
-            for (_, piece_before, (_, end_before)), (token, piece, (start, _)) in pairwise(tokens)
-            if piece != piece_before and end_before <= start and token not in self._specials
-            if _parts_cleanly(word, start)
-        ]
-        if not cuts:
-            return self._encoded_counts(word)
-        counts = [0]
-        for start, end in pairwise([0, *cuts, len(word)]):
-            before = counts[-1]
-            counts += [before + count for count in self._word_counts(word[start:end])]
-        return counts[1:] if counts[-1] == len(encoding) else self._encoded_counts(word)
-
-    def _encoded_counts(self, text: str) -> list[int]:
-        if len(text) > MAX_REWRITTEN_CHARS:
-            return [len(self._tokenizer.encode(text, add_special_tokens=False))] * len(text)
-        return [len(self._tokenizer.encode(text[: end + 1], add_special_tokens=False)) for end in range(len(text))]
+        return counts + counts[-1:] * (len(normal) + 1 - len(counts))
+
+    def _rewritten_counts(self, text: str) -> list[int]:
+        """Count the normalised text, and map its counts back to the code points of ``text``.
+
+        A prefix that stops inside a cluster may end differently, as in a letter still without its accent.
+        Then its last piece is counted with that ending.
+        """
+        clusters = self._clusters(text)
+        parts = list(map(self._normalize, clusters))
+        normal = "".join(parts)
+        known, pieces = self._normal_counts(normal), self._split(normal)
+        starts, offsets = [start for _, (start, _) in pieces], [0, *accumulate(map(len, map(str.encode, normal)))]
+        with_endings = lru_cache(1)(lambda piece: self._pieces.with_endings(pieces[piece][0]))
+
+        def count(kept: int, ending: str) -> int:
+            if normal.startswith(ending, kept):
+                return known[kept + len(ending)]
+            piece = bisect_left(starts, kept) - 1
+            if piece < 0 or pieces[piece][1][1] < kept:
+                return known[kept] + self._encoded_count(ending)
+            start = starts[piece]
+            if kept - start < _CONTRACTION_CHARS + len(ending):
+                # The ending may complete a contraction with the piece before.
+                start -= piece > 0 and pieces[piece - 1] == ("'", (start - 1, start))
+                return known[start] + self._encoded_count(normal[start:kept] + ending)
+            # The first characters of a long piece tell what else belongs to it.
+            (joined, _), *others = self._split(normal[start : start + _CONTRACTION_CHARS] + ending)
+            added = joined[offsets[start + _CONTRACTION_CHARS] - offsets[start] :]
+            rest = sum(len(self._model.tokenize(symbols)) for symbols, _ in others)
+            return known[start] + with_endings(piece)(offsets[kept] - offsets[start], added) + rest
 
-
-def _parts_cleanly(word: str, at: int) -> bool:
-    """Whether a cut at ``at`` parts neither a mark from what it combines with nor a possible contraction."""
-    is_inside = 0 < at < len(word) and word[at - 1] != "'"
-    return is_inside and not unicodedata.combining(unicodedata.normalize("NFD", word[at])[0])
+        counts = [0]
+        for cluster, kept in zip(clusters, accumulate(map(len, parts[:-1]), initial=0), strict=True):
+            counts += [count(kept, self._normalize(begun)) for begun in accumulate(cluster)]
+        return counts
+
+    def _clusters(self, text: str) -> list[str]:
+        """Cut ``text`` into the shortest parts that are normalised on their own, like a letter with its marks."""
+        cuts = [0]
+        for at in range(1, len(text)):
+            if not unicodedata.combining(unicodedata.normalize("NFD", text[at])[0]):
+                before, char = text[cuts[-1] : at], text[at]
+                if self._normalize(before + char).strip() == (self._normalize(before) + self._normalize(char)).strip():
+                    cuts.append(at)
+        return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+
+    def _encoded_count(self, normal: str) -> int:
+        return sum(len(self._model.tokenize(symbols)) for symbols, _ in self._split(normal))
 
 
 def as_steps(counts: Iterable[int]) -> bytes:

@@ -19,9 +19,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The tokenizer is a byte-level BPE, either with word ends like CLIP's or with leading blanks like GPT-2's.
     Each count is what it gives for that prefix on its own, without added tokens.
-    Counts may fall, since half a word can take more tokens than all of it. One kind of text is not looked into:
-    inside a single run of over ``MAX_REWRITTEN_CHARS`` characters that normalising rewrites, all prefixes get the
-    count at the run's end. ``n_tokens`` is exact there too, and :func:`chars_within` never cuts such a run.
+    Counts may fall, since half a word can take more tokens than all of it.
 
     Null and empty texts have no tokens and the counts [0]. Every row and all other columns are kept.
     """

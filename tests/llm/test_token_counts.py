@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from kerbside.llm import tokens
-from kerbside.llm.prefix_bpe import MAX_REWRITTEN_CHARS, PrefixCounter
+from kerbside.llm.prefix_bpe import PrefixCounter
 from kerbside.llm.prefix_spaced import SpacedPrefixCounter
 from kerbside.llm.token_counts import chars_within, count_tokens, tokens_in_first, truncated_to
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, with_clashes
@@ -54,10 +54,16 @@ def test_every_prefix_is_counted_as_a_tokenizer_that_keeps_white_space_does():
         assert counts.tolist() == by_encoding(text, BYTE_BPE), ascii(text)
 
 
-def test_a_long_run_of_detached_accents_is_counted_as_a_whole():
-    run = "é" * MAX_REWRITTEN_CHARS
-    counts = PrefixCounter(tokenizer()).counts([f"a {run} b".encode()])[0].tolist()
-    assert counts == [0, 1, 1, *[1 + encoded_length(run)] * (len(run) + 1), 2 + encoded_length(run)]
+@pytest.mark.parametrize("unit", ["é", "caféthe", "각", "İ", "≠", "̖́"])
+def test_every_prefix_of_a_long_run_that_normalising_rewrites_has_its_own_count(unit):
+    # These runs are made up for the test.
+    text = f"a {unit * (1024 // len(unit))} b"
+    assert PrefixCounter(tokenizer()).counts([text.encode()])[0].tolist() == by_encoding(text)
+
+
+def test_a_contraction_counts_as_one_until_an_accent_undoes_it():
+    text = "we'ré I'vệs it'ś"
+    assert PrefixCounter(tokenizer()).counts([text.encode()])[0].tolist() == by_encoding(text)
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
