@@ -5,6 +5,8 @@ released at slot floor(j / w) and due before slot ceil((j + 1) / w); every slot
 After any number of slots each source is then less than one block away from its target. With whole shares the
 schedule repeats after as many slots as they add up to, so one period is worked out and all blocks look it up.
 A period may be as long as the corpus. It is cut into stretches, which are filled side by side.
+Sources with equal shares have the same releases and deadlines, so they take their turns in a fixed order, as one
+*queue*. A slot looks only at the head of each queue, and n slots have fewer than sqrt(2n) queues.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ from kerbside.session import checkpointed, lookup_side, shuffle_partitions
 BLOCK_DOCS = 4
 # How finely fractional weights can be given. Whole shares may add up to any number.
 WEIGHT_PARTS = 4096
-# Every slot looks at every source, so of more than so many sources the small ones are pooled.
-MANY_SOURCES = 4096
 # The slots of a stretch, unless there are more sources than that.
 STRETCH_SLOTS = 1024
+# Appending copies an array, so the blocks of a stretch are noted on pages of so many slots.
+PAGE_SLOTS = 128
 # A source is numbered in lanes, ranges of its random order that hold at most about so many documents each.
 LANE_DOCS = 100_000
 
 MIX_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
+_BLOCK = "struct<deadline: bigint, stream: int, turn: bigint, release: bigint, queue: int>"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -68,22 +72,18 @@ class Mixture:
         """Weigh the sources by their sizes to the power ``exponent``, but ask none for more than it has.
 
         Large sources are thinned out and nothing is repeated. A source's share is its target in blocks, so one period
-        serves every target in full. Of over ``MANY_SOURCES`` sources, the small ones that are kept whole are pooled.
+        serves every target in full. Every source gets a share of its own, however many there are.
         ``block_size`` and ``size`` are as in :func:`mix_sources`.
         """
         blocks, tempered = F.col("blocks"), F.col("blocks") ** exponent
         by_source = docs.groupBy(F.col("source").cast("string"))
         units = by_source.agg(F.sum(_units(size)).alias("units"))
         sizes = checkpointed(units.withColumn("blocks", F.ceil(F.col("units") / block_size)))
-        count, total, total_tempered = sizes.agg(F.count("*"), F.sum(blocks), F.sum(tempered)).first()
+        total, total_tempered = sizes.agg(F.sum(blocks), F.sum(tempered)).first()
         if not total:
             return cls({})
         target = F.least(blocks, F.ceil(F.round(tempered * (total / total_tempered), 6)))
-        is_pooled = F.lit(count > MANY_SOURCES) & (target == blocks) & (blocks * MANY_SOURCES < total)
-        named = sizes.where(~is_pooled).select("source", target).collect()
-        # Pooled sources fill blocks together. A share of more blocks than they fill would end the mix early.
-        (pooled,) = sizes.where(is_pooled).agg(F.ceil(F.sum("units") / block_size)).first()
-        return cls(dict(named), pooled or 0)
+        return cls(dict(sizes.select("source", target).collect()))
 
 
 def mix_sources(
@@ -164,92 +164,122 @@ def _scaled(count: Column, times: Column, per: Column, period: int, up: bool = F
     return F.call_function("div", product + per - 1 if up else product, F.when(per > 0, per))
 
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of each ``stream``, earliest deadline first."""
-    period, share_of, length = sum(shares), _array_literal(shares, "bigint"), max(STRETCH_SLOTS, len(shares))
-
-    def release(stream: Column, turn: Column) -> Column:
-        return _scaled(turn, F.lit(period), F.get(share_of, stream), period)
-
-    def deadline(stream: Column, turn: Column) -> Column:
-        return _scaled(turn + 1, F.lit(period), F.get(share_of, stream), period, up=True)
-
-    def fill(taken: Column, slot: Column) -> Column:
-        """Add ``slot`` to the slots ``taken`` by the stream whose next block is released and due first."""
+def _queues(shares: list[int]) -> dict[int, list[int]]:
+    """The streams that have each share but 0, in the order in which they take their turns."""
+    queues = {}
+    for stream, share in enumerate(shares):
+        if share:
+            queues.setdefault(share, []).append(stream)
+    return queues
 
-        def due(own: Column, stream: Column) -> Column:
-            turn = F.get("served", stream) + F.array_size(own)
-            return F.when(release(stream, turn) <= slot, deadline(stream, turn))
 
-        def give_to(winner: Column) -> Column:
-            return F.transform(taken, lambda own, at: F.when(at == winner, F.array_append(own, slot)).otherwise(own))
-
-        deadlines = F.transform(taken, due)
-        return F.transform(F.array(F.array_position(deadlines, F.array_min(deadlines)) - 1), give_to)[0]
-
-    start, stream, turn = F.col("start"), F.col("stream"), F.col("turn")
-    slots = F.sequence(start, F.least(start + length, F.lit(period)) - 1)
-    taken = F.aggregate(slots, _array_literal([[]] * len(shares), "array<bigint>"), fill)
+def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
+    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of each ``stream``, earliest deadline first."""
+    period, queues, length = sum(shares), _queues(shares), max(STRETCH_SLOTS, len(shares))
+    share_of, streams_of = _array_literal([*queues], "bigint"), _array_literal([*queues.values()], "array<int>")
+
+    def head(served: Column, queue: Column) -> Column:
+        """The next block of a ``queue`` that was ``served`` so many."""
+        share, streams = F.get(share_of, queue), F.get(streams_of, queue)
+        turn = F.call_function("div", served, F.array_size(streams))
+        return F.struct(
+            _scaled(turn + 1, F.lit(period), share, period, up=True).alias("deadline"),
+            F.get(streams, (served % F.array_size(streams)).cast("int")).alias("stream"),
+            turn.alias("turn"),
+            _scaled(turn, F.lit(period), share, period).alias("release"),
+            queue.alias("queue"),
+        )
+
+    def progress(served: Column, noted: Column) -> Column:
+        return F.struct(served.alias("served"), noted.alias("noted"))
+
+    def serve(page: Column, block: Column) -> Column:
+        served = F.transform(page.served, lambda count, queue: count + (queue == block.queue).cast("int"))
+        return progress(served, F.array_append(page.noted, block))
+
+    def fill(page: Column, slot: Column) -> Column:
+        """Give ``slot`` to the block that is released and due first."""
+        released = F.filter(F.transform(page.served, head), lambda block: block.release <= slot)
+        return F.aggregate(F.array(F.array_min(released)), page, serve)
+
+    def fill_page(stretch: Column, first: Column) -> Column:
+        def close(page: Column) -> Column:
+            return progress(page.served, F.array_append(stretch.noted, page.noted))
+
+        slots = F.sequence(first, F.least(first + PAGE_SLOTS, end) - 1)
+        return F.aggregate(slots, progress(stretch.served, _array_literal([], _BLOCK)), fill, close)
+
+    start = F.col("start")
+    end, no_pages = F.least(start + length, F.lit(period)), _array_literal([], f"array<{_BLOCK}>")
+    filled = F.aggregate(F.sequence(start, end - 1, F.lit(PAGE_SLOTS)), progress(F.col("served"), no_pages), fill_page)
     return (
-        _stretches(spark, shares, length)
-        .select(F.posexplode(F.arrays_zip("served", taken.alias("slots"))).alias("stream", "own"))
-        .select(stream, "own.served", F.posexplode("own.slots").alias("later", "slot"))
-        .select(stream, (F.col("served") + F.col("later")).alias("turn"), "slot")
-        .withColumns({"release": release(stream, turn), "deadline": deadline(stream, turn)})
+        _stretches(spark, queues, length)
+        .select(start, F.posexplode_outer(F.flatten(filled.noted)).alias("later", "block"))
+        .select("block.stream", "block.turn", (start + F.col("later")).alias("slot"), "block.release", "block.deadline")
     )
 
 
-def _stretches(spark: SparkSession, shares: list[int], length: int) -> DataFrame:
-    """The ``start`` of each stretch of ``length`` slots, and how many blocks each stream was ``served`` before it.
+def _stretches(spark: SparkSession, queues: dict[int, list[int]], length: int) -> DataFrame:
+    """The ``start`` of each stretch of ``length`` slots, and how many blocks each queue was ``served`` before it.
 
     At a start, each stream has at most one block that is released and not yet due. Which of these still wait follows
     from the *backlog*, the number of blocks released before a slot less the number of slots before it. No slot stays
     idle, so no more blocks can have waited since a release than the least backlog since then, the block's ``room``.
     Within that bound, the blocks that wait are those due last.
     """
-    period, share_of, tasks = sum(shares), _array_literal(shares, "bigint"), shuffle_partitions(spark)
-    start, share, turn = F.col("start"), F.col("share"), F.col("turn")
+    period, tasks = sum(share * len(streams) for share, streams in queues.items()), shuffle_partitions(spark)
+    described = [{"share": share, "width": len(streams)} for share, streams in queues.items()]
+    sizes = _array_literal(described, "struct<share: bigint, width: bigint>")
+    streams_of = _array_literal([*queues.values()], "array<int>")
+    start, share, turn = F.col("start"), F.col("size.share"), F.col("turn")
 
-    def released(slot: Column, share: Column) -> Column:
-        return _scaled(slot, share, F.lit(period), period, up=True)
+    def released(slot: Column, size: Column) -> Column:
+        return _scaled(slot, size.share, F.lit(period), period, up=True) * size.width
 
     def backlog(slot: Column) -> Column:
-        return F.aggregate(share_of, -slot, lambda blocks, share: blocks + released(slot, share))
+        return F.aggregate(sizes, -slot, lambda blocks, size: blocks + released(slot, size))
+
+    def open_blocks(own: Column) -> Column:
+        def block(stream: Column) -> Column:
+            return F.struct(own.deadline, stream, own.queue.alias("queue"), own.room.alias("room"))
+
+        return F.transform(F.get(streams_of, own.queue), block)
 
-    def seat(seats: Column, block: Column) -> Column:
-        """Let the stream of ``block`` wait in the last free one of the first ``room`` seats, if there is one."""
+    def hold_back(counts: Column, block: Column) -> Column:
+        """Let ``block`` wait if its own room and every larger one have a place to ``spare``."""
 
-        def take(chosen: Column) -> Column:
-            return F.transform(seats, lambda holder, at: F.when(at == chosen, block.stream).otherwise(holder))
+        def held(own: Column) -> Column:
+            served = own.served - (own.queue == block.queue).cast("int")
+            return own.withField("served", served).withField("spare", own.spare - (own.room >= block.room).cast("int"))
 
-        free = F.transform(seats, lambda holder, at: F.when((holder < 0) & (at < block.room), at))
-        return F.transform(F.array(F.array_max(free)), take)[0]
+        fits = F.forall(counts, lambda own: (own.room < block.room) | (own.spare > 0))
+        return F.when(fits, F.transform(counts, held)).otherwise(counts)
 
     first = F.greatest(start - length + 1, F.lit(0))
     unreleased = F.greatest(_scaled(turn, F.lit(period), share, period) + 1 - first, F.lit(0)).cast("int")
-    recent_room = F.when(share > 0, F.array_min(F.slice("backlogs", unreleased + 1, length)))
-    block = F.struct(
+    recent_room = F.array_min(F.slice("backlogs", unreleased + 1, length))
+    room = F.coalesce(F.min("room").over(Window.partitionBy("queue", "turn").orderBy(start)), F.lit(0))
+    counts = F.struct(
+        "queue",
         _scaled(turn + 1, F.lit(period), share, period, up=True).alias("deadline"),
-        "stream",
-        F.min("room").over(Window.partitionBy("stream", "turn").orderBy(start)).alias("room"),
-        released(start, share).alias("released"),
+        room.alias("room"),
+        room.alias("spare"),
+        released(start, F.col("size")).alias("served"),
     )
-    waiting = F.aggregate("blocks", _array_literal([-1] * len(shares), "int"), seat)
-    by_stream = F.sort_array(F.transform("blocks", lambda block: F.array(block.stream, block.released)))
-    served = F.transform(by_stream, lambda own, stream: own[1] - F.array_contains("waiting", stream).cast("int"))
+    due_last_first = F.sort_array(F.flatten(F.transform("counts", open_blocks)), asc=False)
+    served = F.aggregate(due_last_first, F.col("counts"), hold_back).served
     return (
         spark.range(0, period, length, tasks)
         .toDF("start")
         .withColumn("backlogs", F.transform(F.sequence(first, start), backlog))
-        .select(start, "backlogs", F.posexplode(share_of).alias("stream", "share"))
+        .select(start, "backlogs", F.posexplode(sizes).alias("queue", "size"))
         .withColumn("turn", _scaled(start, share, F.lit(period), period))
         .withColumn("room", recent_room)
-        .select(start, block.alias("block"))
+        .select(start, counts.alias("counts"))
         .repartition(tasks, start)
         .groupBy(start)
-        .agg(F.sort_array(F.collect_list("block"), asc=False).alias("blocks"))
-        # As a plain column this would be inlined, and worked out again for every stream and slot.
-        .withColumn("waiting", F.explode_outer(F.array(waiting)))
+        .agg(F.sort_array(F.collect_list("counts")).alias("counts"))
+        # As a plain column this would be inlined, and worked out again wherever it is used.
         .select(start, F.explode_outer(F.array(served)).alias("served"))
     )
 

@@ -57,6 +57,27 @@ def test_short_stretches_join_up_to_the_schedule_made_slot_by_slot(spark, monkey
     assert [row.source for row in mix] == earliest_deadline_first(shares, shares)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_sources_with_equal_shares_keep_the_schedule_made_slot_by_slot(spark, monkeypatch, seed):
+    monkeypatch.setattr("kerbside.llm.mixing.STRETCH_SLOTS", 1)
+    random = Random(seed)
+    shares = {f"site {n:03}": random.choice([1, 1, 2, 2, 3, 4, 6, 12, 25]) for n in range(150)}
+    mix = mixed_documents(sources(spark, shares), Mixture(shares), block_size=1).collect()
+    assert [row.source for row in mix] == earliest_deadline_first(shares, shares)
+
+
+def test_each_of_thousands_of_sources_has_its_own_weight_and_is_never_a_block_off(spark):
+    sizes = {"large": 2000, **{f"site {n}": 2 for n in range(5000)}}
+    docs, period, served = sources(spark, sizes), sum(sizes.values()), Counter()
+    rows = mix_sources(docs, Mixture.tempered(docs, 1, block_size=1), block_size=1).orderBy("position").collect()
+    assert [row.position for row in rows if row.in_mix] == list(range(period))
+    for row in rows:
+        weight = Fraction(sizes[row.source], period)
+        assert (row.weight, row.block) == (float(weight), served[row.source])
+        assert row.position * weight - 1 < row.block < (row.position + 1) * weight
+        served[row.source] += 1
+
+
 def test_rare_sources_beside_a_large_one_keep_all_their_documents(spark):
     docs = sources(spark, {"large": 40_000, "rare": 3, "small": 800})
     kept = mixed_documents(docs, Mixture.tempered(docs)).groupBy("source").count()
@@ -116,7 +137,7 @@ def test_a_weighted_source_without_documents_ends_the_mix_at_its_first_slot(spar
 def test_tempering_thins_out_a_hot_source_and_pools_tiny_ones(spark):
     assert Mixture.tempered(sources(spark, {"hot": 900, None: 100}), block_size=1) == Mixture({"hot": 750, None: 100})
     many = Mixture.tempered(sources(spark, {"hot": 3000, **{f"site {n}": 1 for n in range(6000)}}), 1, block_size=1)
-    assert many == Mixture({"hot": 3000}, others=6000)
+    assert many == Mixture({"hot": 3000, **{f"site {n}": 1 for n in range(6000)}})
 
 
 def test_weights_become_the_smallest_shares():
