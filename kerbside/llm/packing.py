@@ -11,7 +11,6 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, chain, count
 from typing import NamedTuple
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.tasks import Batches, in_columns, map_partitions, text_slices
 from kerbside.llm.tokens import WordCache, broadcast_file, load_tokenizer, works_word_by_word
+from kerbside.llm.worker_memory import kept_for_stage
 
 SEQUENCE_TOKENS = 2048
 POOL_TOKENS = 8 * 1024 * 1024
@@ -173,7 +173,7 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     """From texts in UTF-8 to packed ids. Where the tokenizer allows it, each distinct word is encoded only once."""
     tokenizer = load_tokenizer(definition)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.llm.worker_memory import task_memory
 from kerbside.session import shared_folder, shuffle_partitions
 from kerbside.sources.files import Folder
 
@@ -113,6 +114,7 @@ def _on_executors(spark: SparkSession, compute: Compute, schema: str | StructTyp
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches))
+        with task_memory():
+            yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches))
 
     return run

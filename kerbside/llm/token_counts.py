@@ -1,7 +1,6 @@
 """Token counts at every prefix of each text, and the questions that they answer without encoding again."""
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from kerbside.llm.prefix_bpe import PrefixCounter
 from kerbside.llm.prefix_spaced import SpacedPrefixCounter, keeps_white_space
 from kerbside.llm.tasks import add_from_texts, as_lists
 from kerbside.llm.tokens import broadcast_file, load_tokenizer, works_word_by_word
+from kerbside.llm.worker_memory import kept_for_stage
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -58,6 +58,6 @@ def _counter_class(tokenizer: Tokenizer) -> type[PrefixCounter | SpacedPrefixCou
     raise ValueError("Prefix counts need a byte-level BPE, with word ends or in the style of GPT-2.")
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _counter(kind: type, definition: str) -> PrefixCounter | SpacedPrefixCounter:
     return kind(load_tokenizer(definition))

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from kerbside.llm.worker_memory import kept_for_stage
+
 # The words that one Python worker remembers, at about 140 bytes each, and the longest that is worth it.
 CACHED_WORDS, CACHED_WORD_BYTES = 650_000, 32
 
@@ -31,7 +32,7 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer that a JSON ``definition`` describes, without truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
