@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbside.session import cached, configured
 from kerbside.sources.capture import HISTORY_SCHEMA, prediction_log
+from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
+from kerbside.streaming.end_to_end import FeedToBoard
 from kerbside.streaming.run import StreamRun
 from tests.compare import values_of
-from tests.rows import land, prediction
+from tests.rows import at, land, message, prediction
 
 # As when a source is so large that every core has work anyway.
 NO_IDLE_CORES = {"spark.sql.files.minPartitionNum": "1"}
@@ -54,3 +56,13 @@ def test_a_task_of_a_stream_reads_as_little(spark, bulky_capture):
         stream = prediction_log(spark, bulky_capture).stream()
         run.for_each_batch(stream, lambda rows, _: seen.append(rows_per_task(rows))).awaitTermination()
     assert seen == [[2] * 3]
+
+
+def test_a_backlog_of_raw_messages_is_cached_in_small_parts(spark, tmp_path, monkeypatch):
+    for n in range(6):
+        land(tmp_path / "log", [message(n, [{"towards": bulky_text(n)}], at(n))], MESSAGE_SCHEMA)
+    seen = []
+    monkeypatch.setattr(FeedToBoard, "_take", lambda _, messages, *rest: seen.append(rows_per_task(messages)))
+    with configured(spark, NO_IDLE_CORES):
+        FeedToBoard(spark, ParquetLog(spark, f"{tmp_path}/log"), str(tmp_path)).board_at(at(60))
+    assert seen == [[2] * 3]
