@@ -8,6 +8,7 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import DataFrame
 
+from kerbside.session import configured
 from kerbside.sources import snapshots
 from kerbside.sources.batch_log import Batch, BatchLog
 from kerbside.sources.files import Folder
@@ -126,6 +127,20 @@ def test_landed_json_files_are_read_as_poll_responses(spark, tmp_path):
     assert_same_rows(rows_of(responses), [(*key, body) for key, body in bodies.items()])
 
 
+def test_landed_files_are_looked_up_and_read_many_to_a_task(spark, tmp_path):
+    folder, tracker, tasks = tmp_path / "landed" / "linename=25", spark.sparkContext.statusTracker(), []
+    folder.mkdir(parents=True)
+    for poll_id in range(600):
+        (folder / f"{poll_id}.json").write_text("[]")
+    with configured(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}):
+        files, run = PayloadFiles(spark, str(folder.parent)).stream(), StreamRun.draining(str(tmp_path))
+        query = run.for_each_batch(files, lambda rows, _: tasks.append((rows.count(), rows.rdd.getNumPartitions())))
+        query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert tasks == [(600, 1)] and max(stage.numTasks for stage in stages) <= 128
+
+
 def test_an_address_names_a_folder_or_a_kafka_topic(spark):
     assert open_log(spark, "hdfs:///feed/raw") == ParquetLog(spark, "hdfs:///feed/raw")
     assert open_log(spark, "kafka://a:9092,b:9092/raw") == KafkaLog(spark, "a:9092,b:9092", "raw")
