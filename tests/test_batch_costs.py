@@ -1,10 +1,11 @@
 """A micro-batch costs what it brings, however much a job has stored before it."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from kerbside.sources import capture as captured
@@ -27,8 +28,13 @@ def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
     first = context.dagScheduler().numTotalJobs()
     yield moved
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    status, jobs, stages = context.statusStore(), range(first, context.dagScheduler().numTotalJobs()), []
+    for stage in {stage for job in map(spark.sparkContext.statusTracker().getJobInfo, jobs) for stage in job.stageIds}:
+        # A long session forgets skipped stages at once. The count of tasks shows that none which ran is missing.
+        with suppress(Py4JJavaError):
+            stages.append(status.lastStageAttempt(stage))
+    assert sum(stage.numCompleteTasks() for stage in stages) == sum(status.job(job).numCompletedTasks() for job in jobs)
+    for stage in stages:
         moved["shuffled"] += stage.shuffleWriteRecords()
         moved["written"] += stage.outputRecords()
 
