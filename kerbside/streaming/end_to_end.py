@@ -70,7 +70,9 @@ class FeedToBoard:
             if span:
                 self._take(messages, batch, span)
 
-        return run.for_each_batch_in_order(self._raw_log.messages(), ["arrived_at", *POSITION], take_or_defer)
+        # A row group of the log can unpack to gigabytes of JSON. Only the parsed rows are kept, after a shuffle.
+        order = ["arrived_at", *POSITION]
+        return run.for_each_batch_in_order(self._raw_log.messages(), order, take_or_defer, cache=False)
 
     def _take(self, messages: DataFrame, batch: Batch, span: Span) -> None:
         """Parse the messages once, quarantine what is unfit, and bring the table up to the last one's time."""

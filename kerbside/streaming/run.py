@@ -4,6 +4,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -115,16 +116,21 @@ class StreamRun:
         order: Sequence[Column | str],
         step: Callable[[DataFrame, Batch, Span | None], None],
         usual_seconds: int = 0,
+        *,
+        cache: bool = True,
     ) -> StreamingQuery:
         """Like :meth:`for_each_batch`, for a ``step`` that needs each batch to follow the one before in ``order``.
 
         The step gets the rows cached, and their span unless there are none. A batch that reaches back behind an
         earlier one stops the job before anything is written, rather than letting batch boundaries change its result.
+
+        Rows are cached as they were scanned, at least a whole row group to a block. Turn ``cache`` off for rows
+        that unpack to many times their size, such as raw messages; each use then streams them from the source.
         """
         marks, position = Marks(stream.sparkSession, f"{self.checkpoint}/reached"), F.struct(*order)
 
         def take(rows: DataFrame, batch: Batch) -> None:
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 reached, (first, last) = marks.before(batch), rows.agg(F.min(position), F.max(position)).first()
                 if reached and first and _sortable(first) < _sortable(reached):
                     self._report_disorder(f"Batch {batch.number} goes back from {reached} to {list(first)}.")

@@ -4,7 +4,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.session import cached, configured
@@ -13,7 +13,7 @@ from kerbside.sources.logs import MESSAGE_SCHEMA, ParquetLog
 from kerbside.streaming.end_to_end import FeedToBoard
 from kerbside.streaming.run import StreamRun
 from tests.compare import values_of
-from tests.rows import at, land, message, prediction
+from tests.rows import as_json, at, land, message, prediction
 
 # As when a source is so large that every core has work anyway.
 NO_IDLE_CORES = {"spark.sql.files.minPartitionNum": "1"}
@@ -28,6 +28,12 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return values_of(rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")), "rows")
 
 
+def cached_bytes(spark: SparkSession) -> dict[int, int]:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in context.getRDDStorageInfo()}
+
+
 @pytest.fixture
 def bulky_capture(tmp_path: Path) -> str:
     for n in range(6):
@@ -66,3 +72,19 @@ def test_a_backlog_of_raw_messages_is_cached_in_small_parts(spark, tmp_path, mon
     with configured(spark, NO_IDLE_CORES):
         FeedToBoard(spark, ParquetLog(spark, f"{tmp_path}/log"), str(tmp_path)).board_at(at(60))
     assert seen == [[2] * 3]
+
+
+def test_a_row_group_of_raw_messages_is_not_kept_unpacked(spark, tmp_path, monkeypatch):
+    # Each message has a megabyte of padding, made up for the test, that takes next to no room in the file.
+    padded = [as_json(prediction(vehicleid=f"V{n}"), remark="x" * 10**6) for n in range(20)]
+    land(tmp_path / "log", [message(n, [element]) for n, element in enumerate(padded)], MESSAGE_SCHEMA)
+    job = FeedToBoard(spark, ParquetLog(spark, f"{tmp_path}/log"), str(tmp_path))
+    others, rewrite, kept = cached_bytes(spark), job.table.rewrite, []
+
+    def measure_and_rewrite(*arguments) -> None:
+        kept.append(sum(size for rdd, size in cached_bytes(spark).items() if rdd not in others))
+        rewrite(*arguments)
+
+    monkeypatch.setattr(job.table, "rewrite", measure_and_rewrite)
+    assert sorted(values_of(job.board_at(at(60)), "vehicleid")) == sorted(f"V{n}" for n in range(20))
+    assert len(kept) == 1 and 0 < kept[0] < 10**6
